@@ -43,10 +43,14 @@ def registry_findings(registry: DataFrame) -> DataFrame:
 
 
 def only_registered(rows: DataFrame, funds: DataFrame | None) -> DataFrame:
-    """The rows of watched funds. No watchlist keeps every row, and an empty one keeps none."""
+    """The rows of the watched ``funds``, which lists each id once.
+
+    No watchlist keeps every row, and an empty one keeps none.
+    """
     if funds is None:
         return rows
-    return lookup(rows, funds.select("cnpj"), ["cnpj"], "left_semi")
+    # Spark would push a semi join below the parsing, and clean every id twice.
+    return lookup(rows, funds.select("cnpj"), ["cnpj"])
 
 
 def with_fund_attributes(

@@ -123,13 +123,12 @@ def holders_fact(
     Net assets without a holder count are left out, except when no fund has any count: then the
     net assets stand alone with 0 holders.
     """
-    net_assets = only_registered(net_assets_by_archive(net_asset_lines), funds)
+    net_assets = net_assets_by_archive(net_asset_lines)
     if only_registered(usable_profiles(profiles), funds).isEmpty():
         paired = net_assets.withColumn("numero_cotistas", F.lit(0).cast("bigint"))
     else:
-        counts = only_registered(holder_counts(profiles), funds)
-        paired = counts.join(net_assets, list(PORTFOLIO), "left")
-    return paired.select(
+        paired = holder_counts(profiles).join(net_assets, list(PORTFOLIO), "left")
+    return only_registered(paired, funds).select(
         *PORTFOLIO, "numero_cotistas", "patrimonio_liquido", F.lit(REGULATOR).alias("fonte")
     )
 

@@ -15,6 +15,7 @@ from lastro.functions.numbers import percent_of, rounded
 from lastro.functions.text import asset_key, asset_label, asset_type_label
 from lastro.operators.skew import lookup, number_rows, top_rows, with_group_values
 from lastro.schemas import ASSET, PORTFOLIO
+from lastro.storage import materialize
 
 OTHER_ASSETS = "Outros"
 
@@ -52,8 +53,7 @@ def latest_portfolios(holdings: DataFrame, preferred: date | None = None) -> Dat
     day = F.col("data_referencia")
     choice = F.struct(day.eqNullSafe(F.lit(preferred)), day, "total")
     chosen = (
-        holdings.groupBy(*PORTFOLIO)
-        .agg(F.sum("valor_mercado").alias("total"))
+        _totals(holdings)
         .groupBy("cnpj")
         .agg(F.max(choice).alias("choice"))
         .select("cnpj", "choice.data_referencia", "choice.total")
@@ -61,18 +61,16 @@ def latest_portfolios(holdings: DataFrame, preferred: date | None = None) -> Dat
     return lookup(holdings, chosen, PORTFOLIO)
 
 
+def latest_holdings(holdings: DataFrame) -> DataFrame:
+    """All positions of each fund's latest portfolio, with their percentages and its total."""
+    return _with_published_total(latest_portfolios(holdings), "cnpj")
+
+
 def top_holdings(holdings: DataFrame, count: int = 10) -> DataFrame:
     """The largest positions of each fund's latest portfolio. Shares and total precede the cut."""
     order = [-rounded("valor_mercado", 2), *_POSITION_TIEBREAK, -F.col("valor_mercado")]
-    return top_rows(latest_portfolios(holdings), ["cnpj"], order, count, "rank_no").select(
-        "cnpj",
-        "rank_no",
-        "data_referencia",
-        *ASSET,
-        rounded("valor_mercado", 2).alias("valor_mercado"),
-        _share(2).alias("percentual"),
-        rounded("total", 2).alias("total"),
-    )
+    largest = top_rows(latest_portfolios(holdings), ["cnpj"], order, count, "rank_no")
+    return _with_published_total(largest, "cnpj", "rank_no")
 
 
 def holdings_on_date(holdings: DataFrame, day: date) -> DataFrame:
@@ -101,14 +99,15 @@ def allocation_timeline(type_shares: DataFrame, period: DateRange = ALL_DATES) -
 
 
 def top_assets_with_other(
-    asset_shares: DataFrame, period: DateRange = ALL_DATES, count: int = 8
+    holdings: DataFrame, period: DateRange = ALL_DATES, count: int = 8
 ) -> DataFrame:
     """The history of each fund's weightiest assets in a period, and of all the rest as one series.
 
     Assets are ranked by their percentages summed over the period. A fund with no portfolio in the
     period shows its whole history.
     """
-    shares = _in_period_or_all(asset_shares, period).withColumn("asset", asset_key())
+    shown = _position_shares(_in_period_or_all(holdings, period)).drop("tipo_ativo", "valor_mercado")
+    shares = materialize(shown, "shares").withColumn("asset", asset_key())
     assets = shares.groupBy("cnpj", "asset").agg(
         rounded(F.sum("percentual"), 4).alias("weight"),
         F.min(F.struct("data_referencia", asset_label().alias("label"), "isin")).alias("first"),
@@ -128,6 +127,10 @@ def top_assets_with_other(
     )
 
 
+def _totals(holdings: DataFrame) -> DataFrame:
+    return holdings.groupBy(*PORTFOLIO).agg(F.sum("valor_mercado").alias("total"))
+
+
 def _share(places: int) -> Column:
     return rounded(F.coalesce(percent_of("valor_mercado", "total"), F.lit(0.0)), places)
 
@@ -141,15 +144,26 @@ def _position_shares(totalled: DataFrame) -> DataFrame:
     )
 
 
-def _in_period_or_all(rows: DataFrame, period: DateRange) -> DataFrame:
+def _with_published_total(totalled: DataFrame, *keys: str) -> DataFrame:
+    return totalled.select(
+        *keys,
+        "data_referencia",
+        *ASSET,
+        rounded("valor_mercado", 2).alias("valor_mercado"),
+        _share(2).alias("percentual"),
+        rounded("total", 2).alias("total"),
+    )
+
+
+def _in_period_or_all(holdings: DataFrame, period: DateRange) -> DataFrame:
+    """Each fund's positions in the period, or all if it has none then, with their ``total``."""
     inside = period.contains("data_referencia")
     shown = (
-        rows.select(*PORTFOLIO)
-        .distinct()
+        _totals(holdings)
         .withColumn("any_inside", F.bool_or(inside).over(Window.partitionBy("cnpj")))
         .where(inside | ~F.col("any_inside"))
     )
-    return lookup(rows, shown, PORTFOLIO, "left_semi")
+    return lookup(holdings, shown, PORTFOLIO)
 
 
 def _fill_gaps(points: DataFrame, *series: str) -> DataFrame:

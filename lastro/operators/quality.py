@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.functions.dates import date_format_no, parse_date
-from lastro.functions.numbers import total
+from lastro.functions.dates import date_format_no, file_month, iso_date, month_of, parse_date
+from lastro.functions.numbers import locale_number, percent_of, relative_change, total
 from lastro.functions.text import digits, filing_fund_id, is_well_formed_id
-from lastro.operators import conform
+from lastro.operators import conform, facts
 from lastro.operators.dimensions import only_registered
 from lastro.operators.skew import lookup
 from lastro.schemas import FUND_DAY, PORTFOLIO
@@ -28,6 +28,65 @@ def date_readings(
     )
 
 
+def number_readings(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Per file and numeric field, how many values are plain, need a decimal comma, or are neither.
+
+    This shows what a reader loses by not accepting decimal commas.
+    """
+    text = F.col("text")
+    reading = (
+        F.when(F.coalesce(F.trim(text), F.lit("")) == "", "blank")
+        .when(locale_number(text).isNull(), "junk")
+        .when(text.contains(","), "decimal_comma")
+        .otherwise("plain")
+    )
+    kinds = ("plain", "decimal_comma", "blank", "junk")
+    return (
+        lines.unpivot("file_name", list(fields), "field", "text")
+        .withColumn("reading", reading)
+        .groupBy("file_name", "field")
+        .agg(*(F.count_if(F.col("reading") == kind).alias(kind) for kind in kinds))
+    )
+
+
+def filing_delays(lines: Mapping[str, DataFrame]) -> DataFrame:
+    """How many months after the month reported on the raw lines of each named filing were filed.
+
+    ``complete_pct`` is the share that had arrived by then: the evidence for how many recent months
+    a run should skip.
+    """
+    dated = (
+        rows.select(F.lit(name).alias("filing"), "file_name", "dt_comptc")
+        for name, rows in lines.items()
+    )
+    delay = F.months_between(file_month("file_name"), month_of(iso_date("dt_comptc"))).cast("int")
+    filing, line_count = Window.partitionBy("filing"), F.sum("line_count")
+    arrived = percent_of(line_count.over(filing.orderBy("months_late")), line_count.over(filing))
+    # Counting first leaves only the distinct texts to parse.
+    texts = reduce(DataFrame.union, dated).groupBy("filing", "file_name", "dt_comptc").count()
+    return (
+        conform.where_parsed(texts.withColumn("months_late", delay), F.isnotnull("months_late"))
+        .groupBy("filing", "months_late")
+        .agg(F.sum("count").alias("line_count"))
+        .withColumn("complete_pct", arrived)
+    )
+
+
+def restatements(filings: DataFrame) -> DataFrame:
+    """The fund-days whose last valid line gives another NAV than their first did."""
+    return (
+        facts.identified_quotes(filings)
+        .groupBy(*FUND_DAY)
+        .agg(
+            F.count("*").alias("versions"),
+            F.min_by("valor_cota", "line_id").alias("first_nav"),
+            F.max_by("valor_cota", "line_id").alias("last_nav"),
+        )
+        .where(F.col("first_nav") != F.col("last_nav"))
+        .withColumn("change_pct", relative_change("last_nav", "first_nav") * 100)
+    )
+
+
 def rejected_daily_lines(lines: DataFrame, funds: DataFrame) -> DataFrame:
     """The raw daily lines that do not reach the fact, each with the first reason that applies."""
     raw_values = ("dt_comptc", "vl_quota", "vl_patrim_liq")

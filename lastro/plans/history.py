@@ -67,6 +67,11 @@ class History:
         """Registered funds' long positions."""
         return facts.holdings_fact(self.portfolio_lines, self.funds)
 
+    @cached_property
+    def holding_lots(self) -> DataFrame:
+        """The lines that the holdings fact sums. Totals taken from here save the fact's shuffle."""
+        return dimensions.only_registered(facts.usable_positions(self.portfolio_lines), self.funds)
+
     @cached_property
     def holders_fact(self) -> DataFrame:
         """Registered funds' monthly holder counts and net assets."""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastro import schemas
 from lastro.functions.dates import DAY_FIRST, ISO
-from lastro.operators import facts, quality
+from lastro.operators import dimensions, facts, quality
+from lastro.operators.monthly_source import FALLBACK_TABLES
 from lastro.plans.history import History
 from lastro.queries import cleaning
 from lastro.queries import sql_terms as sql
@@ -15,6 +16,8 @@ from lastro.sinks.datasets import write_parquet
 from lastro.sources.tables import read_table
 from lastro.storage import scratch_path
 
+DAILY_NUMBERS = ("vl_total", "vl_quota", "vl_patrim_liq", "captc_dia", "resg_dia", "nr_cotst")
+
 
 def coerce_dates_multi_format(
     spark: SparkSession,
@@ -36,6 +39,70 @@ FROM (SELECT dt_comptc AS raw_date, {sql.day_first_date("dt_comptc")} AS day_fir
 """
 
 
+def audit_number_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per daily file and numeric field, the values that are plain, have commas, are blank or junk."""
+    return quality.number_readings(read_table(spark, sf_dir, schemas.DAILY_LINES), DAILY_NUMBERS)
+
+
+NUMBER_READINGS_SQL = f"""
+SELECT file_name, field, count({sql.plain_number("cell")}) AS plain,
+       count({sql.locale_number("cell")}) - plain AS decimal_comma,
+       count(*) FILTER (coalesce(trim(cell, ' '), '') = '') AS blank,
+       count(*) - plain - decimal_comma - blank AS junk
+FROM inf_diario UNPIVOT INCLUDE NULLS (cell FOR field IN ({", ".join(DAILY_NUMBERS)}))
+GROUP BY file_name, field
+"""
+
+
+def audit_registry(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The registry entries that are rejected or have a malformed id, each with the reason."""
+    return dimensions.registry_findings(read_table(spark, sf_dir, schemas.REGISTRY))
+
+
+REGISTRY_FINDINGS_SQL = f"""
+SELECT entry_no, raw_cnpj, id AS cnpj, nome,
+       CASE WHEN id = '' THEN 'no_id'
+            WHEN row_number() OVER (PARTITION BY id ORDER BY entry_no) > 1 THEN 'duplicate_id'
+            WHEN length(id) <> 14 THEN 'malformed_id' END AS reason,
+       reason <> 'malformed_id' AS rejected
+FROM (SELECT entry_no, cnpj AS raw_cnpj, {sql.digits("cnpj")} AS id, nome FROM fund_registry)
+QUALIFY reason IS NOT NULL
+"""
+
+
+def filing_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How late each kind of filing arrives, to choose how many recent months a run skips."""
+    tables = (schemas.DAILY_LINES, *FALLBACK_TABLES)
+    return quality.filing_delays({table: read_table(spark, sf_dir, table) for table in tables})
+
+
+FILING_DELAYS_SQL = f"""
+SELECT filing, months_late, count(*) AS line_count,
+       sum(count(*)) OVER (PARTITION BY filing ORDER BY months_late)
+       / sum(count(*)) OVER (PARTITION BY filing) * 100 AS complete_pct
+FROM (SELECT filing,
+             date_diff('month', {sql.iso_date("dt_comptc")}, {sql.FILE_MONTH})::int AS months_late
+      FROM (SELECT 'inf_diario' AS filing, file_name, dt_comptc FROM inf_diario
+            UNION ALL SELECT 'cda_blc', file_name, dt_comptc FROM cda_blc
+            UNION ALL SELECT 'cda_pl', file_name, dt_comptc FROM cda_pl
+            UNION ALL SELECT 'perfil_mensal', file_name, dt_comptc FROM perfil_mensal))
+WHERE months_late IS NOT NULL GROUP BY filing, months_late
+"""
+
+
+def quote_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fund-days that were filed again with another NAV, and by how much it moved."""
+    return quality.restatements(History(spark, sf_dir).daily_filings)
+
+
+RESTATEMENTS_SQL = f"""
+SELECT cnpj, data_cotacao, count(*) AS versions, first(valor_cota ORDER BY line_id) AS first_nav,
+       last(valor_cota ORDER BY line_id) AS last_nav, (last_nav / first_nav - 1) * 100 AS change_pct
+FROM ({cleaning.DAILY_FILINGS_SQL}) WHERE cnpj <> '' AND {cleaning.VALID_QUOTE}
+GROUP BY cnpj, data_cotacao HAVING first_nav <> last_nav
+"""
+
+
 def quarantine_daily_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the daily lines that do not reach the fact to a quarantine table, and return them."""
     history = History(spark, sf_dir)

@@ -19,7 +19,7 @@ FIRST_FORECAST_MONTH = date(2024, 7, 1)
 def classify_fund_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each invested fund's regulator category as learned from portfolios, beside its label."""
     history = History(spark, sf_dir)
-    predictions = categories.classify_funds(history.holdings_fact, history.funds)
+    predictions = categories.classify_funds(history.holding_lots, history.funds)
     score = categories.held_out_accuracy(predictions)
     log.info("Category accuracy on %d held-out funds: %s", score.funds, score.accuracy)
     return predictions
@@ -27,7 +27,7 @@ def classify_fund_category(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_allocations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight peer groups by what funds actually hold, and how typical each fund is of its group."""
-    grouped = peer_groups.group_funds(History(spark, sf_dir).holdings_fact)
+    grouped = peer_groups.group_funds(History(spark, sf_dir).holding_lots)
     path = scratch_path(spark, "peer-groups")
     profiles = write_parquet(peer_groups.group_profiles(grouped), path)
     log.info("The size and mean profile of each peer group are in %s", path)

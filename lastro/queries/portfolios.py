@@ -20,7 +20,7 @@ _TOTAL = "sum(valor_mercado) OVER (PARTITION BY cnpj, data_referencia)"
 
 def allocation_share_by_type(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fund's monthly allocation by asset type, in value and percent."""
-    return portfolio.share_by_type(History(spark, sf_dir).holdings_fact)
+    return portfolio.share_by_type(History(spark, sf_dir).holding_lots)
 
 
 TYPE_SHARES_SQL = f"""
@@ -44,6 +44,21 @@ FROM ({HOLDINGS_FACT_SQL})
 """
 
 
+def latest_holdings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every position of each fund's latest portfolio, with its share and that portfolio's total."""
+    return portfolio.latest_holdings(History(spark, sf_dir).holdings_fact)
+
+
+LATEST_HOLDINGS_SQL = f"""
+SELECT cnpj, data_referencia, tipo_ativo, emissor, isin,
+       {sql.rounded("valor_mercado", 2)} AS valor_mercado,
+       {sql.rounded(f"valor_mercado / {_TOTAL} * 100", 2)} AS percentual,
+       {sql.rounded(_TOTAL, 2)} AS total
+FROM ({HOLDINGS_FACT_SQL})
+QUALIFY data_referencia = max(data_referencia) OVER (PARTITION BY cnpj)
+"""
+
+
 def top_holdings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each fund's ten largest positions in its latest portfolio, with that portfolio's total."""
     return portfolio.top_holdings(History(spark, sf_dir).holdings_fact)
@@ -101,7 +116,7 @@ def top_assets_with_other(
     spark: SparkSession, sf_dir: str, period: DateRange = YEAR_2024
 ) -> DataFrame:
     """Each fund's history of its eight weightiest assets in a period, with the rest as one series."""
-    return portfolio.top_assets_with_other(allocation_share_by_asset(spark, sf_dir), period)
+    return portfolio.top_assets_with_other(History(spark, sf_dir).holdings_fact, period)
 
 
 TOP_ASSETS_SQL = f"""

@@ -1,10 +1,13 @@
 """Catalog tables for the staging and curated layers."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lastro.schemas import CURATED, LAYERS, STAGING
+from lastro.schemas import CURATED, STAGING
+
+SESSION_CATALOG = "spark_catalog"
 
 
 @dataclass(frozen=True)
@@ -17,7 +20,7 @@ class Warehouse:
 
     staging_namespace: str
     curated_namespace: str
-    catalog: str = "spark_catalog"
+    catalog: str = SESSION_CATALOG
     table_format: str = "parquet"
     location: str | None = None
 
@@ -28,25 +31,33 @@ class Warehouse:
 
     def table_name(self, table: str, layer: str = STAGING) -> str:
         """The full, quoted name of a table in one layer."""
+        if not re.fullmatch(r"\w+", table, re.ASCII):
+            raise ValueError(f"Invalid table name {table!r}: use letters, digits and underscores.")
         return f"{self._namespace(layer)}.{_quoted(table)}"
 
-    def create_namespaces(self, spark: SparkSession) -> None:
-        """Create the layers' namespaces where they do not exist yet."""
-        for layer in LAYERS:
-            statement = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)}"
-            if self.location:
-                spark.sql(f"{statement} LOCATION :path", {"path": f"{self.location}/{layer}"})
-            else:
-                spark.sql(statement)
-
     def load(
         self, rows: DataFrame, table: str, layer: str = STAGING, *, append: bool = False
     ) -> DataFrame:
         """Replace a table's content with ``rows``, or append them, and return the table."""
-        name = self.table_name(table, layer)
-        self.create_namespaces(rows.sparkSession)
-        rows.write.saveAsTable(name, self.table_format, "append" if append else "overwrite")
-        return rows.sparkSession.table(name)
+        spark, name = rows.sparkSession, self.table_name(table, layer)
+        self._create_namespace(spark, layer)
+        writer = rows.write.format(self.table_format)
+        if append and spark.catalog.tableExists(name):
+            writer.saveAsTable(name, mode="append")
+        elif self.catalog == SESSION_CATALOG:
+            # With its path left to the catalog, a table cannot replace the files of a stopped load.
+            folder = spark.catalog.getDatabase(self._namespace(layer)).locationUri
+            writer.saveAsTable(name, mode="overwrite", path=f"{folder}/{table}")
+        else:
+            writer.saveAsTable(name, mode="overwrite")
+        return spark.table(name)
+
+    def _create_namespace(self, spark: SparkSession, layer: str) -> None:
+        statement = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)}"
+        if self.location:
+            spark.sql(f"{statement} LOCATION :path", {"path": f"{self.location}/{layer}"})
+        else:
+            spark.sql(statement)
 
     def _namespace(self, layer: str) -> str:
         namespaces = {STAGING: self.staging_namespace, CURATED: self.curated_namespace}

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import MonthWindow
+from lastro.schemas import LANDED_FILES, input_schema
 
 DAILY = "daily"
 MONTHLY = "monthly"
@@ -25,12 +26,14 @@ MONTHLY_FILE_NAMES = {
 WORKBOOK_EXTENSION = ".xlsx"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder``, in the shape of the landed-files table.
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per landed file, from a ``.parquet`` table of files or from a folder tree of them.
 
-    Filters on the path apply to the listing, so files that a job does not need are never opened.
+    In a folder, filters on the path apply to the listing, so unneeded files are never opened.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.schema(input_schema(LANDED_FILES)).parquet(path)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return files.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("modificationTime").alias("landed_at"),

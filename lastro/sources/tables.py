@@ -1,8 +1,14 @@
 """The input tables: the registry, the landing area and the unpacked filing lines, as Parquet."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lastro.schemas import PROFILE_LINES, input_schema
+from lastro import storage
+from lastro.schemas import FUND_ATTRIBUTES, LINE_FIELDS, PROFILE_LINES, REGISTRY, input_schema
+
+# Parsing this much Parquet is worth a task, but Spark gives a task no less than the second size.
+_BYTES_WORTH_A_TASK = 1 << 19
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -12,8 +18,24 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     path = f"{folder}/{table}.parquet"
     if table == PROFILE_LINES:
-        return spark.read.parquet(path, mergeSchema=True)
-    return spark.read.schema(input_schema(table)).parquet(path)
+        rows = spark.read.parquet(path, mergeSchema=True)
+    else:
+        rows = spark.read.schema(input_schema(table)).parquet(path)
+    return _spread_small_file(rows, path) if table in LINE_FIELDS else rows
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """The watchlist, from Parquet or from a hand-kept ``.csv`` file whose row order is its order.
+
+    The file needs a ``cnpj`` column. Attributes that it lacks are null.
+    """
+    if not path.endswith(".csv"):
+        return spark.read.schema(input_schema(REGISTRY)).parquet(path)
+    entries = spark.read.csv(path, header=True, escape='"', multiLine=True)
+    absent = (name for name in FUND_ATTRIBUTES if name not in entries.columns)
+    return entries.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))).select(
+        (F.monotonically_increasing_id() + 1).alias("entry_no"), "cnpj", *FUND_ATTRIBUTES
+    )
 
 
 def stream_table(
@@ -24,3 +46,16 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
+
+
+def _spread_small_file(lines: DataFrame, path: str) -> DataFrame:
+    """Deal the lines of a table that is one smallish file out to all cores.
+
+    Parsing a line costs far more than moving it. Larger tables fill the cores without a shuffle.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    size = storage.file_size(lines.sparkSession, path)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size > cores * _SMALLEST_SPLIT_BYTES / 2:
+        return lines
+    return lines.repartition(tasks, F.shiftright("_metadata.row_index", 8))

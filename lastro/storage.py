@@ -31,6 +31,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length in bytes of the file at ``path``, or 0 if that is a folder."""
+    filesystem, location = _locate(spark, path)
+    status = filesystem.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with the scheme of the file system that Spark resolves it to."""
     filesystem, location = _locate(spark, path)

@@ -2,12 +2,20 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from datetime import date
+from io import StringIO
+from itertools import zip_longest
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lastro import schemas
+from lastro.operators.dimensions import registered_funds
 
 INPUT_TABLES = (schemas.REGISTRY, schemas.LANDED_FILES, *schemas.LINE_FIELDS)
 
@@ -20,19 +28,89 @@ def data_folder(name: str) -> str:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each input table of a folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
-        connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+    for name in INPUT_TABLES:
+        connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     return connection
 
 
-def raw_lines(spark: SparkSession, table: str, *lines: dict) -> DataFrame:
+def raw_lines(spark: SparkSession, name: str, *lines: dict) -> DataFrame:
     """Rows of an input table, null in every field that a line does not give."""
-    return spark.createDataFrame(list(lines), schemas.input_schema(table))
+    return _local(spark, list(lines), StructType.fromDDL(schemas.input_schema(name)))
+
+
+def funds_table(spark: SparkSession, *entries: str | dict) -> DataFrame:
+    """Registered funds from registry entries in order, each an id or a dict of its columns."""
+    rows = (
+        {"entry_no": number, **(entry if isinstance(entry, dict) else {"cnpj": entry})}
+        for number, entry in enumerate(entries)
+    )
+    return registered_funds(raw_lines(spark, schemas.REGISTRY, *rows))
+
+
+def table(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """Rows with dates given as ISO text and doubles as any number. Omitted last values are null."""
+    fields = StructType.fromDDL(schema)
+    readers = {"date": date.fromisoformat, "double": float}
+    typed = [
+        [
+            value if value is None else readers.get(field.dataType.typeName(), lambda v: v)(value)
+            for field, value in zip_longest(fields, row)
+        ]
+        for row in rows
+    ]
+    return _local(spark, [dict(zip(fields.names, row)) for row in typed], fields)
+
+
+def quotes_table(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Quotes from (cnpj, day, NAV, net assets, holders, source, line id)."""
+    schema = (
+        "cnpj string, data_cotacao date, valor_cota double, patrimonio_liquido double, "
+        "numero_cotistas bigint, fonte string, line_id bigint, captacoes double, resgates double"
+    )
+    return table(spark, schema, *rows)
+
+
+def holdings_table(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Positions from (cnpj, day, type, issuer, code, value, file name)."""
+    schema = (
+        "cnpj string, data_referencia date, tipo_ativo string, emissor string, isin string, "
+        "valor_mercado double, file_name string"
+    )
+    return table(spark, schema, *rows)
+
+
+def holders_table(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """Holder rows from (cnpj, day, holders, net assets, file name)."""
+    schema = (
+        "cnpj string, data_referencia date, numero_cotistas bigint, patrimonio_liquido double, "
+        "file_name string"
+    )
+    return table(spark, schema, *rows)
+
+
+def evaluate(spark: SparkSession, function: Callable, inputs: Iterable, kind: str = "string") -> list:
+    """A column function's result for each input, in order."""
+    rows = table(spark, f"position int, input {kind}", *enumerate(inputs)).repartition(2)
+    return [result for _, result in sorted(rows.select("position", function("input")).collect())]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up running for ``rows``."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """The sorted tuples of some columns, or the sorted values of a single one."""
-    found = sorted(map(tuple, rows.select(*columns or "*").collect()), key=_sort_key)
+    """The sorted tuples of some columns, or values of one, with nulls first and dates as text."""
+    found = sorted(
+        (
+            tuple(str(value) if isinstance(value, date) else value for value in row)
+            for row in rows.select(*columns or "*").collect()
+        ),
+        key=lambda row: [(value is not None, value) for value in row],
+    )
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
@@ -53,6 +131,10 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert (len(actual), different[:3]) == (len(expected), [])
 
 
+def _local(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())
