@@ -131,8 +131,8 @@ ALL_DATES = DateRange()
 
 
 def _month_stamp(file_name: ColumnOrName) -> Column:
-    stem = F.split_part(file_name, F.lit("."), F.lit(-2))
-    return F.substring(stem, -6, 6)
+    stem = F.substring_index(F.substring_index(file_name, ".", -2), ".", 1)
+    return F.when(as_column(file_name).contains("."), F.substring(stem, -6, 6))
 
 
 def _shape(pattern: str) -> str:

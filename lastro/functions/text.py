@@ -32,6 +32,11 @@ def unless_missing(text: ColumnOrName) -> Column:
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
+def percent_decoded(text: ColumnOrName) -> Column:
+    """The text with escapes such as ``%3B`` decoded. Unlike in a web form, a plus stays a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def digits(text: ColumnOrName) -> Column:
     """The digits 0-9 of the text, unpadded; empty if it has none or is null."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"\D", "")

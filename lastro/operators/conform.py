@@ -129,12 +129,8 @@ def profile_lines(lines: DataFrame, *keep: str) -> DataFrame:
     The buckets are the ``nr_cotst_`` columns or, in lines decoded from files whose headers differ,
     the array ``holder_buckets``.
     """
-    if "holder_buckets" in lines.columns:
-        holders = F.aggregate(
-            "holder_buckets", F.lit(0.0), lambda so_far, bucket: so_far + bucket_holders(bucket)
-        )
-    else:
-        holders = sum((bucket_holders(F.col(name)) for name in bucket_columns(lines)), F.lit(0.0))
+    buckets = "holder_buckets" if "holder_buckets" in lines.columns else F.array(bucket_columns(lines))
+    holders = F.aggregate(buckets, F.lit(0.0), lambda so_far, text: so_far + bucket_holders(text))
     return lines.select(
         *keep,
         *_filing_key("data_referencia"),

@@ -1,8 +1,6 @@
-"""What the dashboard is served: the sections of each fund's document, and the index of funds.
-
-``star`` is always a schema cut down by :meth:`lastro.operators.star.StarSchema.for_dashboard`.
-"""
+"""What the dashboard is served: the sections of each fund's document, and the index of funds."""
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +10,14 @@ from lastro.functions.numbers import finite
 from lastro.operators import portfolio, series
 from lastro.operators.skew import number_rows
 from lastro.operators.star import StarSchema
-from lastro.schemas import FUND_COLUMNS, FUNDS_FOLDER, SERIES_FIELDS, SNAPSHOT_FIELDS, TOP_FIELDS
+from lastro.schemas import (
+    FUND_ATTRIBUTES,
+    FUND_COLUMNS,
+    FUNDS_FOLDER,
+    SERIES_FIELDS,
+    SNAPSHOT_FIELDS,
+    TOP_FIELDS,
+)
 
 
 def daily_records(quotes: DataFrame) -> DataFrame:
@@ -80,15 +85,13 @@ def fund_overviews(star: StarSchema) -> DataFrame:
     )
 
 
-def fund_index(star: StarSchema) -> DataFrame:
-    """Every fund in registry order, with the path of its document and its record counts."""
+def index_entries(star: StarSchema) -> DataFrame:
+    """Every fund with the path of its document and its record counts."""
     daily = star.quotes.groupBy("cnpj").agg(F.count("*").alias("daily_records"))
     holders = star.holders.groupBy("cnpj").agg(F.count("*").alias("cotistas_records"))
     invested = star.holdings.select("cnpj").distinct().withColumn("has_carteira", F.lit(True))
     return (
-        number_rows(star.funds, [], ["entry_no"], "list_no")
-        .select("cnpj", "list_no", *FUND_COLUMNS[1:])
-        .withColumn("dataset_path", F.format_string(f"{FUNDS_FOLDER}/%s.json", "cnpj"))
+        star.funds.withColumn("dataset_path", F.format_string(f"{FUNDS_FOLDER}/%s.json", "cnpj"))
         .join(daily, "cnpj", "left")
         .join(holders, "cnpj", "left")
         .join(invested, "cnpj", "left")
@@ -96,6 +99,12 @@ def fund_index(star: StarSchema) -> DataFrame:
     )
 
 
+def fund_index(star: StarSchema) -> DataFrame:
+    """The index entries, numbered from 1 in the order of the registry."""
+    numbered = number_rows(star.funds, [], ["entry_no"], "list_no")
+    return index_entries(replace(star, funds=numbered.select("cnpj", "list_no", *FUND_ATTRIBUTES)))
+
+
 def timestamp_text(moment: datetime) -> str:
     """A run time as the index states it: UTC, in whole seconds."""
     return f"{moment.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"

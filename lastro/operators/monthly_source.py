@@ -5,7 +5,7 @@ back on portfolio archives and holder profiles. Those are published months late,
 windows that skip more and more recent months. The choice holds for all funds.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 from functools import reduce
 
@@ -41,7 +41,9 @@ def fallback_facts(
     lines: Mapping[str, DataFrame], funds: DataFrame | None
 ) -> tuple[DataFrame, DataFrame]:
     """The holdings and holders facts from the raw lines of the fallback tables."""
-    positions, net_assets, profiles = _typed_fallback_lines(lines)
+    positions = conform.portfolio_lines(lines[schemas.PORTFOLIO_LINES], "file_name")
+    net_assets = conform.net_asset_lines(lines[schemas.NET_ASSET_LINES], "file_name")
+    profiles = conform.profile_lines(lines[schemas.PROFILE_LINES])
     return facts.holdings_fact(positions, funds), facts.holders_fact(profiles, net_assets, funds)
 
 
@@ -50,16 +52,15 @@ def primary_files(lines: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (lines[table].select("file_name") for table in PRIMARY_TABLES))
 
 
-def fallback_files(lines: Mapping[str, DataFrame], funds: DataFrame | None) -> DataFrame:
-    """The ``file_name`` of every fallback line that alone would give a fact row."""
-    positions, net_assets, profiles = _typed_fallback_lines(lines)
-    usable = (
-        facts.usable_profiles(profiles),
-        facts.usable_net_assets(net_assets),
-        facts.usable_positions(positions),
-    )
-    filers = reduce(DataFrame.union, (rows.select("file_name", "cnpj") for rows in usable))
-    return only_registered(filers, funds).select("file_name")
+def fallback_files(lines: Mapping[str, DataFrame], funds: DataFrame | None) -> Iterator[DataFrame]:
+    """For each fallback table, smallest first, the ``file_name`` of files that give a fact row."""
+    for table, typed, usable in (
+        (schemas.NET_ASSET_LINES, conform.net_asset_lines, facts.usable_net_assets),
+        (schemas.PROFILE_LINES, conform.profile_lines, facts.usable_profiles),
+        (schemas.PORTFOLIO_LINES, conform.portfolio_lines, facts.usable_positions),
+    ):
+        filers = usable(typed(lines[table], "file_name")).select("file_name", "cnpj").distinct()
+        yield only_registered(filers, funds).select("file_name")
 
 
 def fallback_span(run_date: date, months: int) -> MonthWindow:
@@ -68,24 +69,31 @@ def fallback_span(run_date: date, months: int) -> MonthWindow:
     return MonthWindow.ending(run_date, months + spread, min(FALLBACK_SKIPS))
 
 
-def first_fallback_window(files: DataFrame, run_date: date, months: int) -> MonthWindow | None:
-    """The first fallback window of one run that has data. Each probe stops at its first row."""
-    windows = (MonthWindow.ending(run_date, months, skip) for skip in FALLBACK_SKIPS)
-    return next((window for window in windows if not files.where(window.has_file()).isEmpty()), None)
+def first_fallback_window(
+    lines: Mapping[str, DataFrame], funds: DataFrame | None, run_date: date, months: int
+) -> MonthWindow | None:
+    """The first fallback window of one run that has data. The smallest table usually settles it."""
+    for skip in FALLBACK_SKIPS:
+        window = MonthWindow.ending(run_date, months, skip)
+        if not all(files.where(window.has_file()).isEmpty() for files in fallback_files(lines, funds)):
+            return window
+    return None
 
 
 def source_calendar(
-    primary: DataFrame,
-    fallback: DataFrame,
+    lines: Mapping[str, DataFrame],
+    funds: DataFrame | None,
     run_months: MonthWindow,
     months: int,
     skipped_months: int = 0,
 ) -> DataFrame:
     """The source and window that a run in each of ``run_months`` would choose, from one scan.
 
-    ``primary`` and ``fallback`` are the results of :func:`primary_files` and
-    :func:`fallback_files`. Each file month offers itself to the runs whose windows reach it.
+    Each file month with data offers itself to the runs whose windows reach it, and every run takes
+    its best offer.
     """
+    primary = primary_files(lines)
+    fallback = reduce(DataFrame.union, fallback_files(lines, funds))
 
     def offers(files: DataFrame, preference: int, source: str, skips: Iterable[int]) -> DataFrame:
         return (
@@ -117,11 +125,3 @@ def source_calendar(
         F.add_months(last_month, 1 - months).alias("first_month"),
         last_month.alias("last_month"),
     )
-
-
-def _typed_fallback_lines(lines: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        conform.portfolio_lines(lines[schemas.PORTFOLIO_LINES], "file_name"),
-        conform.net_asset_lines(lines[schemas.NET_ASSET_LINES], "file_name"),
-        conform.profile_lines(lines[schemas.PROFILE_LINES], "file_name"),
-    )

@@ -56,11 +56,15 @@ class History:
         """Valid quotes of registered funds and of the exchange."""
         return facts.daily_fact(self.daily_filings.drop("line_id"), self.exchange_quotes, self.funds)
 
+    @cached_property
+    def market_quotes(self) -> DataFrame:
+        """All valid quotes. Reducing these per fund first leaves few rows to join to the registry."""
+        return facts.daily_fact(self.daily_filings.drop("line_id"), self.exchange_quotes, None)
+
     @cached_property
     def registered_quotes(self) -> DataFrame:
         """The daily fact without the exchange's quotes for unregistered funds."""
-        market = facts.daily_fact(self.daily_filings.drop("line_id"), self.exchange_quotes, None)
-        return dimensions.only_registered(market, self.funds)
+        return dimensions.only_registered(self.market_quotes, self.funds)
 
     @cached_property
     def holdings_fact(self) -> DataFrame:
@@ -86,3 +90,13 @@ class History:
     def dashboard_facts(self) -> StarSchema:
         """All that the dashboard shows."""
         return StarSchema(self.funds, self.registered_quotes, self.holdings_fact, self.holders_fact)
+
+    @cached_property
+    def countable_facts(self) -> StarSchema:
+        """A stand-in for the dashboard's facts that needs no shuffle of quotes or positions.
+
+        It has the whole market's quotes and unsummed lots, so it suits only steps that count or
+        list per fund and then keep the registered funds.
+        """
+        lots = facts.usable_positions(self.portfolio_lines)
+        return StarSchema(self.funds, self.market_quotes, lots, self.holders_fact)

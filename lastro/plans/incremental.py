@@ -15,6 +15,7 @@ from lastro.operators.facts import QUOTE_VALUES
 from lastro.operators.skew import lookup, with_group_values
 from lastro.schemas import FUND_DAY, PORTFOLIO, REGULATOR
 from lastro.sinks.merged_table import MergedTable, month_partition
+from lastro.storage import materialize
 
 
 class QuoteTable:
@@ -142,7 +143,7 @@ class ReturnsTable:
     def merge(self, delivery: str, quotes: DataFrame) -> bool:
         """Take in valid quotes with their ``line_id``, rewriting only the months that change."""
         quote = (*FUND_DAY, "line_id", "valor_cota")
-        delivered = quotes.select(*quote, F.lit(True).alias("is_new"))
+        delivered = materialize(quotes.select(*quote), "quotes").withColumn("is_new", F.lit(True))
         stored = self.table.read().select(*quote, F.lit(False).alias("is_new"))
         starts = delivered.groupBy("cnpj").agg(F.min("data_cotacao").alias("start"))
         # All of a fund's history before its first new quote shares a slot, which the last day wins.

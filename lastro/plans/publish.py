@@ -59,13 +59,14 @@ def publish_saved_layers(
 def export_documents(star: StarSchema, folder: str, generated_at: datetime) -> None:
     """Write every fund's document and then the index, so that the index never leads nowhere.
 
-    Each fact is read several times, so pass stored tables rather than long plans.
+    Pass ``star.stored().for_dashboard()``: each fact is read several times, and must have rows of
+    registered funds only.
     """
     series, overviews, index = run_together(
         star.funds.sparkSession,
         lambda: documents.series_records(star),
         lambda: materialize(documents.fund_overviews(star), "overviews"),
-        lambda: materialize(documents.fund_index(star), "index"),
+        lambda: materialize(documents.index_entries(star), "index"),
     )
     write_fund_documents(overviews, series, folder)
     write_index(index, folder, generated_at)
@@ -73,6 +74,6 @@ def export_documents(star: StarSchema, folder: str, generated_at: datetime) -> N
 
 def read_published_series(spark: SparkSession, folder: str, report_path: str) -> DataFrame:
     """Flatten the series of all documents in an index, reporting missing and unreadable ones."""
-    published = PublishedDocuments.read(spark, folder)
+    published = PublishedDocuments.read(spark, folder).stored()
     write_report(published.problems(), report_path, "Index entries without a readable document")
     return published.records()

@@ -52,12 +52,12 @@ def full_refresh(
     """
     if publish_tables and warehouse is None:
         raise ValueError("Incomplete catalog settings: give a warehouse or turn publishing off.")
-    spark = files.sparkSession
     documents_folder = f"{folder}/api"
-    star = write_staging(files, registry, run, folder)
     generated_at = datetime.combine(run.run_date, SCHEDULED_TIME)
-    curated_tables, _ = run_together(
-        spark,
+    star = ingest_window(files, registry, run, folder)
+    _, curated_tables, _ = run_together(
+        files.sparkSession,
+        lambda: publish.write_layer(star.tables(), folder, STAGING),
         lambda: write_curated(star.quotes, star.funds, folder),
         lambda: publish.export_documents(star.for_dashboard(), documents_folder, generated_at),
     )
@@ -77,16 +77,17 @@ def export_local(files: DataFrame, registry: DataFrame, run: RunSettings, folder
     return full_refresh(files, registry, run, folder, publish_tables=False)
 
 
-def write_staging(files: DataFrame, registry: DataFrame, run: RunSettings, folder: str) -> StarSchema:
-    """The first step of a run: read its files, and write the staging layer and the reports."""
+def ingest_window(
+    files: DataFrame, registry: DataFrame, run: RunSettings, folder: str
+) -> StarSchema:
+    """The first step of a run: build and store its star schema, and report what was left out."""
     source = _LandedSource(files)
-    star = build_star_schema(source, registry, run).stored()
-    run_together(
+    star, *_ = run_together(
         files.sparkSession,
-        lambda: publish.write_layer(star.tables(), folder, STAGING),
+        build_star_schema(source, registry, run).stored,
         lambda: ingest.report_registry(registry, folder),
-        lambda: _report(source.missing, f"{folder}/reports/missing_files", "Missing files"),
-        lambda: _report(source.problems, f"{folder}/reports/unreadable_files", "Unreadable files"),
+        lambda: source.report_missing(f"{folder}/reports/missing_files"),
+        lambda: source.report_unreadable(f"{folder}/reports/unreadable_files"),
     )
     return star
 
@@ -102,8 +103,8 @@ class _LandedSource:
 
     def __init__(self, files: DataFrame) -> None:
         self.files = files
-        self.missing: list[DataFrame] = []
-        self.problems: list[DataFrame] = []
+        self.requests: list[tuple[MonthWindow, list[str]]] = []
+        self.unpacked: list[Filings] = []
 
     def __call__(self, tables: Sequence[str], window: MonthWindow) -> dict[str, DataFrame]:
         datasets = sorted({DATASET_OF_TABLE[table] for table in tables})
@@ -111,11 +112,15 @@ class _LandedSource:
         filings = Filings.unpack(self.files.where(in_window), *datasets).stored()
         if landing.DAILY in datasets:
             ingest.require_daily_file(filings)
-        needed = landing.manifest(self.files, window, datasets)
-        self.missing.append(needed.where("not present").select("folder", "file_name", "file_month"))
-        self.problems.append(filings.problems())
+        self.requests.append((window, datasets))
+        self.unpacked.append(filings)
         return {table: filings.lines(table) for table in tables}
 
+    def report_missing(self, path: str) -> None:
+        manifests = (landing.manifest(self.files, *request) for request in self.requests)
+        missing = reduce(DataFrame.union, manifests).where("not present")
+        write_report(missing.drop("present", "size_bytes"), path, "Missing files")
 
-def _report(findings: list[DataFrame], path: str, subject: str) -> None:
-    write_report(reduce(DataFrame.union, findings), path, subject)
+    def report_unreadable(self, path: str) -> None:
+        problems = reduce(DataFrame.union, (filings.problems() for filings in self.unpacked))
+        write_report(problems, path, "Unreadable or incomplete files")

@@ -66,9 +66,7 @@ def _fall_back(
     """The monthly facts from the first fallback window with data, reading all windows once."""
     span = monthly_source.fallback_span(run.run_date, run.months)
     lines = source(monthly_source.FALLBACK_TABLES, span)
-    window = monthly_source.first_fallback_window(
-        monthly_source.fallback_files(lines, funds), run.run_date, run.months
-    )
+    window = monthly_source.first_fallback_window(lines, funds, run.run_date, run.months)
     if window is None:
         log.warning("No monthly source has data for the run of %s.", run.run_date)
     chosen = window.has_file() if window else F.lit(False)

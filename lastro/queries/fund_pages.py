@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.dates import DateRange
 from lastro.operators import dashboard, documents, series
+from lastro.operators.dimensions import only_registered
 from lastro.plans.history import History
 from lastro.queries import portfolios, staging
 from lastro.queries import sql_terms as sql
@@ -60,7 +61,8 @@ FROM ({staging.HOLDERS_FACT_SQL})
 
 def latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each registered fund's latest valid daily quote."""
-    return series.latest_snapshot(History(spark, sf_dir).registered_quotes)
+    history = History(spark, sf_dir)
+    return only_registered(series.latest_snapshot(history.market_quotes), history.funds)
 
 
 LATEST_SNAPSHOT_SQL = f"""
@@ -107,7 +109,7 @@ LEFT JOIN (SELECT cnpj, list(struct_pack(data := data_referencia::varchar, numer
 
 def fund_index(spark: SparkSession, sf_dir: str, generated_at: datetime = GENERATED_AT) -> DataFrame:
     """The dashboard's index: every fund with its attributes, document path and record counts."""
-    index = documents.fund_index(History(spark, sf_dir).dashboard_facts)
+    index = documents.fund_index(History(spark, sf_dir).countable_facts)
     return index.withColumn("generated_at", F.lit(documents.timestamp_text(generated_at)))
 
 
@@ -128,7 +130,7 @@ LEFT JOIN (SELECT cnpj, count(*) AS n FROM ({staging.HOLDERS_FACT_SQL}) GROUP BY
 def fund_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every fund's headline: name, description and latest figures in Brazilian notation."""
     history = History(spark, sf_dir)
-    return dashboard.fund_summaries(history.funds, history.registered_quotes, history.holders_fact)
+    return dashboard.fund_summaries(history.funds, history.market_quotes, history.holders_fact)
 
 
 FUND_SUMMARY_SQL = f"""
@@ -147,7 +149,7 @@ LEFT JOIN ({LATEST_SNAPSHOT_SQL}) s USING (cnpj) LEFT JOIN ({LATEST_HOLDERS_SQL}
 
 def series_date_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dates that each fund's series cover: the bounds and choices of the date filters."""
-    facts = History(spark, sf_dir).dashboard_facts
+    facts = History(spark, sf_dir).countable_facts
     dates = {
         "daily": facts.quotes.select(*FUND_DAY),
         "cotistas": facts.holders.select(*PORTFOLIO),

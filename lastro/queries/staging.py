@@ -106,9 +106,7 @@ def first_available_source(
     history = History(spark, sf_dir)
     tables = (*monthly_source.PRIMARY_TABLES, *monthly_source.FALLBACK_TABLES)
     lines = {table: history.table(table) for table in tables}
-    primary = monthly_source.primary_files(lines)
-    fallback = monthly_source.fallback_files(lines, history.funds)
-    calendar = monthly_source.source_calendar(primary, fallback, run_months, months)
+    calendar = monthly_source.source_calendar(lines, history.funds, run_months, months)
     choices = materialize(calendar, "sources")
     if starved := choices.where(F.col("source") == monthly_source.NO_SOURCE).count():
         log.warning("No monthly source has data for %d of the runs.", starved)

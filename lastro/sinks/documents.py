@@ -4,6 +4,7 @@ A document is never built as one value. Spark renders each list element as a lin
 the punctuation around the lists as a few more, so a fund's size is no limit.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -24,31 +25,35 @@ def write_fund_documents(overviews: DataFrame, series: dict[str, DataFrame], fol
         *(F.lit(f'],"{name}":[') for name in others),
         F.concat(F.lit("]},"), F.substr(latest, F.lit(2))),
     )
-    name = F.concat("cnpj", F.lit(".json"))
-    framing = overviews.select("cnpj", F.posexplode(frame)).select(
-        *_line(name, F.col("pos") * 2, F.lit(0), F.col("col"))
-    )
-    elements = (
-        rows.select(*_line(name, F.lit(position * 2 + 1), F.col("seq"), _json("record")))
-        for position, rows in enumerate(series.values())
-    )
-    lines = reduce(DataFrame.union, elements, framing)
-    write_text_files(lines, f"{folder}/{FUNDS_FOLDER}", closing_section=2 * len(series))
+    name = F.concat("cnpj", F.lit(".json")).alias("name")
+    lists = [rows.select(name, "seq", "record") for rows in series.values()]
+    _write_framed(overviews.select(name, frame.alias("frame")), lists, f"{folder}/{FUNDS_FOLDER}")
 
 
 def write_index(index: DataFrame, folder: str, generated_at: datetime) -> None:
-    """Write the index with its entries in ``list_no`` order. Do so after the documents."""
-    name = F.lit(INDEX_FILE)
+    """Write the index with its entries in ``entry_no`` order. Do so after the documents."""
+    name = F.lit(INDEX_FILE).alias("name")
     frame = F.lit([f'{{"generated_at":"{timestamp_text(generated_at)}","funds":[', "]}"])
-    framing = index.sparkSession.tvf.posexplode(frame).select(
-        *_line(name, F.col("pos") * 2, F.lit(0), F.col("col"))
-    )
-    entries = index.select(*_line(name, F.lit(1), F.col("list_no"), _json(F.struct(*INDEX_FIELDS))))
-    write_text_files(framing.union(entries), folder, closing_section=2)
+    framing = index.sparkSession.range(1, numPartitions=1).select(name, frame.alias("frame"))
+    entries = index.select(name, "entry_no", F.struct(*INDEX_FIELDS))
+    _write_framed(framing, [entries], folder)
 
 
-def _line(name: Column, section: Column, seq: Column, text: Column) -> list[Column]:
-    return [name.alias("name"), section.alias("section"), seq.alias("seq"), text.alias("text")]
+def _write_framed(frames: DataFrame, lists: Sequence[DataFrame], folder: str) -> None:
+    """Write files that alternate the texts of their ``frame`` with the elements of each list.
+
+    A list has rows of file name, position and element. Elements are shuffled as structs and
+    rendered only afterwards, which moves far fewer bytes than their JSON would.
+    """
+    lines = frames.select("name", F.posexplode("frame").alias("position", "text")).select(
+        "name", (F.col("position") * 2).alias("section"), "text"
+    )
+    elements = [f"element_{position}" for position in range(len(lists))]
+    for position, (rows, element) in enumerate(zip(lists, elements)):
+        section = rows.toDF("name", "seq", element).withColumn("section", F.lit(position * 2 + 1))
+        lines = lines.unionByName(section, allowMissingColumns=True)
+    text = F.coalesce("text", *map(_json, elements))
+    write_text_files(lines, text, ["seq", *elements], folder, closing_section=2 * len(lists))
 
 
 def _json(value: Column | str) -> Column:

@@ -10,7 +10,7 @@ import os
 import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -18,7 +18,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,22 +39,23 @@ _PART_SCHEMA = pa.schema(
 )
 
 
-def write_text_files(lines: DataFrame, folder: str, closing_section: int) -> None:
+def write_text_files(
+    lines: DataFrame, text: Column, order: Sequence[str], folder: str, closing_section: int
+) -> None:
     """Write ``<folder>/<name>`` for each ``name`` in ``lines``, replacing a file of that name.
 
-    A file is its rows' ``text`` in the order of ``section``, ``seq`` and the text itself, one per
-    line, with commas between the lines of one section. Every file needs exactly one line in
-    section 0 and one in ``closing_section``.
+    A file is the ``text`` of its rows, one per line, by ``section`` and then by ``order``, with
+    commas between the lines of one section. Every file needs exactly one line in section 0 and one
+    in ``closing_section``.
     """
     location = qualified(lines.sparkSession, folder)
     drafts = f"_drafts-{uuid.uuid4().hex}"
-    order = ("name", "section", "seq", "text")
     write = partial(_write_range, location, drafts, closing_section)
     part = F.struct("range_no", "first_section", "last_section", "draft")
     joined = (
-        lines.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("name", "section", "text")
+        lines.repartitionByRange("name", "section", *order)
+        .sortWithinPartitions("name", "section", *order)
+        .select("name", "section", text.alias("text"))
         .mapInArrow(write, from_arrow_schema(_PART_SCHEMA))
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))

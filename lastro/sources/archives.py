@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lastro.sources.landing import spread
-from lastro.sources.unpack import describe, files_in
+from lastro.sources.unpack import describe, files_in, in_batches
 
 # Tasks get this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHUNK_BYTES = 1 << 20
 
-_BATCH_BYTES = 16 << 20
 _CHUNK_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
@@ -44,16 +43,13 @@ def member_chunks(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     """
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for path, content in zip(*batch.columns):
-                for row in _archive_rows(path.as_py(), content.as_py(), chunk_bytes):
-                    rows.append(row)
-                    size += len(row.get("content", b""))
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
-                        rows, size = [], 0
-            yield pa.RecordBatch.from_pylist(rows, _CHUNK_SCHEMA)
+        rows = (
+            row
+            for batch in batches
+            for path, content in zip(*batch.columns)
+            for row in _archive_rows(path.as_py(), content.as_py(), chunk_bytes)
+        )
+        return in_batches(rows, _CHUNK_SCHEMA, "content")
 
     archives = files.where(F.col("file_path").endswith(".zip")).select("file_path", "file_bytes")
     return spread(archives).mapInArrow(unpack, from_arrow_schema(_CHUNK_SCHEMA))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro import storage
+from lastro.functions.numbers import total
+from lastro.functions.text import percent_decoded
 from lastro.operators.skew import lookup
 from lastro.schemas import (
     FUND_COLUMNS,
@@ -67,7 +69,7 @@ class PublishedDocuments:
     def read(
         cls, spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
     ) -> "PublishedDocuments":
-        """Parse a published folder once."""
+        """The documents of a published folder."""
         index = read_index(spark, folder, max_whole_file_bytes)
         pieces = _read_pieces(
             spark, folder, DOCUMENT_SCHEMA, _complete_document_line, max_whole_file_bytes
@@ -78,7 +80,11 @@ class PublishedDocuments:
             .where(F.col("dataset_path") != INDEX_FILE)
             .drop("path")
         )
-        return cls(index, storage.materialize(documents, "documents"))
+        return cls(index, documents)
+
+    def stored(self) -> "PublishedDocuments":
+        """The same documents parsed once, for more than one use."""
+        return PublishedDocuments(self.index, storage.materialize(self.pieces, "documents"))
 
     def overviews(self) -> DataFrame:
         """Each index entry with whether its document is ``readable``, and what that holds.
@@ -86,19 +92,17 @@ class PublishedDocuments:
         That is its sections without the series, whose sizes are in the struct ``lengths``.
         """
         sections = [name for name in DOCUMENT_SCHEMA if name != "series"]
-        lengths = (
-            F.coalesce(F.sum(F.array_size(f"series.{name}")), F.lit(0)).alias(name)
-            for name in SERIES_FIELDS
-        )
-        documents = self.pieces.groupBy("dataset_path").agg(
-            *(F.first(name, ignorenulls=True).alias(name) for name in sections),
-            F.struct(*lengths).alias("lengths"),
-            # The metadata opens a document and the latest holdings close it.
-            (
-                ~F.bool_or("malformed")
-                & (F.count("metadata.cnpj") == 1)
-                & (F.count("latest_holdings") == 1)
-            ).alias("readable"),
+        lengths = {name: F.array_size(f"series.{name}") for name in SERIES_FIELDS}
+        # The metadata opens a document and the latest holdings close it.
+        is_complete = (F.count("metadata.cnpj") == 1) & (F.count("latest_holdings") == 1)
+        documents = (
+            self.pieces.withColumns(lengths)
+            .groupBy("dataset_path")
+            .agg(
+                *(F.get(F.collect_list(name), 0).alias(name) for name in sections),
+                F.struct(*(total(name).alias(name) for name in lengths)).alias("lengths"),
+                (is_complete & ~F.bool_or("malformed")).alias("readable"),
+            )
         )
         return self.index.join(documents, "dataset_path", "left")
 
@@ -154,7 +158,7 @@ def _read_pieces(
         .union(completed)
         .select("file_path", piece.alias("piece"))
         .select(
-            F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B"))).alias("path"),
+            percent_decoded("file_path").alias("path"),
             *(f"piece.{name}" for name in schema),
             (F.col("piece").isNull() | F.col("piece._text").isNotNull()).alias("malformed"),
         )

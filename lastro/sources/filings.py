@@ -2,13 +2,15 @@
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lastro import schemas
 from lastro.functions.dates import file_month
+from lastro.functions.text import percent_decoded
 from lastro.sources import landing
 from lastro.sources.unpack import OUTCOME, UNPACKED_SCHEMA, unpack_files
 from lastro.storage import materialize
@@ -33,10 +35,7 @@ class Filings:
 
     @classmethod
     def unpack(cls, files: DataFrame, *datasets: str, with_lines: bool = True) -> "Filings":
-        """Read the files of the given datasets, matching each file's columns by header name.
-
-        Without lines, the files are only checked and counted.
-        """
+        """Read the files of the given datasets. Without lines, they are only checked and counted."""
         wanted = files.select("file_path", landing.dataset().alias("dataset"), "file_bytes").where(
             F.col("dataset").isin(*datasets)
         )
@@ -44,34 +43,42 @@ class Filings:
         return cls(landing.spread(wanted).mapInArrow(read, from_arrow_schema(UNPACKED_SCHEMA)))
 
     def stored(self) -> "Filings":
-        """Unpack once into scratch space, where even the lines of one huge file are splittable."""
+        """Unpack once into scratch space, where many tasks can share the blocks of one huge file."""
         return Filings(materialize(self.rows, "unpacked", partition_by="kind"))
 
     def lines(self, table: str) -> DataFrame:
-        """The raw lines of one table. ``file_name`` is the whole path, as names repeat."""
-        names = schemas.LINE_FIELDS[table]
-        columns = [F.col("fields")[position].alias(name) for position, name in enumerate(names)]
+        """The raw lines of one table, with each file's columns matched by header name.
+
+        Absent columns and the ends of short lines are null. ``file_name`` is the whole path, since
+        names repeat between senders.
+        """
+        names, fields = schemas.LINE_FIELDS[table], F.col("fields")
+        if table == schemas.EXCHANGE_ROWS:
+            places = {name: F.array_position(_exchange_fields(), name) - 1 for name in names}
+        else:
+            places = {name: F.array_position("header", name.upper()) - 1 for name in names}
+        places = {name: place.cast("int") for name, place in places.items()}
+        columns = [F.get(fields, name).alias(name) for name in names]
         if table == schemas.PROFILE_LINES:
-            buckets = F.slice("fields", len(names) + 1, F.size("fields"))
-            columns.append(buckets.alias("holder_buckets"))
-        return self.rows.where(F.col("kind") == table).select(
-            "file_path", F.col("file_path").alias("file_name"), *columns
+            columns.append(F.zip_with("header", fields, _if_bucket).alias("holder_buckets"))
+        return (
+            self.rows.where((F.col("kind") == table) & (F.col("line_count") > 0))
+            .withColumns(places)
+            .withColumn("record", F.explode(F.split("records", "\n")))
+            .withColumn("fields", _fields(F.col("record")))
+            .select("file_path", F.col("file_path").alias("file_name"), *columns)
         )
 
     def outcomes(self) -> DataFrame:
         """One row per file, or per member of a monthly archive, with the ``reason`` if skipped."""
         return self.rows.where(F.col("kind") == OUTCOME).select(
-            "file_path",
-            landing.dataset().alias("dataset"),
-            F.col("fields").alias("header"),
-            "line_count",
-            F.col("error").alias("reason"),
+            "file_path", landing.dataset().alias("dataset"), "header", "line_count", "reason"
         )
 
     def problems(self) -> DataFrame:
         """Files and members that were ``skipped``, and workbooks read despite missing columns."""
         required = F.lit(list(schemas.LINE_FIELDS[schemas.EXCHANGE_ROWS]))
-        missing = F.array_except(required, "header")
+        missing = F.array_except(required, _exchange_fields())
         incomplete = F.when(
             (F.col("dataset") == landing.EXCHANGE) & (F.size(missing) > 0),
             F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")),
@@ -128,3 +135,18 @@ def header_drift(files: DataFrame) -> DataFrame:
             F.max(month).alias("last_month"),
         )
     )
+
+
+def _exchange_fields() -> Column:
+    """A workbook's header as the fields that its columns fill, or null for unknown columns."""
+    synonyms = F.create_map(*map(F.lit, chain.from_iterable(schemas.EXCHANGE_HEADERS.items())))
+    return F.transform("header", lambda title: synonyms[title])
+
+
+def _if_bucket(title: Column, field: Column) -> Column:
+    return F.when(title.startswith(schemas.HOLDER_BUCKET_PREFIX.upper()), field)
+
+
+def _fields(record: Column) -> Column:
+    fields = F.split(record, ";")
+    return F.when(record.contains("%"), F.transform(fields, percent_decoded)).otherwise(fields)

@@ -1,7 +1,8 @@
 """Opens landed files inside tasks, since Spark cannot read ZIP archives or workbooks itself.
 
-Lines leave as untouched text fields in their table's declared order; Spark does all cleaning and
-typing. Members are streamed and output is batched, so a file may unpack to more than memory.
+A packed file cannot be split, so the task that opens it does as little as possible: it checks the
+file and cuts it into blocks of untouched records. Spark does the rest, block by block. Members are
+streamed, so a file may unpack to more than memory.
 """
 
 import csv
@@ -9,9 +10,10 @@ import io
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
-from operator import itemgetter
-from typing import BinaryIO, NamedTuple
+from itertools import chain, islice
+from operator import methodcaller
+from typing import BinaryIO
+from urllib.parse import unquote
 from zipfile import ZipFile, ZipInfo
 
 import pyarrow as pa
@@ -19,10 +21,7 @@ from pyspark import cloudpickle
 
 from lastro.schemas import (
     DAILY_LINES,
-    EXCHANGE_HEADERS,
     EXCHANGE_ROWS,
-    HOLDER_BUCKET_PREFIX,
-    LINE_FIELDS,
     MONTHLY_HOLDER_LINES,
     MONTHLY_HOLDING_LINES,
     NET_ASSET_LINES,
@@ -35,52 +34,59 @@ from lastro.sources.workbooks import sheet_rows
 # Tasks get this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A row is a line of the table that ``kind`` names, or the OUTCOME of reading one part of a file.
-# In an outcome, ``fields`` is the header that was read.
+# A row is a block of the table that ``kind`` names, or the OUTCOME of reading one part of a file.
 OUTCOME = "outcome"
 UNPACKED_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
         "kind": pa.string(),
-        "fields": pa.list_(pa.string()),
+        "header": pa.list_(pa.string()),
+        "records": pa.string(),
         "line_count": pa.int64(),
-        "error": pa.string(),
+        "reason": pa.string(),
     }
 )
 
-BATCH_ROWS = 10_000
-# A part with more lines than this is checked to its end and read again, instead of being held.
-MAX_HELD_LINES = 100_000
+# A block's ``records`` are lines of semicolon-separated fields that Spark can simply split: instead
+# of being quoted, fields have these characters escaped, in this order.
+ESCAPES = {"%": "%25", ";": "%3B", "\n": "%0A"}
 
-# The mark as UTF-8 and as Latin-1 decode it.
-_BYTE_ORDER_MARKS = ("﻿", "\xef\xbb\xbf")
+BLOCK_LINES = 500
+# A part with more blocks than this is checked to its end and read again, instead of being held.
+MAX_HELD_BLOCKS = 2000
 
+_BATCH_BYTES = 8 << 20
+# The byte-order mark as UTF-8 and as Latin-1 decode it.
+_BYTE_ORDER_MARKS = ("\N{BYTE ORDER MARK}", "\xef\xbb\xbf")
 
-class Sheet(NamedTuple):
-    """One CSV text or worksheet: the table that it feeds, its header and its aligned lines."""
-
-    table: str
-    header: list[str]
-    lines: Iterator[tuple]
-
-
-Part = Callable[[bytes], Iterable[Sheet]]
+Part = Callable[[bytes], Iterator[dict]]
 
 
 def unpack_files(
     batches: Iterable[pa.RecordBatch], with_lines: bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: from (file_path, dataset, file_bytes) to lines and outcomes."""
+    """For ``mapInArrow``: from (file_path, dataset, file_bytes) to blocks and outcomes."""
     csv.field_size_limit(2**31 - 1)
     rows = (
-        row
+        {"file_path": path.as_py(), **row}
         for batch in batches
         for path, dataset, content in zip(*batch.columns)
         for part in _PARTS[dataset.as_py()]
-        for row in _whole_or_nothing(path.as_py(), partial(part, content.as_py()), with_lines)
+        for row in _whole_or_nothing(part, content.as_py(), with_lines)
     )
-    while chunk := list(islice(rows, BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), schema=UNPACKED_SCHEMA)
+    return in_batches(rows, UNPACKED_SCHEMA, "records")
+
+
+def in_batches(rows: Iterable[dict], schema: pa.Schema, payload: str) -> Iterator[pa.RecordBatch]:
+    """Gather rows into Arrow batches whose ``payload`` column has a bounded size."""
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sys.getsizeof(row) + len(row.get(payload, ""))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, schema)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def files_in(archive: ZipFile) -> list[ZipInfo]:
@@ -95,58 +101,54 @@ def describe(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
-def _whole_or_nothing(
-    path: str, read: Callable[[], Iterable[Sheet]], with_lines: bool
-) -> Iterator[tuple]:
-    """A part's outcome, and its lines only if the part is readable to its last byte."""
-    header = None
-
-    def lines() -> Iterator[tuple]:
-        nonlocal header
-        for table, header, aligned in read():
-            for fields in aligned:
-                yield path, table, fields, None, None
-
+def _whole_or_nothing(part: Part, content: bytes, with_lines: bool) -> Iterator[dict]:
+    """A part's outcome, and its blocks only if the part is readable to its last byte."""
+    outcome = {"kind": OUTCOME, "line_count": 0}
+    held = []
     try:
-        remaining = lines()
-        held = list(islice(remaining, MAX_HELD_LINES if with_lines else 0))
-        beyond = sum(1 for _ in remaining)
+        for block in part(content):
+            outcome["header"] = block["header"]
+            outcome["line_count"] += block["line_count"]
+            if with_lines and len(held) <= MAX_HELD_BLOCKS:
+                held.append(_joined(block))
     except Exception as error:
         # Damaged bytes surface as a dozen unrelated exception types, and no real I/O happens here.
-        yield path, OUTCOME, None, 0, describe(error)
+        yield {"kind": OUTCOME, "line_count": 0, "reason": describe(error)}
         return
-    yield path, OUTCOME, header, len(held) + beyond, None
-    if with_lines:
-        yield from lines() if beyond else held
+    yield outcome
+    yield from held if len(held) <= MAX_HELD_BLOCKS else map(_joined, part(content))
 
 
-def _first_member(table: str, matches: Callable[[str], bool], content: bytes) -> Iterator[Sheet]:
+def _first_member(table: str, matches: Callable[[str], bool], content: bytes) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
     member = next((member for member in files_in(archive) if matches(member.filename)), None)
     if member is None:
         raise ValueError(f"no member for {table}")
-    yield _csv_sheet(table, archive.open(member), "utf-8", strict=True)
+    for block in _blocks(table, _csv_records(archive.open(member), "utf-8")):
+        if not block["header"]:
+            raise ValueError(f"{member.filename} has no header")
+        if max(map(methodcaller("count", ";"), block["records"]), default=0) >= len(block["header"]):
+            raise ValueError(f"{member.filename} has a line with more fields than its header")
+        yield block
 
 
-def _portfolio_members(content: bytes) -> Iterator[Sheet]:
+def _portfolio_members(content: bytes) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
     for member in files_in(archive):
         name = member.filename.lower()
         if name.endswith(".csv") and ("blc" in name or "_pl_" in name):
             table = PORTFOLIO_LINES if "blc" in name else NET_ASSET_LINES
-            yield _csv_sheet(table, archive.open(member), "latin-1")
+            yield from _blocks(table, _csv_records(archive.open(member), "latin-1"))
 
 
-def _profile_file(content: bytes) -> Iterator[Sheet]:
-    if content.strip():
-        yield _csv_sheet(PROFILE_LINES, io.BytesIO(content), "latin-1")
+def _profile_file(content: bytes) -> Iterator[dict]:
+    return _blocks(PROFILE_LINES, _csv_records(io.BytesIO(content), "latin-1"))
 
 
-def _first_worksheet(content: bytes) -> Iterator[Sheet]:
+def _first_worksheet(content: bytes) -> Iterator[dict]:
     rows = sheet_rows(ZipFile(io.BytesIO(content)))
-    titles = [(cell or "").strip().lower() for cell in next(rows, [])]
-    header = [EXCHANGE_HEADERS.get(title, "") for title in titles]
-    yield Sheet(EXCHANGE_ROWS, header, _aligned(rows, header, LINE_FIELDS[EXCHANGE_ROWS]))
+    header = [(title or "").strip().lower() for title in next(rows, [])]
+    return _blocks(EXCHANGE_ROWS, map(_escaped, chain([header], rows)))
 
 
 # The parts of each dataset's files. A part is used whole or skipped whole.
@@ -162,39 +164,36 @@ _PARTS: dict[str, list[Part]] = {
 }
 
 
-def _csv_sheet(table: str, stream: BinaryIO, encoding: str, strict: bool = False) -> Sheet:
-    """A semicolon-separated text. If ``strict``, it needs a header and no line longer than that."""
+def _csv_records(stream: BinaryIO, encoding: str) -> Iterator[str]:
+    """The non-blank records of a CSV text. Only the few with special characters are parsed here."""
     text = io.TextIOWrapper(stream, encoding, newline="")
-    records = csv.reader(_without_mark(text), delimiter=";")
-    rows = (row for row in records if len(row) > 1 or (row and row[0].strip()))
-    header = next(rows, None)
-    if header is None and strict:
-        raise ValueError(f"no header for {table}")
-    header = header or []
-    wanted = [field.upper() for field in LINE_FIELDS[table]]
-    if table == PROFILE_LINES:
-        wanted += dict.fromkeys(h for h in header if h.startswith(HOLDER_BUCKET_PREFIX.upper()))
-    return Sheet(table, header, _aligned(rows, header, wanted, strict))
-
-
-def _without_mark(text: io.TextIOWrapper) -> Iterator[str]:
     first_line = text.readline()
     for mark in _BYTE_ORDER_MARKS:
         first_line = first_line.removeprefix(mark)
-    yield first_line
-    yield from text
+    for line in chain([first_line], text):
+        if '"' in line or "%" in line:
+            yield _escaped(next(csv.reader(chain([line], text), delimiter=";")))
+        elif line and not line.isspace():
+            yield line.rstrip("\r\n")
 
 
-def _aligned(
-    rows: Iterable[list], header: list[str], wanted: Iterable[str], strict: bool = False
-) -> Iterator[tuple]:
-    """Pick the wanted fields by name. Absent columns and the ends of short lines are None."""
-    width = len(header)
-    pick = itemgetter(*(header.index(name) if name in header else -1 for name in wanted))
-    for row in rows:
-        if len(row) != width:
-            if strict and len(row) > width:
-                raise ValueError("a line has more fields than the header")
-            row += [None] * (width - len(row))
-        row.append(None)
-        yield pick(row)
+def _escaped(fields: list[str]) -> str:
+    whole = "".join(fields)
+    for special, escape in ESCAPES.items():
+        if special in whole:
+            fields = [field.replace(special, escape) for field in fields]
+    return ";".join(fields)
+
+
+def _blocks(table: str, records: Iterator[str]) -> Iterator[dict]:
+    """Blocks of the records after the first, which is the header. There is always at least one."""
+    header = [unquote(name) for first in islice(records, 1) for name in first.split(";")]
+    while True:
+        block = list(islice(records, BLOCK_LINES))
+        yield {"kind": table, "header": header, "records": block, "line_count": len(block)}
+        if len(block) < BLOCK_LINES:
+            return
+
+
+def _joined(block: dict) -> dict:
+    return {**block, "records": "\n".join(block["records"])}

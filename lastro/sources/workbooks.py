@@ -12,16 +12,16 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sheet_rows(workbook: ZipFile) -> Iterator[list[str | None]]:
-    """Each row that has any value, with cells as their stored text and empty ones as None."""
+def sheet_rows(workbook: ZipFile) -> Iterator[list[str]]:
+    """Each row that has any value, with cells as their stored text, which may be empty."""
     shared_strings = []
     if "xl/sharedStrings.xml" in workbook.namelist():
         shared_strings = [_text(item) for item in _stream(workbook, "xl/sharedStrings.xml", "si")]
     for row in _stream(workbook, _first_sheet(workbook), "row"):
         cells = []
         for cell in row.iterfind("{*}c"):
-            cells += [None] * (_column_index(cell.get("r", "")) - len(cells))
-            cells.append(_value(cell, shared_strings) or None)
+            cells += [""] * (_column_index(cell.get("r", "")) - len(cells))
+            cells.append(_value(cell, shared_strings) or "")
         if any(cells):
             yield cells
 

@@ -7,6 +7,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Small row groups let several tasks share a file that one unlucky task wrote.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach. It lasts until the application exits."""
@@ -21,7 +24,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 

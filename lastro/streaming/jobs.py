@@ -80,7 +80,11 @@ class ReturnsStream(ReturnsTable):
         """Follow a stream of raw daily lines."""
 
         def revise(batch: DataFrame, batch_id: str) -> None:
-            self.merge(batch_id, only_registered(batch, funds))
+            last_filed = batch.groupBy(*schemas.FUND_DAY).agg(
+                F.max("line_id").alias("line_id"),
+                F.max_by("valor_cota", "line_id").alias("valor_cota"),
+            )
+            self.merge(batch_id, only_registered(last_filed, funds))
 
         quotes = facts.valid_quotes(conform.daily_filings(lines, "line_id")).select(
             *schemas.FUND_DAY, "line_id", "valor_cota"

@@ -119,7 +119,7 @@ def test_a_failed_write_leaves_the_earlier_file_and_no_drafts(spark, tmp_path):
     schema = "name string, section int, seq int, text string"
     lines = table(spark, schema, ("a.json", 0, 0, "["), ("a.json", 1, 0, None))
     with pytest.raises(PythonException):
-        write_text_files(lines, str(tmp_path), closing_section=1)
+        write_text_files(lines, lines.text, ["seq"], str(tmp_path), closing_section=1)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.json": "earlier"}
 
 

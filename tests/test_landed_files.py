@@ -56,7 +56,7 @@ def test_a_bad_daily_file_is_skipped_whole_and_reported(spark, tmp_path, caplog)
 
 
 def test_a_file_too_long_to_hold_is_still_whole_or_nothing(spark):
-    lines = [f"{number};{DAY};1;1" for number in range(unpack.MAX_HELD_LINES + 5)]
+    lines = [f"{number};{DAY};1;1" for number in range(unpack.MAX_HELD_BLOCKS * unpack.BLOCK_LINES + 5)]
     files = {
         "inf_diario_fi_202301.zip": daily_archive(*lines),
         "inf_diario_fi_202302.zip": daily_archive(*lines, "1;2;3;4;5"),
@@ -93,7 +93,7 @@ def test_nothing_readable_gives_typed_empty_tables(spark, tmp_path):
 
 
 def test_fallback_files_are_routed_and_summed_per_archive(spark, tmp_path):
-    issuer = 'Cia. "Ação"; S.A.\r\nFilial'
+    issuer = 'Cia. "Ação"; S.A.\r\n100% + %3B'
     quoted = '"' + issuer.replace('"', '""') + '"'
     positions = "CNPJ_FUNDO;DT_COMPTC;TP_APLIC;DS_ATIVO;CD_ATIVO;VL_MERC_POS_FINAL\n"
     positions += f"1;{DAY};;{quoted};X;1.000,5\n1;{DAY};;{quoted};X;2;surplus\n2;{DAY};T;E;X;2"

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from lastro import cli, schemas
-from lastro.plans import ingest, refresh
+from lastro.plans import ingest, publish, refresh
 from lastro.plans.star_schema import RunSettings
 from lastro.queries.exports import scratch_warehouse
 from tests.landed import archive, daily_archive, landed_files, text_row, workbook
@@ -42,10 +42,16 @@ def published_text(folder) -> dict:
     return text
 
 
-def test_a_restarted_run_over_earlier_outputs_equals_a_clean_run(spark, inputs, tmp_path):
+def test_a_restarted_run_equals_a_clean_run(spark, inputs, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("a made-up crash")
+
     warehouse, used, clean = scratch_warehouse(spark), tmp_path / "used", tmp_path / "clean"
     refresh.full_refresh(*inputs, DECEMBER, str(used), warehouse)
-    refresh.write_staging(*inputs, JANUARY, str(used))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(refresh, "write_curated", crash)
+        patch.setattr(publish, "write_index", crash)
+        refresh.full_refresh(*inputs, JANUARY, str(used), warehouse)
     outputs = refresh.full_refresh(*inputs, JANUARY, str(used), warehouse)
     refresh.export_local(*inputs, JANUARY, str(clean))
 
