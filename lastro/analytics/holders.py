@@ -11,7 +11,7 @@ from lastro.schemas import HOLDER_BUCKET_PREFIX
 
 
 def holder_mix(profile_lines: DataFrame, funds: DataFrame) -> DataFrame:
-    """Registered funds' holders per month, category and kind of investor, from raw profile lines."""
+    """Registered funds' holders per month, category and kind of investor, from raw profiles."""
     columns = conform.bucket_columns(profile_lines)
     buckets = {name.removeprefix(HOLDER_BUCKET_PREFIX): F.col(name) for name in columns}
     profiles = facts.usable_profiles(conform.profile_lines(profile_lines, *columns))
@@ -20,7 +20,9 @@ def holder_mix(profile_lines: DataFrame, funds: DataFrame) -> DataFrame:
         .groupBy(month_of("data_referencia").alias("report_month"), "categoria_cvm")
         .agg(*(F.sum(conform.bucket_holders(text)).alias(name) for name, text in buckets.items()))
         .withColumn("all_holders", sum(map(F.col, buckets)))
-        .unpivot(["report_month", "categoria_cvm", "all_holders"], list(buckets), "bucket", "holders")
+        .unpivot(
+            ["report_month", "categoria_cvm", "all_holders"], list(buckets), "bucket", "holders"
+        )
         .withColumn("share_pct", percent_of("holders", "all_holders"))
         .drop("all_holders")
     )

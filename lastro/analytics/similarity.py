@@ -4,7 +4,8 @@ The search is exact without comparing all pairs. Funds with identical assets are
 set first. Each set is then ordered from its rarest asset to its commonest, and two sets are
 compared only if they share one of their first few assets, as similar sets must (Xiao et al.,
 "Efficient Similarity Joins for Near Duplicate Detection", 2008). An asset that nearly everyone
-holds comes last, so it brings no pairs together.
+holds comes last, so it brings no pairs together. Sets that meet by chance are told apart by small
+bitmaps inside the join, before anything more is shuffled (Sandes et al., "Bitmap Filter", 2017).
 """
 
 from fractions import Fraction
@@ -17,21 +18,23 @@ from lastro.schemas import PORTFOLIO
 from lastro.storage import materialize
 
 _DAY = "data_referencia"
+_BITMAP_WORDS = 4
 
 
 def similar_portfolios(
     positions: DataFrame, threshold: float = 0.7, min_assets: int = 10
 ) -> DataFrame:
-    """All pairs of portfolios whose shared asset codes are at least ``threshold`` of their union."""
+    """All pairs of portfolios that share at least ``threshold`` of the asset codes in either."""
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     ratio = Fraction(threshold).limit_denominator()
     assets = materialize(positions.select(*PORTFOLIO, "isin").dropna().distinct(), "assets")
     portfolios = materialize(_portfolio_sets(assets, min_assets), "sets")
     sets = portfolios.where(F.col("cnpj") == F.col("set"))
-    items = _rarest_first(lookup(assets, sets.drop("copies"), PORTFOLIO).drop("cnpj"))
+    items = _rarest_first(lookup(assets, sets.drop("copies", "bitmap"), PORTFOLIO).drop("cnpj"))
 
-    similar = _count_shared(_candidates(items, ratio), items).where(_reach(F.col("shared"), ratio))
+    candidates = _candidates(items, sets, ratio)
+    similar = _count_shared(candidates, items).where(_reach(F.col("shared"), ratio))
     identical = sets.where(F.col("copies") > 1).select(_DAY, "set", "size", "set", "size", "size")
     return _fund_pairs(similar.union(identical), portfolios)
 
@@ -39,9 +42,16 @@ def similar_portfolios(
 def _portfolio_sets(assets: DataFrame, min_assets: int) -> DataFrame:
     """Each portfolio with its ``set``: the smallest fund id that has the same assets that day."""
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "isin")) for seed in (1, 2)))
+    # Each asset flips one bit, so two bitmaps differ in no more bits than their sets do in assets.
+    word, bit = F.pmod(F.xxhash64("isin"), _BITMAP_WORDS), F.expr("shiftleft(1L, hash(isin) & 63)")
+    words = (F.bit_xor(F.when(word == no, bit).otherwise(0)) for no in range(_BITMAP_WORDS))
     portfolios = (
         assets.groupBy(*PORTFOLIO)
-        .agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+        .agg(
+            F.count("*").alias("size"),
+            fingerprint.alias("fingerprint"),
+            F.array(*words).alias("bitmap"),
+        )
         .where(F.col("size") >= min_assets)
     )
     return with_group_values(
@@ -57,16 +67,23 @@ def _rarest_first(items: DataFrame) -> DataFrame:
     return materialize(number_rows(shareable, [_DAY, "set"], commonest_first, "left"), "items")
 
 
-def _candidates(items: DataFrame, ratio: Fraction) -> DataFrame:
+def _candidates(items: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of sets, the smaller one first, that meet at an asset early enough to be similar."""
     left, size = F.col("left"), F.col("size")
     part, whole = ratio.numerator, ratio.denominator
-    smaller = _side(items.where(left * (whole + part) >= size * 2 * part), "a")
-    larger = _side(items.where(left * whole >= size * part), "b")
+    bitmaps = sets.select(_DAY, "set", "bitmap")
+    early = lookup(items.where(left * whole >= size * part), bitmaps, [_DAY, "set"], "left")
+    # The smaller set of a pair has to share more of its assets, so it offers even fewer.
+    earliest = early.where(left * (whole + part) >= size * 2 * part)
+    differing = sum(
+        F.bit_count(F.col("bitmap_a")[no].bitwiseXOR(F.col("bitmap_b")[no]))
+        for no in range(_BITMAP_WORDS)
+    )
+    most_shared = F.least("left_a", "left_b", (F.col("size_a") + F.col("size_b") - differing) / 2)
     return (
-        join_in_blocks(larger, smaller, [_DAY, "isin"])
+        join_in_blocks(_side(early, "b"), _side(earliest, "a"), [_DAY, "isin"])
+        .where(_reach(most_shared, ratio))
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
-        .where(_reach(F.least("left_a", "left_b"), ratio))
         .select(_DAY, "set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
@@ -99,8 +116,8 @@ def _fund_pairs(set_pairs: DataFrame, portfolios: DataFrame) -> DataFrame:
 
 
 def _side(items: DataFrame, side: str) -> DataFrame:
-    own = (F.col(name).alias(f"{name}_{side}") for name in ("set", "size", "left"))
-    return items.select(_DAY, "isin", *own)
+    own = items.drop(_DAY, "isin").columns
+    return items.withColumnsRenamed({name: f"{name}_{side}" for name in own})
 
 
 def _in_either(shared: Column) -> Column:

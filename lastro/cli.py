@@ -64,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", required=True, help="folder of the layers and documents")
 
     run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--landing", required=True, help="folder of files, or a .parquet table of them")
+    run.add_argument("--landing", required=True, help="folder of files, or .parquet table of them")
     run.add_argument("--registry", required=True, help="the watchlist, as .csv or Parquet")
     run.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     run.add_argument("--months", type=int, default=RunSettings.months, help="months of history")
@@ -81,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lastro", description=__doc__)
     commands = parser.add_subparsers(required=True)
     whole = commands.add_parser("refresh", parents=[run, output, catalog], help="the monthly run")
-    whole.add_argument("--no-publish", dest="publish", action="store_false", help="skip the catalog")
+    whole.add_argument("--no-publish", dest="publish", action="store_false", help="load no tables")
     whole.set_defaults(job=_refresh)
     local = commands.add_parser("export-local", parents=[run, output], help="run without a catalog")
     local.set_defaults(job=_refresh, publish=False)

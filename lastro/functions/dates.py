@@ -132,7 +132,7 @@ ALL_DATES = DateRange()
 
 def _month_stamp(file_name: ColumnOrName) -> Column:
     stem = F.substring_index(F.substring_index(file_name, ".", -2), ".", 1)
-    return F.when(as_column(file_name).contains("."), F.substring(stem, -6, 6))
+    return F.when(as_column(file_name).contains("."), F.substring(stem, -6, 6)).otherwise("")
 
 
 def _shape(pattern: str) -> str:

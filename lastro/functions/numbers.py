@@ -1,6 +1,7 @@
 """Reading filed numbers and rounding published ones. A bad value gives null, never an error."""
 
 import math
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,6 +67,6 @@ def relative_change(value: ColumnOrName, earlier: ColumnOrName) -> Column:
 def _as_double(text: Column) -> Column:
     # Nearly every value ends in a digit, and then only hexadecimal could fool the cast. Sparing
     # those values the pattern cuts the cost of parsing by a third.
-    ends_in_digit = F.substring(text, -1, 1).between("0", "9")
+    ends_in_digit = F.substring(text, -1, 1).isin(*string.digits)
     is_ordinary = ends_in_digit & ~text.contains("x") & ~text.contains("X")
     return F.when(is_ordinary | text.rlike(_NUMBER), text.try_cast("double"))

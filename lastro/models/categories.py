@@ -13,7 +13,7 @@ TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# The model has a row of coefficients per label, so it learns only this many of the commonest.
+# The model has a row of coefficients per label. More labels than this are names, not categories.
 MAX_LABELS = 1000
 
 
@@ -28,7 +28,9 @@ def classify_funds(holdings: DataFrame, funds: DataFrame) -> DataFrame:
     examples = materialize(labels.join(profile_vectors(weights), "cnpj"), "examples")
     train = examples.where(F.col("fold") == TRAIN)
     by_frequency = train.groupBy("categoria_cvm").count().orderBy(F.desc("count"), "categoria_cvm")
-    known = [row.categoria_cvm for row in by_frequency.take(MAX_LABELS)]
+    known = [row.categoria_cvm for row in by_frequency.take(MAX_LABELS + 1)]
+    if len(known) > MAX_LABELS:
+        raise ValueError(f"The registry has over {MAX_LABELS} different categories.")
 
     if len(known) < 2:
         predicted, confidence = (F.lit(known[0]), F.lit(1.0)) if known else (F.lit(None),) * 2

@@ -16,7 +16,7 @@ _FUNDS_PER_PARTITION = 100_000
 
 
 def group_funds(holdings: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
-    """The ``weight`` of each type in each fund's latest portfolio, with its k-means ``cluster_no``."""
+    """Each type's ``weight`` in each fund's latest portfolio, with the k-means ``cluster_no``."""
     by_type = holdings.groupBy(*PORTFOLIO, "tipo_ativo").agg(
         F.sum("valor_mercado").alias("valor_mercado")
     )
@@ -37,7 +37,7 @@ def group_funds(holdings: DataFrame, groups: int = 8, seed: int = 1) -> DataFram
 
 
 def group_profiles(grouped: DataFrame) -> DataFrame:
-    """Each group's number of ``funds`` and its ``mean_weight`` in every type that any of them has."""
+    """Each group's number of ``funds``, and its ``mean_weight`` in every type that they hold."""
     sizes = grouped.groupBy("cluster_no").agg(F.count_distinct("cnpj").alias("funds"))
     sums = grouped.groupBy("cluster_no", "tipo_ativo").agg(F.sum("weight").alias("weight"))
     return lookup(sums, sizes, ["cluster_no"]).select(

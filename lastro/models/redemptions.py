@@ -23,7 +23,8 @@ def redemption_history(monthly: DataFrame) -> DataFrame:
     rates = (
         monthly.withColumn("base", month_before("patrimonio_liquido"))
         .where(F.col("base") > 0)
-        .select("cnpj", "report_month", _limited(F.col("resgates") / F.col("base")).alias("actual_rate"))
+        .withColumn("actual_rate", _limited(F.col("resgates") / F.col("base")))
+        .select("cnpj", "report_month", "actual_rate")
     )
     months = Window.partitionBy("cnpj").orderBy("report_month")
     means = (

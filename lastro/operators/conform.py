@@ -129,7 +129,8 @@ def profile_lines(lines: DataFrame, *keep: str) -> DataFrame:
     The buckets are the ``nr_cotst_`` columns or, in lines decoded from files whose headers differ,
     the array ``holder_buckets``.
     """
-    buckets = "holder_buckets" if "holder_buckets" in lines.columns else F.array(bucket_columns(lines))
+    has_array = "holder_buckets" in lines.columns
+    buckets = F.col("holder_buckets") if has_array else F.array(bucket_columns(lines))
     holders = F.aggregate(buckets, F.lit(0.0), lambda so_far, text: so_far + bucket_holders(text))
     return lines.select(
         *keep,

@@ -71,7 +71,8 @@ def fund_summaries(funds: DataFrame, quotes: DataFrame, holders: DataFrame) -> D
     monthly = series.latest_holders(holders).select(
         "cnpj", F.col("numero_cotistas").alias("monthly_holders")
     )
-    described = (first_filled(part, F.lit(MISSING)) for part in ("cnpj", "categoria_cvm", "gestora"))
+    parts = ("cnpj", "categoria_cvm", "gestora")
+    described = (first_filled(part, F.lit(MISSING)) for part in parts)
     return (
         funds.join(series.latest_snapshot(quotes), "cnpj", "left")
         .join(monthly, "cnpj", "left")

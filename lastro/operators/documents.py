@@ -33,7 +33,7 @@ def holder_records(holders: DataFrame) -> DataFrame:
 
 
 def series_records(star: StarSchema) -> dict[str, DataFrame]:
-    """All four series by name, one row per element. Records of one portfolio share their ``seq``."""
+    """All four series by name, one row per element. A portfolio's records share their ``seq``."""
 
     def by_date(shares: DataFrame, name: str) -> DataFrame:
         seq = F.unix_date("data_referencia").cast("bigint").alias("seq")

@@ -75,7 +75,8 @@ def first_fallback_window(
     """The first fallback window of one run that has data. The smallest table usually settles it."""
     for skip in FALLBACK_SKIPS:
         window = MonthWindow.ending(run_date, months, skip)
-        if not all(files.where(window.has_file()).isEmpty() for files in fallback_files(lines, funds)):
+        in_window = (files.where(window.has_file()) for files in fallback_files(lines, funds))
+        if not all(files.isEmpty() for files in in_window):
             return window
     return None
 
@@ -95,7 +96,7 @@ def source_calendar(
     primary = primary_files(lines)
     fallback = reduce(DataFrame.union, fallback_files(lines, funds))
 
-    def offers(files: DataFrame, preference: int, source: str, skips: Iterable[int]) -> DataFrame:
+    def offers(files: DataFrame, priority: int, source: str, skips: Iterable[int]) -> DataFrame:
         return (
             files.distinct()
             .select(file_month("file_name").alias("file_month"))
@@ -104,7 +105,7 @@ def source_calendar(
             .withColumn("age", F.explode(F.lit(list(range(months))).cast("array<int>")))
             .select(
                 F.add_months("file_month", F.col("skip") + F.col("age")).alias("run_month"),
-                F.struct(F.lit(preference), "skip", F.lit(source).alias("source")).alias("offer"),
+                F.struct(F.lit(priority), "skip", F.lit(source).alias("source")).alias("offer"),
             )
         )
 

@@ -106,7 +106,9 @@ def top_assets_with_other(
     Assets are ranked by their percentages summed over the period. A fund with no portfolio in the
     period shows its whole history.
     """
-    shown = _position_shares(_in_period_or_all(holdings, period)).drop("tipo_ativo", "valor_mercado")
+    shown = _position_shares(_in_period_or_all(holdings, period)).select(
+        *PORTFOLIO, "emissor", "isin", "percentual"
+    )
     shares = materialize(shown, "shares").withColumn("asset", asset_key())
     assets = shares.groupBy("cnpj", "asset").agg(
         rounded(F.sum("percentual"), 4).alias("weight"),

@@ -13,6 +13,7 @@ from lastro.operators import conform, facts
 from lastro.operators.dimensions import only_registered
 from lastro.operators.skew import lookup
 from lastro.schemas import FUND_DAY, PORTFOLIO
+from lastro.storage import materialize
 
 
 def date_readings(
@@ -149,7 +150,7 @@ def filing_gaps(quotes: DataFrame, funds: DataFrame) -> DataFrame:
     Market days are the days on which any fund has a quote. Gaps are found between a fund's
     neighbouring quotes, so no grid of funds by days is built.
     """
-    fund_days = quotes.select(*FUND_DAY).distinct()
+    fund_days = materialize(quotes.select(*FUND_DAY).distinct(), "fund-days")
     day_no, days = F.col("day_no"), F.col("days")
     calendar = (
         fund_days.agg(F.sort_array(F.collect_set("data_cotacao")).alias("days"))

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import month_of
 from lastro.functions.numbers import relative_change, rounded
 from lastro.operators.skew import number_rows
 
@@ -75,10 +76,16 @@ def date_coverage(funds: DataFrame, dates: Mapping[str, DataFrame]) -> DataFrame
     filed = (
         rows.toDF("cnpj", "day").withColumn("series", F.lit(name)) for name, rows in dates.items()
     )
+    # A month's days travel as the bits of one number, so hardly anything is shuffled.
+    day_bit = F.expr("shiftleft(1, day(day) - 1)")
+    offsets = F.filter(F.lit(list(range(31))), lambda offset: F.getbit("days", offset) == 1)
+    days = F.transform(offsets, lambda offset: F.date_add("month", offset))
     covered = (
         reduce(DataFrame.unionByName, filed)
+        .groupBy("cnpj", "series", month_of("day").alias("month"))
+        .agg(F.bit_or(day_bit).alias("days"))
         .groupBy("cnpj", "series")
-        .agg(F.sort_array(F.collect_set("day")).alias("dates"))
+        .agg(F.sort_array(F.flatten(F.collect_list(days))).alias("dates"))
     )
     return (
         funds.select("cnpj", F.explode(F.lit(list(dates))).alias("series"))

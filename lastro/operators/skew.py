@@ -31,7 +31,8 @@ def lookup(
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without the one task per group that a window needs."""
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return lookup(rows, rows.groupBy(*keys).agg(*named), keys)
+    # Every row has a match. An outer join just keeps Spark from ever broadcasting ``rows`` instead.
+    return lookup(rows, rows.groupBy(*keys).agg(*named), keys, "left")
 
 
 def join_in_blocks(
@@ -124,6 +125,7 @@ def _number_in_ranges(
         F.count("*").alias("_rows"),
         *(F.max_by(source, F.struct(*order)).alias(new) for new, source in previous.items()),
     )
+    # This window sees one summary row per range, however large the group is.
     across = Window.partitionBy(*keys).orderBy("_range")
     earlier = F.struct(
         (F.sum("_rows").over(across) - F.col("_rows")).alias(name),

@@ -54,11 +54,12 @@ class History:
     @cached_property
     def daily_fact(self) -> DataFrame:
         """Valid quotes of registered funds and of the exchange."""
-        return facts.daily_fact(self.daily_filings.drop("line_id"), self.exchange_quotes, self.funds)
+        filings = self.daily_filings.drop("line_id")
+        return facts.daily_fact(filings, self.exchange_quotes, self.funds)
 
     @cached_property
     def market_quotes(self) -> DataFrame:
-        """All valid quotes. Reducing these per fund first leaves few rows to join to the registry."""
+        """All valid quotes. Reduced per fund first, they leave few rows to join to the registry."""
         return facts.daily_fact(self.daily_filings.drop("line_id"), self.exchange_quotes, None)
 
     @cached_property

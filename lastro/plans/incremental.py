@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro.functions.numbers import relative_change
-from lastro.operators.dimensions import with_fund_attributes
+from lastro.operators.dimensions import only_registered, with_fund_attributes
 from lastro.operators.facts import QUOTE_VALUES
 from lastro.operators.skew import lookup, with_group_values
 from lastro.schemas import FUND_DAY, PORTFOLIO, REGULATOR
 from lastro.sinks.merged_table import MergedTable, month_partition
-from lastro.storage import materialize
+from lastro.storage import materialized
 
 
 class QuoteTable:
@@ -126,7 +126,7 @@ class CuratedTable:
 
 
 class ReturnsTable:
-    """Each fund-day's current NAV and return. A late or corrected quote also revises the next day."""
+    """Each fund-day's current NAV and return. A late or corrected quote revises the next, too."""
 
     SCHEMA = (
         "cnpj string, data_cotacao date, valor_cota double, previous_date date, "
@@ -140,10 +140,18 @@ class ReturnsTable:
         """The stored returns."""
         return self.table.read().drop("line_id")
 
-    def merge(self, delivery: str, quotes: DataFrame) -> bool:
-        """Take in valid quotes with their ``line_id``, rewriting only the months that change."""
+    def merge(self, delivery: str, quotes: DataFrame, funds: DataFrame | None = None) -> bool:
+        """Take in watched funds' valid quotes by ``line_id``, rewriting the months that change."""
+        last_filed = quotes.groupBy(*FUND_DAY).agg(
+            F.max("line_id").alias("line_id"), F.max_by("valor_cota", "line_id").alias("valor_cota")
+        )
+        with materialized(only_registered(last_filed, funds), "quotes") as delivered:
+            return self.table.upsert(delivery, self._revisions(delivered), FUND_DAY)
+
+    def _revisions(self, quotes: DataFrame) -> DataFrame:
+        """The returns of the quotes that are new or win their day, and of the days after those."""
         quote = (*FUND_DAY, "line_id", "valor_cota")
-        delivered = materialize(quotes.select(*quote), "quotes").withColumn("is_new", F.lit(True))
+        delivered = quotes.select(*quote, F.lit(True).alias("is_new"))
         stored = self.table.read().select(*quote, F.lit(False).alias("is_new"))
         starts = delivered.groupBy("cnpj").agg(F.min("data_cotacao").alias("start"))
         # All of a fund's history before its first new quote shares a slot, which the last day wins.
@@ -159,7 +167,7 @@ class ReturnsTable:
             F.coalesce(change, F.lit(0.0)).alias("retorno_pct"),
             (F.col("is_new") | F.lag("is_new").over(days)).alias("changed"),
         )
-        return self.table.upsert(delivery, revised.where("changed").drop("changed"), FUND_DAY)
+        return revised.where("changed").drop("changed")
 
 
 class HoldersTable:

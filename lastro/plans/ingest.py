@@ -76,7 +76,8 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
 def report_registry(registry: DataFrame, folder: str) -> DataFrame:
     """List the registry entries that are rejected or whose id is malformed."""
     subject = "Registry entries rejected, or with an id that does not have 14 digits"
-    return write_report(dimensions.registry_findings(registry), f"{folder}/reports/registry", subject)
+    findings = dimensions.registry_findings(registry)
+    return write_report(findings, f"{folder}/reports/registry", subject)
 
 
 def unpack_and_report(files: DataFrame, folder: str, *datasets: str) -> Filings:
@@ -99,5 +100,6 @@ def _stage(rows: DataFrame, folder: str, table: str) -> DataFrame:
 
 
 def _stage_both(folder: str, **tables: DataFrame) -> tuple[DataFrame, DataFrame]:
-    holdings, holders = for_each_table(tables, lambda name, rows: _stage(rows, folder, name)).values()
+    staged = for_each_table(tables, lambda name, rows: _stage(rows, folder, name))
+    holdings, holders = staged.values()
     return holdings, holders

@@ -66,13 +66,18 @@ def full_refresh(
         for layer, tables in layers.items():
             publish.load_layer(tables, warehouse, layer)
 
-    paths = {layer: {t: f"{folder}/{layer}/{t}" for t in tables} for layer, tables in layers.items()}
+    paths = {
+        layer: {table: f"{folder}/{layer}/{table}" for table in tables}
+        for layer, tables in layers.items()
+    }
     outputs = RunOutputs(paths, documents_folder, f"{folder}/reports")
     log.info("The run of %s wrote %s", run.run_date, outputs)
     return outputs
 
 
-def export_local(files: DataFrame, registry: DataFrame, run: RunSettings, folder: str) -> RunOutputs:
+def export_local(
+    files: DataFrame, registry: DataFrame, run: RunSettings, folder: str
+) -> RunOutputs:
     """The monthly run for users without a warehouse: CSV layers and documents only."""
     return full_refresh(files, registry, run, folder, publish_tables=False)
 

@@ -38,7 +38,7 @@ class RunSettings:
 
 
 def build_star_schema(source: LineSource, registry: DataFrame, run: RunSettings) -> StarSchema:
-    """Clean the lines of a run's window, keeping registered funds' filings and all exchange rows."""
+    """Clean the lines of a run's window: registered funds' filings, and all exchange rows."""
     funds = materialize(dimensions.registered_funds(registry), "funds")
     tables = [schemas.DAILY_LINES, *monthly_source.PRIMARY_TABLES]
     lines = source([*tables, schemas.EXCHANGE_ROWS] if run.with_exchange else tables, run.window)

@@ -32,7 +32,8 @@ def coerce_dates_multi_format(
 
 DATE_READINGS_SQL = f"""
 SELECT raw_date, coalesce(day_first, iso) AS parsed_date,
-       CASE WHEN day_first IS NOT NULL THEN 1 WHEN iso IS NOT NULL THEN 2 END AS format_no, line_count
+       CASE WHEN day_first IS NOT NULL THEN 1 WHEN iso IS NOT NULL THEN 2 END AS format_no,
+       line_count
 FROM (SELECT dt_comptc AS raw_date, {sql.day_first_date("dt_comptc")} AS day_first,
              {sql.iso_date("dt_comptc")} AS iso, count(*) AS line_count
       FROM inf_diario GROUP BY dt_comptc)
@@ -40,7 +41,7 @@ FROM (SELECT dt_comptc AS raw_date, {sql.day_first_date("dt_comptc")} AS day_fir
 
 
 def audit_number_formats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per daily file and numeric field, the values that are plain, have commas, are blank or junk."""
+    """Per daily file and numeric field, the counts of plain, comma, blank and junk values."""
     return quality.number_readings(read_table(spark, sf_dir, schemas.DAILY_LINES), DAILY_NUMBERS)
 
 
@@ -158,7 +159,8 @@ def audit_fund_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
 FUND_ID_AUDIT_SQL = f"""
 SELECT cnpj, length(cnpj) = 14 AS well_formed, count(*) FILTER (origin = 1) AS registry_entries,
        count(*) FILTER (origin = 2) AS daily_lines, count(*) FILTER (origin = 3) AS portfolio_lines,
-       count(*) FILTER (origin = 4) AS net_asset_lines, count(*) FILTER (origin = 5) AS profile_lines
+       count(*) FILTER (origin = 4) AS net_asset_lines,
+       count(*) FILTER (origin = 5) AS profile_lines
 FROM (SELECT {sql.digits("cnpj")} AS cnpj, 1 AS origin FROM fund_registry
       UNION ALL SELECT {sql.FUND_ID}, 2 FROM inf_diario
       UNION ALL SELECT {sql.FUND_ID}, 3 FROM cda_blc

@@ -52,7 +52,9 @@ def full_refresh(spark: SparkSession, sf_dir: str, run: RunSettings = MONTHLY_RU
     return layer_totals(published).drop("funds", "zero_led_ids")
 
 
-def export_local(spark: SparkSession, sf_dir: str, run: RunSettings = LONG_HISTORY_RUN) -> DataFrame:
+def export_local(
+    spark: SparkSession, sf_dir: str, run: RunSettings = LONG_HISTORY_RUN
+) -> DataFrame:
     """Do a long-history run without a warehouse, and return the key figures of each document."""
     outputs = refresh.export_local(*_run_inputs(spark, sf_dir), run, scratch_path(spark, "run"))
     overviews = PublishedDocuments.read(spark, outputs.documents).overviews()
@@ -127,4 +129,5 @@ FROM ({HOLDINGS_FACT_SQL})
 
 
 def _run_inputs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, sf_dir, schemas.LANDED_FILES), read_table(spark, sf_dir, schemas.REGISTRY)
+    files = read_table(spark, sf_dir, schemas.LANDED_FILES)
+    return files, read_table(spark, sf_dir, schemas.REGISTRY)

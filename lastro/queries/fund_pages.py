@@ -107,7 +107,9 @@ LEFT JOIN (SELECT cnpj, list(struct_pack(data := data_referencia::varchar, numer
 """
 
 
-def fund_index(spark: SparkSession, sf_dir: str, generated_at: datetime = GENERATED_AT) -> DataFrame:
+def fund_index(
+    spark: SparkSession, sf_dir: str, generated_at: datetime = GENERATED_AT
+) -> DataFrame:
     """The dashboard's index: every fund with its attributes, document path and record counts."""
     index = documents.fund_index(History(spark, sf_dir).countable_facts)
     return index.withColumn("generated_at", F.lit(documents.timestamp_text(generated_at)))

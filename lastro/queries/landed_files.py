@@ -77,7 +77,8 @@ def ingest_fallback_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage the holdings and holders facts from landed portfolio archives and holder profiles."""
     funds = History(spark, sf_dir).funds
     folder = scratch_path(spark, "fallback")
-    return _stacked(*ingest.ingest_fallback(_files(spark, sf_dir), funds, folder, skip_damaged=True))
+    staged = ingest.ingest_fallback(_files(spark, sf_dir), funds, folder, skip_damaged=True)
+    return _stacked(*staged)
 
 
 def ingest_exchange_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ FROM closes c LEFT JOIN closes p
 
 
 def manager_league_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Managers ranked each month by net assets, with market share, subscriptions and redemptions."""
+    """Managers ranked each month by net assets, with their market share and flows."""
     history = History(spark, sf_dir)
     monthly = performance.monthly_performance(history.current_quotes)
     return performance.manager_league(monthly, history.funds)

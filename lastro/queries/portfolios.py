@@ -95,7 +95,9 @@ FROM (SELECT * FROM ({ASSET_SHARES_SQL})
 """
 
 
-def allocation_timeline(spark: SparkSession, sf_dir: str, period: DateRange = ALL_DATES) -> DataFrame:
+def allocation_timeline(
+    spark: SparkSession, sf_dir: str, period: DateRange = ALL_DATES
+) -> DataFrame:
     """Each fund's gap-free grid of dates by asset types, for the stacked allocation chart."""
     return portfolio.allocation_timeline(allocation_share_by_type(spark, sf_dir), period)
 
@@ -115,7 +117,7 @@ LEFT JOIN points USING (cnpj, data_referencia, tipo_ativo)
 def top_assets_with_other(
     spark: SparkSession, sf_dir: str, period: DateRange = YEAR_2024
 ) -> DataFrame:
-    """Each fund's history of its eight weightiest assets in a period, with the rest as one series."""
+    """Each fund's history of its eight weightiest assets in a period, and of the rest as one."""
     return portfolio.top_assets_with_other(History(spark, sf_dir).holdings_fact, period)
 
 

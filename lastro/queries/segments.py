@@ -43,7 +43,8 @@ FROM ({ENRICHED_QUOTES_SQL}) GROUP BY ALL
 def build_curated_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the three curated CSV datasets, and return all their rows."""
     history = History(spark, sf_dir)
-    written = refresh.write_curated(history.daily_fact, history.funds, scratch_path(spark, "layers"))
+    folder = scratch_path(spark, "layers")
+    written = refresh.write_curated(history.daily_fact, history.funds, folder)
     stacked = (
         rows.select(F.lit(table).alias("table_name"), "*").withColumnRenamed(
             schemas.CURATED_TABLES[table], "segment"

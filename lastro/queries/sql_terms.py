@@ -24,7 +24,7 @@ def plain_number(text: str) -> str:
     """A finite number with a decimal point, or null."""
     shape = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
     number = f"try_cast({text} AS double)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def locale_number(text: str) -> str:

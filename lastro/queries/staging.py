@@ -147,5 +147,7 @@ def build_star_schema(
     registry = read_table(spark, sf_dir, schemas.REGISTRY)
     star = star_schema.build_star_schema(star_schema.line_tables(spark, sf_dir), registry, run)
     folder = scratch_path(spark, schemas.STAGING)
-    written = for_each_table(star.tables(), lambda name, rows: write_parquet(rows, f"{folder}/{name}"))
+    written = for_each_table(
+        star.tables(), lambda name, rows: write_parquet(rows, f"{folder}/{name}")
+    )
     return control_totals(written).drop("zero_led_ids")

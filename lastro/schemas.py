@@ -71,7 +71,7 @@ EXCHANGE_HEADERS = {
     "patrimônio líquido": "patrimonio_liquido",
 }
 
-# A holder profile counts holders in any number of columns with this prefix; these are the usual ones.
+# A profile counts holders in any number of columns with this prefix; these are the usual ones.
 HOLDER_BUCKET_PREFIX = "nr_cotst_"
 HOLDER_BUCKETS = ("pf_pb", "pf_varejo", "pj", "banco", "invnr", "distrib", "outro")
 

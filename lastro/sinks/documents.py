@@ -6,7 +6,6 @@ the punctuation around the lists as a few more, so a fund's size is no limit.
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

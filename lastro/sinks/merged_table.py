@@ -47,16 +47,15 @@ class MergedTable:
         state = self._state()
         if delivery in state["deliveries"]:
             return False
-        rows = storage.materialize(rows, "delivery")
-        touched = [f"part={row[0]}" for row in rows.select(self.partition).distinct().collect()]
-        partitions = state["partitions"]
-        stored = self._read([partitions.pop(name) for name in touched if name in partitions])
-
-        version = f"{len(state['deliveries']):010d}"
+        version, partitions = f"{len(state['deliveries']):010d}", state["partitions"]
         folder = f"data/{version}-{uuid.uuid4().hex[:12]}"
-        merged = combine(stored, rows).to(stored.schema).withColumn("part", self.partition)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        merged.hint("rebalance", "part").write.parquet(f"{self.path}/{folder}", partitionBy="part")
+        with storage.materialized(rows, "delivery") as new:
+            touched = [f"part={row[0]}" for row in new.select(self.partition).distinct().collect()]
+            stored = self._read([partitions.pop(name) for name in touched if name in partitions])
+            merged = combine(stored, new).to(stored.schema).withColumn("part", self.partition)
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            writer = merged.hint("rebalance", "part").write.partitionBy("part")
+            writer.parquet(f"{self.path}/{folder}")
         for name in storage.list_names(self.spark, f"{self.path}/{folder}"):
             partitions[name] = f"{folder}/{name}"
         commit = {"deliveries": [*state["deliveries"], delivery], "partitions": partitions}

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lastro import storage
-from lastro.schemas import CSV_DIALECT
+from lastro.schemas import ASSET, CSV_DIALECT, FUND_COLUMNS
 
 # Ids and labels are text even when they look like numbers: leading zeros matter.
-TEXT_COLUMNS = ("cnpj", "isin")
+TEXT_COLUMNS = (*FUND_COLUMNS, *ASSET)
 
 _READ_OPTIONS = {
     **CSV_DIALECT,

@@ -54,7 +54,8 @@ def read_index(
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no index at {path}")
     pieces = _read_pieces(spark, path, INDEX_SCHEMA, _complete_index_line, max_whole_file_bytes)
-    funds = F.when(F.col("malformed"), F.raise_error(f"{path} is malformed")).otherwise(F.col("funds"))
+    error = F.raise_error(f"{path} is malformed")
+    funds = F.when(F.col("malformed"), error).otherwise(F.col("funds"))
     return pieces.select(F.inline(funds))
 
 

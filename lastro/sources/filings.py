@@ -1,5 +1,7 @@
 """Landed files as tables of raw lines, with the outcome of reading each file."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -13,7 +15,7 @@ from lastro.functions.dates import file_month
 from lastro.functions.text import percent_decoded
 from lastro.sources import landing
 from lastro.sources.unpack import OUTCOME, UNPACKED_SCHEMA, unpack_files
-from lastro.storage import materialize
+from lastro.storage import materialize, materialized
 
 # The dataset whose files hold each table's lines.
 DATASET_OF_TABLE = {
@@ -34,25 +36,36 @@ class Filings:
     rows: DataFrame
 
     @classmethod
-    def unpack(cls, files: DataFrame, *datasets: str, with_lines: bool = True) -> "Filings":
-        """Read the files of the given datasets. Without lines, they are only checked and counted."""
+    def unpack(
+        cls, files: DataFrame, *datasets: str, with_lines: bool = True, encoding: str | None = None
+    ) -> "Filings":
+        """Read the files of the given datasets, or without lines just check and count them.
+
+        ``encoding`` replaces the one in which each dataset's CSV text is due.
+        """
         wanted = files.select("file_path", landing.dataset().alias("dataset"), "file_bytes").where(
             F.col("dataset").isin(*datasets)
         )
-        read = partial(unpack_files, with_lines=with_lines)
+        read = partial(unpack_files, with_lines=with_lines, encoding=encoding)
         return cls(landing.spread(wanted).mapInArrow(read, from_arrow_schema(UNPACKED_SCHEMA)))
 
     def stored(self) -> "Filings":
-        """Unpack once into scratch space, where many tasks can share the blocks of one huge file."""
+        """Unpack once into scratch space, where many tasks can share the blocks of a huge file."""
         return Filings(materialize(self.rows, "unpacked", partition_by="kind"))
 
-    def lines(self, table: str) -> DataFrame:
+    @contextmanager
+    def stored_briefly(self) -> Iterator["Filings"]:
+        """:meth:`stored` for the length of a block."""
+        with materialized(self.rows, "unpacked", partition_by="kind") as rows:
+            yield Filings(rows)
+
+    def lines(self, table: str, *extra_fields: str) -> DataFrame:
         """The raw lines of one table, with each file's columns matched by header name.
 
         Absent columns and the ends of short lines are null. ``file_name`` is the whole path, since
-        names repeat between senders.
+        names repeat between senders. ``extra_fields`` are further headers to read, in lower case.
         """
-        names, fields = schemas.LINE_FIELDS[table], F.col("fields")
+        names, fields = (*schemas.LINE_FIELDS[table], *extra_fields), F.col("fields")
         if table == schemas.EXCHANGE_ROWS:
             places = {name: F.array_position(_exchange_fields(), name) - 1 for name in names}
         else:
@@ -138,9 +151,9 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def _exchange_fields() -> Column:
-    """A workbook's header as the fields that its columns fill, or null for unknown columns."""
+    """A workbook's header, with each known title replaced by the field that it stands for."""
     synonyms = F.create_map(*map(F.lit, chain.from_iterable(schemas.EXCHANGE_HEADERS.items())))
-    return F.transform("header", lambda title: synonyms[title])
+    return F.transform("header", lambda title: F.coalesce(synonyms[title], title))
 
 
 def _if_bucket(title: Column, field: Column) -> Column:

@@ -63,7 +63,7 @@ Part = Callable[[bytes], Iterator[dict]]
 
 
 def unpack_files(
-    batches: Iterable[pa.RecordBatch], with_lines: bool = True
+    batches: Iterable[pa.RecordBatch], with_lines: bool, encoding: str | None
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: from (file_path, dataset, file_bytes) to blocks and outcomes."""
     csv.field_size_limit(2**31 - 1)
@@ -71,7 +71,7 @@ def unpack_files(
         {"file_path": path.as_py(), **row}
         for batch in batches
         for path, dataset, content in zip(*batch.columns)
-        for part in _PARTS[dataset.as_py()]
+        for part in _parts(dataset.as_py(), encoding)
         for row in _whole_or_nothing(part, content.as_py(), with_lines)
     )
     return in_batches(rows, UNPACKED_SCHEMA, "records")
@@ -119,49 +119,77 @@ def _whole_or_nothing(part: Part, content: bytes, with_lines: bool) -> Iterator[
     yield from held if len(held) <= MAX_HELD_BLOCKS else map(_joined, part(content))
 
 
-def _first_member(table: str, matches: Callable[[str], bool], content: bytes) -> Iterator[dict]:
+def _parts(dataset: str, encoding: str | None) -> list[Part]:
+    """The parts of a dataset's files. A part is used whole or skipped whole."""
+    utf8, latin1 = encoding or "utf-8", encoding or "latin-1"
+    return {
+        DAILY: [partial(_daily_archive, utf8)],
+        MONTHLY: [
+            partial(_monthly_member, MONTHLY_HOLDING_LINES, "carteira", utf8),
+            partial(_monthly_member, MONTHLY_HOLDER_LINES, "cotist", utf8),
+        ],
+        PORTFOLIO: [partial(_portfolio_archive, latin1)],
+        PROFILE: [partial(_profile_file, latin1)],
+        EXCHANGE: [_first_worksheet],
+    }[dataset]
+
+
+def _daily_archive(encoding: str, content: bytes) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
-    member = next((member for member in files_in(archive) if matches(member.filename)), None)
-    if member is None:
-        raise ValueError(f"no member for {table}")
-    for block in _blocks(table, _csv_records(archive.open(member), "utf-8")):
-        if not block["header"]:
-            raise ValueError(f"{member.filename} has no header")
-        if max(map(methodcaller("count", ";"), block["records"]), default=0) >= len(block["header"]):
-            raise ValueError(f"{member.filename} has a line with more fields than its header")
-        yield block
+    texts = [member for member in files_in(archive) if member.filename.endswith(".csv")]
+    if not texts:
+        raise ValueError("no member ends in .csv")
+    yield from _checked_blocks(DAILY_LINES, archive.open(texts[0]), encoding)
+    _test_checksums(archive, already_read=texts[:1])
 
 
-def _portfolio_members(content: bytes) -> Iterator[dict]:
+def _monthly_member(table: str, word: str, encoding: str, content: bytes) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
+    named = [member for member in files_in(archive) if word in member.filename]
+    if not named:
+        raise ValueError(f"no member has {word} in its name")
+    yield from _checked_blocks(table, archive.open(named[0]), encoding)
+
+
+def _portfolio_archive(encoding: str, content: bytes) -> Iterator[dict]:
+    archive, used = ZipFile(io.BytesIO(content)), []
     for member in files_in(archive):
         name = member.filename.lower()
         if name.endswith(".csv") and ("blc" in name or "_pl_" in name):
             table = PORTFOLIO_LINES if "blc" in name else NET_ASSET_LINES
-            yield from _blocks(table, _csv_records(archive.open(member), "latin-1"))
+            yield from _blocks(table, _csv_records(archive.open(member), encoding))
+            used.append(member)
+    _test_checksums(archive, already_read=used)
 
 
-def _profile_file(content: bytes) -> Iterator[dict]:
-    return _blocks(PROFILE_LINES, _csv_records(io.BytesIO(content), "latin-1"))
+def _profile_file(encoding: str, content: bytes) -> Iterator[dict]:
+    return _blocks(PROFILE_LINES, _csv_records(io.BytesIO(content), encoding))
 
 
 def _first_worksheet(content: bytes) -> Iterator[dict]:
     rows = sheet_rows(ZipFile(io.BytesIO(content)))
-    header = [(title or "").strip().lower() for title in next(rows, [])]
+    header = [title.strip().lower() for title in next(rows, [])]
     return _blocks(EXCHANGE_ROWS, map(_escaped, chain([header], rows)))
 
 
-# The parts of each dataset's files. A part is used whole or skipped whole.
-_PARTS: dict[str, list[Part]] = {
-    DAILY: [partial(_first_member, DAILY_LINES, lambda name: name.endswith(".csv"))],
-    MONTHLY: [
-        partial(_first_member, MONTHLY_HOLDING_LINES, lambda name: "carteira" in name),
-        partial(_first_member, MONTHLY_HOLDER_LINES, lambda name: "cotist" in name),
-    ],
-    PORTFOLIO: [_portfolio_members],
-    PROFILE: [_profile_file],
-    EXCHANGE: [_first_worksheet],
-}
+def _test_checksums(archive: ZipFile, already_read: list[ZipInfo]) -> None:
+    """Read the other members to their ends, where a wrong checksum raises an error."""
+    for member in files_in(archive):
+        if member not in already_read:
+            with archive.open(member) as stream:
+                while stream.read(_BATCH_BYTES):
+                    pass
+
+
+def _checked_blocks(table: str, stream: BinaryIO, encoding: str) -> Iterator[dict]:
+    """The blocks of a CSV text that must have a header, and no line with more fields than that."""
+    for block in _blocks(table, _csv_records(stream, encoding)):
+        separators = max(map(methodcaller("count", ";"), block["records"]), default=0)
+        if not block["header"]:
+            raise ValueError(f"{stream.name} has no header")
+        if separators >= len(block["header"]):
+            raise ValueError(f"{stream.name} has a line with more fields than its header")
+        yield block
 
 
 def _csv_records(stream: BinaryIO, encoding: str) -> Iterator[str]:

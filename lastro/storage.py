@@ -3,17 +3,20 @@
 import re
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 # Small row groups let several tasks share a file that one unlucky task wrote.
 _ROW_GROUP_BYTES = 4 << 20
 
+_own_folders: dict[tuple[str, str], str] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach. It lasts until the application exits."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
@@ -22,10 +25,20 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     This cuts lineage in a way that survives lost executors, and gives later joins the true size
     of the data.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_path(rows.sparkSession, label), partition_by)
+
+
+@contextmanager
+def materialized(
+    rows: DataFrame, label: str, partition_by: str | None = None
+) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a long-lived job frees the space."""
+    path = scratch_path(rows.sparkSession, label)
+    try:
+        yield _write_and_scan(rows, path, partition_by)
+    finally:
+        filesystem, own_copy = _locate(rows.sparkSession, path)
+        filesystem.delete(own_copy, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -90,14 +103,23 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    """Make this application's own, uniquely named folder, to be removed when it exits."""
-    folder = f"{shared_folder.rstrip('/')}/lastro-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+def _own_folder(spark: SparkSession) -> str:
+    """This application's own, uniquely named folder: made on first use and removed on exit."""
+    shared = _shared_folder(spark).rstrip("/")
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _own_folders:
+        folder = f"{shared}/lastro-{uuid.uuid4().hex}"
+        filesystem, location = _locate(spark, folder)
+        filesystem.mkdirs(location)
+        filesystem.deleteOnExit(location)
+        _own_folders[owner] = folder
+    return _own_folders[owner]
+
+
+def _write_and_scan(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
+    writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):

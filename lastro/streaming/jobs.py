@@ -18,7 +18,6 @@ from lastro import schemas
 from lastro.operators import conform, facts
 from lastro.operators.dimensions import only_registered
 from lastro.plans.incremental import CuratedTable, HoldersTable, ReturnsTable
-from lastro.session import run_together
 from lastro.sinks.datasets import write_parquet, write_report
 from lastro.sinks.merged_table import MergedTable
 from lastro.sources import landing
@@ -31,31 +30,29 @@ class DailyArchiveStream:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self.fact = f"{folder}/table"
+        self.skipped = f"{folder}/skipped"
 
     def start(self, files: DataFrame, funds: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream of landed files. Unreadable ones are recorded and stop nothing."""
 
         def append(batch: DataFrame, batch_id: str) -> None:
-            filings = Filings.unpack(batch, landing.DAILY).stored()
-            lines = conform.daily_filings(filings.lines(schemas.DAILY_LINES), "file_path")
-            quotes = facts.daily_fact(lines, None, funds)
-            # A batch owns one partition of each table, so a replay overwrites its own rows.
-            fact, skipped = (f"{self.folder}/{name}/batch={batch_id}" for name in ("table", "skipped"))
-            run_together(
-                batch.sparkSession,
-                lambda: write_parquet(quotes, fact),
-                lambda: write_report(filings.problems(), skipped, "Unreadable daily files"),
-            )
+            with Filings.unpack(batch, landing.DAILY).stored_briefly() as filings:
+                lines = conform.daily_filings(filings.lines(schemas.DAILY_LINES), "file_path")
+                # A batch owns one partition of each table, so a replay overwrites its own rows.
+                partition = f"batch={batch_id}"
+                write_parquet(facts.daily_fact(lines, None, funds), f"{self.fact}/{partition}")
+                write_report(filings.problems(), f"{self.skipped}/{partition}", "Unreadable files")
 
         return _start(files, self.folder, append, trigger)
 
     def read(self) -> DataFrame:
         """The fact so far."""
-        return self.spark.read.parquet(f"{self.folder}/table").drop("batch")
+        return self.spark.read.parquet(self.fact).drop("batch")
 
     def skipped_files(self) -> DataFrame:
         """The files skipped so far, each with the reason."""
-        return self.spark.read.parquet(f"{self.folder}/skipped").select("file_path", "reason")
+        return self.spark.read.parquet(self.skipped).select("file_path", "reason")
 
 
 class CuratedStream(CuratedTable):
@@ -80,11 +77,7 @@ class ReturnsStream(ReturnsTable):
         """Follow a stream of raw daily lines."""
 
         def revise(batch: DataFrame, batch_id: str) -> None:
-            last_filed = batch.groupBy(*schemas.FUND_DAY).agg(
-                F.max("line_id").alias("line_id"),
-                F.max_by("valor_cota", "line_id").alias("valor_cota"),
-            )
-            self.merge(batch_id, only_registered(last_filed, funds))
+            self.merge(batch_id, batch, funds)
 
         quotes = facts.valid_quotes(conform.daily_filings(lines, "line_id")).select(
             *schemas.FUND_DAY, "line_id", "valor_cota"

@@ -8,11 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from lastro import schemas
+from lastro.queries.audits import DAILY_NUMBERS
 
 FUNDS = ["00731954000954", *(f"{number * 1234565:08d}000100" for number in range(1, 9)), "123"]
 MONTH_ENDS = ["2023-02-28", "2023-12-31", "2024-1-31", "2024-02-29", "2024-06-30", "2024-07-31"]
 BAD_IDS = [None, "", "sem id", " "]
-BAD_DATES = [None, "", "2023-02-30", "31/01/2024", " 2024-01-31", "2024-01-31\n", "20240131", "2024"]
+BAD_DATES = [None, "", "2023-02-30", "31/01/2024", " 2024-01-31", "2024-01-31\n"]
+BAD_DATES += ["20240131", "2024"]
 BAD_NUMBERS = [None, "", " ", "-", "NaN", "inf", "1d", "0x1p3", "1e999", "0", "-7.5", "1,5", " 3. "]
 LABELS = [None, "", "-", "Ações", "Ações", "ações ", 'Crédito, "A"\r\nB', " ", "😀"]
 TYPES = [None, "", "Não classificado", "Ação", "Dívida", " "]
@@ -113,7 +115,7 @@ class _Draw(random.Random):
                 nav = 1 if number in (2, 3) else self.mostly(self.uniform(1, 1.1), [10.5, 1.5])
                 yield {
                     **self.filing(fund, day, "inf_diario_fi_%s.zip"),
-                    **{name: self.amount() for name in schemas.LINE_FIELDS[schemas.DAILY_LINES][3:]},
+                    **{name: self.amount() for name in DAILY_NUMBERS},
                     "vl_quota": self.mostly(f"{nav:.4f}", BAD_NUMBERS),
                 }
 

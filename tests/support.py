@@ -88,7 +88,9 @@ def holders_table(spark: SparkSession, *rows: tuple) -> DataFrame:
     return table(spark, schema, *rows)
 
 
-def evaluate(spark: SparkSession, function: Callable, inputs: Iterable, kind: str = "string") -> list:
+def evaluate(
+    spark: SparkSession, function: Callable, inputs: Iterable, kind: str = "string"
+) -> list:
     """A column function's result for each input, in order."""
     rows = table(spark, f"position int, input {kind}", *enumerate(inputs)).repartition(2)
     return [result for _, result in sorted(rows.select("position", function("input")).collect())]

@@ -20,7 +20,8 @@ def test_returns_ignore_calendar_gaps_and_order_a_repeated_day(spark):
         ("1", JAN, 1.0, 10, 5, "CVM"),
         ("2", FEB, 3.0, 10, 1, "CVM"),
     )
-    assert values(series.daily_returns(quotes), "cnpj", "seq", "numero_cotistas", "retorno_pct") == [
+    returns = series.daily_returns(quotes)
+    assert values(returns, "cnpj", "seq", "numero_cotistas", "retorno_pct") == [
         ("1", 1, 5, 0),
         ("1", 2, 0, 10),
         ("1", 3, 7, 10),
@@ -35,7 +36,8 @@ def test_returns_use_unrounded_navs(spark):
 
 def test_nulls_become_zero_in_a_series_but_stay_in_the_latest_row(spark):
     holders = holders_table(spark, ("1", JAN, 5, 10.126), ("1", FEB, 0, None))
-    assert values(series.holders_series(holders), "seq", "patrimonio_liquido") == [(1, 10.13), (2, 0)]
+    monthly = series.holders_series(holders)
+    assert values(monthly, "seq", "patrimonio_liquido") == [(1, 10.13), (2, 0)]
     assert values(series.latest_holders(holders)) == [("1", FEB, 0, None)]
 
 
@@ -93,7 +95,8 @@ def test_assets_without_a_code_are_told_apart_by_issuer(spark):
 
 
 def test_search_ignores_case_accents_and_unicode_form(spark):
-    names = {"01": "Fundo Ações", "02": unicodedata.normalize("NFD", "AÇÕES"), "30": None, "4": "Søren"}
+    decomposed = unicodedata.normalize("NFD", "AÇÕES")
+    names = {"01": "Fundo Ações", "02": decomposed, "30": None, "4": "Søren"}
     funds = funds_table(spark, *({"cnpj": key, "nome": name} for key, name in names.items()))
     hits = dashboard.search_funds(funds, [" acões ", "3", "zzz", "0.1", "soren", "%"])
     assert values(hits, "search_no", "cnpj") == [(1, "01"), (1, "02"), (2, "30")]

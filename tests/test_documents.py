@@ -21,7 +21,7 @@ from tests.support import (
 )
 
 FUND, IDLE, LARGE = "02345678000190", "11111111000111", "00000000000191"
-NAME = 'Fundo "Ações"\n😀 \\  '
+NAME = 'Fundo "Ações"\n😀 \\ \N{LINE SEPARATOR}'
 RUN_TIME = datetime(2025, 1, 1, 2, 0, 0, 999, timezone(timedelta(hours=-3)))
 LARGE_DAYS = [str(date(2020, 1, 1) + timedelta(days=offset)) for offset in range(900)]
 BOTH_READERS = pytest.mark.parametrize("whole_up_to", [1 << 30, 0], ids=["whole", "by_line"])
@@ -72,9 +72,11 @@ def test_a_document_has_every_section(site):
     assert document["latest_cotistas"]["patrimonio_liquido"] is None
     assert {"data": "2024-07-01", **bond} in document["series"]["carteira_por_ativo"]
     by_type = document["series"]["carteira_por_tipo"]
-    assert {row["tipo_ativo"]: row["percentual"] for row in by_type} == {None: 37.5, "Títulos": 62.5}
+    shares = {row["tipo_ativo"]: row["percentual"] for row in by_type}
+    assert shares == {None: 37.5, "Títulos": 62.5}
     holdings = document["latest_holdings"]
-    assert (holdings["data"], holdings["total"], holdings["top"][0]) == ("2024-07-01", 1200000, bond)
+    assert (holdings["data"], holdings["total"]) == ("2024-07-01", 1200000)
+    assert holdings["top"][0] == bond
     assert "Ações" in (site / f"funds/{FUND}.json").read_text("utf-8")
 
 
@@ -134,7 +136,8 @@ def test_reading_back_gives_every_element(spark, site, whole_up_to):
         for row in rows
     ]
     assert_same_rows(records, expected)
-    assert values(published.overviews(), "metadata.nome", "lengths.daily", "latest_holdings.total") == [
+    overviews = published.overviews()
+    assert values(overviews, "metadata.nome", "lengths.daily", "latest_holdings.total") == [
         (NAME, 0, 0),
         (NAME, 2, 1200000),
         (NAME, 900, 0),
@@ -143,7 +146,7 @@ def test_reading_back_gives_every_element(spark, site, whole_up_to):
 
 
 @BOTH_READERS
-def test_missing_and_damaged_documents_are_reported_and_left_out(spark, site, tmp_path, whole_up_to):
+def test_missing_and_damaged_documents_are_reported(spark, site, tmp_path, whole_up_to):
     # A made-up accident: one document is absent, one is cut off and one is not in the index.
     (tmp_path / "funds").mkdir()
     (tmp_path / "index.json").write_bytes((site / "index.json").read_bytes())
@@ -152,7 +155,8 @@ def test_missing_and_damaged_documents_are_reported_and_left_out(spark, site, tm
     lines = (site / f"funds/{LARGE}.json").read_bytes().split(b"\n")
     (tmp_path / f"funds/{LARGE}.json").write_bytes(b"\n".join(lines[:50]))
     published = PublishedDocuments.read(spark, str(tmp_path), whole_up_to)
-    assert values(published.problems(), "cnpj", "reason") == [(LARGE, "unreadable"), (FUND, "missing")]
+    problems = values(published.problems(), "cnpj", "reason")
+    assert problems == [(LARGE, "unreadable"), (FUND, "missing")]
     assert published.records().isEmpty()
 
 

@@ -29,7 +29,7 @@ def test_upserts_do_not_depend_on_order_or_replays(spark, tmp_path, order):
     ]
 
 
-def test_a_stop_during_a_merge_loses_nothing_and_the_retry_counts_once(spark, tmp_path, monkeypatch):
+def test_a_stopped_merge_loses_nothing_and_its_retry_counts_once(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -70,7 +70,8 @@ def test_a_refiled_portfolio_replaces_the_earlier_one_whole(spark, tmp_path, ord
     for number, name in enumerate(order):
         positions = ((fund, JAN, "T", "E", *rest) for fund, *rest in archives[name])
         stored.merge(str(number), holdings_table(spark, *positions))
-    assert values(stored.read(), "cnpj", "isin", "valor_mercado") == [("1", "KEPT", 4), ("2", "KEPT", 3)]
+    kept = values(stored.read(), "cnpj", "isin", "valor_mercado")
+    assert kept == [("1", "KEPT", 4), ("2", "KEPT", 3)]
 
 
 def test_late_and_corrected_quotes_revise_the_following_return(spark, tmp_path):

@@ -30,7 +30,8 @@ def sheets(market):
 def unpacked(market, sheets, tmp_path_factory):
     registry = pq.read_table(f"{market}/fund_registry.parquet").to_pylist()
     tables = landed.line_tables(sheets)
-    return odd_tables.write_tables(tmp_path_factory.mktemp("lines"), fund_registry=registry, **tables)
+    folder = tmp_path_factory.mktemp("lines")
+    return odd_tables.write_tables(folder, fund_registry=registry, **tables)
 
 
 def within(folder, windows):
@@ -49,7 +50,9 @@ def staging_totals(connection):
     statements = [
         fact.format(schemas.DAILY_FACT, "patrimonio_liquido", staging.DAILY_FACT_SQL, **daily),
         fact.format(schemas.HOLDINGS_FACT, "valor_mercado", staging.HOLDINGS_FACT_SQL, **monthly),
-        fact.format(schemas.HOLDERS_FACT, "patrimonio_liquido", staging.HOLDERS_FACT_SQL, **monthly),
+        fact.format(
+            schemas.HOLDERS_FACT, "patrimonio_liquido", staging.HOLDERS_FACT_SQL, **monthly
+        ),
         f"SELECT 'dim_fundo', count(*) FROM ({staging.FUNDS_SQL})",
         f"SELECT table_name, count(*) FROM ({staging.SEGMENTS_SQL}) GROUP BY 1",
     ]
@@ -104,7 +107,8 @@ def test_header_drift(spark, market, sheets):
     for path, found in sheets.items():
         for table, header, _ in found:
             if dataset := {"inf_diario": "daily", "perfil_mensal": "profile"}.get(table):
-                months[dataset, ";".join(header or [])].append(date.fromisoformat(path[-10:-4] + "01"))
+                month = date.fromisoformat(path[-10:-4] + "01")
+                months[dataset, ";".join(header or [])].append(month)
     expected = (
         (dataset, header, header.count(";") + 1, len(seen), min(seen), max(seen))
         for (dataset, header), seen in months.items()

@@ -26,7 +26,8 @@ def report(spark, folder, name):
 
 
 def test_daily_columns_are_matched_by_name(spark, tmp_path):
-    drifted = f'﻿"VL_QUOTA";OBS;CNPJ_FUNDO_CLASSE;DT_COMPTC\r\n2;"a;""b""\nc";00.2;{DAY}\r\n\r\n3\r\n'
+    drifted = '\N{BYTE ORDER MARK}"VL_QUOTA";OBS;CNPJ_FUNDO_CLASSE;DT_COMPTC\r\n'
+    drifted += f'2;"a;""b""\nc";00.2;{DAY}\r\n\r\n3\r\n'
     members = {"notes.txt": "?", "skipped.CSV": "?", "used.csv": drifted, "later.csv": "?"}
     files = {"a/inf_diario_fi_202301.zip": GOOD, "inf_diario_fim_202302.zip": archive(members)}
     rows = ingest.ingest_daily(landed_files(spark, files), str(tmp_path))
@@ -43,25 +44,36 @@ def test_a_bad_daily_file_is_skipped_whole_and_reported(spark, tmp_path, caplog)
         "page": b"<html>not found</html>",
         "cut": GOOD[:-30],
         "checksum": GOOD.replace(b"1.5", b"9.5"),
+        "side_file": archive({"a.csv": DAILY_HEADER, "a.txt": "note"}).replace(b"note", b"nope"),
         "no_member": archive({"daily.txt": DAILY_HEADER}),
         "no_header": archive({"daily.csv": ""}),
         "latin": archive({"daily.csv": f"{DAILY_HEADER}1;{DAY};1;1\nação".encode("latin-1")}),
         "surplus": daily_archive(f"1;{DAY};1;1", f"1;{DAY};1;1;"),
     }
     files = {f"{name}/inf_diario_fi_202301.zip": c for name, c in {**bad, "good": GOOD}.items()}
-    assert values(ingest.ingest_daily(landed_files(spark, files), str(tmp_path)), "valor_cota") == [1.5]
+    rows = ingest.ingest_daily(landed_files(spark, files), str(tmp_path))
+    assert values(rows, "valor_cota") == [1.5]
     skipped = values(report(spark, tmp_path, "unreadable_daily_files"), "file_path", "reason")
     assert [path.split("/")[0] for path, reason in skipped if reason] == sorted(bad)
     assert f"files: {len(bad)}" in caplog.text
 
 
+def test_another_encoding_and_further_columns_can_be_asked_for(spark):
+    content = archive({"daily.csv": "CNPJ_FUNDO;OBS\n1;ação".encode("latin-1")})
+    files = landed_files(spark, {"inf_diario_fi_202301.zip": content})
+    read = filings.Filings.unpack(files, landing.DAILY, encoding="latin-1")
+    assert values(read.lines(schemas.DAILY_LINES, "obs"), "cnpj_fundo", "obs") == [("1", "ação")]
+
+
 def test_a_file_too_long_to_hold_is_still_whole_or_nothing(spark):
-    lines = [f"{number};{DAY};1;1" for number in range(unpack.MAX_HELD_BLOCKS * unpack.BLOCK_LINES + 5)]
+    line_count = unpack.MAX_HELD_BLOCKS * unpack.BLOCK_LINES + 5
+    lines = [f"{number};{DAY};1;1" for number in range(line_count)]
     files = {
         "inf_diario_fi_202301.zip": daily_archive(*lines),
         "inf_diario_fi_202302.zip": daily_archive(*lines, "1;2;3;4;5"),
     }
-    read = filings.Filings.unpack(landed_files(spark, files), landing.DAILY).lines(schemas.DAILY_LINES)
+    unpacked = filings.Filings.unpack(landed_files(spark, files), landing.DAILY)
+    read = unpacked.lines(schemas.DAILY_LINES)
     counts = read.groupBy("file_path", "cnpj_fundo").count().groupBy("file_path", "count").count()
     assert values(counts) == [("inf_diario_fi_202301.zip", 1, len(lines))]
 
@@ -70,7 +82,8 @@ def test_ingestion_needs_one_readable_daily_file(spark, tmp_path):
     name = "inf_diario_fi_202301.zip"
     with pytest.raises(ingest.IngestionError):
         ingest.ingest_daily(landed_files(spark, {name: b"", f"{name}.old": GOOD}), str(tmp_path))
-    assert ingest.ingest_daily(landed_files(spark, {name: daily_archive()}), str(tmp_path)).isEmpty()
+    header_only = landed_files(spark, {name: daily_archive()})
+    assert ingest.ingest_daily(header_only, str(tmp_path)).isEmpty()
 
 
 def test_monthly_members_are_chosen_by_name_and_fail_alone(spark, tmp_path):
@@ -89,7 +102,8 @@ def test_nothing_readable_gives_typed_empty_tables(spark, tmp_path):
     holdings, holders = ingest.ingest_monthly(files, str(tmp_path))
     quotes = ingest.ingest_exchange(files, str(tmp_path))
     assert holdings.count() == holders.count() == quotes.count() == 0
-    assert ("data_referencia", "date") in holders.dtypes and ("valor_cota", "double") in quotes.dtypes
+    assert ("data_referencia", "date") in holders.dtypes
+    assert ("valor_cota", "double") in quotes.dtypes
 
 
 def test_fallback_files_are_routed_and_summed_per_archive(spark, tmp_path):
@@ -127,7 +141,8 @@ def test_a_damaged_portfolio_archive_stops_the_job_unless_skipped(spark, tmp_pat
 
 
 def test_workbooks_are_read_with_synonyms_shared_strings_and_sparse_rows(spark, tmp_path):
-    rows = text_row(" VALOR da Cota", "Segmento", "CNPJ", "Data de Referência", "patrimônio líquido")
+    titles = (" VALOR da Cota", "Segmento", "CNPJ", "Data de Referência", "patrimônio líquido")
+    rows = text_row(*titles)
     rows += '<row><c t="s"><v>0</v></c><c r="C2"><v>9599346000122</v></c><c><v>45353</v></c></row>'
     rows += '<row><c r="A3"/><c t="s"><v>1</v></c></row><row><c r="AB4"><v>7</v></c></row>'
     shared = "<si><r><t>1,</t></r><r><t>5</t></r><rPh><t>9</t></rPh></si><si><t/></si>"
@@ -143,7 +158,8 @@ def test_workbooks_are_read_with_synonyms_shared_strings_and_sparse_rows(spark,
         ("12", "2024-03-02", None, "B3"),
     ]
     problems = report(spark, tmp_path, "unreadable_exchange_files")
-    assert values(problems, "file_path", "skipped") == [("broken.xlsx", True), ("partial.xlsx", False)]
+    skipped = dict(values(problems, "file_path", "skipped"))
+    assert skipped == {"broken.xlsx": True, "partial.xlsx": False}
 
 
 def test_members_are_stored_in_chunks_that_add_up_to_their_bytes(spark):
@@ -159,7 +175,7 @@ def test_members_are_stored_in_chunks_that_add_up_to_their_bytes(spark):
     assert values(chunks.where("reason IS NOT NULL"), "file_path") == ["b.zip"]
 
 
-def test_the_audit_judges_every_file(spark):
+def test_the_audit_covers_every_file(spark):
     files = {
         "inf_diario_fi_202301.zip": daily_archive('"1\n2";;;'),
         "inf_diario_fi_202301.zip.old": GOOD,

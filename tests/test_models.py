@@ -40,7 +40,9 @@ def test_categories_are_predicted_well_above_the_commonest_label(spark, large_ma
 def test_predictions_ignore_held_out_labels_and_row_order(spark, market, holdings):
     funds = History(spark, market).funds
     held_out = F.substring("cnpj", 8, 1).isin("0", "5")
-    relabelled = funds.withColumn("categoria_cvm", F.when(held_out, "X").otherwise(funds.categoria_cvm))
+    relabelled = funds.withColumn(
+        "categoria_cvm", F.when(held_out, "X").otherwise(funds.categoria_cvm)
+    )
     first = categories.classify_funds(holdings, funds)
     second = categories.classify_funds(holdings.repartition(7, "isin"), relabelled)
     columns = ("cnpj", "predicted", "confidence")
@@ -105,7 +107,8 @@ def test_the_forecast_beats_the_training_median(spark, large_market):
             WHERE p.patrimonio_liquido > 0 ORDER BY m.cnpj, m.report_month"""
     ).df()
     actual, median = rates.rate[rates.is_forecast], rates.rate[~rates.is_forecast].median()
-    forecast = learned.forecast_redemptions(spark, large_market).sort("cnpj", "report_month").toPandas()
+    forecast = learned.forecast_redemptions(spark, large_market).toPandas()
+    forecast = forecast.sort_values(["cnpj", "report_month"])
     assert forecast.actual_rate.to_numpy() == pytest.approx(actual.to_numpy())
     assert forecast.predicted_rate.between(0, 1).all()
     error = (forecast.predicted_rate - forecast.actual_rate).abs().mean()

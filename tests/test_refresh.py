@@ -17,7 +17,9 @@ FILES = {
     "a/inf_diario_fi_202412.zip": daily_archive("1;2024-12-02;2;200", "2;2024-12-02;9;900"),
     "a/inf_diario_fi_202501.zip": daily_archive("1;2024-10-31;3;300"),
     "a/inf_diario_fim_202501.zip": b"a made-up damaged archive",
-    "a/cda_fi_202409.zip": archive({"x_pl_.csv": "CNPJ_FUNDO;DT_COMPTC;VL_PATRIM_LIQ\n1;2024-09-30;5"}),
+    "a/cda_fi_202409.zip": archive(
+        {"x_pl_.csv": "CNPJ_FUNDO;DT_COMPTC;VL_PATRIM_LIQ\n1;2024-09-30;5"}
+    ),
     "a/quotes.xlsx": workbook(
         text_row("cnpj", "data", "valor da cota", "patrimônio líquido")
         + text_row("7", "02/12/2024", "4", "400")

@@ -82,7 +82,12 @@ def test_numbering_equals_a_window(spark, many_partitions, keys, max_group_rows)
     window = Window.partitionBy(*keys).orderBy("value", "key")
     expected = rows.select("*", F.row_number().over(window), F.lag("value").over(window))
     numbered = skew.number_rows(
-        rows, keys, ["value", "key"], "no", previous={"last": "value"}, max_group_rows=max_group_rows
+        rows,
+        keys,
+        ["value", "key"],
+        "no",
+        previous={"last": "value"},
+        max_group_rows=max_group_rows,
     )
     assert numbered.columns == ["key", "value", "no", "last"]
     assert values(numbered) == values(expected)

@@ -120,7 +120,8 @@ def test_holdings_drop_shorts_and_are_summed_within_an_archive(spark):
 
 def test_holder_counts_pair_with_each_archive_or_with_null(spark):
     profiles = holders_table(spark, ("1", DAY, 3), ("1", DAY, 4), ("1", "2024-02-28", 0))
-    amounts = [("1", DAY, None, 10, "a"), ("1", DAY, None, 20, "b"), ("1", "2024-02-29", None, 5, "b")]
+    amounts = [("1", DAY, None, 10, "a"), ("1", DAY, None, 20, "b")]
+    amounts += [("1", "2024-02-29", None, 5, "b")]
     paired = facts.holders_fact(profiles, holders_table(spark, *amounts), None)
     assert values(paired, "numero_cotistas", "patrimonio_liquido") == [(0, None), (7, 10), (7, 20)]
 
@@ -136,16 +137,20 @@ def test_curated_tables_count_repeats_and_keep_unregistered_funds_as_null(spark)
     quotes = quotes_table(
         spark, ("1", DAY, 1.0, 100), ("1", DAY, 1.2, 120), ("2", DAY, 1.5, 200), ("3", DAY, 4, None)
     )
-    funds = funds_table(spark, {"cnpj": "1", "categoria_cvm": "A"}, {"cnpj": "2", "categoria_cvm": ""})
+    funds = funds_table(
+        spark, {"cnpj": "1", "categoria_cvm": "A"}, {"cnpj": "2", "categoria_cvm": ""}
+    )
     tables = curated.curated_tables(curated.segment_days(quotes, funds))
     by_category = tables["curated_cotas_por_categoria"]
-    assert by_category.columns == ["data_cotacao", "categoria_cvm", "valor_cota", "patrimonio_liquido"]
+    measures = ["valor_cota", "patrimonio_liquido"]
+    assert by_category.columns == ["data_cotacao", "categoria_cvm", *measures]
     assert values(by_category) == [(DAY, None, 4, 0), (DAY, "", 1.5, 200), (DAY, "A", 1.1, 220)]
 
 
 def position(month: str, fund: str = "1") -> dict:
     described = {"tp_ativo": "T", "emissor": "E", "cd_isin": month, "cod_isin": month}
-    return {**FILING, **described, "cnpj_fundo": fund, "file_name": f"f_{month}.zip", "vl_merc_pos_final": "5"}
+    filed = {"cnpj_fundo": fund, "file_name": f"f_{month}.zip", "vl_merc_pos_final": "5"}
+    return FILING | described | filed
 
 
 @pytest.mark.parametrize(
@@ -154,7 +159,13 @@ def position(month: str, fund: str = "1") -> dict:
         ([position("202411"), position("202409")], [position("202409")], "primary", 0, ["202411"]),
         ([position("202411", fund="9")], [position("202409")], "primary", 0, []),
         ([position("202409")], [position("202409"), position("202406")], "fallback", 3, ["202409"]),
-        ([], [position("202409", fund="9"), position("202405"), position("202404")], "fallback", 5, ["202405"]),
+        (
+            [],
+            [position("202409", fund="9"), position("202405"), position("202404")],
+            "fallback",
+            5,
+            ["202405"],
+        ),
         ([], [position("202410"), position("202403")], "none", None, []),
     ],
 )

@@ -63,7 +63,8 @@ def test_archives_are_appended_once_and_bad_ones_recorded(spark, tmp_path, funds
     inbox = Inbox(spark, tmp_path, schemas.LANDED_FILES)
     job = jobs.DailyArchiveStream(spark, str(tmp_path / "job"))
     first = daily_archive(f"1;{JAN};1;1", f"1;{JAN};1;1", f"9;{JAN};2;1", f"1;{JAN};0;1")
-    inbox.add(landed_files(spark, {"inf_diario_fi_202401.zip": first, "inf_diario_fim_202401.zip": b""}))
+    january = {"inf_diario_fi_202401.zip": first, "inf_diario_fim_202401.zip": b""}
+    inbox.add(landed_files(spark, january))
     crash(lambda: job.start(inbox.stream(), funds), jobs, "write_parquet")
     inbox.add(landed_files(spark, {"notes.txt": b"no archive"}))
     inbox.add(landed_files(spark, {"inf_diario_fi_202001.zip": daily_archive("2;2020-01-02;3;1")}))
@@ -110,7 +111,8 @@ def test_holders_pair_up_whichever_side_comes_first(spark, tmp_path, funds):
 
     def deliver(inbox, *lines):
         names = ("cnpj_fundo", "file_name", "nr_cotst_pj" if inbox is profiles else "vl_patrim_liq")
-        inbox.add(raw_lines(spark, inbox.table, *(dict(zip(names, x), dt_comptc=JAN) for x in lines)))
+        filed = (dict(zip(names, line), dt_comptc=JAN) for line in lines)
+        inbox.add(raw_lines(spark, inbox.table, *filed))
 
     def result():
         job.start(profiles.stream(), amounts.stream(), funds).awaitTermination()
