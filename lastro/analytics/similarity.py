@@ -1,13 +1,15 @@
-"""Pairs of funds that hold nearly the same assets on the same date.
-
-The search is exact without comparing all pairs. Funds with identical assets are folded into one
-set first. Each set is then ordered from its rarest asset to its commonest, and two sets are
-compared only if they share one of their first few assets, as similar sets must (Xiao et al.,
-"Efficient Similarity Joins for Near Duplicate Detection", 2008). An asset that nearly everyone
-holds comes last, so it brings no pairs together. Sets that meet by chance are told apart by small
-bitmaps inside the join, before anything more is shuffled (Sandes et al., "Bitmap Filter", 2017).
+"""Pairs of funds that hold nearly the same assets on the same date, without comparing all pairs.
+
+1. Funds with identical assets are folded into one *set*.
+2. Each set is ordered from its rarest asset to its commonest. Similar sets must share one of their
+   first few assets, so only those bring sets together (Xiao et al., "Efficient Similarity Joins
+   for Near Duplicate Detection", 2008). An asset that nearly everyone holds comes last.
+3. In a large market even a set's rarest assets can have too many holders to pair up. Such sets
+   meet on MinHash bands instead, which is the only step that can miss a pair.
+4. Small bitmaps tell apart most sets that meet by chance, and the rest are counted exactly.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,23 +19,31 @@ from lastro.operators.skew import join_in_blocks, lookup, number_rows, with_grou
 from lastro.schemas import PORTFOLIO
 from lastro.storage import materialize
 
+# The chance that MinHash bands miss a pair right at the threshold. It falls quickly above it.
+BAND_MISS_RATE = 0.005
+
 _DAY = "data_referencia"
+_SET = (_DAY, "set")
 _BITMAP_WORDS = 4
 
 
 def similar_portfolios(
-    positions: DataFrame, threshold: float = 0.7, min_assets: int = 10
+    positions: DataFrame, threshold: float = 0.7, min_assets: int = 10, max_holders: float = 200
 ) -> DataFrame:
-    """All pairs of portfolios that share at least ``threshold`` of the asset codes in either."""
-    if not 0 < threshold <= 1:
-        raise ValueError("The threshold must be above 0 and at most 1.")
+    """The pairs of portfolios that share at least ``threshold`` of the asset codes in either.
+
+    Every pair returned is exact. None is missed that is identical, or that shares an asset found
+    in at most ``max_holders`` sets; pass ``math.inf`` to miss none at all, at quadratic cost.
+    """
+    if not 0 < threshold < 1:
+        raise ValueError("The threshold must lie between 0 and 1.")
     ratio = Fraction(threshold).limit_denominator()
     assets = materialize(positions.select(*PORTFOLIO, "isin").dropna().distinct(), "assets")
     portfolios = materialize(_portfolio_sets(assets, min_assets), "sets")
     sets = portfolios.where(F.col("cnpj") == F.col("set"))
-    items = _rarest_first(lookup(assets, sets.drop("copies", "bitmap"), PORTFOLIO).drop("cnpj"))
+    items = _rarest_first(lookup(assets, sets, PORTFOLIO).select(*_SET, "size", "isin"))
 
-    candidates = _candidates(items, sets, ratio)
+    candidates = _candidates(_meeting_points(items, ratio, max_holders), sets, ratio)
     similar = _count_shared(candidates, items).where(_reach(F.col("shared"), ratio))
     identical = sets.where(F.col("copies") > 1).select(_DAY, "set", "size", "set", "size", "size")
     return _fund_pairs(similar.union(identical), portfolios)
@@ -64,24 +74,50 @@ def _rarest_first(items: DataFrame) -> DataFrame:
     counted = with_group_values(items, [_DAY, "isin"], holders=F.count("*"))
     commonest_first = [-F.col("holders"), "isin"]
     shareable = counted.where(F.col("holders") > 1)
-    return materialize(number_rows(shareable, [_DAY, "set"], commonest_first, "left"), "items")
+    return materialize(number_rows(shareable, _SET, commonest_first, "left"), "items")
+
 
+def _meeting_points(items: DataFrame, ratio: Fraction, max_holders: float) -> DataFrame:
+    """Each set at every ``point`` where it may meet another: its early assets, or its bands."""
+    early = items.where(F.col("left") * ratio.denominator >= F.col("size") * ratio.numerator)
+    is_crowded = F.col("holders") > max_holders
+    points = early.where(~is_crowded).select(
+        *_SET, "size", "left", F.xxhash64("isin").alias("point")
+    )
+    if early.where(is_crowded).isEmpty():
+        return points
+    crowded = early.where(is_crowded).groupBy(*_SET).agg(F.max("left").alias("left"))
+    bands = (
+        lookup(items.drop("left"), crowded, _SET)
+        .withColumn("asset", F.xxhash64("isin"))
+        .groupBy(*_SET, "size", "left")
+        .agg(_bands(float(ratio)).alias("point"))
+    )
+    return materialize(points.union(bands.withColumn("point", F.explode("point"))), "points")
 
-def _candidates(items: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller one first, that meet at an asset early enough to be similar."""
-    left, size = F.col("left"), F.col("size")
+
+def _bands(threshold: float) -> Column:
+    """An aggregate over ``asset``: enough MinHash bands to keep to the miss rate."""
+    # Bands are as wide as leaves each a chance of about one in six at the threshold.
+    width = min(max(round(math.log(1 / 6, threshold)), 1), 8)
+    count = math.ceil(math.log(BAND_MISS_RATE, 1 - threshold**width))
+    minima = [F.min(F.xxhash64(F.lit(seed), "asset")) for seed in range(count * width)]
+    return F.array(*(F.xxhash64(*minima[band::count]) for band in range(count)))
+
+
+def _candidates(points: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """Pairs of sets, the smaller one first, that meet and could still be similar."""
+    larger = lookup(points, sets.select(*_SET, "bitmap"), _SET, "left")
+    # The smaller set of a pair has to share more of its assets, so it meets at even earlier ones.
     part, whole = ratio.numerator, ratio.denominator
-    bitmaps = sets.select(_DAY, "set", "bitmap")
-    early = lookup(items.where(left * whole >= size * part), bitmaps, [_DAY, "set"], "left")
-    # The smaller set of a pair has to share more of its assets, so it offers even fewer.
-    earliest = early.where(left * (whole + part) >= size * 2 * part)
+    smaller = larger.where(F.col("left") * (whole + part) >= F.col("size") * 2 * part)
     differing = sum(
         F.bit_count(F.col("bitmap_a")[no].bitwiseXOR(F.col("bitmap_b")[no]))
         for no in range(_BITMAP_WORDS)
     )
     most_shared = F.least("left_a", "left_b", (F.col("size_a") + F.col("size_b") - differing) / 2)
     return (
-        join_in_blocks(_side(early, "b"), _side(earliest, "a"), [_DAY, "isin"])
+        join_in_blocks(_side(larger, "b"), _side(smaller, "a"), [_DAY, "point"])
         .where(_reach(most_shared, ratio))
         .where(F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
         .select(_DAY, "set_a", "size_a", "set_b", "size_b")
@@ -90,34 +126,32 @@ def _candidates(items: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame
 
 
 def _count_shared(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    of_a, of_b = (_side(items, side).select(_DAY, f"set_{side}", "isin") for side in "ab")
+    of_a, of_b = (_side(items.select(*_SET, "isin"), side) for side in "ab")
     offered = lookup(candidates, of_a, [_DAY, "set_a"])
-    shared = lookup(offered, of_b, [_DAY, "set_b", "isin"], "left_semi")
+    shared = lookup(offered, of_b, [_DAY, "set_b", "isin"])
     return shared.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))
 
 
 def _fund_pairs(set_pairs: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Unfold pairs of sets into the pairs of their funds."""
-    of_a, of_b = (
-        portfolios.select(_DAY, "set", "cnpj").toDF(_DAY, f"set_{side}", f"fund_{side}")
-        for side in "ab"
-    )
+    of_a, of_b = (_side(portfolios.select(*_SET, "cnpj"), side) for side in "ab")
     return (
         join_in_blocks(lookup(set_pairs, of_a, [_DAY, "set_a"]), of_b, [_DAY, "set_b"])
-        .where((F.col("set_a") != F.col("set_b")) | (F.col("fund_a") < F.col("fund_b")))
+        .where((F.col("set_a") != F.col("set_b")) | (F.col("cnpj_a") < F.col("cnpj_b")))
         .select(
             _DAY,
-            F.least("fund_a", "fund_b").alias("cnpj_a"),
-            F.greatest("fund_a", "fund_b").alias("cnpj_b"),
+            F.least("cnpj_a", "cnpj_b").alias("cnpj_a"),
+            F.greatest("cnpj_a", "cnpj_b").alias("cnpj_b"),
             F.col("shared").alias("shared_assets"),
             (F.col("shared") / _in_either(F.col("shared"))).alias("similarity"),
         )
     )
 
 
-def _side(items: DataFrame, side: str) -> DataFrame:
-    own = items.drop(_DAY, "isin").columns
-    return items.withColumnsRenamed({name: f"{name}_{side}" for name in own})
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    """Mark all columns but those that the two sides of a pair are joined on."""
+    own = rows.drop(_DAY, "isin", "point").columns
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in own})
 
 
 def _in_either(shared: Column) -> Column:

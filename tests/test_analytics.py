@@ -66,8 +66,9 @@ def test_look_through_equals_replacing_links_one_by_one(spark, depth):
     assert_same_rows(result.drop("data_referencia"), [*expected, ("21", "Cota", 1.0)])
 
 
-@pytest.mark.parametrize("threshold", [0.7, 0.4])
-def test_similar_portfolios_equal_comparing_all_pairs(spark, threshold):
+@pytest.fixture(scope="module")
+def look_alikes(spark):
+    """Positions of funds that copy a few model portfolios, and all their pairs compared."""
     draw = random.Random(5)
     models = [draw.sample(range(1, 80), size) for size in (9, 10, 12, 20, 21, 40)]
     sets = {"900": set(range(100, 117)), "901": set(range(103, 120))}
@@ -75,15 +76,31 @@ def test_similar_portfolios_equal_comparing_all_pairs(spark, threshold):
         model = draw.choice(models)
         kept = draw.sample(model, len(model) - draw.choice([0, 0, 1, 3]))
         sets[str(fund)] = {0, *kept, *draw.sample(range(80), draw.choice([0, 0, 2]))}
-    expected = [
+    pairs = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(fund for fund in sets if len(sets[fund]) >= 10), 2)
     ]
+    assert ("900", "901", 14, 0.7) in pairs
     positions = [(f, JAN, "T", "E", str(code), 1) for f, codes in sets.items() for code in codes]
     odd = [*positions[:50], ("900", JAN, "T", "E", None, 1), ("900", FEB, "T", "E", "5", 1)]
-    found = similarity.similar_portfolios(holdings_table(spark, *positions, *odd), threshold)
-    assert ("900", "901", 14, 0.7) in expected
-    assert_same_rows(found.drop("data_referencia"), (p for p in expected if p[3] >= threshold))
+    return holdings_table(spark, *positions, *odd), pairs
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.4])
+def test_similar_portfolios_equal_comparing_all_pairs(look_alikes, threshold):
+    positions, pairs = look_alikes
+    found = similarity.similar_portfolios(positions, threshold)
+    assert_same_rows(found.drop("data_referencia"), (p for p in pairs if p[3] >= threshold))
+
+
+@pytest.mark.parametrize("max_holders", [0, 12])
+def test_crowded_assets_lose_few_pairs_and_no_identical_ones(look_alikes, max_holders):
+    positions, pairs = look_alikes
+    similar = similarity.similar_portfolios(positions, max_holders=max_holders)
+    found = values(similar.drop("data_referencia"))
+    expected = {pair for pair in pairs if pair[3] >= 0.7}
+    assert {pair for pair in pairs if pair[3] == 1} < set(found) <= expected
+    assert len(found) == len(set(found)) >= 0.99 * len(expected)
 
 
 def test_an_asset_that_comes_back_after_a_pause_counts_as_opened(spark):
