@@ -32,7 +32,9 @@ def group_funds(holdings: DataFrame, groups: int = 8, seed: int = 1) -> DataFram
     # K-means seeds itself by sampling each partition, so the layout must depend on the data alone.
     partitions = math.ceil(fund_count / _FUNDS_PER_PARTITION)
     laid_out = vectors.repartition(partitions, "cnpj").sortWithinPartitions("cnpj")
-    model = KMeans(k=groups, seed=seed, predictionCol="cluster_no", tol=1e-3).fit(laid_out)
+    # Spark's block solver fails when there are fewer different profiles than groups.
+    learner = KMeans(k=groups, seed=seed, predictionCol="cluster_no", tol=1e-3, solver="row")
+    model = learner.fit(laid_out)
     return lookup(weights, model.transform(vectors).select("cnpj", "cluster_no"), ["cnpj"])
 
 

@@ -17,6 +17,11 @@ from tests.support import data_folder, duckdb_over, funds_table, holdings_table,
 DAY = "2024-01-31"
 
 
+@pytest.fixture(scope="module")
+def small_market():
+    return data_folder("sf0.001")
+
+
 @pytest.fixture(scope="module")
 def large_market():
     return data_folder("sf0.1")
@@ -67,7 +72,7 @@ def test_rare_types_share_a_bounded_number_of_coordinates(spark):
     assert sum(vector) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("tables", ["large_market", "odd_market"])
+@pytest.mark.parametrize("tables", ["small_market", "market", "large_market", "odd_market"])
 def test_peer_groups_are_tight_and_distances_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
     latest = duckdb_over(folder).execute(

@@ -32,3 +32,11 @@ def test_a_small_file_is_created_only_once(spark, tmp_path):
         storage.create_text(spark, path, "other")
     assert storage.read_text(spark, path) == "ação"
     assert storage.list_names(spark, str(tmp_path)) == ["commit.json"]
+
+
+def test_a_brief_copy_is_gone_after_its_block_even_on_failure(spark):
+    with pytest.raises(KeyError), storage.materialized(spark.range(3), "numbers") as stored:
+        folder = stored.inputFiles()[0].rpartition("/")[0]
+        assert storage.exists(spark, folder)
+        raise KeyError
+    assert not storage.exists(spark, folder)
