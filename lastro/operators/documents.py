@@ -18,6 +18,7 @@ from lastro.schemas import (
     SNAPSHOT_FIELDS,
     TOP_FIELDS,
 )
+from lastro.session import run_together
 
 
 def daily_records(quotes: DataFrame) -> DataFrame:
@@ -39,9 +40,15 @@ def series_records(star: StarSchema) -> dict[str, DataFrame]:
         seq = F.unix_date("data_referencia").cast("bigint").alias("seq")
         return shares.select("cnpj", seq, _record("data_referencia", SERIES_FIELDS[name]))
 
+    # Numbering a series runs jobs of its own.
+    daily, holders = run_together(
+        star.funds.sparkSession,
+        lambda: daily_records(star.quotes),
+        lambda: holder_records(star.holders),
+    )
     return {
-        "daily": daily_records(star.quotes),
-        "cotistas": holder_records(star.holders),
+        "daily": daily,
+        "cotistas": holders,
         "carteira_por_tipo": by_date(portfolio.share_by_type(star.holdings), "carteira_por_tipo"),
         "carteira_por_ativo": by_date(
             portfolio.share_by_asset(star.holdings), "carteira_por_ativo"

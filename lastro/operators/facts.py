@@ -1,9 +1,13 @@
 """The three facts: daily quotes, monthly holdings and monthly holders.
 
 Inputs are typed rows from :mod:`lastro.operators.conform`. ``funds`` is the watchlist, or None for
-the whole market.
+the whole market. It is applied first: when Spark can broadcast it, other funds' lines then have
+nothing but their id parsed.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +35,7 @@ def daily_fact(
 
     Nothing is merged: a fund-day that is repeated, refiled or in both sources has several rows.
     """
-    fact = only_registered(valid_quotes(filings), funds)
+    fact = valid_quotes(only_registered(filings, funds))
     if exchange is None:
         return fact
     return fact.unionByName(valid_quotes(exchange), allowMissingColumns=True)
@@ -56,12 +60,12 @@ def current_quotes(filings: DataFrame) -> DataFrame:
 
 def long_positions(lines: DataFrame) -> DataFrame:
     """Holdings lines with a fund, a date and a value above 0."""
-    return where_parsed(lines, _has_fund_and_date() & (F.col("valor_mercado") > 0))
+    return where_parsed(lines, _is_long_position())
 
 
 def usable_positions(lines: DataFrame) -> DataFrame:
     """Long positions that name their asset's type, issuer and code."""
-    return long_positions(lines).dropna(subset=list(ASSET))
+    return where_parsed(lines, reduce(and_, map(F.isnotnull, ASSET), _is_long_position()))
 
 
 def usable_net_assets(lines: DataFrame) -> DataFrame:
@@ -81,11 +85,10 @@ def holdings_by_archive(
 
     Positions without a type, issuer or code are dropped too, unless ``keep_undescribed``.
     """
-    positions = long_positions(lines) if keep_undescribed else usable_positions(lines)
-    return (
-        only_registered(positions, funds)
-        .groupBy(*PORTFOLIO, *ASSET, "file_name")
-        .agg(F.sum("valor_mercado").alias("valor_mercado"))
+    watched = only_registered(lines, funds)
+    positions = long_positions(watched) if keep_undescribed else usable_positions(watched)
+    return positions.groupBy(*PORTFOLIO, *ASSET, "file_name").agg(
+        F.sum("valor_mercado").alias("valor_mercado")
     )
 
 
@@ -135,12 +138,12 @@ def holders_fact(
 
 def primary_holdings_fact(holdings: DataFrame, funds: DataFrame | None) -> DataFrame:
     """The holdings fact from the primary monthly filing: its long positions, unsummed."""
-    return only_registered(where_parsed(holdings, F.col("valor_mercado") > 0), funds)
+    return where_parsed(only_registered(holdings, funds), F.col("valor_mercado") > 0)
 
 
 def primary_holders_fact(holders: DataFrame, funds: DataFrame | None) -> DataFrame:
     """The holders fact from the primary monthly filing: its dated lines, unsummed."""
-    return only_registered(where_parsed(holders, F.col("data_referencia").isNotNull()), funds)
+    return where_parsed(only_registered(holders, funds), F.col("data_referencia").isNotNull())
 
 
 def _is_valid_quote() -> Column:
@@ -153,3 +156,7 @@ def _is_valid_quote() -> Column:
 
 def _has_fund_and_date() -> Column:
     return (F.col("cnpj") != "") & F.col("data_referencia").isNotNull()
+
+
+def _is_long_position() -> Column:
+    return _has_fund_and_date() & (F.col("valor_mercado") > 0)

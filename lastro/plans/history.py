@@ -11,7 +11,7 @@ from lastro.sources.tables import read_table
 
 
 class History:
-    """The starting point for ad-hoc analysis: every attribute is a lazy DataFrame."""
+    """The starting point for ad-hoc analysis. Attributes are plans; none is stored or cached."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -75,7 +75,7 @@ class History:
     @cached_property
     def holding_lots(self) -> DataFrame:
         """The lines that the holdings fact sums. Totals taken from here save the fact's shuffle."""
-        return dimensions.only_registered(facts.usable_positions(self.portfolio_lines), self.funds)
+        return facts.usable_positions(dimensions.only_registered(self.portfolio_lines, self.funds))
 
     @cached_property
     def holders_fact(self) -> DataFrame:

@@ -23,13 +23,6 @@ def write_layer(tables: Mapping[str, DataFrame], folder: str, layer: str) -> dic
     return for_each_table(tables, lambda name, rows: write_csv(rows, f"{folder}/{layer}/{name}"))
 
 
-def load_layer(
-    tables: Mapping[str, DataFrame], warehouse: Warehouse, layer: str
-) -> dict[str, DataFrame]:
-    """Replace each table in one layer of the catalog, and return them."""
-    return for_each_table(tables, lambda name, rows: warehouse.load(rows, name, layer))
-
-
 def publish_saved_layers(
     spark: SparkSession, folder: str, warehouse: Warehouse
 ) -> dict[str, dict[str, DataFrame]]:
@@ -38,22 +31,14 @@ def publish_saved_layers(
     Each load replaces its table, so running the job again completes one that was stopped. Returns
     the tables by layer and name.
     """
-    found = [
-        (layer, table, path)
-        for layer in LAYERS
-        for table, path in find_datasets(spark, f"{folder}/{layer}").items()
-    ]
-    if not found:
+    layers = {}
+    for layer in LAYERS:
+        if paths := find_datasets(spark, f"{folder}/{layer}"):
+            reads = (partial(read_csv_inferred, spark, path) for path in paths.values())
+            layers[layer] = dict(zip(paths, run_together(spark, *reads)))
+    if not layers:
         raise FileNotFoundError(f"There is no staging or curated CSV dataset in {folder}")
-
-    def load(layer: str, table: str, path: str) -> DataFrame:
-        return warehouse.load(read_csv_inferred(spark, path), table, layer)
-
-    loaded = run_together(spark, *(partial(load, *dataset) for dataset in found))
-    published = {}
-    for (layer, table, _), rows in zip(found, loaded):
-        published.setdefault(layer, {})[table] = rows
-    return published
+    return warehouse.load_all(spark, layers)
 
 
 def export_documents(star: StarSchema, folder: str, generated_at: datetime) -> None:

@@ -63,8 +63,7 @@ def full_refresh(
     )
     layers = {STAGING: star.tables(), CURATED: curated_tables}
     if publish_tables:
-        for layer, tables in layers.items():
-            publish.load_layer(tables, warehouse, layer)
+        warehouse.load_all(files.sparkSession, layers)
 
     paths = {
         layer: {table: f"{folder}/{layer}/{table}" for table in tables}

@@ -1,11 +1,14 @@
 """Catalog tables for the staging and curated layers."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lastro.schemas import CURATED, STAGING
+from lastro.session import for_each_table, run_together
 
 SESSION_CATALOG = "spark_catalog"
 
@@ -52,6 +55,18 @@ class Warehouse:
             writer.saveAsTable(name, mode="overwrite")
         return spark.table(name)
 
+    def load_all(
+        self, spark: SparkSession, layers: Mapping[str, Mapping[str, DataFrame]]
+    ) -> dict[str, dict[str, DataFrame]]:
+        """Replace the tables of several layers side by side, and return them by layer and name."""
+
+        def load_layer(layer: str) -> dict[str, DataFrame]:
+            self._create_namespace(spark, layer)
+            return for_each_table(layers[layer], lambda table, rows: self.load(rows, table, layer))
+
+        loaded = run_together(spark, *(partial(load_layer, layer) for layer in layers))
+        return dict(zip(layers, loaded))
+
     def _create_namespace(self, spark: SparkSession, layer: str) -> None:
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace(layer)}"
         if self.location:

@@ -1,5 +1,6 @@
 """Landed files as tables of raw lines, with the outcome of reading each file."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -161,5 +162,8 @@ def _if_bucket(title: Column, field: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    fields = F.split(record, ";")
-    return F.when(record.contains("%"), F.transform(fields, percent_decoded)).otherwise(fields)
+    """Split a record of a block, and undo its escapes."""
+    # Decoding field by field with ``transform`` would switch off code generation for every record.
+    separator = uuid.uuid4().hex
+    decoded = percent_decoded(F.replace(record, F.lit(";"), F.lit(separator)))
+    return F.when(record.contains("%"), F.split(decoded, separator)).otherwise(F.split(record, ";"))

@@ -22,6 +22,7 @@ from lastro.sinks.datasets import write_parquet, write_report
 from lastro.sinks.merged_table import MergedTable
 from lastro.sources import landing
 from lastro.sources.filings import Filings
+from lastro.storage import list_names
 
 
 class DailyArchiveStream:
@@ -142,6 +143,10 @@ class SnapshotStream:
 def _start(
     rows: DataFrame, folder: str, handle: Callable[[DataFrame, str], None], trigger: dict
 ) -> StreamingQuery:
+    stored = list_names(rows.sparkSession, folder)
+    if stored and "checkpoint" not in stored:
+        # Batch ids would start again from 0, and new input would be taken for a replay.
+        raise FileNotFoundError(f"{folder} has output but no checkpoint; start in a new folder.")
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")

@@ -125,3 +125,9 @@ def test_holders_pair_up_whichever_side_comes_first(spark, tmp_path, funds):
     deliver(amounts, ("1", "a", "5"))
     deliver(profiles, ("2", "p", "0"), ("1", "q", "4"))
     assert result() == [("1", "a", 7, 15), ("1", "b", 7, 11), ("2", "a", 0, 20)]
+
+
+def test_a_table_that_lost_its_checkpoint_is_not_resumed(spark, tmp_path, daily):
+    (tmp_path / "job/commits").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        jobs.SnapshotStream(spark, str(tmp_path / "job")).start(daily.stream())
