@@ -103,10 +103,16 @@ class CuratedTable:
             from_last.otherwise(0).alias("new_quotes"),
         )
 
-    def merge(self, delivery: str, quotes: DataFrame, funds: DataFrame) -> bool:
-        """Add daily-fact rows. Repeats count, so only the delivery id tells a replay apart."""
+    def merge(
+        self, delivery: str, quotes: DataFrame, funds: DataFrame, *, registered_only: bool = False
+    ) -> bool:
+        """Add valid quotes. Repeats count, so only the delivery id tells a replay apart.
+
+        Unregistered funds' quotes go to the null segment, unless ``registered_only``.
+        """
+        how = "inner" if registered_only else "left"
         delivered = (
-            with_fund_attributes(quotes, funds, self.keys[1])
+            with_fund_attributes(quotes, funds, self.keys[1], how=how)
             .groupBy(*self.keys)
             .agg(
                 F.sum("valor_cota").alias("nav_sum"),

@@ -63,7 +63,7 @@ class CuratedStream(CuratedTable):
         """Follow a stream of raw daily lines."""
 
         def add(batch: DataFrame, batch_id: str) -> None:
-            self.merge(batch_id, only_registered(batch, funds), funds)
+            self.merge(batch_id, batch, funds, registered_only=True)
 
         quotes = facts.valid_quotes(conform.daily_filings(lines)).select(
             *schemas.FUND_DAY, "valor_cota", "patrimonio_liquido"

@@ -4,10 +4,12 @@ import json
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
 
 from lastro.operators.star import StarSchema
 from lastro.plans import publish
+from lastro.sinks import text_files
 from lastro.sinks.text_files import write_text_files
 from lastro.sources.documents import PublishedDocuments, read_index
 from tests.support import (
@@ -24,6 +26,7 @@ FUND, IDLE, LARGE = "02345678000190", "11111111000111", "00000000000191"
 NAME = 'Fundo "Ações"\n😀 \\ \N{LINE SEPARATOR}'
 RUN_TIME = datetime(2025, 1, 1, 2, 0, 0, 999, timezone(timedelta(hours=-3)))
 LARGE_DAYS = [str(date(2020, 1, 1) + timedelta(days=offset)) for offset in range(900)]
+LINES = "name string, section int, seq int, text string"
 BOTH_READERS = pytest.mark.parametrize("whole_up_to", [1 << 30, 0], ids=["whole", "by_line"])
 
 
@@ -118,13 +121,31 @@ def test_an_empty_registry_gives_an_empty_index(spark, tmp_path):
 
 def test_a_failed_write_leaves_the_earlier_file_and_no_drafts(spark, tmp_path):
     (tmp_path / "a.json").write_text("earlier")
-    schema = "name string, section int, seq int, text string"
-    lines = table(spark, schema, ("a.json", 0, 0, "["), ("a.json", 1, 0, None))
+    lines = table(spark, LINES, ("a.json", 0, 0, "["), ("a.json", 1, 0, None))
     with pytest.raises(PythonException):
         write_text_files(lines, lines.text, ["seq"], str(tmp_path), closing_section=1)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.json": "earlier"}
 
 
+def test_tasks_that_die_halfway_and_run_again_double_nothing(
+    spark, tmp_path, many_partitions, monkeypatch
+):
+    if "," not in spark.sparkContext.master:
+        pytest.skip("needs a session that retries tasks")
+    separator = text_files._separator
+
+    def unreliable_separator(previous_section, section):
+        if previous_section == 1 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up lost executor")
+        return separator(previous_section, section)
+
+    monkeypatch.setattr(text_files, "_separator", unreliable_separator)
+    numbers = [("a.json", 1, number, str(number)) for number in range(500)]
+    lines = table(spark, LINES, ("a.json", 0, 0, "["), ("a.json", 2, 0, "]"), *numbers)
+    write_text_files(lines, lines.text, ["seq"], str(tmp_path), closing_section=2)
+    assert {path.name: load(path) for path in tmp_path.iterdir()} == {"a.json": list(range(500))}
+
+
 @BOTH_READERS
 def test_reading_back_gives_every_element(spark, site, whole_up_to):
     published = PublishedDocuments.read(spark, str(site), whole_up_to)
