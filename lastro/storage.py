@@ -3,8 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +13,9 @@ _ROW_GROUP_BYTES = 4 << 20
 
 _own_folders: dict[tuple[str, str], str] = {}
 
+# A function with the arguments and the result of ``materialize``.
+Store = Callable[..., DataFrame]
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach. It lasts until the application exits."""
@@ -41,6 +44,13 @@ def materialized(
         filesystem.delete(own_copy, True)
 
 
+@contextmanager
+def scratch_space() -> Iterator[Store]:
+    """A :func:`materialize` whose copies are all freed when the block ends."""
+    with ExitStack() as copies:
+        yield lambda *arguments, **named: copies.enter_context(materialized(*arguments, **named))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
