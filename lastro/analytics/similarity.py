@@ -1,11 +1,8 @@
 """Pairs of funds that hold nearly the same assets on the same date, without comparing all pairs.
 
 1. Funds with identical assets are folded into one *set*.
-2. Each set is ordered from its rarest asset to its commonest. Similar sets must share one of their
-   first few assets, so only those bring sets together (Xiao et al., "Efficient Similarity Joins
-   for Near Duplicate Detection", 2008). An asset that nearly everyone holds comes last.
-3. In a large market even a set's rarest assets can have too many holders to pair up. Such sets
-   meet on MinHash bands instead, which is the only step that can miss a pair.
+2. Assets that only one set holds are put aside, and with them the sets that have too few others.
+3. The remaining sets meet on MinHash bands, which is the only step that can miss a pair.
 4. Small bitmaps tell apart most sets that meet by chance, and the rest are counted exactly.
 """
 
@@ -15,12 +12,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lastro.operators.skew import join_in_blocks, lookup, number_rows, with_group_values
+from lastro.operators.skew import join_in_blocks, lookup, with_group_values
 from lastro.schemas import PORTFOLIO
 from lastro.storage import materialize
 
 # The chance that MinHash bands miss a pair right at the threshold. It falls quickly above it.
-BAND_MISS_RATE = 0.005
+BAND_MISS_RATE = 0.0001
 
 _DAY = "data_referencia"
 _SET = (_DAY, "set")
@@ -28,12 +25,12 @@ _BITMAP_WORDS = 4
 
 
 def similar_portfolios(
-    positions: DataFrame, threshold: float = 0.7, min_assets: int = 10, max_holders: float = 200
+    positions: DataFrame, threshold: float = 0.7, min_assets: int = 10
 ) -> DataFrame:
     """The pairs of portfolios that share at least ``threshold`` of the asset codes in either.
 
-    Every pair returned is exact. None is missed that is identical, or that shares an asset found
-    in at most ``max_holders`` sets; pass ``math.inf`` to miss none at all, at quadratic cost.
+    Every pair returned is exact. Identical portfolios are never missed, and others at no more than
+    ``BAND_MISS_RATE``, whatever the size of the market.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
@@ -41,9 +38,9 @@ def similar_portfolios(
     assets = materialize(positions.select(*PORTFOLIO, "isin").dropna().distinct(), "assets")
     portfolios = materialize(_portfolio_sets(assets, min_assets), "sets")
     sets = portfolios.where(F.col("cnpj") == F.col("set"))
-    items = _rarest_first(lookup(assets, sets, PORTFOLIO).select(*_SET, "size", "isin"))
+    items = _shareable(lookup(assets, sets, PORTFOLIO).select(*_SET, "size", "isin"))
 
-    candidates = _candidates(_meeting_points(items, ratio, max_holders), sets, ratio)
+    candidates = _candidates(_meeting_points(items, ratio), sets, ratio)
     similar = _count_shared(candidates, items).where(_reach(F.col("shared"), ratio))
     identical = sets.where(F.col("copies") > 1).select(_DAY, "set", "size", "set", "size", "size")
     return _fund_pairs(similar.union(identical), portfolios)
@@ -69,46 +66,34 @@ def _portfolio_sets(assets: DataFrame, min_assets: int) -> DataFrame:
     ).drop("fingerprint")
 
 
-def _rarest_first(items: DataFrame) -> DataFrame:
-    """Assets that are in several sets, each with how many of its set's are ``left`` from it on."""
+def _shareable(items: DataFrame) -> DataFrame:
+    """The assets that are in several sets."""
     counted = with_group_values(items, [_DAY, "isin"], holders=F.count("*"))
-    commonest_first = [-F.col("holders"), "isin"]
-    shareable = counted.where(F.col("holders") > 1)
-    return materialize(number_rows(shareable, _SET, commonest_first, "left"), "items")
+    shareable = counted.where(F.col("holders") > 1).drop("holders")
+    # With a set's assets side by side, its bands are reduced before they are shuffled.
+    return materialize(shareable.hint("rebalance", *_SET), "items")
 
 
-def _meeting_points(items: DataFrame, ratio: Fraction, max_holders: float) -> DataFrame:
-    """Each set at every ``point`` where it may meet another: its early assets, or its bands."""
-    early = items.where(F.col("left") * ratio.denominator >= F.col("size") * ratio.numerator)
-    is_crowded = F.col("holders") > max_holders
-    points = early.where(~is_crowded).select(
-        *_SET, "size", "left", F.xxhash64("isin").alias("point")
-    )
-    if early.where(is_crowded).isEmpty():
-        return points
-    crowded = early.where(is_crowded).groupBy(*_SET).agg(F.max("left").alias("left"))
-    bands = (
-        lookup(items.drop("left"), crowded, _SET)
-        .withColumn("asset", F.xxhash64("isin"))
-        .groupBy(*_SET, "size", "left")
-        .agg(_bands(float(ratio)).alias("point"))
-    )
-    return materialize(points.union(bands.withColumn("point", F.explode("point"))), "points")
-
-
-def _bands(threshold: float) -> Column:
-    """An aggregate over ``asset``: enough MinHash bands to keep to the miss rate."""
+def _meeting_points(items: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set at a ``point`` for every band, with the number of assets that it has ``left``."""
     # Bands are as wide as leaves each a chance of about one in six at the threshold.
-    width = min(max(round(math.log(1 / 6, threshold)), 1), 8)
-    count = math.ceil(math.log(BAND_MISS_RATE, 1 - threshold**width))
-    minima = [F.min(F.xxhash64(F.lit(seed), "asset")) for seed in range(count * width)]
-    return F.array(*(F.xxhash64(*minima[band::count]) for band in range(count)))
+    width = min(max(round(math.log(1 / 6, ratio)), 1), 8)
+    count = math.ceil(math.log(BAND_MISS_RATE, 1 - ratio**width))
+    minima = (F.min(F.xxhash64("asset", "band", F.lit(row))) for row in range(width))
+    points = (
+        items.withColumn("asset", F.xxhash64("isin"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        .groupBy(*_SET, "size", "band")
+        .agg(F.count("*").alias("left"), F.xxhash64(*minima).alias("point"))
+        .where(F.col("left") * ratio.denominator >= F.col("size") * ratio.numerator)
+    )
+    return materialize(points.drop("band"), "points")
 
 
 def _candidates(points: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Pairs of sets, the smaller one first, that meet and could still be similar."""
     larger = lookup(points, sets.select(*_SET, "bitmap"), _SET, "left")
-    # The smaller set of a pair has to share more of its assets, so it meets at even earlier ones.
+    # The smaller set of a pair has to share more of its assets.
     part, whole = ratio.numerator, ratio.denominator
     smaller = larger.where(F.col("left") * (whole + part) >= F.col("size") * 2 * part)
     differing = sum(

@@ -1,53 +1,45 @@
 """Learns a fund's regulator category from what it holds, to fill and question registry labels."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lastro.functions.text import filled
-from lastro.models.profiles import profile_vectors, type_weights
-from lastro.storage import materialize
+from lastro.models.profiles import STABLE_PLACES, type_weights
+from lastro.operators.skew import lookup, with_group_values
+from lastro.storage import materialize, scratch_space
 
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
 
-# The model has a row of coefficients per label. More labels than this are names, not categories.
-MAX_LABELS = 1000
+# Added to every variance, so that a type that few funds hold cannot decide on its own.
+_VARIANCE_FLOOR = 0.005
 
 
 def classify_funds(holdings: DataFrame, funds: DataFrame) -> DataFrame:
-    """Predict every invested fund's category by logistic regression on its asset-type weights.
+    """Predict every invested fund's category by Gaussian naive Bayes on its asset-type weights.
 
-    Only the train fold's labels are used. Without train funds the prediction is null.
+    The model is a table, so there may be any number of types and labels. Only the train fold's
+    labels are used. A fund chooses among the labels under which any of its types is held. If there
+    is none, it gets the commonest label with confidence 0, and without train funds it gets null.
     """
-    # Square roots let a small but telling position count against a large ordinary one.
-    weights = materialize(type_weights(holdings), "weights").withColumn("weight", F.sqrt("weight"))
     labels = funds.select("cnpj", _fold().alias("fold"), "categoria_cvm")
-    examples = materialize(labels.join(profile_vectors(weights), "cnpj"), "examples")
-    train = examples.where(F.col("fold") == TRAIN)
-    by_frequency = train.groupBy("categoria_cvm").count().orderBy(F.desc("count"), "categoria_cvm")
-    known = [row.categoria_cvm for row in by_frequency.take(MAX_LABELS + 1)]
-    if len(known) > MAX_LABELS:
-        raise ValueError(f"The registry has over {MAX_LABELS} different categories.")
-
-    if len(known) < 2:
-        predicted, confidence = (F.lit(known[0]), F.lit(1.0)) if known else (F.lit(None),) * 2
-    else:
-        label = F.array_position(F.lit(known), F.col("categoria_cvm")) - 1
-        learner = LogisticRegression(
-            family="multinomial", regParam=0.002, standardization=False, maxIter=25, tol=1e-4
+    # Square roots let a small but telling position count against a large ordinary one.
+    weights = type_weights(holdings).withColumn("weight", _stable(F.sqrt("weight")))
+    with scratch_space() as store:
+        examples = store(lookup(weights, labels, ["cnpj"]), "examples")
+        train = examples.where(F.col("fold") == TRAIN).withColumnRenamed("categoria_cvm", "label")
+        sizes = store(train.groupBy("label").agg(F.count_distinct("cnpj").alias("funds")), "labels")
+        largest = F.min(F.struct(-F.col("funds"), "label"))["label"]
+        train_funds, commonest = sizes.agg(F.sum("funds"), largest).first()
+        choices = _best_labels(examples, _discriminants(train, sizes, train_funds or 1))
+        invested = examples.select(*labels.columns).distinct()
+        predictions = invested.join(choices, "cnpj", "left").select(
+            *labels.columns,
+            F.coalesce("label", F.lit(commonest)).alias("predicted"),
+            F.coalesce("confidence", F.lit(0.0 if train_funds else None)).alias("confidence"),
         )
-        model = learner.fit(train.withColumn("label", label).where(F.col("label") >= 0))
-        examples = model.transform(examples)
-        predicted = F.lit(known)[F.col("prediction").cast("int")]
-        confidence = F.round(F.array_max(vector_to_array("probability")), 6)
-    return examples.select(
-        *labels.columns,
-        predicted.cast("string").alias("predicted"),
-        confidence.cast("double").alias("confidence"),
-    )
+        return materialize(predictions, "predictions")
 
 
 def held_out_accuracy(predictions: DataFrame) -> Row:
@@ -57,6 +49,46 @@ def held_out_accuracy(predictions: DataFrame) -> Row:
     return tested.agg(F.count("*").alias("funds"), F.avg(correct).alias("accuracy")).first()
 
 
+def _discriminants(train: DataFrame, sizes: DataFrame, train_funds: int) -> DataFrame:
+    """Each label's linear score, as a ``slope`` for each type held under it and an ``offset``.
+
+    All labels share a type's variance, so types that a fund lacks add to the offset only.
+    """
+    weight, mean = F.col("weight"), F.col("sum") / F.col("funds")
+    sums = train.groupBy("label", "tipo_ativo").agg(
+        F.sum(weight).alias("sum"), F.sum(weight * weight).alias("squares")
+    )
+    variance = F.sum(F.col("squares") - mean * F.col("sum")) / train_funds + _VARIANCE_FLOOR
+    slopes = with_group_values(
+        lookup(sums, sizes, ["label"]), ["tipo_ativo"], variance=variance
+    ).withColumn("slope", mean / F.col("variance"))
+    offset = F.log(F.max("funds")) - F.sum(F.col("slope") * mean) / 2
+    return with_group_values(slopes, ["label"], offset=offset).select(
+        "label", "tipo_ativo", "slope", "offset"
+    )
+
+
+def _best_labels(examples: DataFrame, discriminants: DataFrame) -> DataFrame:
+    score = _stable(F.sum(F.col("weight") * F.col("slope")) + F.max("offset"))
+    scores = (
+        lookup(examples, discriminants, ["tipo_ativo"])
+        .groupBy("cnpj", "label")
+        .agg(score.alias("score"))
+    )
+    return (
+        with_group_values(scores, ["cnpj"], best=F.max("score"))
+        .groupBy("cnpj")
+        .agg(
+            F.min(F.struct(-F.col("score"), "label"))["label"].alias("label"),
+            F.round(1 / F.sum(F.exp(F.col("score") - F.col("best"))), 6).alias("confidence"),
+        )
+    )
+
+
+def _stable(number: Column) -> Column:
+    return F.round(number, STABLE_PLACES)
+
+
 def _fold() -> Column:
     """Hold out a fifth of the labelled funds, by a digit of the id so that the split is stable."""
     return (

@@ -1,7 +1,5 @@
 """Groups funds by what their latest portfolios hold, whatever their declared category."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,8 @@ from lastro.operators.skew import lookup, with_group_values
 from lastro.schemas import PORTFOLIO
 from lastro.storage import materialize
 
-_FUNDS_PER_PARTITION = 100_000
+_FUNDS_PER_PARTITION = 10_000
+_MIN_PARTITIONS = 8
 
 
 def group_funds(holdings: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
@@ -26,11 +25,11 @@ def group_funds(holdings: DataFrame, groups: int = 8, seed: int = 1) -> DataFram
     )
     vectors = materialize(profile_vectors(weights), "profiles")
     fund_count = vectors.count()
-    if fund_count < 2:
+    if not fund_count:
         return weights.withColumn("cluster_no", F.lit(0))
 
     # K-means seeds itself by sampling each partition, so the layout must depend on the data alone.
-    partitions = math.ceil(fund_count / _FUNDS_PER_PARTITION)
+    partitions = _MIN_PARTITIONS + fund_count // _FUNDS_PER_PARTITION
     laid_out = vectors.repartition(partitions, "cnpj").sortWithinPartitions("cnpj")
     # Spark's block solver fails when there are fewer different profiles than groups.
     learner = KMeans(k=groups, seed=seed, predictionCol="cluster_no", tol=1e-3, solver="row")

@@ -1,14 +1,11 @@
 """A fund's allocation by asset type, as rows and as a feature vector."""
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lastro.operators.skew import with_group_values
-
-# The commonest asset types get a coordinate each; any others share a few by hash.
-MAX_OWN_COORDINATES = 256
-SHARED_COORDINATES = 32
+from lastro.operators.skew import lookup, number_rows, with_group_values
 
 # Sums differ in their last bits with the order of their terms. Rounding keeps models repeatable.
 STABLE_PLACES = 9
@@ -23,22 +20,19 @@ def type_weights(holdings: DataFrame) -> DataFrame:
 
 
 def profile_vectors(weights: DataFrame) -> DataFrame:
-    """One row per fund, with its weights as the vector ``features`` of bounded length."""
-    typed = weights.fillna({"tipo_ativo": ""})
-    by_frequency = typed.groupBy("tipo_ativo").count().orderBy(F.desc("count"), "tipo_ativo")
-    known = [row.tipo_ativo for row in by_frequency.take(MAX_OWN_COORDINATES)]
-    length = len(known) + (SHARED_COORDINATES if len(known) == MAX_OWN_COORDINATES else 0)
-
-    own = F.array_position(F.lit(known).cast("array<string>"), F.col("tipo_ativo"))
-    shared = len(known) + 1 + F.pmod(F.xxhash64("tipo_ativo"), SHARED_COORDINATES)
-    coordinates = F.transform(
-        F.sequence(F.lit(1), F.lit(length)),
-        lambda coordinate: F.coalesce(F.col("weights")[coordinate], F.lit(0.0)),
+    """One row per fund, with the sparse vector ``features`` that has a coordinate for every type."""
+    types = number_rows(weights.select("tipo_ativo").distinct(), [], ["tipo_ativo"], "type_no")
+    entry = F.struct(
+        (F.col("type_no") - 1).alias("indices"), F.round("weight", STABLE_PLACES).alias("values")
     )
+    # Spark has no function that builds a sparse vector, but it reads one from its stored form.
+    lists = (F.col("own")[name].alias(name) for name in ("indices", "values"))
+    stored_form = F.struct(F.lit(0).alias("type"), F.lit(types.count()).alias("size"), *lists)
+    text = F.to_json(F.struct(stored_form.alias("features")))
+    vector = F.from_json(text, StructType().add("features", VectorUDT()))["features"]
     return (
-        typed.groupBy("cnpj", F.when(own > 0, own).otherwise(shared).alias("coordinate"))
-        .agg(F.round(F.sum("weight"), STABLE_PLACES).alias("weight"))
+        lookup(weights, types, ["tipo_ativo"])
         .groupBy("cnpj")
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "weight"))).alias("weights"))
-        .select("cnpj", array_to_vector(coordinates).alias("features"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("own"))
+        .select("cnpj", vector.alias("features"))
     )

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from lastro.analytics.performance import month_before
 from lastro.models.profiles import STABLE_PLACES
 
-# With fewer training rows a regression is noise, and a fund's own average is the better forecast.
-MIN_TRAINING_ROWS = 30
-
 
 def redemption_history(monthly: DataFrame) -> DataFrame:
     """Each fund-month's redemption rate on the previous month's net assets, and its ``evidence``.
@@ -39,14 +36,14 @@ def forecast(history: DataFrame, first_month: date) -> DataFrame:
     """Learn from the months before ``first_month``, and predict that month and each later one.
 
     Least squares on the square-root scale aims near the median, which suits an absolute error.
+    Only without any training row does a fund's own average stand in for the model.
     """
     evidence = F.col("evidence")
     train = history.where(F.col("report_month") < first_month).select(
         array_to_vector(evidence).alias("features"), F.sqrt("actual_rate").alias("label")
     )
-    rows, varies = train.agg(F.count("*"), F.min("label") < F.max("label")).first()
     root = evidence[0]
-    if rows >= MIN_TRAINING_ROWS and varies:
+    if not train.isEmpty():
         model = LinearRegression(solver="normal", regParam=1e-4).fit(train)
         terms = (evidence[no] * float(weight) for no, weight in enumerate(model.coefficients))
         root = sum(terms, F.lit(model.intercept))

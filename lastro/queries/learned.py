@@ -25,10 +25,13 @@ def classify_fund_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predictions
 
 
-def cluster_allocations(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Eight peer groups by what funds actually hold, and how typical each fund is of its group."""
+def cluster_allocations(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Eight peer groups by what funds actually hold, and how typical each fund is of its group.
+
+    The groups' sizes and mean profiles are written to ``output``, or else to scratch space.
+    """
     grouped = peer_groups.group_funds(History(spark, sf_dir).holding_lots)
-    path = scratch_path(spark, "peer-groups")
+    path = output or scratch_path(spark, "peer-groups")
     profiles = write_parquet(peer_groups.group_profiles(grouped), path)
     log.info("The size and mean profile of each peer group are in %s", path)
     return peer_groups.distances_to_group(grouped, profiles)

@@ -93,16 +93,6 @@ def test_similar_portfolios_equal_comparing_all_pairs(look_alikes, threshold):
     assert_same_rows(found.drop("data_referencia"), (p for p in pairs if p[3] >= threshold))
 
 
-@pytest.mark.parametrize("max_holders", [0, 12])
-def test_crowded_assets_lose_few_pairs_and_no_identical_ones(look_alikes, max_holders):
-    positions, pairs = look_alikes
-    similar = similarity.similar_portfolios(positions, max_holders=max_holders)
-    found = values(similar.drop("data_referencia"))
-    expected = {pair for pair in pairs if pair[3] >= 0.7}
-    assert {pair for pair in pairs if pair[3] == 1} < set(found) <= expected
-    assert len(found) == len(set(found)) >= 0.99 * len(expected)
-
-
 def test_an_asset_that_comes_back_after_a_pause_counts_as_opened(spark):
     held = [(JAN, "A", 1), (JAN, "B", 1), (FEB, "B", 1), (FEB, "C", 3), (MAR, "A", 1)]
     holdings = holdings_table(spark, *(("1", day, "T", "E", code, v) for day, code, v in held))

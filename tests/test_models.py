@@ -12,7 +12,7 @@ from lastro.models import categories, peer_groups, profiles, redemptions
 from lastro.plans.history import History
 from lastro.queries import learned, performance, staging
 from lastro.storage import materialize
-from tests.support import data_folder, duckdb_over, funds_table, holdings_table, values
+from tests.support import data_folder, duckdb_over, funds_table, holdings_table, table, values
 
 DAY = "2024-01-31"
 
@@ -64,12 +64,29 @@ def test_classifying_with_one_label_or_none(spark, label, expected):
     assert values(predictions, "predicted", "confidence") == [expected] * 2
 
 
-def test_rare_types_share_a_bounded_number_of_coordinates(spark):
-    kinds = range(profiles.MAX_OWN_COORDINATES + 144)
-    wide = holdings_table(spark, *(("1", DAY, str(kind), "E", "X", 1) for kind in kinds))
-    vector = profiles.profile_vectors(profiles.type_weights(wide)).first().features
-    assert len(vector) == profiles.MAX_OWN_COORDINATES + profiles.SHARED_COORDINATES
-    assert sum(vector) == pytest.approx(1)
+def test_over_a_thousand_labels_are_told_apart(spark):
+    ids = [(f"{label:07d}{fold}", str(label)) for label in range(1001) for fold in "15"]
+    funds = funds_table(spark, *({"cnpj": cnpj, "categoria_cvm": label} for cnpj, label in ids))
+    invested = holdings_table(spark, *((cnpj, DAY, label, "E", "X", 1) for cnpj, label in ids))
+    assert categories.held_out_accuracy(categories.classify_funds(invested, funds)) == (1001, 1)
+
+
+def test_rare_types_separate_peer_groups_among_hundreds_of_common_ones(spark):
+    common = [(str(fund), DAY, str(kind), "E", "X", 1) for fund in range(32) for kind in range(300)]
+    telling = [(str(fund), DAY, f"rare {fund % 8}", "E", "X", 300) for fund in range(32)]
+    holdings = holdings_table(spark, *common, *telling)
+    vector = profiles.profile_vectors(profiles.type_weights(holdings)).first().features
+    assert (len(vector), vector.numNonzeros()) == (308, 301)
+    groups = values(peer_groups.group_funds(holdings), "cnpj", "cluster_no")
+    assert len({(int(fund) % 8, no) for fund, no in groups}) == len({no for _, no in groups}) == 8
+
+
+def test_ten_training_rows_fit_a_forecast(spark):
+    schema = "cnpj string, report_month date, actual_rate double, evidence array<double>"
+    rows = [("1", "2024-01-01", (0.1 + n / 20) ** 2, [n / 10, 0.0, 0.0, 0.0]) for n in range(10)]
+    history = table(spark, schema, *rows, ("1", "2024-07-01", 0, [0.8, 0.0, 0.0, 0.0]))
+    predicted = redemptions.forecast(history, date(2024, 7, 1)).first().predicted_rate
+    assert predicted == pytest.approx(0.25, abs=0.001)
 
 
 @pytest.mark.parametrize("tables", ["small_market", "market", "large_market", "odd_market"])
