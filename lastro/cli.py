@@ -4,15 +4,18 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, fields, replace
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from lastro.plans import publish, refresh
 from lastro.plans.star_schema import RunSettings
 from lastro.session import build_session
 from lastro.sinks.warehouse import Warehouse
 from lastro.sources.landing import read_landed_files
 from lastro.sources.tables import read_registry
+from lastro.storage import qualified
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,7 +36,7 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse | None) -> dict:
     outputs = refresh.full_refresh(
         read_landed_files(spark, options.landing),
         read_registry(spark, options.registry),
-        RunSettings(options.run_date, options.months, options.skipped_months, options.exchange),
+        _settings(spark, options),
         options.output,
         warehouse,
         publish_tables=options.publish,
@@ -41,6 +44,14 @@ def _refresh(options: argparse.Namespace, warehouse: Warehouse | None) -> dict:
     return asdict(outputs)
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> RunSettings:
+    run = RunSettings(**{field.name: getattr(options, field.name) for field in fields(RunSettings)})
+    if not run.workbooks or options.landing.rstrip("/").endswith(".parquet"):
+        return run
+    paths = [qualified(spark, f"{options.landing}/{path}") for path in run.workbooks]
+    return replace(run, workbooks=paths)
+
+
 def _publish(options: argparse.Namespace, warehouse: Warehouse) -> dict:
     layers = publish.publish_saved_layers(build_session(), options.output, warehouse)
     return {
@@ -69,7 +80,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     run.add_argument("--months", type=int, default=RunSettings.months, help="months of history")
     run.add_argument("--skipped-months", type=int, default=0, help="recent months to leave out")
-    run.add_argument("--no-exchange", dest="exchange", action="store_false", help="skip workbooks")
+    run.add_argument("--no-exchange", dest="with_exchange", action="store_false", help="no workbook")
+    run.add_argument("--workbooks", nargs="*", help="load only these, by path within the landing")
+    run.add_argument("--second-encoding", help="for members that are not UTF-8, such as latin-1")
+    run.add_argument("--decimal-commas", action="store_true", help="accept 1.234,56 in all filings")
+    run.add_argument("--keep-undescribed", action="store_true", help="keep unnamed positions")
+    run.add_argument("--source-columns", action="store_true", help="stage unread columns too")
 
     catalog = argparse.ArgumentParser(add_help=False)
     catalog.add_argument("--staging-namespace")

@@ -1,9 +1,12 @@
 """Strict date parsing, ranges of days, and the windows of file months that a run covers."""
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -101,8 +104,15 @@ class MonthWindow:
         return [shift_months(self.first, step) for step in range(count)]
 
     def has_file(self, file_name: ColumnOrName = "file_name") -> Column:
-        """Whether the month in a file's name lies in the window."""
-        return _month_stamp(file_name).isin([f"{month:%Y%m}" for month in self.months()])
+        """Whether the month in a file's name lies in the window.
+
+        The exact test comes with a looser one, by which Parquet can skip whole row groups.
+        """
+        stamps = [f"{month:%Y%m}" for month in self.months()]
+        years = Counter(stamp[:4] for stamp in stamps)
+        parts = sorted({stamp[:4] if years[stamp[:4]] == 12 else stamp for stamp in stamps})
+        may_match = reduce(or_, map(as_column(file_name).contains, parts), F.lit(False))
+        return _month_stamp(file_name).isin(stamps) & may_match
 
 
 @dataclass(frozen=True)

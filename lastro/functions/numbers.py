@@ -49,6 +49,24 @@ def rounded(number: ColumnOrName, places: int) -> Column:
     return F.when(F.abs(number) < 2.0**53, F.rint(number * scale) / scale + 0.0).otherwise(number)
 
 
+def decimal_text(number: ColumnOrName) -> Column:
+    """A double in the fewest digits that read back exactly, such as ``912345678.9`` or ``100.0``.
+
+    Only magnitudes under 0.0001 or from 10^16 take an exponent: ``1e-05``, ``1.5e+16``.
+    """
+    number = as_column(number)
+    size, text = F.abs(number), number.cast("string")
+    unpadded = F.rtrim(text.try_cast("decimal(38, 21)").cast("string"), F.lit("0"))
+    plain = F.regexp_replace(unpadded, r"\.$", ".0")
+    attempts = (F.format_string(f"%.{places}e", number) for places in (0, 14, 15, 16))
+    shortest = F.coalesce(*(F.when(form.try_cast("double") == number, form) for form in attempts))
+    return (
+        F.when(((size >= 1e-3) & (size < 1e7)) | (size == 0) | (size >= math.inf), text)
+        .when((size >= 1e-4) & (size < 1e16), plain)
+        .when(number.isNotNull(), F.regexp_replace(shortest, r"\.?0*e", "e"))
+    )
+
+
 def total(number: ColumnOrName) -> Column:
     """An aggregate sum that is 0, not null, without values."""
     return F.coalesce(F.sum(number), F.lit(0))

@@ -17,7 +17,7 @@ from lastro.functions.text import (
     spreadsheet_fund_id,
     unless_missing,
 )
-from lastro.schemas import EXCHANGE, HOLDER_BUCKET_PREFIX, REGULATOR
+from lastro.schemas import EXCHANGE, EXTRAS, HOLDER_BUCKET_PREFIX, REGULATOR
 
 # Where the portfolio layouts put an asset's issuer and code, most specific first.
 ISSUER_FIELDS = (
@@ -29,6 +29,9 @@ ISSUER_FIELDS = (
 )
 CODE_FIELDS = ("cd_isin", "cd_ativo", "cd_ativo_bv_merc")
 
+# Reads a numeric field: ``plain_number``, or ``locale_number`` to accept decimal commas.
+Number = Callable[[str], Column]
+
 
 def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     """``rows.where(condition)`` for columns that were just parsed from text.
@@ -39,9 +42,29 @@ def where_parsed(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(1))))).drop("_kept")
 
 
-def daily_filings(
-    lines: DataFrame, *keep: str, number: Callable[[str], Column] = plain_number
-) -> DataFrame:
+def extras_of(lines: DataFrame) -> list[str]:
+    """What to ``keep`` so that the lines' extra source columns, if they have any, pass through."""
+    return [EXTRAS] if EXTRAS in lines.columns else []
+
+
+def with_extras_as_columns(rows: DataFrame) -> DataFrame:
+    """Turn the struct of extra source columns into the last columns of the table.
+
+    Spark does not tell names apart by case, so a header that is blank or already taken gets
+    underscores appended.
+    """
+    if EXTRAS not in rows.columns:
+        return rows
+    typed = rows.drop(EXTRAS).columns
+    names = typed.copy()
+    for header in rows.schema[EXTRAS].dataType.names:
+        while not header or header.lower() in map(str.lower, names):
+            header += "_"
+        names.append(header)
+    return rows.select(*typed, f"{EXTRAS}.*").toDF(*names)
+
+
+def daily_filings(lines: DataFrame, *keep: str, number: Number = plain_number) -> DataFrame:
     """Daily filing lines in the daily schema.
 
     The filing is specified with decimal points, so a decimal comma gives null. Pass
@@ -77,7 +100,7 @@ def exchange_quotes(rows: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def monthly_holdings(lines: DataFrame, *keep: str) -> DataFrame:
+def monthly_holdings(lines: DataFrame, *keep: str, number: Number = plain_number) -> DataFrame:
     """Holdings lines of the primary monthly filing, typed. The narrow asset type is preferred."""
     return lines.select(
         *keep,
@@ -85,19 +108,19 @@ def monthly_holdings(lines: DataFrame, *keep: str) -> DataFrame:
         F.coalesce(unless_missing("tp_ativo"), unless_missing("tp_aplic")).alias("tipo_ativo"),
         unless_missing("emissor").alias("emissor"),
         unless_missing("cod_isin").alias("isin"),
-        plain_number("vl_merc_pos_final").alias("valor_mercado"),
-        plain_number("qt_pos_final").alias("quantidade"),
+        number("vl_merc_pos_final").alias("valor_mercado"),
+        number("qt_pos_final").alias("quantidade"),
         F.lit(REGULATOR).alias("fonte"),
     )
 
 
-def monthly_holders(lines: DataFrame, *keep: str) -> DataFrame:
+def monthly_holders(lines: DataFrame, *keep: str, number: Number = plain_number) -> DataFrame:
     """Holder lines of the primary monthly filing, typed. Holder classes are not summed."""
     return lines.select(
         *keep,
         *_filing_key("data_referencia"),
-        whole_count(plain_number("qt_cotistas")).alias("numero_cotistas"),
-        plain_number("vl_patrim_liq").alias("patrimonio_liquido"),
+        whole_count(number("qt_cotistas")).alias("numero_cotistas"),
+        number("vl_patrim_liq").alias("patrimonio_liquido"),
         F.lit(REGULATOR).alias("fonte"),
     )
 

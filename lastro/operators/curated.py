@@ -1,4 +1,7 @@
-"""The curated layer: daily mean NAV and total net assets by segment, and the reports on it."""
+"""The curated layer: daily mean NAV and total net assets by segment, and the reports on it.
+
+``funds`` is None where the quotes already carry their funds' attributes.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +15,13 @@ from lastro.schemas import CURATED_TABLES, FUND_ATTRIBUTES, FUND_DAY
 _SMALLEST_BASE = 0.005
 
 
-def enriched_quotes(quotes: DataFrame, funds: DataFrame) -> DataFrame:
+def enriched_quotes(quotes: DataFrame, funds: DataFrame | None) -> DataFrame:
     """Every daily quote with its fund's attributes, which are null for unregistered funds."""
     narrow = quotes.select(*FUND_DAY, "valor_cota", "patrimonio_liquido", "fonte")
     return with_fund_attributes(narrow, funds, *FUND_ATTRIBUTES)
 
 
-def by_segment(quotes: DataFrame, funds: DataFrame, attribute: str) -> DataFrame:
+def by_segment(quotes: DataFrame, funds: DataFrame | None, attribute: str) -> DataFrame:
     """Each day's mean NAV and total net assets per value of one fund attribute, null included.
 
     NAV is the unweighted mean over rows, so a repeated fund-day counts twice.
@@ -27,7 +30,7 @@ def by_segment(quotes: DataFrame, funds: DataFrame, attribute: str) -> DataFrame
     return enriched.groupBy("data_cotacao", attribute).agg(*_measures())
 
 
-def segment_days(quotes: DataFrame, funds: DataFrame) -> DataFrame:
+def segment_days(quotes: DataFrame, funds: DataFrame | None) -> DataFrame:
     """:func:`by_segment` for all curated tables in one shuffle, told apart by ``table_name``."""
     return (
         with_fund_attributes(quotes, funds, *CURATED_TABLES.values())

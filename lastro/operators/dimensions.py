@@ -54,9 +54,14 @@ def only_registered(rows: DataFrame, funds: DataFrame | None) -> DataFrame:
 
 
 def with_fund_attributes(
-    rows: DataFrame, funds: DataFrame, *attributes: str, how: str = "left"
+    rows: DataFrame, funds: DataFrame | None, *attributes: str, how: str = "left"
 ) -> DataFrame:
-    """Add attributes of each row's fund: null if it is unregistered, unless ``how`` is inner."""
+    """Add attributes of each row's fund: null if it is unregistered, unless ``how`` is inner.
+
+    Pass no ``funds`` for rows that already have their attributes.
+    """
+    if funds is None:
+        return rows
     return lookup(rows, funds.select("cnpj", *attributes), ["cnpj"], how)
 
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,20 @@ from lastro.schemas import (
 from lastro.session import run_together
 
 
-def daily_records(quotes: DataFrame) -> DataFrame:
+def daily_records(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """The daily series as ``cnpj``, ``seq`` and the ``record`` that documents list."""
     record = _record("data_cotacao", SERIES_FIELDS["daily"])
-    return series.daily_returns(quotes).select("cnpj", "seq", record)
+    return series.daily_returns(quotes, is_stored=is_stored).select("cnpj", "seq", record)
 
 
-def holder_records(holders: DataFrame) -> DataFrame:
+def holder_records(holders: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """The holder series as ``cnpj``, ``seq`` and the ``record`` that documents list."""
     record = _record("data_referencia", SERIES_FIELDS["cotistas"])
-    return series.holders_series(holders).select("cnpj", "seq", record)
+    return series.holders_series(holders, is_stored=is_stored).select("cnpj", "seq", record)
 
 
 def series_records(star: StarSchema) -> dict[str, DataFrame]:
-    """All four series by name, one row per element. A portfolio's records share their ``seq``."""
+    """The four series of stored facts, a row per element. A portfolio's records share a ``seq``."""
 
     def by_date(shares: DataFrame, name: str) -> DataFrame:
         seq = F.unix_date("data_referencia").cast("bigint").alias("seq")
@@ -43,8 +44,8 @@ def series_records(star: StarSchema) -> dict[str, DataFrame]:
     # Numbering a series runs jobs of its own.
     daily, holders = run_together(
         star.funds.sparkSession,
-        lambda: daily_records(star.quotes),
-        lambda: holder_records(star.holders),
+        lambda: daily_records(star.quotes, is_stored=True),
+        lambda: holder_records(star.holders, is_stored=True),
     )
     return {
         "daily": daily,
@@ -59,7 +60,8 @@ def series_records(star: StarSchema) -> dict[str, DataFrame]:
 def nested_series(funds: DataFrame, **records: DataFrame) -> DataFrame:
     """One row per fund with each given series as a list in ``seq`` order, empty without records.
 
-    A fund's lists have to fit in one row. The document export has no such limit.
+    A fund's lists have to fit in one row. :func:`nested_series_by_year` divides them, and the
+    document export has no such limit.
     """
     nested = funds.select("cnpj")
     for name, rows in records.items():
@@ -69,6 +71,18 @@ def nested_series(funds: DataFrame, **records: DataFrame) -> DataFrame:
     return nested
 
 
+def nested_series_by_year(**records: DataFrame) -> DataFrame:
+    """:func:`nested_series` with one row for each fund and ``year`` that has any record."""
+    year = F.left("record.data", F.lit(4)).cast("int").alias("year")
+    parts = (
+        rows.select("cnpj", year, F.struct("seq", "record").alias(name))
+        for name, rows in records.items()
+    )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    lists = (F.sort_array(F.collect_list(name))["record"].alias(name) for name in records)
+    return stacked.groupBy("cnpj", "year").agg(*lists)
+
+
 def fund_overviews(star: StarSchema) -> DataFrame:
     """Every section of a fund's document but its series, in one small row per fund."""
     snapshots = series.latest_snapshot(star.quotes).select(
@@ -112,6 +126,21 @@ def fund_index(star: StarSchema) -> DataFrame:
     return index_entries(replace(star, funds=numbered.select("cnpj", "list_no", *FUND_ATTRIBUTES)))
 
 
+def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Whether each fund of either list was ``added``, ``removed``, ``changed`` or is ``unchanged``."""
+    before, after = (
+        funds.select("cnpj", F.struct(*FUND_ATTRIBUTES).alias(name))
+        for funds, name in ((earlier, "before"), (later, "after"))
+    )
+    change = (
+        F.when(F.isnull("before"), "added")
+        .when(F.isnull("after"), "removed")
+        .when(F.col("before") != F.col("after"), "changed")
+        .otherwise("unchanged")
+    )
+    return before.join(after, "cnpj", "full").select("cnpj", change.alias("change_kind"))
+
+
 def timestamp_text(moment: datetime) -> str:
     """A run time as the index states it: UTC, in whole seconds."""
     return f"{moment.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lastro.operators.conform import where_parsed
-from lastro.operators.dimensions import only_registered
-from lastro.schemas import ASSET, FUND_DAY, PORTFOLIO, REGULATOR
+from lastro.operators.dimensions import only_registered, with_fund_attributes
+from lastro.schemas import ASSET, FUND_ATTRIBUTES, FUND_DAY, PORTFOLIO, REGULATOR
 
 QUOTE_VALUES = ("valor_cota", "patrimonio_liquido", "captacoes", "resgates", "numero_cotistas")
 
@@ -41,6 +41,13 @@ def daily_fact(
     return fact.unionByName(valid_quotes(exchange), allowMissingColumns=True)
 
 
+def attributed_daily_fact(filings: DataFrame, exchange: DataFrame, funds: DataFrame) -> DataFrame:
+    """:func:`daily_fact` with fund attributes, from the same join that applies the watchlist."""
+    filed = with_fund_attributes(filings, funds, *FUND_ATTRIBUTES, how="inner")
+    quoted = with_fund_attributes(exchange, funds, *FUND_ATTRIBUTES)
+    return daily_fact(filed, quoted, None)
+
+
 def current_quotes(filings: DataFrame) -> DataFrame:
     """The valid quote with the greatest ``line_id`` for each fund and day.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.functions.dates import MonthWindow, file_month
+from lastro.functions.numbers import plain_number
 from lastro.operators import conform, facts
 from lastro.operators.dimensions import only_registered
 
@@ -29,22 +30,25 @@ FALLBACK_SKIPS = (3, 4, 5, 6)
 
 
 def primary_facts(
-    lines: Mapping[str, DataFrame], funds: DataFrame | None
+    lines: Mapping[str, DataFrame], funds: DataFrame | None, number: conform.Number = plain_number
 ) -> tuple[DataFrame, DataFrame]:
     """The holdings and holders facts from the raw lines of the primary tables."""
-    holdings = conform.monthly_holdings(lines[schemas.MONTHLY_HOLDING_LINES])
-    holders = conform.monthly_holders(lines[schemas.MONTHLY_HOLDER_LINES])
+    holdings, holders = (
+        typed(lines[table], *conform.extras_of(lines[table]), number=number)
+        for table, typed in zip(PRIMARY_TABLES, (conform.monthly_holdings, conform.monthly_holders))
+    )
     return facts.primary_holdings_fact(holdings, funds), facts.primary_holders_fact(holders, funds)
 
 
 def fallback_facts(
-    lines: Mapping[str, DataFrame], funds: DataFrame | None
+    lines: Mapping[str, DataFrame], funds: DataFrame | None, *, keep_undescribed: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The holdings and holders facts from the raw lines of the fallback tables."""
     positions = conform.portfolio_lines(lines[schemas.PORTFOLIO_LINES], "file_name")
     net_assets = conform.net_asset_lines(lines[schemas.NET_ASSET_LINES], "file_name")
     profiles = conform.profile_lines(lines[schemas.PROFILE_LINES])
-    return facts.holdings_fact(positions, funds), facts.holders_fact(profiles, net_assets, funds)
+    holdings = facts.holdings_fact(positions, funds, keep_undescribed=keep_undescribed)
+    return holdings, facts.holders_fact(profiles, net_assets, funds)
 
 
 def primary_files(lines: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,12 +77,13 @@ def first_fallback_window(
     lines: Mapping[str, DataFrame], funds: DataFrame | None, run_date: date, months: int
 ) -> MonthWindow | None:
     """The first fallback window of one run that has data. The smallest table usually settles it."""
-    for skip in FALLBACK_SKIPS:
-        window = MonthWindow.ending(run_date, months, skip)
-        in_window = (files.where(window.has_file()) for files in fallback_files(lines, funds))
-        if not all(files.isEmpty() for files in in_window):
-            return window
-    return None
+    windows = [MonthWindow.ending(run_date, months, skip) for skip in FALLBACK_SKIPS]
+    with_data = set()
+    for files in fallback_files(lines, funds):
+        with_data.update(files.agg(F.collect_set(file_month("file_name"))).first()[0])
+        if with_data.intersection(windows[0].months()):
+            break
+    return next((window for window in windows if with_data.intersection(window.months())), None)
 
 
 def source_calendar(

@@ -48,14 +48,16 @@ def share_by_asset(holdings: DataFrame) -> DataFrame:
 def latest_portfolios(holdings: DataFrame, preferred: date | None = None) -> DataFrame:
     """The positions of one portfolio per fund, each with that portfolio's unrounded ``total``.
 
-    It is the portfolio dated ``preferred`` if the fund has one, and otherwise its latest.
+    It is the portfolio dated ``preferred`` if the fund has one, and otherwise its latest. Undated
+    positions belong to no portfolio.
     """
     day = F.col("data_referencia")
     choice = F.struct(day.eqNullSafe(F.lit(preferred)), day, "total")
     chosen = (
         _totals(holdings)
         .groupBy("cnpj")
-        .agg(F.max(choice).alias("choice"))
+        .agg(F.max(F.when(day.isNotNull(), choice)).alias("choice"))
+        .where(F.col("choice").isNotNull())
         .select("cnpj", "choice.data_referencia", "choice.total")
     )
     return lookup(holdings, chosen, PORTFOLIO)

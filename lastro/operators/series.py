@@ -15,7 +15,7 @@ DAILY_ORDER = ("data_cotacao", "fonte", "valor_cota", "patrimonio_liquido", "num
 HOLDERS_ORDER = ("data_referencia", "numero_cotistas", "patrimonio_liquido")
 
 
-def daily_returns(quotes: DataFrame) -> DataFrame:
+def daily_returns(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """Each fund's quotes in order, with the percentage return on the previous row.
 
     The return ignores calendar gaps, uses unrounded NAVs and is 0 in a fund's first row.
@@ -26,6 +26,7 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
         DAILY_ORDER,
         "seq",
         previous={"previous_nav": "valor_cota"},
+        is_stored=is_stored,
     )
     change = F.coalesce(relative_change("valor_cota", "previous_nav") * 100, F.lit(0.0))
     return numbered.select(
@@ -39,9 +40,10 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     )
 
 
-def holders_series(holders: DataFrame) -> DataFrame:
+def holders_series(holders: DataFrame, *, is_stored: bool = False) -> DataFrame:
     """Each fund's monthly holder rows in order, with 0 for missing values."""
-    numbered = number_rows(holders.select("cnpj", *HOLDERS_ORDER), ["cnpj"], HOLDERS_ORDER, "seq")
+    rows = holders.select("cnpj", *HOLDERS_ORDER)
+    numbered = number_rows(rows, ["cnpj"], HOLDERS_ORDER, "seq", is_stored=is_stored)
     return numbered.select(
         "cnpj",
         "seq",

@@ -70,6 +70,7 @@ def number_rows(
     *,
     previous: Mapping[str, str] | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, nulls first, as bigint ``name``.
 
@@ -77,12 +78,13 @@ def number_rows(
     Without ``keys`` the whole table is one group.
 
     Group sizes are counted first. Groups of up to ``max_group_rows`` take an ordinary window, and
-    larger ones are numbered by many tasks at once.
+    larger ones are numbered by many tasks at once. As the rows are read twice, they are copied to
+    scratch space unless ``is_stored`` says that they are cheap to read.
     """
     previous = previous or {}
     if not keys:
         return _number_in_ranges(rows, keys, order, name, previous)
-    rows = materialize(rows, "to-number")
+    rows = rows if is_stored else materialize(rows, "to-number")
     large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
     if large.isEmpty():
         return _number_in_window(rows, keys, order, name, previous)

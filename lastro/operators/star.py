@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
+from lastro.operators.conform import with_extras_as_columns
 from lastro.operators.dimensions import only_registered, segment_dimension
 from lastro.session import for_each_table
 from lastro.storage import materialize
@@ -20,9 +21,10 @@ class StarSchema:
     holdings: DataFrame
     holders: DataFrame
 
-    def stored(self) -> "StarSchema":
-        """The same tables computed once, for a job that feeds several outputs from them."""
-        return StarSchema(**for_each_table(vars(self), lambda name, rows: materialize(rows, name)))
+    def stored(self, *tables: str) -> "StarSchema":
+        """The named tables, or all, computed once for a job that feeds several outputs from them."""
+        chosen = {name: getattr(self, name) for name in tables or vars(self)}
+        return replace(self, **for_each_table(chosen, lambda name, rows: materialize(rows, name)))
 
     def for_dashboard(self) -> "StarSchema":
         """Without undated holdings and the exchange's quotes for unregistered funds."""
@@ -33,6 +35,10 @@ class StarSchema:
         """The part that belongs to one fund."""
         return StarSchema(*(rows.where(F.col("cnpj") == fund_id) for rows in vars(self).values()))
 
+    def of_funds(self, funds: DataFrame) -> "StarSchema":
+        """The part that belongs to the funds of a table that lists each ``cnpj`` once."""
+        return StarSchema(*(only_registered(rows, funds) for rows in vars(self).values()))
+
     def tables(self) -> dict[str, DataFrame]:
         """The seven staging tables by name. Their schemas are fixed, even without rows."""
         segments = {
@@ -40,9 +46,9 @@ class StarSchema:
             for table, attribute in schemas.SEGMENT_DIMENSIONS.items()
         }
         return {
-            schemas.DAILY_FACT: self.quotes,
-            schemas.HOLDINGS_FACT: self.holdings,
-            schemas.HOLDERS_FACT: self.holders,
+            schemas.DAILY_FACT: with_extras_as_columns(self.quotes),
+            schemas.HOLDINGS_FACT: with_extras_as_columns(self.holdings),
+            schemas.HOLDERS_FACT: with_extras_as_columns(self.holders),
             schemas.FUND_DIMENSION: self.funds.select(*schemas.FUND_COLUMNS),
             **segments,
         }

@@ -37,6 +37,22 @@ def monthly_quote_totals(quotes: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fact_totals(facts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows, funds and summed ``amount`` of each named fact, per source and month."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        day = "data_cotacao" if "data_cotacao" in rows.columns else "data_referencia"
+        amount = "valor_mercado" if "valor_mercado" in rows.columns else "patrimonio_liquido"
+        keys = F.lit(name).alias("table_name"), "fonte", month_of(day).alias("report_month")
+        return rows.groupBy(*keys).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("cnpj").alias("funds"),
+            total(amount).alias("amount"),
+        )
+
+    return reduce(DataFrame.union, (totals(name, rows) for name, rows in facts.items()))
+
+
 def _totals(name: str, rows: DataFrame) -> DataFrame:
     def first_present(*names: str) -> str | None:
         return next((name for name in names if name in rows.columns), None)

@@ -57,6 +57,12 @@ class History:
         filings = self.daily_filings.drop("line_id")
         return facts.daily_fact(filings, self.exchange_quotes, self.funds)
 
+    @cached_property
+    def attributed_quotes(self) -> DataFrame:
+        """The daily fact with each fund's attributes, at the cost of no further join."""
+        filings = self.daily_filings.drop("line_id")
+        return facts.attributed_daily_fact(filings, self.exchange_quotes, self.funds)
+
     @cached_property
     def market_quotes(self) -> DataFrame:
         """All valid quotes. Reduced per fund first, they leave few rows to join to the registry."""

@@ -1,20 +1,23 @@
 """Jobs that each stage one kind of input.
 
-They overwrite Parquet tables in ``<folder>/staging``, list what they skipped in
+They overwrite tables in ``<folder>/staging``, list what they skipped in
 ``<folder>/reports``, and return the written tables.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.operators import conform, dimensions
 from lastro.operators.monthly_source import FALLBACK_TABLES, fallback_facts
-from lastro.session import for_each_table
-from lastro.sinks.datasets import write_parquet, write_report
+from lastro.session import for_each_table, run_together
+from lastro.sinks.datasets import write_csv, write_parquet, write_report
 from lastro.sources import landing
 from lastro.sources.archives import member_chunks
 from lastro.sources.filings import Filings
+from lastro.storage import job_scratch
 
 
 class IngestionError(RuntimeError):
@@ -27,6 +30,7 @@ def ingest_registry(registry: DataFrame, folder: str) -> DataFrame:
     return dimensions.registered_funds(registry).select(*schemas.FUND_COLUMNS)
 
 
+@job_scratch()
 def ingest_daily(files: DataFrame, folder: str) -> DataFrame:
     """Stage every line of the readable daily archives, typed. At least one must be readable."""
     filings = unpack_and_report(files, folder, landing.DAILY)
@@ -35,6 +39,7 @@ def ingest_daily(files: DataFrame, folder: str) -> DataFrame:
     return _stage(rows, folder, "daily_filings")
 
 
+@job_scratch()
 def ingest_monthly(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Stage every holdings line and holder line of the primary monthly archives, typed."""
     filings = unpack_and_report(files, folder, landing.MONTHLY)
@@ -43,6 +48,7 @@ def ingest_monthly(files: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]
     return _stage_both(folder, monthly_holdings=holdings, monthly_holders=holders)
 
 
+@job_scratch()
 def ingest_fallback(
     files: DataFrame, funds: DataFrame | None, folder: str, *, skip_damaged: bool = False
 ) -> tuple[DataFrame, DataFrame]:
@@ -57,6 +63,7 @@ def ingest_fallback(
     return _stage_both(folder, **{schemas.HOLDINGS_FACT: holdings, schemas.HOLDERS_FACT: holders})
 
 
+@job_scratch()
 def ingest_exchange(files: DataFrame, folder: str) -> DataFrame:
     """Stage every row of the readable exchange workbooks in the daily schema."""
     filings = unpack_and_report(files, folder, landing.EXCHANGE)
@@ -64,6 +71,32 @@ def ingest_exchange(files: DataFrame, folder: str) -> DataFrame:
     return _stage(rows, folder, "exchange_quotes")
 
 
+@job_scratch()
+def stage_with_source_columns(
+    files: DataFrame, folder: str
+) -> dict[str, tuple[DataFrame, list[str]]]:
+    """Stage ``daily``, ``holdings`` and ``holders`` lines as CSV that loses no source column.
+
+    The typed columns are followed by one for each other header that any readable file has. Returns
+    each dataset with those headers.
+    """
+    filings = unpack_and_report(files, folder, landing.DAILY, landing.MONTHLY)
+    kinds = {
+        "daily": (schemas.DAILY_LINES, conform.daily_filings),
+        "holdings": (schemas.MONTHLY_HOLDING_LINES, conform.monthly_holdings),
+        "holders": (schemas.MONTHLY_HOLDER_LINES, conform.monthly_holders),
+    }
+
+    def stage(kind: str) -> tuple[DataFrame, list[str]]:
+        table, typed = kinds[kind]
+        headers = filings.extra_headers(table)
+        lines = filings.lines(table, headers)
+        rows = conform.with_extras_as_columns(typed(lines, "file_path", *conform.extras_of(lines)))
+        return write_csv(rows, f"{folder}/{schemas.STAGING}/{kind}"), headers
+
+    return dict(zip(kinds, run_together(files.sparkSession, *(partial(stage, k) for k in kinds))))
+
+
 def extract_archives(files: DataFrame, folder: str) -> DataFrame:
     """Stage the unpacked bytes of every member of every intact ZIP archive."""
     chunks = _stage(member_chunks(files), folder, "archive_members")
@@ -82,7 +115,7 @@ def report_registry(registry: DataFrame, folder: str) -> DataFrame:
 
 def unpack_and_report(files: DataFrame, folder: str, *datasets: str) -> Filings:
     """Unpack the files of some datasets once, and list the unreadable ones with the reason."""
-    filings = Filings.unpack(files, *datasets).stored()
+    filings = Filings.unpack(files, *datasets)
     path = f"{folder}/reports/unreadable_{datasets[0]}_files"
     write_report(filings.problems(), path, "Unreadable or incomplete files")
     return filings

@@ -5,17 +5,18 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastro.operators import documents
 from lastro.operators.star import StarSchema
-from lastro.schemas import LAYERS
+from lastro.schemas import INDEX_FILE, LAYERS
 from lastro.session import for_each_table, run_together
 from lastro.sinks.datasets import write_csv, write_report
-from lastro.sinks.documents import write_fund_documents, write_index
+from lastro.sinks.documents import withdraw_fund_documents, write_fund_documents, write_index
 from lastro.sinks.warehouse import Warehouse
 from lastro.sources.csv_layers import find_datasets, read_csv_inferred
-from lastro.sources.documents import PublishedDocuments
-from lastro.storage import materialize
+from lastro.sources.documents import PublishedDocuments, read_index
+from lastro.storage import exists, job_scratch, materialize
 
 
 def write_layer(tables: Mapping[str, DataFrame], folder: str, layer: str) -> dict[str, DataFrame]:
@@ -42,19 +43,25 @@ def publish_saved_layers(
 
 
 def export_documents(star: StarSchema, folder: str, generated_at: datetime) -> None:
-    """Write every fund's document and then the index, so that the index never leads nowhere.
+    """Publish every fund's document and the index, withdrawing funds that have left it.
 
     Pass ``star.stored().for_dashboard()``: each fact is read several times, and must have rows of
     registered funds only.
     """
-    series, overviews, index = run_together(
-        star.funds.sparkSession,
-        lambda: documents.series_records(star),
-        lambda: materialize(documents.fund_overviews(star), "overviews"),
-        lambda: materialize(documents.index_entries(star), "index"),
-    )
-    write_fund_documents(overviews, series, folder)
-    write_index(index, folder, generated_at)
+    _publish(star, star, folder, generated_at)
+
+
+def apply_registry(star: StarSchema, folder: str, generated_at: datetime) -> DataFrame:
+    """Bring a published folder in line with the edited watchlist ``star.funds``.
+
+    Only added and changed funds are published, with their whole history from the facts, which are
+    as for :func:`export_documents`. Returns each fund's ``change_kind`` against the earlier index.
+    """
+    earlier = read_index(star.funds.sparkSession, folder)
+    changes = materialize(documents.registry_changes(earlier, star.funds), "registry-changes")
+    affected = changes.where(F.col("change_kind").isin("added", "changed"))
+    _publish(star.of_funds(affected), star, folder, generated_at)
+    return changes
 
 
 def read_published_series(spark: SparkSession, folder: str, report_path: str) -> DataFrame:
@@ -62,3 +69,20 @@ def read_published_series(spark: SparkSession, folder: str, report_path: str) ->
     published = PublishedDocuments.read(spark, folder).stored()
     write_report(published.problems(), report_path, "Index entries without a readable document")
     return published.records()
+
+
+@job_scratch()
+def _publish(written: StarSchema, listed: StarSchema, folder: str, generated_at: datetime) -> None:
+    """The index is replaced last. Until then it tells a restarted job what is left to do."""
+    spark = listed.funds.sparkSession
+    series, overviews, index = run_together(
+        spark,
+        lambda: documents.series_records(written),
+        lambda: materialize(documents.fund_overviews(written), "overviews"),
+        lambda: materialize(documents.index_entries(listed), "index"),
+    )
+    write_fund_documents(overviews, series, folder)
+    if exists(spark, f"{folder}/{INDEX_FILE}"):
+        earlier = read_index(spark, folder, strict=False)
+        withdraw_fund_documents(earlier.join(index, "cnpj", "left_anti"), folder)
+    write_index(index, folder, generated_at)

@@ -7,19 +7,21 @@ from datetime import datetime, time, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lastro.functions.dates import MonthWindow
 from lastro.operators import curated
+from lastro.operators.monthly_source import PRIMARY_TABLES
 from lastro.operators.star import StarSchema
 from lastro.plans import ingest, publish
 from lastro.plans.star_schema import RunSettings, build_star_schema
-from lastro.schemas import CURATED, STAGING
+from lastro.schemas import CURATED, DAILY_LINES, STAGING
 from lastro.session import run_together
 from lastro.sinks.datasets import write_report
 from lastro.sinks.warehouse import Warehouse
 from lastro.sources import landing
 from lastro.sources.filings import DATASET_OF_TABLE, Filings
-from lastro.storage import materialize
+from lastro.storage import job_scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +36,11 @@ class RunOutputs:
     layers: dict[str, dict[str, str]]
     documents: str
     reports: str
+    schemas: dict[str, str]
+    """The columns of each table as DDL, with which its CSV dataset can be read."""
 
 
+@job_scratch()
 def full_refresh(
     files: DataFrame,
     registry: DataFrame,
@@ -47,8 +52,8 @@ def full_refresh(
 ) -> RunOutputs:
     """Rebuild all outputs in ``folder`` from the landed files, and replace the catalog tables.
 
-    A run reads nothing that an earlier run wrote and overwrites all that it writes. To recover
-    from a stop at any point, run it again. The catalog is touched last.
+    A run overwrites all that it writes, and withdraws the documents of funds that have left the
+    registry. To recover from a stop at any point, run it again. The catalog is touched last.
     """
     if publish_tables and warehouse is None:
         raise ValueError("Incomplete catalog settings: give a warehouse or turn publishing off.")
@@ -69,9 +74,9 @@ def full_refresh(
         layer: {table: f"{folder}/{layer}/{table}" for table in tables}
         for layer, tables in layers.items()
     }
-    outputs = RunOutputs(paths, documents_folder, f"{folder}/reports")
-    log.info("The run of %s wrote %s", run.run_date, outputs)
-    return outputs
+    schemas = {name: rows.schema.toDDL() for own in layers.values() for name, rows in own.items()}
+    log.info("The run of %s is complete in %s", run.run_date, folder)
+    return RunOutputs(paths, documents_folder, f"{folder}/reports", schemas)
 
 
 def export_local(
@@ -85,10 +90,11 @@ def ingest_window(
     files: DataFrame, registry: DataFrame, run: RunSettings, folder: str
 ) -> StarSchema:
     """The first step of a run: build and store its star schema, and report what was left out."""
-    source = _LandedSource(files)
+    source = _LandedSource(files, run)
+    planned = build_star_schema(source, registry, run)
     star, *_ = run_together(
         files.sparkSession,
-        build_star_schema(source, registry, run).stored,
+        lambda: planned.stored("quotes", "holdings", "holders"),
         lambda: ingest.report_registry(registry, folder),
         lambda: source.report_missing(f"{folder}/reports/missing_files"),
         lambda: source.report_unreadable(f"{folder}/reports/unreadable_files"),
@@ -96,33 +102,50 @@ def ingest_window(
     return star
 
 
+def curate(quotes: DataFrame, funds: DataFrame | None) -> dict[str, DataFrame]:
+    """The three curated tables by name, from one stored aggregate of the daily fact."""
+    return curated.curated_tables(materialize(curated.segment_days(quotes, funds), "curated"))
+
+
 def write_curated(quotes: DataFrame, funds: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Aggregate the daily fact once, overwrite the three curated CSV datasets and return them."""
-    days = materialize(curated.segment_days(quotes, funds), "curated")
-    return publish.write_layer(curated.curated_tables(days), folder, CURATED)
+    """Overwrite the three curated CSV datasets, and return the tables that they were made from."""
+    tables = curate(quotes, funds)
+    publish.write_layer(tables, folder, CURATED)
+    return tables
 
 
 class _LandedSource:
     """A line source that unpacks only the files asked for, noting missing and unreadable ones."""
 
-    def __init__(self, files: DataFrame) -> None:
+    def __init__(self, files: DataFrame, run: RunSettings) -> None:
         self.files = files
+        self.run = run
         self.requests: list[tuple[MonthWindow, list[str]]] = []
         self.unpacked: list[Filings] = []
 
     def __call__(self, tables: Sequence[str], window: MonthWindow) -> dict[str, DataFrame]:
         datasets = sorted({DATASET_OF_TABLE[table] for table in tables})
-        in_window = window.has_file("file_path") | (landing.dataset() == landing.EXCHANGE)
-        filings = Filings.unpack(self.files.where(in_window), *datasets).stored()
+        is_listed = True if self.run.workbooks is None else landing.is_among(self.run.workbooks)
+        is_workbook = landing.dataset() == landing.EXCHANGE
+        is_wanted = F.when(is_workbook, is_listed).otherwise(window.has_file("file_path"))
+        wanted = self.files.where(is_wanted)
+        filings = Filings.unpack(wanted, *datasets, second_encoding=self.run.second_encoding)
         if landing.DAILY in datasets:
             ingest.require_daily_file(filings)
         self.requests.append((window, datasets))
         self.unpacked.append(filings)
-        return {table: filings.lines(table) for table in tables}
+        widened = (DAILY_LINES, *PRIMARY_TABLES) if self.run.source_columns else ()
+        return {
+            table: filings.lines(table, filings.extra_headers(table) if table in widened else ())
+            for table in tables
+        }
 
     def report_missing(self, path: str) -> None:
         manifests = (landing.manifest(self.files, *request) for request in self.requests)
         missing = reduce(DataFrame.union, manifests).where("not present")
+        if self.run.with_exchange and self.run.workbooks:
+            workbooks = landing.absent_files(self.files, self.run.workbooks)
+            missing = missing.unionByName(workbooks, allowMissingColumns=True)
         write_report(missing.drop("present", "size_bytes"), path, "Missing files")
 
     def report_unreadable(self, path: str) -> None:

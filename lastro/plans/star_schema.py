@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.functions.dates import MonthWindow
+from lastro.functions.numbers import locale_number, plain_number
 from lastro.operators import conform, dimensions, facts, monthly_source
 from lastro.operators.star import StarSchema
 from lastro.sources.tables import read_table
@@ -24,12 +25,22 @@ LineSource = Callable[[Sequence[str], MonthWindow], dict[str, DataFrame]]
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What a run covers. Nothing depends on the clock."""
+    """What a run covers and how it reads. Nothing depends on the clock."""
 
     run_date: date
     months: int = 24
     skipped_months: int = 0
     with_exchange: bool = True
+    workbooks: Sequence[str] | None = None
+    """The paths of the only workbooks to load; by default, all that have landed."""
+    second_encoding: str | None = None
+    """How to read daily and primary monthly members that are not valid UTF-8, if at all."""
+    decimal_commas: bool = False
+    """Whether daily and primary monthly numbers may have a decimal comma."""
+    keep_undescribed: bool = False
+    """Whether fallback positions without a type, an issuer or a code stay."""
+    source_columns: bool = False
+    """Whether landed daily and primary monthly filings keep their other columns in staging."""
 
     @property
     def window(self) -> MonthWindow:
@@ -44,10 +55,12 @@ def build_star_schema(source: LineSource, registry: DataFrame, run: RunSettings)
     lines = source([*tables, schemas.EXCHANGE_ROWS] if run.with_exchange else tables, run.window)
 
     exchange = conform.exchange_quotes(lines[schemas.EXCHANGE_ROWS]) if run.with_exchange else None
-    quotes = facts.daily_fact(conform.daily_filings(lines[schemas.DAILY_LINES]), exchange, funds)
+    daily, number = lines[schemas.DAILY_LINES], locale_number if run.decimal_commas else plain_number
+    filings = conform.daily_filings(daily, *conform.extras_of(daily), number=number)
+    quotes = facts.daily_fact(filings, exchange, funds)
     if monthly_source.primary_files(lines).isEmpty():
         return StarSchema(funds, quotes, *_fall_back(source, funds, run))
-    return StarSchema(funds, quotes, *monthly_source.primary_facts(lines, funds))
+    return StarSchema(funds, quotes, *monthly_source.primary_facts(lines, funds, number))
 
 
 def line_tables(spark: SparkSession, folder: str) -> LineSource:
@@ -71,7 +84,9 @@ def _fall_back(
         log.warning("No monthly source has data for the run of %s.", run.run_date)
     chosen = window.has_file() if window else F.lit(False)
     holdings, holders = monthly_source.fallback_facts(
-        {table: rows.where(chosen) for table, rows in lines.items()}, funds
+        {table: rows.where(chosen) for table, rows in lines.items()},
+        funds,
+        keep_undescribed=run.keep_undescribed,
     )
     # Only the primary filing has quantities, but the fact has one schema whatever its source.
     no_quantity = F.lit(None).cast("double").alias("quantidade")

@@ -104,11 +104,14 @@ GROUP BY cnpj, data_cotacao HAVING first_nav <> last_nav
 """
 
 
-def quarantine_daily_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the daily lines that do not reach the fact to a quarantine table, and return them."""
+def quarantine_daily_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the daily lines that do not reach the fact to a quarantine table, and return them.
+
+    Without the path ``output``, the table lasts only as long as the application.
+    """
     history = History(spark, sf_dir)
     rejected = quality.rejected_daily_lines(history.table(schemas.DAILY_LINES), history.funds)
-    return write_parquet(rejected, scratch_path(spark, "quarantine"))
+    return write_parquet(rejected, output or scratch_path(spark, "quarantine"))
 
 
 REJECTED_DAILY_LINES_SQL = f"""

@@ -1,6 +1,7 @@
 """Queries that run a whole job and return what it published, read back."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.functions.text import filled
-from lastro.operators.summaries import layer_totals
+from lastro.operators.summaries import layer_totals, monthly_fact_totals
 from lastro.plans import publish, refresh
 from lastro.plans.history import History
 from lastro.plans.star_schema import RunSettings
@@ -16,11 +17,16 @@ from lastro.queries import fund_pages, portfolios
 from lastro.queries.staging import FUNDS_SQL, HOLDINGS_FACT_SQL, MONTHLY_RUN
 from lastro.sinks.datasets import write_csv
 from lastro.sinks.warehouse import Warehouse
+from lastro.sources import landing
+from lastro.sources.csv_layers import read_csv
 from lastro.sources.documents import PublishedDocuments
 from lastro.sources.tables import read_table
-from lastro.storage import scratch_path
+from lastro.storage import job_scratch, scratch_path
 
 LONG_HISTORY_RUN = replace(MONTHLY_RUN, months=60, skipped_months=3, with_exchange=False)
+LENIENT_RUN = replace(
+    MONTHLY_RUN, second_encoding="latin-1", decimal_commas=True, keep_undescribed=True
+)
 HOLDINGS_EXPORT_COLUMNS = (
     "data_referencia",
     "cnpj",
@@ -52,6 +58,26 @@ def full_refresh(spark: SparkSession, sf_dir: str, run: RunSettings = MONTHLY_RU
     return layer_totals(published).drop("funds", "zero_led_ids")
 
 
+def configured_refresh(
+    spark: SparkSession,
+    sf_dir: str,
+    run: RunSettings = LENIENT_RUN,
+    workbook_names: Sequence[str] = ("cotas_ate_202312.xlsx", "cotas_ate_202406.xlsx"),
+    workbook_paths: Sequence[str] = ("ausente.xlsx",),
+) -> DataFrame:
+    """Do the monthly run under lenient reading rules, and return its facts' totals by month.
+
+    It loads every sender's workbooks of the given names, and those at the given paths.
+    """
+    files, registry = _run_inputs(spark, sf_dir)
+    named = files.where(landing.file_name().isin(*workbook_names)).select("file_path").collect()
+    chosen = replace(run, workbooks=[*(row.file_path for row in named), *workbook_paths])
+    outputs = refresh.export_local(files, registry, chosen, scratch_path(spark, "run"))
+    paths = outputs.layers[schemas.STAGING]
+    facts = schemas.DAILY_FACT, schemas.HOLDINGS_FACT, schemas.HOLDERS_FACT
+    return monthly_fact_totals({t: read_csv(spark, paths[t], outputs.schemas[t]) for t in facts})
+
+
 def export_local(
     spark: SparkSession, sf_dir: str, run: RunSettings = LONG_HISTORY_RUN
 ) -> DataFrame:
@@ -74,8 +100,9 @@ def export_local(
 def export_fund_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish every fund's document over all months, and return the key figures of each."""
     folder = scratch_path(spark, "api")
-    facts = History(spark, sf_dir).dashboard_facts.stored()
-    publish.export_documents(facts, folder, fund_pages.GENERATED_AT)
+    with job_scratch():
+        facts = History(spark, sf_dir).dashboard_facts.stored()
+        publish.export_documents(facts, folder, fund_pages.GENERATED_AT)
     overviews = PublishedDocuments.read(spark, folder).overviews()
     return overviews.select(
         "metadata.cnpj",

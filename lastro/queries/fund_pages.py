@@ -107,6 +107,24 @@ LEFT JOIN (SELECT cnpj, list(struct_pack(data := data_referencia::varchar, numer
 """
 
 
+def ordered_series_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each fund's daily and holder series as date-ordered lists, in one row for each year."""
+    history = History(spark, sf_dir)
+    return documents.nested_series_by_year(
+        daily=documents.daily_records(history.registered_quotes),
+        cotistas=documents.holder_records(history.holders_fact),
+    )
+
+
+YEARLY_SERIES_SQL = f"""
+SELECT cnpj, year, [r FOR r IN daily IF r.data[:4]::int = year] AS daily,
+       [r FOR r IN cotistas IF r.data[:4]::int = year] AS cotistas
+FROM (SELECT *, unnest(list_distinct([r.data[:4]::int FOR r IN daily]
+                                     || [r.data[:4]::int FOR r IN cotistas])) AS year
+      FROM ({NESTED_SERIES_SQL}))
+"""
+
+
 def fund_index(
     spark: SparkSession, sf_dir: str, generated_at: datetime = GENERATED_AT
 ) -> DataFrame:

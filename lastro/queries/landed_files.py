@@ -1,16 +1,20 @@
 """Queries that inspect and ingest the landing area."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lastro import schemas
 from lastro.functions.dates import MonthWindow
+from lastro.functions.text import unless_missing
 from lastro.plans import ingest
 from lastro.plans.history import History
 from lastro.queries.staging import MONTHLY_RUN
 from lastro.sources import filings, landing
+from lastro.sources.csv_layers import read_csv
 from lastro.sources.tables import read_table
 from lastro.storage import scratch_path
 
@@ -86,6 +90,35 @@ def ingest_exchange_workbooks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ingest.ingest_exchange(_files(spark, sf_dir), scratch_path(spark, "exchange"))
 
 
+def stage_source_columns(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Stage daily and primary monthly filings as CSV with all source columns, and list the records.
+
+    Each comes with its amount as it was written, and with the extra fields that have a value.
+    """
+    folder = output or scratch_path(spark, "source-columns")
+    staged = ingest.stage_with_source_columns(_files(spark, sf_dir), folder)
+
+    def records(kind: str, rows: DataFrame, headers: list[str]) -> DataFrame:
+        as_text = StructType([StructField(name, StringType()) for name in rows.columns])
+        typed = rows.columns[: len(rows.columns) - len(headers)]
+        places = [f"extra_{number}" for number in range(len(headers))]
+        written = read_csv(spark, f"{folder}/{schemas.STAGING}/{kind}", as_text)
+        fields = (F.struct(F.lit(name), unless_missing(at)) for name, at in zip(headers, places))
+        extras = F.array(*fields).cast("array<struct<header: string, value: string>>")
+        day = "data_cotacao" if kind == "daily" else "data_referencia"
+        amount = "valor_mercado" if kind == "holdings" else "patrimonio_liquido"
+        return written.toDF(*typed, *places).select(
+            "file_path",
+            F.lit(kind).alias("kind"),
+            "cnpj",
+            F.col(day).cast("date").alias("record_date"),
+            F.col(amount).alias("amount_text"),
+            F.filter(extras, lambda field: field["value"].isNotNull()).alias("extras"),
+        )
+
+    return reduce(DataFrame.union, (records(kind, *dataset) for kind, dataset in staged.items()))
+
+
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, schemas.LANDED_FILES)
 

@@ -1,6 +1,7 @@
 """Queries for the curated layer and the reports by category, manager and report group."""
 
-from functools import reduce
+from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,17 +9,17 @@ from pyspark.sql import functions as F
 from lastro import schemas
 from lastro.analytics.holders import holder_mix
 from lastro.operators import curated
-from lastro.plans import refresh
+from lastro.plans import publish, refresh, versions
 from lastro.plans.history import History
 from lastro.queries import sql_terms as sql
 from lastro.queries.staging import DAILY_FACT_SQL, FUNDS_SQL
-from lastro.storage import scratch_path
+from lastro.session import run_together
+from lastro.storage import job_scratch, scratch_path
 
 
 def enrich_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every daily quote with its fund's attributes, as a wide table for reports."""
-    history = History(spark, sf_dir)
-    return curated.enriched_quotes(history.daily_fact, history.funds)
+    return curated.enriched_quotes(History(spark, sf_dir).attributed_quotes, None)
 
 
 ENRICHED_QUOTES_SQL = f"""
@@ -29,8 +30,7 @@ FROM ({DAILY_FACT_SQL}) LEFT JOIN ({FUNDS_SQL}) funds USING (cnpj)
 
 def curated_by_category(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's mean NAV and total net assets per regulator category, computed on demand."""
-    history = History(spark, sf_dir)
-    return curated.by_segment(history.daily_fact, history.funds, "categoria_cvm")
+    return curated.by_segment(History(spark, sf_dir).attributed_quotes, None, "categoria_cvm")
 
 
 CATEGORY_DAYS_SQL = f"""
@@ -42,9 +42,9 @@ FROM ({ENRICHED_QUOTES_SQL}) GROUP BY ALL
 
 def build_curated_layer(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the three curated CSV datasets, and return all their rows."""
-    history = History(spark, sf_dir)
-    folder = scratch_path(spark, "layers")
-    written = refresh.write_curated(history.daily_fact, history.funds, folder)
+    with job_scratch():
+        tables = refresh.curate(History(spark, sf_dir).attributed_quotes, None)
+        written = publish.write_layer(tables, scratch_path(spark, "layers"), schemas.CURATED)
     stacked = (
         rows.select(F.lit(table).alias("table_name"), "*").withColumnRenamed(
             schemas.CURATED_TABLES[table], "segment"
@@ -65,10 +65,53 @@ GROUP BY ALL
 """
 
 
+def compare_curated_versions(
+    spark: SparkSession,
+    sf_dir: str,
+    old_run: date = date(2024, 12, 1),
+    new_run: date = date(2025, 1, 1),
+    output: str | None = None,
+) -> DataFrame:
+    """Store two runs' curated tables as versions, and list the figures in which they differ."""
+    history, folder = History(spark, sf_dir), output or scratch_path(spark, "versions")
+    lines = history.table(schemas.DAILY_LINES), history.table(schemas.EXCHANGE_ROWS)
+    store = partial(versions.store_version, *lines, history.funds)
+    run_together(spark, *(partial(store, run_date, folder) for run_date in {old_run, new_run}))
+    old, new = (versions.read_version(spark, folder, run_date) for run_date in (old_run, new_run))
+    return versions.compare_versions(old, new)
+
+
+def _version_sql(run_date: str) -> str:
+    landed = f"epoch(landed_at) < epoch(DATE '{run_date}' + 1)"
+    return f"""
+    WITH inf_diario AS (
+        FROM main.inf_diario WHERE {landed}
+        AND {sql.FILE_MONTH} BETWEEN DATE '{run_date}' - INTERVAL 23 MONTH AND DATE '{run_date}'),
+    b3_planilhas AS (FROM main.b3_planilhas WHERE {landed})
+    FROM ({SEGMENT_DAYS_SQL})"""
+
+
+VERSION_CHANGES_SQL = f"""
+SELECT coalesce(o.table_name, n.table_name) AS table_name,
+       coalesce(o.data_cotacao, n.data_cotacao) AS data_cotacao,
+       coalesce(o.segment, n.segment) AS segment,
+       CASE WHEN o.table_name IS NULL THEN 'added' WHEN n.table_name IS NULL THEN 'removed'
+            WHEN abs(o.valor_cota - n.valor_cota) > 1e-9 * greatest(o.valor_cota, n.valor_cota)
+              OR abs(o.patrimonio_liquido - n.patrimonio_liquido)
+                 > 1e-9 * greatest(abs(o.patrimonio_liquido), abs(n.patrimonio_liquido))
+            THEN 'restated' END AS change_kind,
+       o.valor_cota AS old_nav, n.valor_cota AS new_nav,
+       o.patrimonio_liquido AS old_net_assets, n.patrimonio_liquido AS new_net_assets
+FROM ({_version_sql("2024-12-01")}) o FULL JOIN ({_version_sql("2025-01-01")}) n
+  ON o.table_name = n.table_name AND o.data_cotacao = n.data_cotacao
+ AND o.segment IS NOT DISTINCT FROM n.segment
+WHERE change_kind IS NOT NULL
+"""
+
+
 def segment_scorecards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Month-over-month change in mean NAV and net assets for every segment."""
-    history = History(spark, sf_dir)
-    return curated.scorecards(curated.segment_days(history.daily_fact, history.funds))
+    return curated.scorecards(curated.segment_days(History(spark, sf_dir).attributed_quotes, None))
 
 
 SCORECARDS_SQL = f"""

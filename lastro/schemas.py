@@ -61,6 +61,9 @@ LINE_FIELDS = {
     PROFILE_LINES: _FILING_KEY,
 }
 
+# The struct column in which lines and facts can carry source columns that no rule reads.
+EXTRAS = "extras"
+
 # The headers of the exchange's spreadsheets, trimmed and lower-cased, and the field each fills.
 EXCHANGE_HEADERS = {
     "cnpj do fundo": "cnpj_do_fundo",

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastro.functions.numbers import decimal_text
 from lastro.schemas import CSV_DIALECT
 from lastro.sources.csv_layers import read_csv
 
@@ -21,14 +22,15 @@ _CSV_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Overwrite a CSV dataset. Nulls are blank and empty strings are ``""``.
+    """Overwrite a CSV dataset. Nulls are blank, empty strings ``""`` and doubles plain decimals.
 
     ``columns`` chooses the columns and their order; one that ``rows`` lacks is written blank.
     """
     if columns is not None:
         blank = {name: F.lit(None).cast("string") for name in columns if name not in rows.columns}
         rows = rows.withColumns(blank).select(*columns)
-    rows.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+    amounts = {name: decimal_text(name) for name, kind in rows.dtypes if kind == "double"}
+    rows.withColumns(amounts).write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
     return read_csv(rows.sparkSession, path, rows.schema)
 
 

@@ -2,8 +2,12 @@
 
 A document is never built as one value. Spark renders each list element as a line of its own, and
 the punctuation around the lists as a few more, so a fund's size is no limit.
+
+What is not published lies beside the published folder, in ``<folder>.work``: the drafts of a
+running export, and the documents that were withdrawn.
 """
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lastro.operators.documents import timestamp_text
 from lastro.schemas import FUNDS_FOLDER, INDEX_FIELDS, INDEX_FILE
-from lastro.sinks.text_files import write_text_files
+from lastro.sinks.text_files import archive_files, write_text_files
 
 
 def write_fund_documents(overviews: DataFrame, series: dict[str, DataFrame], folder: str) -> None:
@@ -26,7 +30,17 @@ def write_fund_documents(overviews: DataFrame, series: dict[str, DataFrame], fol
     )
     name = F.concat("cnpj", F.lit(".json")).alias("name")
     lists = [rows.select(name, "seq", "record") for rows in series.values()]
-    _write_framed(overviews.select(name, frame.alias("frame")), lists, f"{folder}/{FUNDS_FOLDER}")
+    frames = overviews.select(name, frame.alias("frame"))
+    _write_framed(frames, lists, f"{folder}/{FUNDS_FOLDER}", _work_folder(folder))
+
+
+def withdraw_fund_documents(funds: DataFrame, folder: str) -> None:
+    """Unpublish some funds' documents. They are not deleted, but kept in a new archive folder."""
+    names = funds.where(F.col("cnpj").rlike(r"^\d+\z")).select(
+        F.concat("cnpj", F.lit(".json")).alias("name")
+    )
+    archive = f"{_work_folder(folder)}/withdrawn/{uuid.uuid4().hex}"
+    archive_files(names, f"{folder}/{FUNDS_FOLDER}", archive)
 
 
 def write_index(index: DataFrame, folder: str, generated_at: datetime) -> None:
@@ -35,10 +49,14 @@ def write_index(index: DataFrame, folder: str, generated_at: datetime) -> None:
     frame = F.lit([f'{{"generated_at":"{timestamp_text(generated_at)}","funds":[', "]}"])
     framing = index.sparkSession.range(1, numPartitions=1).select(name, frame.alias("frame"))
     entries = index.select(name, "entry_no", F.struct(*INDEX_FIELDS))
-    _write_framed(framing, [entries], folder)
+    _write_framed(framing, [entries], folder, _work_folder(folder))
+
+
+def _work_folder(folder: str) -> str:
+    return f"{folder.rstrip('/')}.work"
 
 
-def _write_framed(frames: DataFrame, lists: Sequence[DataFrame], folder: str) -> None:
+def _write_framed(frames: DataFrame, lists: Sequence[DataFrame], folder: str, work: str) -> None:
     """Write files that alternate the texts of their ``frame`` with the elements of each list.
 
     A list has rows of file name, position and element. Elements are shuffled as structs and
@@ -52,7 +70,7 @@ def _write_framed(frames: DataFrame, lists: Sequence[DataFrame], folder: str) ->
         section = rows.toDF("name", "seq", element).withColumn("section", F.lit(position * 2 + 1))
         lines = lines.unionByName(section, allowMissingColumns=True)
     text = F.coalesce("text", *map(_json, elements))
-    write_text_files(lines, text, ["seq", *elements], folder, closing_section=2 * len(lists))
+    write_text_files(lines, text, ["seq", *elements], folder, work, closing_section=2 * len(lists))
 
 
 def _json(value: Column | str) -> Column:

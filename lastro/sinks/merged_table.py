@@ -21,36 +21,45 @@ class MergedTable:
     the previous state. There must be only one writer at a time.
 
     ``partition`` gives each row's partition as a non-null number with few values, such as a month.
+    ``is_streamed`` says that only the latest delivery can come again, so only its id is kept.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: Column
+    is_streamed: bool = False
 
-    def read(self) -> DataFrame:
-        """The rows as of the last completed merge."""
-        return self._read(self._state()["partitions"].values())
+    def read(self, only: Iterable[int] | None = None) -> DataFrame:
+        """The rows as of the last completed merge, in all partitions or ``only`` in some."""
+        partitions = self._state()["partitions"]
+        names = partitions if only is None else (f"part={number}" for number in only)
+        return self._read(partitions[name] for name in names if name in partitions)
 
     def deliveries(self) -> list[str]:
         """The ids of the deliveries merged so far, oldest first."""
         return self._state()["deliveries"]
 
     def merge(
-        self, delivery: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        delivery: str,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        whole_table: bool = False,
     ) -> bool:
         """Replace the partitions that ``rows`` touch by ``combine(stored rows, rows)``.
 
-        Other partitions are neither read nor written. Returns False, having done nothing, if a
-        delivery with this id was merged before.
+        Other partitions are neither read nor written, unless for the ``whole_table``. Returns
+        False, having done nothing, if a delivery with this id was merged before.
         """
         state = self._state()
         if delivery in state["deliveries"]:
             return False
-        version, partitions = f"{len(state['deliveries']):010d}", state["partitions"]
+        version, partitions = f"{len(self._commits()):010d}", state["partitions"]
         folder = f"data/{version}-{uuid.uuid4().hex[:12]}"
         with storage.materialized(rows, "delivery") as new:
-            touched = [f"part={row[0]}" for row in new.select(self.partition).distinct().collect()]
+            touched = [*partitions] if whole_table else self._partitions_of(new)
             stored = self._read([partitions.pop(name) for name in touched if name in partitions])
             merged = combine(stored, new).to(stored.schema).withColumn("part", self.partition)
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
@@ -58,7 +67,8 @@ class MergedTable:
             writer.parquet(f"{self.path}/{folder}")
         for name in storage.list_names(self.spark, f"{self.path}/{folder}"):
             partitions[name] = f"{folder}/{name}"
-        commit = {"deliveries": [*state["deliveries"], delivery], "partitions": partitions}
+        earlier = [] if self.is_streamed else state["deliveries"]
+        commit = {"deliveries": [*earlier, delivery], "partitions": partitions}
         storage.create_text(self.spark, f"{self.path}/commits/{version}.json", json.dumps(commit))
         return True
 
@@ -76,8 +86,14 @@ class MergedTable:
         names = storage.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [f"part={row[0]}" for row in rows.select(self.partition).distinct().collect()]
+
+    def _commits(self) -> list[str]:
+        return storage.list_names(self.spark, f"{self.path}/commits")
+
     def _state(self) -> dict:
-        commits = storage.list_names(self.spark, f"{self.path}/commits")
+        commits = self._commits()
         if not commits:
             return {"deliveries": [], "partitions": {}}
         return json.loads(storage.read_text(self.spark, f"{self.path}/commits/{commits[-1]}"))

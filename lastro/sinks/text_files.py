@@ -2,27 +2,29 @@
 
 Lines are range-partitioned, so a file of any size is sorted and written by many tasks. A task
 publishes the files that it sees whole. The few that a range boundary cuts leave parts, which are
-then joined byte by byte. Every file is drafted first and moved into place, so readers never see
-half of one and a task can safely run twice.
+then joined byte by byte. Every file is drafted in a work folder and moved into place, so readers
+never see half of one, a task can safely run twice, and a killed job leaves nothing among the
+published files. The work folder must be on the same file system as those.
 """
 
-import os
 import shutil
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lastro.storage import qualified
+from lastro.task_files import locate, locate_shared
 
 # Tasks get this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -40,7 +42,12 @@ _PART_SCHEMA = pa.schema(
 
 
 def write_text_files(
-    lines: DataFrame, text: Column, order: Sequence[str], folder: str, closing_section: int
+    lines: DataFrame,
+    text: Column,
+    order: Sequence[str],
+    folder: str,
+    work_folder: str,
+    closing_section: int,
 ) -> None:
     """Write ``<folder>/<name>`` for each ``name`` in ``lines``, replacing a file of that name.
 
@@ -48,9 +55,9 @@ def write_text_files(
     commas between the lines of one section. Every file needs exactly one line in section 0 and one
     in ``closing_section``.
     """
-    location = qualified(lines.sparkSession, folder)
-    drafts = f"_drafts-{uuid.uuid4().hex}"
-    write = partial(_write_range, location, drafts, closing_section)
+    target = qualified(lines.sparkSession, folder)
+    drafts = qualified(lines.sparkSession, f"{work_folder}/drafts-{uuid.uuid4().hex}")
+    write = partial(_write_range, target, drafts, closing_section)
     part = F.struct("range_no", "first_section", "last_section", "draft")
     joined = (
         lines.repartitionByRange("name", "section", *order)
@@ -59,28 +66,46 @@ def write_text_files(
         .mapInArrow(write, from_arrow_schema(_PART_SCHEMA))
         .groupBy("name")
         .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .mapInArrow(partial(_join_parts, location, drafts), "name string")
+        .mapInArrow(partial(_join_parts, target, drafts), "name string")
     )
-    filesystem, root = _open(location)
-    filesystem.create_dir(f"{root}/{drafts}")
+    (filesystem, root), (_, own_drafts) = locate(target), locate(drafts)
+    filesystem.create_dir(root)
+    filesystem.create_dir(own_drafts)
     try:
         joined.write.format("noop").mode("append").save()
     finally:
-        filesystem.delete_dir(f"{root}/{drafts}")
+        filesystem.delete_dir(own_drafts)
+
+
+def archive_files(names: DataFrame, folder: str, archive_folder: str) -> None:
+    """Move each ``<folder>/<name>`` that exists into ``archive_folder``, where it is kept."""
+    source, target = (qualified(names.sparkSession, path) for path in (folder, archive_folder))
+
+    def move(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (filesystem, root), (_, archive) = locate_shared(source), locate(target)
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                if filesystem.get_file_info(f"{root}/{name}").is_file:
+                    filesystem.create_dir(archive)
+                    filesystem.move(f"{root}/{name}", f"{archive}/{name}")
+            yield batch
+
+    names.select("name").mapInArrow(move, "name string").write.format("noop").mode("append").save()
 
 
 def _write_range(
-    location: str, drafts: str, closing_section: int, batches: Iterable[pa.RecordBatch]
+    target: str, drafts: str, closing_section: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open(location)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, lines in groupby(rows, itemgetter(0)):
-        draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
+    (filesystem, root), (_, draft_folder) = locate(target), locate_shared(drafts)
+    runs = (run for batch in batches for run in _runs(batch))
+    for name, own_runs in groupby(runs, itemgetter(0)):
+        draft = f"{draft_folder}/{uuid.uuid4().hex}"
         first = last = None
-        with filesystem.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as out:
-            for _, section, text in lines:
-                out.write(_separator(last, section) + text.encode())
-                first, last = section if first is None else first, section
+        with filesystem.open_output_stream(draft) as out:
+            for _, first_section, last_section, content in own_runs:
+                out.write(_separator(last, first_section))
+                out.write(content)
+                first, last = first_section if first is None else first, last_section
         if first == 0 and last == closing_section:
             filesystem.move(draft, f"{root}/{name}")
         else:
@@ -88,13 +113,29 @@ def _write_range(
             yield pa.record_batch([[value] for value in part], schema=_PART_SCHEMA)
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, pa.Buffer]]:
+    """For each file in a batch: its name, its first and last section, and its lines in one piece."""
+    if batch["text"].null_count:
+        raise ValueError("A line has no text.")
+    names, sections = pc.run_end_encode(batch["name"]), batch["section"].to_numpy()
+    ends = names.run_ends.to_numpy()
+    follows = (np.diff(sections, append=-1) == 0).astype(np.int8)
+    follows[ends - 1] = 2
+    after = pa.array([_separator(0, 1), _separator(0, 0), b""]).take(follows)
+    lines = pc.binary_join_element_wise(batch["text"].cast(pa.binary()), after, b"")
+    _, offsets, content = lines.buffers()
+    starts = np.frombuffer(offsets, np.int32, len(lines) + 1)
+    for name, (first, end) in zip(names.values.to_pylist(), pairwise([0, *ends])):
+        yield name, int(sections[first]), int(sections[end - 1]), content[starts[first] : starts[end]]
+
+
 def _join_parts(
-    location: str, drafts: str, batches: Iterable[pa.RecordBatch]
+    target: str, drafts: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open(location)
+    (filesystem, root), (_, draft_folder) = locate(target), locate_shared(drafts)
     for batch in batches:
         for file in batch.to_pylist():
-            draft = f"{root}/{drafts}/{uuid.uuid4().hex}"
+            draft = f"{draft_folder}/{uuid.uuid4().hex}"
             last = None
             with filesystem.open_output_stream(draft) as out:
                 for part in file["parts"]:
@@ -110,11 +151,3 @@ def _separator(previous_section: int | None, section: int) -> bytes:
     if previous_section is None:
         return b""
     return b",\n" if section == previous_section else b"\n"
-
-
-def _open(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it."""
-    scheme, _, path = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), os.path.normpath(path)
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{path}")

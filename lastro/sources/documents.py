@@ -1,12 +1,11 @@
 """Reading the published index and fund documents back, with declared schemas.
 
-A file of ordinary size is parsed whole, however it is laid out. A larger one would not fit in a
-row, so it is read line by line, in parallel: the sink puts each list element on its own line, and
-each line is completed into a tiny document of the same schema. Either way a file becomes one or
-more *pieces*.
+A file's size, key order and indentation do not matter. It is read as one or more *pieces* (see
+:mod:`lastro.sources.json_pieces`), each of which has some of its list elements and sections.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,18 +13,22 @@ from pyspark.sql import functions as F
 
 from lastro import storage
 from lastro.functions.numbers import total
-from lastro.functions.text import percent_decoded
 from lastro.operators.skew import lookup
 from lastro.schemas import (
+    FUND_ATTRIBUTES,
     FUND_COLUMNS,
+    FUNDS_FOLDER,
     INDEX_FIELDS,
     INDEX_FILE,
     SERIES_FIELDS,
     SNAPSHOT_FIELDS,
     TOP_FIELDS,
 )
+from lastro.sources.json_pieces import PIECE_BYTES, read_pieces
 
-MAX_WHOLE_FILE_BYTES = 16 << 20
+log = logging.getLogger(__name__)
+
+_SERIES_COLUMNS = SERIES_FIELDS["daily"] | SERIES_FIELDS["carteira_por_ativo"]
 
 
 def _struct(fields: Mapping[str, str]) -> str:
@@ -47,41 +50,61 @@ DOCUMENT_SCHEMA = {
 
 
 def read_index(
-    spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES, *, strict: bool = True
 ) -> DataFrame:
-    """The entries of a folder's index. A missing or malformed index is an error."""
+    """The entries of a folder's index. A missing index is an error.
+
+    So is a malformed one, unless not ``strict``: then it gives the entries that can be read.
+    """
     path = f"{folder}/{INDEX_FILE}"
     if not storage.exists(spark, path):
         raise FileNotFoundError(f"There is no index at {path}")
-    pieces = _read_pieces(spark, path, INDEX_SCHEMA, _complete_index_line, max_whole_file_bytes)
-    error = F.raise_error(f"{path} is malformed")
+    pieces = read_pieces(_one_path(spark, INDEX_FILE), folder, "funds", piece_bytes)
+    error = F.raise_error(f"{path} is malformed") if strict else F.lit(None)
     funds = F.when(F.col("malformed"), error).otherwise(F.col("funds"))
-    return pieces.select(F.inline(funds))
+    return _parsed(pieces, INDEX_SCHEMA).select(F.inline(funds))
+
+
+def read_fund_document(
+    spark: SparkSession, folder: str, fund_id: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """One row for each record of one fund's document, with the ``section`` that it is in.
+
+    No other file is opened. A missing or unreadable document is logged, and gives no rows.
+    """
+    path = f"{FUNDS_FOLDER}/{fund_id}.json"
+    paths = _one_path(spark, path).where(F.lit(storage.exists(spark, folder)))
+    pieces = storage.materialize(_document_pieces(paths, folder, piece_bytes), "document")
+    found, readable = pieces.agg(F.count("*"), _is_readable()).first()
+    if not readable:
+        log.warning("The document %s/%s is %s.", folder, path, "unreadable" if found else "missing")
+    cnpj = pieces.agg(F.max("metadata.cnpj")).scalar().alias("cnpj")
+    records = pieces.where(F.lit(bool(readable))).select(F.inline(_all_records()))
+    return records.select(cnpj, "*")
+
+
+def published_fund_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``cnpj`` of every document in a published folder, whether the index lists it or not."""
+    files = spark.read.load(f"{folder}/{FUNDS_FOLDER}", "binaryFile", pathGlobFilter="*.json")
+    return files.select(F.substring_index("_metadata.file_name", ".json", 1).alias("cnpj"))
 
 
 @dataclass(frozen=True)
 class PublishedDocuments:
-    """A folder's index entries, and the pieces of the documents in that folder."""
+    """A folder's index entries, and the pieces of the documents that they lead to."""
 
     index: DataFrame
     pieces: DataFrame
 
     @classmethod
     def read(
-        cls, spark: SparkSession, folder: str, max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES
+        cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
     ) -> "PublishedDocuments":
         """The documents of a published folder."""
-        index = read_index(spark, folder, max_whole_file_bytes)
-        pieces = _read_pieces(
-            spark, folder, DOCUMENT_SCHEMA, _complete_document_line, max_whole_file_bytes
-        )
-        path_in_folder = F.substr("path", F.lit(len(storage.qualified(spark, folder)) + 2))
-        documents = (
-            pieces.withColumn("dataset_path", path_in_folder)
-            .where(F.col("dataset_path") != INDEX_FILE)
-            .drop("path")
-        )
-        return cls(index, documents)
+        index = read_index(spark, folder, piece_bytes)
+        tasks = spark.sparkContext.defaultParallelism
+        paths = index.select("dataset_path").repartition(tasks, "dataset_path").distinct()
+        return cls(index, _document_pieces(paths, folder, piece_bytes))
 
     def stored(self) -> "PublishedDocuments":
         """The same documents parsed once, for more than one use."""
@@ -94,15 +117,13 @@ class PublishedDocuments:
         """
         sections = [name for name in DOCUMENT_SCHEMA if name != "series"]
         lengths = {name: F.array_size(f"series.{name}") for name in SERIES_FIELDS}
-        # The metadata opens a document and the latest holdings close it.
-        is_complete = (F.count("metadata.cnpj") == 1) & (F.count("latest_holdings") == 1)
         documents = (
             self.pieces.withColumns(lengths)
             .groupBy("dataset_path")
             .agg(
                 *(F.get(F.collect_list(name), 0).alias(name) for name in sections),
                 F.struct(*(total(name).alias(name) for name in lengths)).alias("lengths"),
-                (is_complete & ~F.bool_or("malformed")).alias("readable"),
+                _is_readable().alias("readable"),
             )
         )
         return self.index.join(documents, "dataset_path", "left")
@@ -116,78 +137,79 @@ class PublishedDocuments:
 
     def records(self) -> DataFrame:
         """One row per element of the four series of every listed, readable document."""
-        fields = SERIES_FIELDS["daily"] | SERIES_FIELDS["carteira_por_ativo"]
+        listed = self.overviews().where("readable").select("dataset_path", "metadata.cnpj")
+        elements = F.inline(F.concat(*_series_records(_SERIES_COLUMNS)))
+        records = lookup(self.pieces, listed, ["dataset_path"]).select("cnpj", elements)
+        return records.withColumnRenamed("section", "series").drop("rank_no")
 
-        def widened(series: str) -> Column:
-            def widen(record: Column) -> Column:
-                values = (
-                    (record[name] if name in SERIES_FIELDS[series] else F.lit(None))
-                    .cast(kind)
-                    .alias(name)
-                    for name, kind in fields.items()
-                )
-                day = record["data"].try_cast("date").alias("record_date")
-                return F.struct(F.lit(series).alias("series"), day, *values)
 
-            return F.coalesce(F.transform(f"series.{series}", widen), F.array())
+def _one_path(spark: SparkSession, path: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
 
-        listed = self.overviews().where("readable").select("dataset_path", "metadata.cnpj")
-        return lookup(self.pieces, listed, ["dataset_path"]).select(
-            "cnpj", F.inline(F.concat(*map(widened, SERIES_FIELDS)))
-        )
 
+def _document_pieces(paths: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
+    # One task only cuts a document. Dealing the pieces out lets many tasks parse a large one.
+    pieces = read_pieces(paths, folder, "series", piece_bytes).hint("rebalance")
+    return _parsed(pieces, DOCUMENT_SCHEMA)
 
-def _read_pieces(
-    spark: SparkSession,
-    path: str,
-    schema: Mapping[str, str],
-    complete_line: Callable[[Column], Column],
-    max_whole_file_bytes: int,
-) -> DataFrame:
-    def texts(whole: bool) -> DataFrame:
-        files = spark.read.text(path, whole, pathGlobFilter="*.json", recursiveFileLookup=True)
-        is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
-        return files.where(is_small if whole else ~is_small).select("_metadata.file_path", "value")
-
-    line = F.rtrim("value", F.lit(","))
-    completed = texts(whole=False).withColumn("value", complete_line(line))
-    piece = F.from_json(
-        "value", _struct({**schema, "_text": "string"}), {"columnNameOfCorruptRecord": "_text"}
-    )
-    return (
-        texts(whole=True)
-        .union(completed)
-        .select("file_path", piece.alias("piece"))
-        .select(
-            percent_decoded("file_path").alias("path"),
-            *(f"piece.{name}" for name in schema),
-            (F.col("piece").isNull() | F.col("piece._text").isNotNull()).alias("malformed"),
-        )
+
+def _parsed(pieces: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+    options = {"columnNameOfCorruptRecord": "_text"}
+    text = F.col("json").cast("string")
+    piece = F.from_json(text, _struct({**schema, "_text": "string"}), options)
+    # A generator keeps Spark from parsing the text again for every filter on a field.
+    return pieces.select("dataset_path", F.explode(F.array(piece)).alias("piece")).select(
+        "dataset_path",
+        *(f"piece.{name}" for name in schema),
+        (F.col("piece").isNull() | F.col("piece._text").isNotNull()).alias("malformed"),
     )
 
 
-def _complete_index_line(line: Column) -> Column:
-    return (
-        F.when(line.startswith('{"generated_at"'), _wrap("", line, "]}"))
-        .when(line == "]}", "{}")
-        .otherwise(_wrap('{"funds":[', line, "]}"))
+def _is_readable() -> Column:
+    """An aggregate over a document's pieces."""
+    is_complete = (F.count("metadata.cnpj") == 1) & (F.count("latest_holdings") == 1)
+    return is_complete & ~F.bool_or("malformed")
+
+
+def _all_records() -> Column:
+    """The records of every section in a piece, as one list of a common type."""
+    attributes = dict.fromkeys(FUND_ATTRIBUTES, "string")
+    columns = attributes | _SERIES_COLUMNS | {"total": "double"}
+    single_records = {
+        "metadata": attributes,
+        "latest_snapshot": ["data", *SNAPSHOT_FIELDS],
+        "latest_cotistas": ["data", *SERIES_FIELDS["cotistas"]],
+        "latest_holdings": ["data", "total"],
+    }
+    singles = (
+        _widened(F.array_compact(F.array(section)), section, own, columns)
+        for section, own in single_records.items()
     )
+    top = _widened(F.col("latest_holdings.top"), "top", TOP_FIELDS, columns)
+    return F.concat(*singles, top, *_series_records(columns))
 
 
-def _complete_document_line(line: Column) -> Column:
-    series = (
-        F.when(line.contains('"retorno_pct":'), "daily")
-        .when(line.contains('"numero_cotistas":'), "cotistas")
-        .when(line.contains('"isin":'), "carteira_por_ativo")
-        .otherwise("carteira_por_tipo")
-    )
-    return (
-        F.when(line.startswith('{"metadata"'), _wrap("", line, "]}}"))
-        .when(line.startswith("]},"), _wrap('{"series":{"daily":[', line, ""))
-        .when(line.startswith("],"), "{}")
-        .otherwise(F.concat(_wrap('{"series":{"', series, '":['), _wrap("", line, "]}}")))
-    )
+def _series_records(columns: Mapping[str, str]) -> list[Column]:
+    return [
+        _widened(F.col(f"series.{name}"), name, ["data", *own], columns)
+        for name, own in SERIES_FIELDS.items()
+    ]
+
 
+def _widened(
+    records: Column, section: str, own: Collection[str], columns: Mapping[str, str]
+) -> Column:
+    """A list of records that have the fields ``own``, with nulls for the other ``columns``."""
+
+    def widen(record: Column, place: Column) -> Column:
+        def field(name: str, kind: str) -> Column:
+            return (record[name] if name in own else F.lit(None)).try_cast(kind)
+
+        return F.struct(
+            F.lit(section).alias("section"),
+            F.when(F.lit(section == "top"), place + 1).alias("rank_no"),
+            field("data", "date").alias("record_date"),
+            *(field(name, kind).alias(name) for name, kind in columns.items()),
+        )
 
-def _wrap(before: str, text: Column, after: str) -> Column:
-    return F.concat(F.lit(before), text, F.lit(after))
+    return F.coalesce(F.transform(records, widen), F.array())

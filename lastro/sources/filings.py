@@ -1,8 +1,7 @@
 """Landed files as tables of raw lines, with the outcome of reading each file."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -14,9 +13,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from lastro import schemas
 from lastro.functions.dates import file_month
 from lastro.functions.text import percent_decoded
+from lastro.operators.skew import lookup
 from lastro.sources import landing
-from lastro.sources.unpack import OUTCOME, UNPACKED_SCHEMA, unpack_files
-from lastro.storage import materialize, materialized
+from lastro.sources.unpack import DISCARD, OUTCOME, UNPACKED_SCHEMA, unpack_files
+from lastro.storage import materialize
 
 # The dataset whose files hold each table's lines.
 DATASET_OF_TABLE = {
@@ -29,6 +29,9 @@ DATASET_OF_TABLE = {
     schemas.EXCHANGE_ROWS: landing.EXCHANGE,
 }
 
+# Up to this many damaged parts are filtered out by name, and more by a join.
+MAX_LISTED_DISCARDS = 1000
+
 
 @dataclass(frozen=True)
 class Filings:
@@ -38,41 +41,40 @@ class Filings:
 
     @classmethod
     def unpack(
-        cls, files: DataFrame, *datasets: str, with_lines: bool = True, encoding: str | None = None
+        cls, files: DataFrame, *datasets: str, second_encoding: str | None = None
     ) -> "Filings":
-        """Read the files of the given datasets, or without lines just check and count them.
+        """Unpack some datasets' files into scratch space, where many tasks can share a huge one.
 
-        ``encoding`` replaces the one in which each dataset's CSV text is due.
+        A member that is due in UTF-8 and is not valid as such is read in ``second_encoding``.
         """
-        wanted = files.select("file_path", landing.dataset().alias("dataset"), "file_bytes").where(
-            F.col("dataset").isin(*datasets)
-        )
-        read = partial(unpack_files, with_lines=with_lines, encoding=encoding)
-        return cls(landing.spread(wanted).mapInArrow(read, from_arrow_schema(UNPACKED_SCHEMA)))
-
-    def stored(self) -> "Filings":
-        """Unpack once into scratch space, where many tasks can share the blocks of a huge file."""
-        return Filings(materialize(self.rows, "unpacked", partition_by="kind"))
+        rows = _unpacked(files, datasets, True, second_encoding)
+        return cls(_without_discarded(materialize(rows, "unpacked", partition_by="kind")))
 
-    @contextmanager
-    def stored_briefly(self) -> Iterator["Filings"]:
-        """:meth:`stored` for the length of a block."""
-        with materialized(self.rows, "unpacked", partition_by="kind") as rows:
-            yield Filings(rows)
+    def extra_headers(self, table: str) -> list[str]:
+        """The sorted headers that any readable file of a table has besides the known ones."""
+        layouts = self.rows.where(F.col("kind") == table).select("header").distinct()
+        found = layouts.select(F.explode("header")).distinct().collect()
+        return sorted({row[0] for row in found} - set(map(str.upper, schemas.LINE_FIELDS[table])))
 
-    def lines(self, table: str, *extra_fields: str) -> DataFrame:
+    def lines(self, table: str, extra_headers: Sequence[str] = ()) -> DataFrame:
         """The raw lines of one table, with each file's columns matched by header name.
 
         Absent columns and the ends of short lines are null. ``file_name`` is the whole path, since
-        names repeat between senders. ``extra_fields`` are further headers to read, in lower case.
+        names repeat between senders. Any ``extra_headers`` are the fields of a struct ``extras``.
         """
-        names, fields = (*schemas.LINE_FIELDS[table], *extra_fields), F.col("fields")
+        names, fields = schemas.LINE_FIELDS[table], F.col("fields")
         if table == schemas.EXCHANGE_ROWS:
-            places = {name: F.array_position(_exchange_fields(), name) - 1 for name in names}
+            header, titles = _exchange_fields(), [*names, *extra_headers]
         else:
-            places = {name: F.array_position("header", name.upper()) - 1 for name in names}
-        places = {name: place.cast("int") for name, place in places.items()}
-        columns = [F.get(fields, name).alias(name) for name in names]
+            header, titles = F.col("header"), [*map(str.upper, names), *extra_headers]
+        places = {
+            f"place_{number}": (F.array_position(header, title) - 1).cast("int")
+            for number, title in enumerate(titles)
+        }
+        found = [F.get(fields, at).alias(name) for at, name in zip(places, [*names, *extra_headers])]
+        columns = found[: len(names)]
+        if extra_headers:
+            columns.append(F.struct(*found[len(names) :]).alias(schemas.EXTRAS))
         if table == schemas.PROFILE_LINES:
             columns.append(F.zip_with("header", fields, _if_bucket).alias("holder_buckets"))
         return (
@@ -109,6 +111,11 @@ class Filings:
         )
 
 
+def check_files(files: DataFrame, *datasets: str) -> DataFrame:
+    """The :meth:`Filings.outcomes` of some datasets' files, without keeping their lines."""
+    return Filings(_unpacked(files, datasets, with_lines=False)).outcomes()
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Whether ingestion uses, rejects or ignores each landed file, and how many lines it gives."""
     skipped_parts = F.count("reason")
@@ -119,8 +126,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     reasons = F.array_join(F.sort_array(F.collect_set("reason")), "; ")
     read = (
-        Filings.unpack(files, *DATASET_OF_TABLE.values(), with_lines=False)
-        .outcomes()
+        check_files(files, *DATASET_OF_TABLE.values())
         .groupBy("file_path", "dataset")
         .agg(
             status.alias("status"),
@@ -138,8 +144,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     """The header layouts of readable daily and profile files, and the months each was in use."""
     month = file_month("file_path")
     return (
-        Filings.unpack(files, landing.DAILY, landing.PROFILE, with_lines=False)
-        .outcomes()
+        check_files(files, landing.DAILY, landing.PROFILE)
         .where(F.size("header") > 0)
         .groupBy("dataset", F.array_join("header", ";").alias("header"))
         .agg(
@@ -151,6 +156,25 @@ def header_drift(files: DataFrame) -> DataFrame:
     )
 
 
+def _unpacked(
+    files: DataFrame, datasets: Sequence[str], with_lines: bool, second_encoding: str | None = None
+) -> DataFrame:
+    named = files.select("file_path", landing.dataset().alias("dataset"), "file_bytes")
+    wanted = landing.spread(named.where(F.col("dataset").isin(*datasets)))
+    read = partial(unpack_files, with_lines=with_lines, second_encoding=second_encoding)
+    return wanted.mapInArrow(read, from_arrow_schema(UNPACKED_SCHEMA))
+
+
+def _without_discarded(rows: DataFrame) -> DataFrame:
+    """Drop the blocks that were passed on before their part turned out to be unreadable."""
+    attempt = F.concat_ws(":", F.coalesce("attempt", F.lit(-1)), "file_path")
+    discards = rows.where(F.col("kind") == DISCARD).select("file_path", "attempt")
+    listed = [row[0] for row in discards.select(attempt).coalesce(1).take(MAX_LISTED_DISCARDS + 1)]
+    if len(listed) > MAX_LISTED_DISCARDS:
+        return lookup(rows, discards, discards.columns, "left_anti")
+    return rows.where(~attempt.isin(listed)) if listed else rows
+
+
 def _exchange_fields() -> Column:
     """A workbook's header, with each known title replaced by the field that it stands for."""
     synonyms = F.create_map(*map(F.lit, chain.from_iterable(schemas.EXCHANGE_HEADERS.items())))

@@ -1,7 +1,7 @@
 """The landing area: delivered files, the dataset that each belongs to, and which are missing."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +86,23 @@ def manifest(
     )
 
 
+def is_among(paths: Sequence[str]) -> Column:
+    """Whether ``file_path`` is one of ``paths``, also where a folder listing has escaped it."""
+    return F.col("file_path").isin(*paths) | _unescaped_path().isin(*paths)
+
+
+def absent_files(files: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The ``folder`` and ``file_name`` of each of ``paths`` that has not landed."""
+    landed = files.select(F.explode(F.array("file_path", _unescaped_path())).alias("file_path"))
+    wanted = F.explode(F.lit(sorted(set(paths))).cast("array<string>")).alias("file_path")
+    return (
+        files.sparkSession.range(1, numPartitions=1)
+        .select(wanted)
+        .join(landed, "file_path", "left_anti")
+        .select(folder().alias("folder"), file_name().alias("file_name"))
+    )
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Use all cores for unpacking even if the packed files fit in a few partitions.
 
@@ -93,3 +110,7 @@ def spread(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
+
+
+def _unescaped_path() -> Column:
+    return F.try_url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))

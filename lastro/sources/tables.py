@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastro import storage
-from lastro.schemas import FUND_ATTRIBUTES, LINE_FIELDS, PROFILE_LINES, REGISTRY, input_schema
-
-# Parsing this much Parquet is worth a task, but Spark gives a task no less than the second size.
-_BYTES_WORTH_A_TASK = 1 << 19
-_SMALLEST_SPLIT_BYTES = 4 << 20
+from lastro.schemas import FUND_ATTRIBUTES, PROFILE_LINES, REGISTRY, input_schema
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -18,10 +13,8 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """
     path = f"{folder}/{table}.parquet"
     if table == PROFILE_LINES:
-        rows = spark.read.parquet(path, mergeSchema=True)
-    else:
-        rows = spark.read.schema(input_schema(table)).parquet(path)
-    return _spread_small_file(rows, path) if table in LINE_FIELDS else rows
+        return spark.read.parquet(path, mergeSchema=True)
+    return spark.read.schema(input_schema(table)).parquet(path)
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
@@ -46,16 +39,3 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
-
-
-def _spread_small_file(lines: DataFrame, path: str) -> DataFrame:
-    """Deal the lines of a table that is one smallish file out to all cores.
-
-    Parsing a line costs far more than moving it. Larger tables fill the cores without a shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    size = storage.file_size(lines.sparkSession, path)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < 2 or size > cores * _SMALLEST_SPLIT_BYTES / 2:
-        return lines
-    return lines.repartition(tasks, F.shiftright("_metadata.row_index", 8))

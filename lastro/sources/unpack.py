@@ -1,18 +1,18 @@
 """Opens landed files inside tasks, since Spark cannot read ZIP archives or workbooks itself.
 
-A packed file cannot be split, so the task that opens it does as little as possible: it checks the
-file and cuts it into blocks of untouched records. Spark does the rest, block by block. Members are
-streamed, so a file may unpack to more than memory.
+A packed file cannot be split, so the task that opens it does as little as possible: it inflates the
+file once, checks it and cuts it into blocks of records, all with operations on whole blocks. Spark
+does the rest. Blocks leave as they are made, so a file may unpack to more than memory. If it turns
+out to be damaged further on, one more row says that its blocks are to be discarded.
 """
 
-import csv
 import io
+import re
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, islice
-from operator import methodcaller
-from typing import BinaryIO
+from itertools import count, islice
+from typing import BinaryIO, TextIO
 from urllib.parse import unquote
 from zipfile import ZipFile, ZipInfo
 
@@ -34,11 +34,14 @@ from lastro.sources.workbooks import sheet_rows
 # Tasks get this module with their closure, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A row is a block of the table that ``kind`` names, or the OUTCOME of reading one part of a file.
+# A row is a block of the table that ``kind`` names, the OUTCOME of reading one part of a file, or
+# the order to DISCARD the blocks of one ``attempt`` at a part.
 OUTCOME = "outcome"
+DISCARD = "discard"
 UNPACKED_SCHEMA = pa.schema(
     {
         "file_path": pa.string(),
+        "attempt": pa.int32(),
         "kind": pa.string(),
         "header": pa.list_(pa.string()),
         "records": pa.string(),
@@ -48,31 +51,39 @@ UNPACKED_SCHEMA = pa.schema(
 )
 
 # A block's ``records`` are lines of semicolon-separated fields that Spark can simply split: instead
-# of being quoted, fields have these characters escaped, in this order.
-ESCAPES = {"%": "%25", ";": "%3B", "\n": "%0A"}
+# of being quoted, fields have the percent sign and then these characters escaped as in a URL.
+_ESCAPES = {";": "%3B", "\n": "%0A", "\r": "%0D"}
+# Marks that cannot occur in a text whose percent signs are escaped.
+_BETWEEN_FIELDS, _WAS_QUOTED = "%|", "%q"
 
-BLOCK_LINES = 500
-# A part with more blocks than this is checked to its end and read again, instead of being held.
-MAX_HELD_BLOCKS = 2000
+BLOCK_CHARACTERS = 1 << 16
+# Only a quote that never closes makes a record this long, and it must not fill the memory.
+MAX_RECORD_CHARACTERS = 1 << 27
 
+_SHEET_BLOCK_ROWS = 500
 _BATCH_BYTES = 8 << 20
 # The byte-order mark as UTF-8 and as Latin-1 decode it.
 _BYTE_ORDER_MARKS = ("\N{BYTE ORDER MARK}", "\xef\xbb\xbf")
 
-Part = Callable[[bytes], Iterator[dict]]
+# A quote at the start of a field, the content, and the closing quote with whatever sticks to it.
+_QUOTED_FIELD = re.compile(r'"(?<![^;\r\n]")([^"]*+(?:""[^"]*+)*+)("[^;\r\n]*+|\Z)')
+_BLANK_LINES = re.compile(r"\n\s*(?=\n)")
+_NOT_SEPARATORS = bytes(set(range(256)) - set(b";\n"))
+
+# From a file's bytes and an encoding to the blocks of one of its parts.
+Part = Callable[[bytes, str], Iterator[dict]]
 
 
 def unpack_files(
-    batches: Iterable[pa.RecordBatch], with_lines: bool, encoding: str | None
+    batches: Iterable[pa.RecordBatch], with_lines: bool, second_encoding: str | None
 ) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: from (file_path, dataset, file_bytes) to blocks and outcomes."""
-    csv.field_size_limit(2**31 - 1)
     rows = (
         {"file_path": path.as_py(), **row}
         for batch in batches
         for path, dataset, content in zip(*batch.columns)
-        for part in _parts(dataset.as_py(), encoding)
-        for row in _whole_or_nothing(part, content.as_py(), with_lines)
+        for row in _file_rows(dataset.as_py(), content.as_py(), second_encoding)
+        if with_lines or row["kind"] == OUTCOME
     )
     return in_batches(rows, UNPACKED_SCHEMA, "records")
 
@@ -101,40 +112,46 @@ def describe(error: Exception) -> str:
     return str(error) or type(error).__name__
 
 
-def _whole_or_nothing(part: Part, content: bytes, with_lines: bool) -> Iterator[dict]:
-    """A part's outcome, and its blocks only if the part is readable to its last byte."""
-    outcome = {"kind": OUTCOME, "line_count": 0}
-    held = []
-    try:
-        for block in part(content):
-            outcome["header"] = block["header"]
-            outcome["line_count"] += block["line_count"]
-            if with_lines and len(held) <= MAX_HELD_BLOCKS:
-                held.append(_joined(block))
-    except Exception as error:
-        # Damaged bytes surface as a dozen unrelated exception types, and no real I/O happens here.
-        yield {"kind": OUTCOME, "line_count": 0, "reason": describe(error)}
-        return
-    yield outcome
-    yield from held if len(held) <= MAX_HELD_BLOCKS else map(_joined, part(content))
-
-
-def _parts(dataset: str, encoding: str | None) -> list[Part]:
-    """The parts of a dataset's files. A part is used whole or skipped whole."""
-    utf8, latin1 = encoding or "utf-8", encoding or "latin-1"
-    return {
-        DAILY: [partial(_daily_archive, utf8)],
-        MONTHLY: [
-            partial(_monthly_member, MONTHLY_HOLDING_LINES, "carteira", utf8),
-            partial(_monthly_member, MONTHLY_HOLDER_LINES, "cotist", utf8),
-        ],
-        PORTFOLIO: [partial(_portfolio_archive, latin1)],
-        PROFILE: [partial(_profile_file, latin1)],
-        EXCHANGE: [_first_worksheet],
+def _file_rows(dataset: str, content: bytes, second_encoding: str | None) -> Iterator[dict]:
+    """The rows of each part of a file. A part is used whole or skipped whole."""
+    utf8 = ["utf-8", second_encoding] if second_encoding else ["utf-8"]
+    holdings = partial(_monthly_member, MONTHLY_HOLDING_LINES, "carteira")
+    holders = partial(_monthly_member, MONTHLY_HOLDER_LINES, "cotist")
+    parts, encodings = {
+        DAILY: ([_daily_archive], utf8),
+        MONTHLY: ([holdings, holders], utf8),
+        PORTFOLIO: ([_portfolio_archive], ["latin-1"]),
+        PROFILE: ([_profile_file], ["latin-1"]),
+        EXCHANGE: ([_first_worksheet], ["utf-8"]),
     }[dataset]
+    attempts = count()
+    for part in parts:
+        yield from _part_rows(part, content, encodings, attempts)
+
+
+def _part_rows(
+    part: Part, content: bytes, encodings: Sequence[str], attempts: Iterator[int]
+) -> Iterator[dict]:
+    """A part's blocks and then its outcome, under the first encoding that decodes it."""
+    for encoding, attempt in zip(encodings, attempts):
+        outcome = {"kind": OUTCOME, "line_count": 0}
+        try:
+            for block in part(content, encoding):
+                outcome["header"] = block["header"]
+                outcome["line_count"] += block["line_count"]
+                yield {**block, "attempt": attempt}
+        except Exception as error:
+            # Damaged bytes surface as a dozen unrelated exception types, and no real I/O happens.
+            if "header" in outcome:
+                yield {"kind": DISCARD, "attempt": attempt}
+            outcome = {"kind": OUTCOME, "line_count": 0, "reason": describe(error)}
+            if isinstance(error, UnicodeDecodeError):
+                continue
+        break
+    yield outcome
 
 
-def _daily_archive(encoding: str, content: bytes) -> Iterator[dict]:
+def _daily_archive(content: bytes, encoding: str) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
     texts = [member for member in files_in(archive) if member.filename.endswith(".csv")]
     if not texts:
@@ -143,7 +160,7 @@ def _daily_archive(encoding: str, content: bytes) -> Iterator[dict]:
     _test_checksums(archive, already_read=texts[:1])
 
 
-def _monthly_member(table: str, word: str, encoding: str, content: bytes) -> Iterator[dict]:
+def _monthly_member(table: str, word: str, content: bytes, encoding: str) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
     named = [member for member in files_in(archive) if word in member.filename]
     if not named:
@@ -151,7 +168,7 @@ def _monthly_member(table: str, word: str, encoding: str, content: bytes) -> Ite
     yield from _checked_blocks(table, archive.open(named[0]), encoding)
 
 
-def _portfolio_archive(encoding: str, content: bytes) -> Iterator[dict]:
+def _portfolio_archive(content: bytes, encoding: str) -> Iterator[dict]:
     archive, used = ZipFile(io.BytesIO(content)), []
     for member in files_in(archive):
         name = member.filename.lower()
@@ -162,14 +179,21 @@ def _portfolio_archive(encoding: str, content: bytes) -> Iterator[dict]:
     _test_checksums(archive, already_read=used)
 
 
-def _profile_file(encoding: str, content: bytes) -> Iterator[dict]:
+def _profile_file(content: bytes, encoding: str) -> Iterator[dict]:
     return _blocks(PROFILE_LINES, _csv_records(io.BytesIO(content), encoding))
 
 
-def _first_worksheet(content: bytes) -> Iterator[dict]:
-    rows = sheet_rows(ZipFile(io.BytesIO(content)))
-    header = [title.strip().lower() for title in next(rows, [])]
-    return _blocks(EXCHANGE_ROWS, map(_escaped, chain([header], rows)))
+def _first_worksheet(content: bytes, _encoding: str) -> Iterator[dict]:
+    def record(cells: list[str]) -> str:
+        marked = _BETWEEN_FIELDS.join(cell.replace("%", "%25") for cell in cells)
+        return _escaped(marked).replace(_BETWEEN_FIELDS, ";") + "\n"
+
+    def records() -> Iterator[str]:
+        rows = sheet_rows(ZipFile(io.BytesIO(content)))
+        yield record([title.strip().lower() for title in next(rows, [])])
+        yield from iter(lambda: "".join(map(record, islice(rows, _SHEET_BLOCK_ROWS))), "")
+
+    return _blocks(EXCHANGE_ROWS, records())
 
 
 def _test_checksums(archive: ZipFile, already_read: list[ZipInfo]) -> None:
@@ -184,44 +208,77 @@ def _test_checksums(archive: ZipFile, already_read: list[ZipInfo]) -> None:
 def _checked_blocks(table: str, stream: BinaryIO, encoding: str) -> Iterator[dict]:
     """The blocks of a CSV text that must have a header, and no line with more fields than that."""
     for block in _blocks(table, _csv_records(stream, encoding)):
-        separators = max(map(methodcaller("count", ";"), block["records"]), default=0)
         if not block["header"]:
             raise ValueError(f"{stream.name} has no header")
-        if separators >= len(block["header"]):
+        if b";" * len(block["header"]) in block["records"].encode().translate(None, _NOT_SEPARATORS):
             raise ValueError(f"{stream.name} has a line with more fields than its header")
         yield block
 
 
+def _blocks(table: str, runs: Iterator[str]) -> Iterator[dict]:
+    """A block for each run of records; the first record is the header. There is at least one."""
+    first, ended, records = next(runs, "").partition("\n")
+    header = [unquote(name) for name in first.split(";")] if ended else []
+    while records is not None:
+        lines = records.count("\n")
+        yield {"kind": table, "header": header, "records": records[:-1], "line_count": lines}
+        records = next(runs, None)
+
+
 def _csv_records(stream: BinaryIO, encoding: str) -> Iterator[str]:
-    """The non-blank records of a CSV text. Only the few with special characters are parsed here."""
-    text = io.TextIOWrapper(stream, encoding, newline="")
-    first_line = text.readline()
-    for mark in _BYTE_ORDER_MARKS:
-        first_line = first_line.removeprefix(mark)
-    for line in chain([first_line], text):
-        if '"' in line or "%" in line:
-            yield _escaped(next(csv.reader(chain([line], text), delimiter=";")))
-        elif line and not line.isspace():
-            yield line.rstrip("\r\n")
-
-
-def _escaped(fields: list[str]) -> str:
-    whole = "".join(fields)
-    for special, escape in ESCAPES.items():
-        if special in whole:
-            fields = [field.replace(special, escape) for field in fields]
-    return ";".join(fields)
-
-
-def _blocks(table: str, records: Iterator[str]) -> Iterator[dict]:
-    """Blocks of the records after the first, which is the header. There is always at least one."""
-    header = [unquote(name) for first in islice(records, 1) for name in first.split(";")]
-    while True:
-        block = list(islice(records, BLOCK_LINES))
-        yield {"kind": table, "header": header, "records": block, "line_count": len(block)}
-        if len(block) < BLOCK_LINES:
-            return
-
-
-def _joined(block: dict) -> dict:
-    return {**block, "records": "\n".join(block["records"])}
+    """The non-blank records of a CSV text, in runs, each record escaped and ended by a line feed."""
+    unfinished, is_in_quotes = "", False
+    for lines in _whole_lines(io.TextIOWrapper(stream, encoding, newline="")):
+        escaped, is_in_quotes = _unquoted(lines.replace("%", "%25"), is_in_quotes)
+        # Blank lines go anyway, so the two halves of a CRLF need not be told from two line ends.
+        finished, line_end, rest = escaped.replace("\r", "\n").rpartition("\n")
+        if line_end:
+            records = _BLANK_LINES.sub("", f"\n{unfinished}{finished}\n".replace("\n\n", "\n"))
+            if len(records) > 1:
+                yield records[1:].replace(_WAS_QUOTED, "")
+            unfinished = ""
+        unfinished += rest
+        if len(unfinished) >= MAX_RECORD_CHARACTERS:
+            raise ValueError("a quote is never closed, or a line never ends")
+    if is_in_quotes:
+        raise ValueError("a quote is never closed")
+
+
+def _whole_lines(text: TextIO) -> Iterator[str]:
+    marks = _BYTE_ORDER_MARKS
+    while lines := text.read(BLOCK_CHARACTERS) + text.readline(MAX_RECORD_CHARACTERS):
+        for mark in marks:
+            lines = lines.removeprefix(mark)
+        marks = ()
+        is_last = len(lines) < MAX_RECORD_CHARACTERS and not lines.endswith(("\n", "\r"))
+        yield lines + "\n" if is_last else lines
+
+
+def _unquoted(lines: str, starts_in_quotes: bool) -> tuple[str, bool]:
+    """Escape all quoted fields in one go. Also says whether the last of them is still open."""
+    parts = _QUOTED_FIELD.split('"' + lines if starts_in_quotes else lines)
+    if len(parts) == 1:
+        return lines, False
+    fields, closings = parts[1::3], parts[2::3]
+    is_open = not closings[-1]
+    if closings.count('"') + is_open == len(closings):
+        parts[2::3] = [_WAS_QUOTED] * len(closings)
+    else:
+        _refuse_stray_quotes(fields, closings, starts_in_quotes)
+        parts[2::3] = [_WAS_QUOTED + closing[1:] for closing in closings]
+    parts[1::3] = _escaped(_BETWEEN_FIELDS.join(fields).replace('""', '"')).split(_BETWEEN_FIELDS)
+    return "".join(parts), is_open
+
+
+def _refuse_stray_quotes(fields: list[str], closings: list[str], starts_in_quotes: bool) -> None:
+    """A stray quote swallows lines up to the next opening quote, which then has text after it."""
+    for number, (field, closing) in enumerate(zip(fields, closings)):
+        spans_lines = "\n" in field or "\r" in field or (starts_in_quotes and number == 0)
+        if spans_lines and len(closing) > 1:
+            raise ValueError("a quote is never closed")
+
+
+def _escaped(fields: str) -> str:
+    for special, escape in _ESCAPES.items():
+        fields = fields.replace(special, escape)
+    return fields

@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ _own_folders: dict[tuple[str, str], str] = {}
 # A function with the arguments and the result of ``materialize``.
 Store = Callable[..., DataFrame]
 
+_job_store: ContextVar[Store | None] = ContextVar("job_store", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach. It lasts until the application exits."""
@@ -26,8 +29,10 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """Compute ``rows`` once into shared scratch space and return a scan of the result.
 
     This cuts lineage in a way that survives lost executors, and gives later joins the true size
-    of the data.
+    of the data. The copy lasts until the enclosing :func:`job_scratch` or the application ends.
     """
+    if store := _job_store.get():
+        return store(rows, label, partition_by)
     return _write_and_scan(rows, scratch_path(rows.sparkSession, label), partition_by)
 
 
@@ -51,19 +56,26 @@ def scratch_space() -> Iterator[Store]:
         yield lambda *arguments, **named: copies.enter_context(materialized(*arguments, **named))
 
 
+@contextmanager
+def job_scratch() -> Iterator[None]:
+    """Free all that a block or a decorated job materializes, however deep in its calls.
+
+    It suits jobs that write their results: a plan that reads such a copy is of no use afterwards.
+    """
+    with scratch_space() as store:
+        outer = _job_store.set(store)
+        try:
+            yield
+        finally:
+            _job_store.reset(outer)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length in bytes of the file at ``path``, or 0 if that is a folder."""
-    filesystem, location = _locate(spark, path)
-    status = filesystem.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` made absolute, with the scheme of the file system that Spark resolves it to."""
     filesystem, location = _locate(spark, path)

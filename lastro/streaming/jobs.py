@@ -9,6 +9,7 @@ By default ``start`` works off the waiting input and stops. Pass trigger options
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from lastro.sinks.datasets import write_parquet, write_report
 from lastro.sinks.merged_table import MergedTable
 from lastro.sources import landing
 from lastro.sources.filings import Filings
-from lastro.storage import list_names
+from lastro.storage import job_scratch, list_names
 
 
 class DailyArchiveStream:
@@ -38,7 +39,8 @@ class DailyArchiveStream:
         """Follow a stream of landed files. Unreadable ones are recorded and stop nothing."""
 
         def append(batch: DataFrame, batch_id: str) -> None:
-            with Filings.unpack(batch, landing.DAILY).stored_briefly() as filings:
+            with job_scratch():
+                filings = Filings.unpack(batch, landing.DAILY)
                 lines = conform.daily_filings(filings.lines(schemas.DAILY_LINES), "file_path")
                 # A batch owns one partition of each table, so a replay overwrites its own rows.
                 partition = f"batch={batch_id}"
@@ -56,7 +58,15 @@ class DailyArchiveStream:
         return self.spark.read.parquet(self.skipped).select("file_path", "reason")
 
 
-class CuratedStream(CuratedTable):
+class _Streamed:
+    """Makes a stored table remember only its last batch, the one that a stream can replay."""
+
+    def __init__(self, *arguments) -> None:
+        super().__init__(*arguments)
+        self.table = replace(self.table, is_streamed=True)
+
+
+class CuratedStream(_Streamed, CuratedTable):
     """Keeps daily mean NAV and total net assets by one fund attribute current."""
 
     def start(self, lines: DataFrame, funds: DataFrame, **trigger) -> StreamingQuery:
@@ -71,7 +81,7 @@ class CuratedStream(CuratedTable):
         return _start(quotes, self.table.path, add, trigger)
 
 
-class ReturnsStream(ReturnsTable):
+class ReturnsStream(_Streamed, ReturnsTable):
     """Keeps registered funds' daily returns current, revising them for late or corrected quotes."""
 
     def start(self, lines: DataFrame, funds: DataFrame, **trigger) -> StreamingQuery:
@@ -86,7 +96,7 @@ class ReturnsStream(ReturnsTable):
         return _start(quotes, self.table.path, revise, trigger)
 
 
-class HoldersStream(HoldersTable):
+class HoldersStream(_Streamed, HoldersTable):
     """Pairs holder profiles with net assets as the two filings arrive independently."""
 
     def start(
@@ -104,17 +114,20 @@ class HoldersStream(HoldersTable):
 
 
 class SnapshotStream:
-    """Keeps every fund's latest valid quote current. Its state is one small row per fund."""
+    """Keeps every fund's latest valid quote current. Its state is one small row per fund.
+
+    A batch writes only the funds that it changes, and a reader takes each fund's latest row. After
+    every ``compact_every`` batches, the table is rewritten without the rows that were superseded.
+    """
 
     SCHEMA = (
         "cnpj string, data_cotacao date, line_id bigint, valor_cota double, "
-        "patrimonio_liquido double, numero_cotistas bigint, lines_seen bigint"
+        "patrimonio_liquido double, numero_cotistas bigint, lines_seen bigint, batch bigint"
     )
-    BUCKETS = 8
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        bucket = F.pmod(F.xxhash64("cnpj"), self.BUCKETS)
-        self.table = MergedTable(spark, folder, self.SCHEMA, bucket)
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 32) -> None:
+        self.table = MergedTable(spark, folder, self.SCHEMA, F.col("batch"), is_streamed=True)
+        self.compact_every = compact_every
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream of raw daily lines."""
@@ -129,7 +142,14 @@ class SnapshotStream:
         )
 
         def update(batch: DataFrame, batch_id: str) -> None:
-            if not self.table.upsert(batch_id, batch, ["cnpj"]):
+            number = F.lit(int(batch_id)).cast("bigint")
+
+            def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+                return self._latest(stored.unionByName(new)).withColumn("batch", number)
+
+            changes = batch.withColumn("batch", number)
+            is_due = (int(batch_id) + 1) % self.compact_every == 0
+            if not self.table.merge(batch_id, changes, combine, whole_table=is_due):
                 # The table has this batch already, but Spark still has to save its own state.
                 batch.write.format("noop").mode("append").save()
 
@@ -137,7 +157,12 @@ class SnapshotStream:
 
     def read(self) -> DataFrame:
         """The snapshots so far."""
-        return self.table.read()
+        return self._latest(self.table.read())
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        snapshot = F.max_by(F.struct(*rows.drop("cnpj", "batch").columns), "batch")
+        return rows.groupBy("cnpj").agg(snapshot.alias("latest")).select("cnpj", "latest.*")
 
 
 def _start(

@@ -15,7 +15,7 @@ from lastro import schemas
 from tests.support import raw_lines
 
 DAILY_HEADER = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA;VL_PATRIM_LIQ\n"
-UNREADABLE = (BadZipFile, zlib.error, ValueError, StopIteration)
+UNREADABLE = (BadZipFile, zlib.error, csv.Error, ValueError, StopIteration)
 
 _SHEET_NAMESPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
@@ -97,7 +97,8 @@ def line_tables(sheets: dict) -> dict[str, list[dict]]:
 
 
 def _csv(table, content, encoding):
-    reader = csv.DictReader(io.StringIO(content.decode(encoding), newline=""), delimiter=";")
+    text = io.StringIO(content.decode(encoding), newline="")
+    reader = csv.DictReader(text, delimiter=";", strict=True)
     return table, reader.fieldnames, list(reader)
 
 

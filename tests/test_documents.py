@@ -1,5 +1,6 @@
 """Writing the dashboard's JSON documents and reading them back."""
 
+import io
 import json
 from datetime import date, datetime, timedelta, timezone
 
@@ -11,7 +12,8 @@ from lastro.operators.star import StarSchema
 from lastro.plans import publish
 from lastro.sinks import text_files
 from lastro.sinks.text_files import write_text_files
-from lastro.sources.documents import PublishedDocuments, read_index
+from lastro.sources.documents import PublishedDocuments, read_fund_document, read_index
+from lastro.sources.json_pieces import split_json
 from tests.support import (
     assert_same_rows,
     funds_table,
@@ -27,12 +29,12 @@ NAME = 'Fundo "Ações"\n😀 \\ \N{LINE SEPARATOR}'
 RUN_TIME = datetime(2025, 1, 1, 2, 0, 0, 999, timezone(timedelta(hours=-3)))
 LARGE_DAYS = [str(date(2020, 1, 1) + timedelta(days=offset)) for offset in range(900)]
 LINES = "name string, section int, seq int, text string"
-BOTH_READERS = pytest.mark.parametrize("whole_up_to", [1 << 30, 0], ids=["whole", "by_line"])
+ANY_PIECE_SIZE = pytest.mark.parametrize("piece_bytes", [1 << 20, 100], ids=["whole", "in_pieces"])
 
 
-def export(spark, folder, *fund_ids):
+def dashboard_facts(spark, names):
     star = StarSchema(
-        funds_table(spark, *({"cnpj": fund_id, "nome": NAME} for fund_id in fund_ids)),
+        funds_table(spark, *({"cnpj": fund_id, "nome": name} for fund_id, name in names.items())),
         quotes_table(
             spark,
             (FUND, "2024-06-02", 1.05, 1050000, 102),
@@ -48,7 +50,17 @@ def export(spark, folder, *fund_ids):
         ),
         holders_table(spark, (FUND, "2024-07-01", 110, None)),
     )
-    publish.export_documents(star.for_dashboard(), str(folder), RUN_TIME)
+    return star.for_dashboard()
+
+
+def export(spark, folder, *fund_ids):
+    star = dashboard_facts(spark, dict.fromkeys(fund_ids, NAME))
+    publish.export_documents(star, str(folder), RUN_TIME)
+
+
+def contents(folder):
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
 
 
 def load(path):
@@ -123,15 +135,16 @@ def test_a_failed_write_leaves_the_earlier_file_and_no_drafts(spark, tmp_path):
     (tmp_path / "a.json").write_text("earlier")
     lines = table(spark, LINES, ("a.json", 0, 0, "["), ("a.json", 1, 0, None))
     with pytest.raises(PythonException):
-        write_text_files(lines, lines.text, ["seq"], str(tmp_path), closing_section=1)
+        write_text_files(lines, lines.text, ["seq"], str(tmp_path), str(tmp_path), 1)
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.json": "earlier"}
 
 
 def test_tasks_that_die_halfway_and_run_again_double_nothing(
-    spark, tmp_path, many_partitions, monkeypatch
+    spark, tmp_path, many_partitions, configure, monkeypatch
 ):
     if "," not in spark.sparkContext.master:
         pytest.skip("needs a session that retries tasks")
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
     separator = text_files._separator
 
     def unreliable_separator(previous_section, section):
@@ -142,13 +155,13 @@ def test_tasks_that_die_halfway_and_run_again_double_nothing(
     monkeypatch.setattr(text_files, "_separator", unreliable_separator)
     numbers = [("a.json", 1, number, str(number)) for number in range(500)]
     lines = table(spark, LINES, ("a.json", 0, 0, "["), ("a.json", 2, 0, "]"), *numbers)
-    write_text_files(lines, lines.text, ["seq"], str(tmp_path), closing_section=2)
+    write_text_files(lines, lines.text, ["seq"], str(tmp_path), str(tmp_path), closing_section=2)
     assert {path.name: load(path) for path in tmp_path.iterdir()} == {"a.json": list(range(500))}
 
 
-@BOTH_READERS
-def test_reading_back_gives_every_element(spark, site, whole_up_to):
-    published = PublishedDocuments.read(spark, str(site), whole_up_to)
+@ANY_PIECE_SIZE
+def test_reading_back_gives_every_element(spark, site, piece_bytes):
+    published = PublishedDocuments.read(spark, str(site), piece_bytes)
     records = published.records()
     expected = [
         (fund_id, series, date.fromisoformat(row["data"]), *map(row.get, records.columns[3:]))
@@ -166,8 +179,8 @@ def test_reading_back_gives_every_element(spark, site, whole_up_to):
     assert published.problems().isEmpty()
 
 
-@BOTH_READERS
-def test_missing_and_damaged_documents_are_reported(spark, site, tmp_path, whole_up_to):
+@ANY_PIECE_SIZE
+def test_missing_and_damaged_documents_are_reported(spark, site, tmp_path, piece_bytes):
     # A made-up accident: one document is absent, one is cut off and one is not in the index.
     (tmp_path / "funds").mkdir()
     (tmp_path / "index.json").write_bytes((site / "index.json").read_bytes())
@@ -175,7 +188,7 @@ def test_missing_and_damaged_documents_are_reported(spark, site, tmp_path, whole
     (tmp_path / "funds/5.json").write_bytes((site / f"funds/{FUND}.json").read_bytes())
     lines = (site / f"funds/{LARGE}.json").read_bytes().split(b"\n")
     (tmp_path / f"funds/{LARGE}.json").write_bytes(b"\n".join(lines[:50]))
-    published = PublishedDocuments.read(spark, str(tmp_path), whole_up_to)
+    published = PublishedDocuments.read(spark, str(tmp_path), piece_bytes)
     problems = values(published.problems(), "cnpj", "reason")
     assert problems == [(LARGE, "unreadable"), (FUND, "missing")]
     assert published.records().isEmpty()
@@ -187,3 +200,76 @@ def test_a_missing_or_malformed_index_is_an_error(spark, tmp_path):
     (tmp_path / "index.json").write_text('{"funds": [')
     with pytest.raises(SparkRuntimeException, match="malformed"):
         read_index(spark, str(tmp_path)).collect()
+
+
+@pytest.mark.parametrize("layout", [{}, {"sort_keys": True, "indent": 2}, {"separators": ",:"}])
+@pytest.mark.parametrize("piece_bytes", [1, 37, 400])
+def test_the_pieces_of_any_layout_add_up_to_the_document(layout, piece_bytes):
+    awkward = ['"],[{', "\\", '\\"', "é😀,", ""]
+    records = [{"n": n, "text": awkward[n % 5], "inner": [n, [n, {}]]} for n in range(60)]
+    series = {"z[": records, "empty": [], "a": records[:7]}
+    document = {"metadata": {"nome": "series"}, "series": series, "latest": {"top": records[:3]}}
+    stream = io.BytesIO(json.dumps(document, ensure_ascii=False, **layout).encode())
+    pieces = [json.loads(piece) for piece in split_json(stream, "series", piece_bytes)]
+    merged = {"series": {}}
+    for piece in pieces:
+        for name, elements in piece.pop("series", {}).items():
+            merged["series"].setdefault(name, []).extend(elements)
+        merged |= piece
+    assert merged == document and len(pieces) > 4
+
+
+def test_a_large_sorted_and_indented_document_is_read_in_full(spark, site, tmp_path):
+    document = load(site / f"funds/{LARGE}.json")
+    document["series"]["daily"] *= 150
+    (tmp_path / "funds").mkdir()
+    text = json.dumps(document, sort_keys=True, indent=2)
+    assert (tmp_path / f"funds/{LARGE}.json").write_text(text) > 20 << 20
+    (tmp_path / "index.json").write_bytes((site / "index.json").read_bytes())
+    assert PublishedDocuments.read(spark, str(tmp_path)).records().count() == 900 * 150
+
+
+@ANY_PIECE_SIZE
+def test_one_fund_is_served_from_its_document_alone(spark, site, tmp_path, piece_bytes):
+    (tmp_path / "funds").mkdir()
+    (tmp_path / f"funds/{FUND}.json").write_bytes((site / f"funds/{FUND}.json").read_bytes())
+    records = read_fund_document(spark, str(tmp_path), FUND, piece_bytes)
+    assert set(values(records, "cnpj")) == {FUND}
+    found = values(records, "section", "rank_no", "record_date", "nome", "isin", "total")
+    assert [row for row in found if row[0].startswith(("latest_h", "metadata", "top"))] == [
+        ("latest_holdings", None, "2024-07-01", None, None, 1200000),
+        ("metadata", None, None, NAME, None, None),
+        ("top", 1, None, None, "BRTEST100001", None),
+        ("top", 2, None, None, "", None),
+    ]
+    assert len(found) == 4 + 2 + 2 + 1 + 2 + 2
+
+
+def test_a_fund_without_a_readable_document_is_reported(spark, site, tmp_path, caplog):
+    (tmp_path / "funds").mkdir()
+    # A made-up accident cut this document off.
+    (tmp_path / "funds/1.json").write_bytes((site / f"funds/{LARGE}.json").read_bytes()[:-5])
+    assert read_fund_document(spark, str(tmp_path), "1", 1000).isEmpty()
+    assert read_fund_document(spark, str(tmp_path / "absent"), "2").isEmpty()
+    assert "1.json is unreadable" in caplog.text and "2.json is missing" in caplog.text
+
+
+def test_a_registry_change_touches_only_the_funds_concerned(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("a made-up crash")
+
+    used, clean = tmp_path / "used", tmp_path / "clean"
+    export(spark, used, "5", IDLE, LARGE)
+    (used / "funds/7.json").write_text("not the job's own")
+    withdrawn, unchanged = (used / "funds/5.json").read_bytes(), (used / f"funds/{IDLE}.json").stat()
+    star = dashboard_facts(spark, {FUND: NAME, LARGE: None, IDLE: NAME})
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(publish, "write_index", crash)
+        publish.apply_registry(star, str(used), RUN_TIME)
+    changes = dict(values(publish.apply_registry(star, str(used), RUN_TIME)))
+    publish.export_documents(star, str(clean), RUN_TIME)
+
+    assert changes == {"5": "removed", FUND: "added", LARGE: "changed", IDLE: "unchanged"}
+    assert contents(used) == contents(clean) | {"funds/7.json": b"not the job's own"}
+    assert (used / f"funds/{IDLE}.json").stat().st_mtime_ns == unchanged.st_mtime_ns
+    assert list(contents(tmp_path / "used.work").values()) == [withdrawn]

@@ -1,13 +1,19 @@
 """Reading archives, profile files and workbooks. All damaged content is made up for the tests."""
 
+import csv
 import hashlib
+import io
+import random
 from datetime import date
+from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 
 from lastro import schemas
 from lastro.functions.dates import MonthWindow
 from lastro.plans import ingest
+from lastro.queries.landed_files import stage_source_columns
 from lastro.sources import filings, landing, unpack
 from lastro.sources.archives import member_chunks
 from tests.landed import DAILY_HEADER, archive, daily_archive, landed_files, text_row, workbook
@@ -58,16 +64,41 @@ def test_a_bad_daily_file_is_skipped_whole_and_reported(spark, tmp_path, caplog)
     assert f"files: {len(bad)}" in caplog.text
 
 
-def test_another_encoding_and_further_columns_can_be_asked_for(spark):
-    content = archive({"daily.csv": "CNPJ_FUNDO;OBS\n1;ação".encode("latin-1")})
-    files = landed_files(spark, {"inf_diario_fi_202301.zip": content})
-    read = filings.Filings.unpack(files, landing.DAILY, encoding="latin-1")
-    assert values(read.lines(schemas.DAILY_LINES, "obs"), "cnpj_fundo", "obs") == [("1", "ação")]
+def test_a_second_encoding_and_further_columns_can_be_asked_for(spark):
+    late_accent = "CNPJ_FUNDO;OBS\n" + "1;plain\n" * 20_000 + "1;ação"
+    members = {"202301": late_accent.encode("latin-1"), "202302": "CNPJ_FUNDO;Nota\n2;ação"}
+    files = {f"inf_diario_fi_{month}.zip": archive({"a.csv": m}) for month, m in members.items()}
+    read = filings.Filings.unpack(landed_files(spark, files), "daily", second_encoding="latin-1")
+    lines = read.lines(schemas.DAILY_LINES, read.extra_headers(schemas.DAILY_LINES))
+    assert values(lines.groupBy("cnpj_fundo", "extras.Nota", "extras.OBS").count()) == [
+        ("1", None, "ação", 1),
+        ("1", None, "plain", 20_000),
+        ("2", "ação", None, 1),
+    ]
+
+
+def test_staging_keeps_every_source_column(spark, tmp_path):
+    daily = f"CNPJ_FUNDO;VL_PATRIM_LIQ;FONTE;a.b;;DT_COMPTC\n01;912345678.90; x ;N/A;y;{DAY}\n;1e-5"
+    files = {
+        "inf_diario_fi_202301.zip": archive({"a.csv": daily}),
+        "inf_mensal_fi_202301.zip": archive(MONTHLY),
+    }
+    landed_files(spark, files).write.parquet(f"{tmp_path}/landed_files.parquet")
+    staged = stage_source_columns(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values(staged.drop("file_path")) == [
+        ("daily", "", None, "1e-05", []),
+        ("daily", "01", DAY, "912345678.9", [("", "y"), ("FONTE", " x ")]),
+        ("holders", "1", DAY, "100.0", []),
+        ("holdings", "1", None, "-1.0", []),
+    ]
+    written = next((tmp_path / "out/staging/daily").glob("*.csv")).read_text()
+    assert written.splitlines()[0].endswith(",fonte,_,FONTE_,a.b")
 
 
-def test_a_file_too_long_to_hold_is_still_whole_or_nothing(spark):
-    line_count = unpack.MAX_HELD_BLOCKS * unpack.BLOCK_LINES + 5
-    lines = [f"{number};{DAY};1;1" for number in range(line_count)]
+@pytest.mark.parametrize("listed_discards", [1000, 0])
+def test_a_file_of_many_blocks_is_still_whole_or_nothing(spark, monkeypatch, listed_discards):
+    monkeypatch.setattr(filings, "MAX_LISTED_DISCARDS", listed_discards)
+    lines = [f"{number};{DAY};1;1" for number in range(unpack.BLOCK_CHARACTERS)]
     files = {
         "inf_diario_fi_202301.zip": daily_archive(*lines),
         "inf_diario_fi_202302.zip": daily_archive(*lines, "1;2;3;4;5"),
@@ -76,6 +107,38 @@ def test_a_file_too_long_to_hold_is_still_whole_or_nothing(spark):
     read = unpacked.lines(schemas.DAILY_LINES)
     counts = read.groupBy("file_path", "cnpj_fundo").count().groupBy("file_path", "count").count()
     assert values(counts) == [("inf_diario_fi_202301.zip", 1, len(lines))]
+    assert values(unpacked.problems(), "file_path") == ["inf_diario_fi_202302.zip"]
+
+
+@pytest.mark.parametrize("later_line", ["3;4", '"3";4'])
+def test_a_quote_that_is_never_closed_rejects_the_file(spark, later_line):
+    text = DAILY_HEADER + '1;2\n"2;3\n' + f"{later_line}\n" * 50_000
+    files = {
+        "inf_diario_fi_202301.zip": archive({"a.csv": text}),
+        "inf_mensal_fi_202301.zip": archive({"carteira": text, "cotistas": text}),
+        "cda_fi_202301.zip": archive({"blc.csv": text}),
+        "perfil_mensal_fi_202301.csv": text.encode(),
+    }
+    audit = filings.audit_files(landed_files(spark, files))
+    outcome = "rejected", 0, "a quote is never closed"
+    assert values(audit, "status", "line_count", "reason") == [outcome] * 4
+
+
+@pytest.mark.parametrize("block_characters", [1, 7, 1000])
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_fields_survive_wherever_the_blocks_end(monkeypatch, block_characters, quoting):
+    monkeypatch.setattr(unpack, "BLOCK_CHARACTERS", block_characters)
+    chance, pieces = random.Random(0), [*'aé ;"\r\n%|q', "%3B"]
+    fields = ["".join(chance.choices(pieces, k=number % 5)) for number in range(3000)]
+    rows, text = [fields[first : first + 3] for first in range(0, 3000, 3)], io.StringIO()
+    csv.writer(text, delimiter=";", quoting=quoting).writerows(rows)
+    content = (text.getvalue() + '\n \r\n5" disk;"a"b\r""').encode("latin-1")
+    file = pa.record_batch({"path": ["a"], "dataset": [landing.PROFILE], "bytes": [content]})
+
+    *blocks, outcome = pa.Table.from_batches(unpack.unpack_files([file], True, None)).to_pylist()
+    lines = [line for b in blocks if b["line_count"] for line in b["records"].split("\n")]
+    read = [outcome["header"], *([*map(unquote, line.split(";"))] for line in lines)]
+    assert read == [*rows, ['5" disk', "ab"], [""]] and outcome["line_count"] == len(lines)
 
 
 def test_ingestion_needs_one_readable_daily_file(spark, tmp_path):

@@ -11,7 +11,7 @@ from lastro.plans.history import History
 from lastro.plans.star_schema import line_tables
 from lastro.queries import exposure, landed_files, performance, portfolios, segments
 from lastro.sources.tables import read_table
-from tests.support import data_folder, final_plan, values
+from tests.support import final_plan, values
 
 
 @pytest.fixture(autouse=True)
@@ -78,9 +78,17 @@ def test_a_fund_lookup_is_pushed_into_stored_facts(spark, odd_market):
     assert "EqualTo(cnpj,123)" in final_plan(one_fund.holdings)
 
 
-def test_only_a_file_too_small_to_fill_the_cores_is_shuffled_for_parsing(spark, odd_market):
-    assert "Exchange" not in final_plan(read_table(spark, odd_market, schemas.DAILY_LINES))
-    folder = data_folder("sf0.1")
-    spread = read_table(spark, folder, schemas.DAILY_LINES)
-    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, 4)
-    assert spread.count() == spark.read.parquet(f"{folder}/inf_diario.parquet").count()
+def test_a_window_is_pushed_into_the_scan_of_an_unpartitioned_table(spark, odd_market):
+    july = MonthWindow.ending(date(2024, 7, 1), 1)
+    (chosen,) = line_tables(spark, odd_market)([schemas.DAILY_LINES], july).values()
+    assert re.search(r"PushedFilters: \[[^]]*file_name,202407", final_plan(chosen))
+
+
+@pytest.mark.parametrize("query", [segments.curated_by_category, segments.enrich_quotes])
+def test_each_source_of_quotes_is_shuffled_by_fund_once(spark, odd_market, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(query(spark, odd_market))
+    # One join for the daily lines and one for the exchange's rows, side by side under the union.
+    above_union, _, below_union = plan.partition("Union")
+    assert (above_union.count("Join"), below_union.count("Join")) == (0, 2)
+    assert len(scans(plan, schemas.REGISTRY)) == 1

@@ -1,7 +1,9 @@
 """The monthly run from end to end, and its command line."""
 
 import json
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,8 @@ from lastro import cli, schemas
 from lastro.plans import ingest, publish, refresh
 from lastro.plans.star_schema import RunSettings
 from lastro.queries.exports import scratch_warehouse
+from lastro.sources.csv_layers import read_csv
+from lastro.storage import scratch_path
 from tests.landed import archive, daily_archive, landed_files, text_row, workbook
 from tests.support import raw_lines, values
 
@@ -37,7 +41,7 @@ def inputs(spark):
 
 def published_text(folder) -> dict:
     """The lines of each document, and of each CSV dataset whatever its files are called."""
-    text = {path.relative_to(folder): path.read_text() for path in folder.rglob("*.json")}
+    text = {path.relative_to(folder): path.read_text() for path in folder.glob("api/**/*.json")}
     for path in folder.rglob("*.csv"):
         dataset = path.parent.relative_to(folder)
         text[dataset] = sorted(text.get(dataset, []) + path.read_text().splitlines()[1:])
@@ -49,7 +53,14 @@ def test_a_restarted_run_equals_a_clean_run(spark, inputs, tmp_path, monkeypatch
         raise OSError("a made-up crash")
 
     warehouse, used, clean = scratch_warehouse(spark), tmp_path / "used", tmp_path / "clean"
-    refresh.full_refresh(*inputs, DECEMBER, str(used), warehouse)
+    files, registry = inputs
+    leaving = raw_lines(spark, schemas.REGISTRY, {"entry_no": 2, "cnpj": "2"})
+    refresh.full_refresh(files, registry.union(leaving), DECEMBER, str(used), warehouse)
+    # What a killed export leaves behind.
+    (used / "api.work/drafts-0").mkdir()
+    (used / "api.work/drafts-0/half").write_text('{"metadata":')
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    scratch_before = set(scratch.iterdir())
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(refresh, "write_curated", crash)
         patch.setattr(publish, "write_index", crash)
@@ -59,6 +70,8 @@ def test_a_restarted_run_equals_a_clean_run(spark, inputs, tmp_path, monkeypatch
 
     assert published_text(used) == published_text(clean)
     assert len(published_text(used)) == 7 + 3 + 2
+    assert {path.name for path in (used / "api").rglob("*")} == {"index.json", "funds", "1.json"}
+    assert set(scratch.iterdir()) == scratch_before
     by_category = spark.table(warehouse.table_name("curated_cotas_por_categoria", schemas.CURATED))
     assert values(by_category) == [
         ("2024-10-31", "A", 3, 300),
@@ -73,6 +86,36 @@ def test_a_restarted_run_equals_a_clean_run(spark, inputs, tmp_path, monkeypatch
     assert {"inf_diario_fim_202412.zip", "cda_fi_202410.zip"} < set(missing)
 
 
+def test_a_run_follows_its_reading_settings(spark, inputs, tmp_path):
+    latin = "CNPJ_FUNDO;DT_COMPTC;VL_QUOTA;VL_PATRIM_LIQ;OBS\n1;2024-12-03;1,5;1.000,5;ação"
+    unnamed = "CNPJ_FUNDO;DT_COMPTC;VL_MERC_POS_FINAL\n1;2024-10-31;1\n1;2024-10-31;2"
+    files = FILES | {
+        "a/inf_diario_fim_202412.zip": archive({"a.csv": latin.encode("latin-1")}),
+        "a/cda_fi_202410.zip": archive({"blc.csv": unnamed}),
+        "a/unlisted_202412.xlsx": FILES["a/quotes.xlsx"],
+    }
+    lenient = dict.fromkeys(["decimal_commas", "keep_undescribed", "source_columns"], True)
+    listed = ["a/quotes.xlsx", "absent.xlsx"]
+    run = replace(JANUARY, workbooks=listed, second_encoding="latin-1", **lenient)
+    outputs = refresh.export_local(landed_files(spark, files), inputs[1], run, str(tmp_path))
+
+    def staged(table):
+        return read_csv(spark, outputs.layers[schemas.STAGING][table], outputs.schemas[table])
+
+    assert values(staged(schemas.DAILY_FACT), "valor_cota", "patrimonio_liquido", "OBS") == [
+        (1.5, 1000.5, "ação"),
+        (2, 200, None),
+        (3, 300, None),
+        (4, 400, None),
+    ]
+    assert values(staged(schemas.HOLDINGS_FACT), "isin", "valor_mercado") == [(None, 3)]
+    missing = spark.read.parquet(f"{outputs.reports}/missing_files").where("file_month IS NULL")
+    assert values(missing, "file_name") == ["absent.xlsx"]
+
+    no_workbook = refresh.ingest_window(*inputs, replace(JANUARY, workbooks=[]), str(tmp_path))
+    assert set(values(no_workbook.quotes, "fonte")) == {"CVM"}
+
+
 def test_a_run_without_daily_files_or_catalog_settings_writes_no_layer(inputs, tmp_path):
     with pytest.raises(ValueError, match="Incomplete"):
         refresh.full_refresh(*inputs, JANUARY, str(tmp_path))
@@ -89,7 +132,9 @@ def test_the_command_line_exports_and_then_publishes(spark, tmp_path, capsys):
     output = ["--output", str(tmp_path / "out")]
     sources = ["--landing", str(tmp_path / "landing"), "--registry", str(tmp_path / "registry.csv")]
 
-    cli.main(["export-local", *sources, *output, "--run-date", "2025-01-01", "--no-exchange"])
+    (tmp_path / "landing/a/é 1+1.xlsx").write_bytes(FILES["a/quotes.xlsx"])
+    settings = ["--run-date", "2025-01-01", "--workbooks", "a/é 1+1.xlsx"]
+    cli.main(["export-local", *sources, *output, *settings])
     written = json.loads(capsys.readouterr().out)
     with open(f"{written['documents']}/index.json", encoding="utf-8") as index:
         entries = json.load(index)["funds"]
@@ -98,4 +143,4 @@ def test_the_command_line_exports_and_then_publishes(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         cli.main(["publish", *output, "--staging-namespace", "cli_staging"])
     cli.main(["publish", *output, "--staging-namespace", "cli_a", "--curated-namespace", "cli_b"])
-    assert values(spark.table("cli_a.fato_cota_diaria"), "valor_cota") == [1, 2, 3, 9]
+    assert values(spark.table("cli_a.fato_cota_diaria"), "valor_cota") == [1, 2, 3, 4, 9]
