@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lastro.functions.dates import month_of
 from lastro.functions.numbers import relative_change
 from lastro.operators.dimensions import only_registered, with_fund_attributes
 from lastro.operators.facts import QUOTE_VALUES
@@ -132,19 +133,26 @@ class CuratedTable:
 
 
 class ReturnsTable:
-    """Each fund-day's current NAV and return. A late or corrected quote revises the next, too."""
+    """Each fund-day's current NAV and return. A late or corrected quote revises the next, too.
+
+    A small partition of its own lists the months in which each fund has quotes. With it, a delivery
+    reads only its own months and the nearest ones before and after, however far away those are.
+    """
 
     SCHEMA = (
         "cnpj string, data_cotacao date, valor_cota double, previous_date date, "
-        "retorno_pct double, line_id bigint"
+        "retorno_pct double, line_id bigint, is_month boolean"
     )
+    _MONTH_LIST = 0
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = MergedTable(spark, path, self.SCHEMA, month_partition("data_cotacao"))
+        month = month_partition("data_cotacao")
+        partition = F.when(F.col("is_month"), self._MONTH_LIST).otherwise(month)
+        self.table = MergedTable(spark, path, self.SCHEMA, partition)
 
     def read(self) -> DataFrame:
         """The stored returns."""
-        return self.table.read().drop("line_id")
+        return self.table.read().where(~F.col("is_month")).drop("line_id", "is_month")
 
     def merge(self, delivery: str, quotes: DataFrame, funds: DataFrame | None = None) -> bool:
         """Take in watched funds' valid quotes by ``line_id``, rewriting the months that change."""
@@ -152,13 +160,35 @@ class ReturnsTable:
             F.max("line_id").alias("line_id"), F.max_by("valor_cota", "line_id").alias("valor_cota")
         )
         with materialized(only_registered(last_filed, funds), "quotes") as delivered:
-            return self.table.upsert(delivery, self._revisions(delivered), FUND_DAY)
+            listed = self.table.read([self._MONTH_LIST]).select(*FUND_DAY)
+            touched = delivered.select("cnpj", month_of("data_cotacao")).toDF(*FUND_DAY).distinct()
+            nearby = self.table.read(self._months_around(touched, listed))
+            revised = self._revisions(delivered, nearby).withColumn("is_month", F.lit(False))
+            new_months = touched.join(listed, list(FUND_DAY), "left_anti")
+            rows = revised.unionByName(
+                new_months.withColumn("is_month", F.lit(True)), allowMissingColumns=True
+            )
+            return self.table.upsert(delivery, rows, [*FUND_DAY, "is_month"])
 
-    def _revisions(self, quotes: DataFrame) -> DataFrame:
+    @staticmethod
+    def _months_around(touched: DataFrame, listed: DataFrame) -> list[int]:
+        """The touched months, and those next to them among the months of the same fund."""
+        months = (
+            touched.withColumn("is_touched", F.lit(True))
+            .union(listed.withColumn("is_touched", F.lit(False)))
+            .groupBy("cnpj", month_partition("data_cotacao").alias("month"))
+            .agg(F.max("is_touched").alias("is_touched"))
+        )
+        adjacent = Window.partitionBy("cnpj").orderBy("month").rowsBetween(-1, 1)
+        needed = months.withColumn("needed", F.max("is_touched").over(adjacent)).where("needed")
+        return needed.agg(F.collect_set("month")).first()[0]
+
+    @staticmethod
+    def _revisions(quotes: DataFrame, nearby: DataFrame) -> DataFrame:
         """The returns of the quotes that are new or win their day, and of the days after those."""
         quote = (*FUND_DAY, "line_id", "valor_cota")
         delivered = quotes.select(*quote, F.lit(True).alias("is_new"))
-        stored = self.table.read().select(*quote, F.lit(False).alias("is_new"))
+        stored = nearby.select(*quote, F.lit(False).alias("is_new"))
         starts = delivered.groupBy("cnpj").agg(F.min("data_cotacao").alias("start"))
         # All of a fund's history before its first new quote shares a slot, which the last day wins.
         slot = F.when(F.col("data_cotacao") >= F.col("start"), F.col("data_cotacao"))

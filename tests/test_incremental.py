@@ -6,6 +6,7 @@ import pytest
 
 from lastro import storage
 from lastro.plans.incremental import CuratedTable, HoldingsTable, QuoteTable, ReturnsTable
+from lastro.sinks.merged_table import MergedTable
 from tests.support import funds_table, holdings_table, quotes_table, values
 
 JAN, FEB, MAR = "2024-01-31", "2024-02-29", "2024-03-31"
@@ -86,3 +87,22 @@ def test_late_and_corrected_quotes_revise_the_following_return(spark, tmp_path):
     assert deliver((7, JAN, 1))[:2] == [(JAN, None, 0), (FEB, JAN, 100)]
     assert deliver((8, MAR, 8))[1:] == [(FEB, JAN, 100), (MAR, FEB, 300), ("2025-06-30", MAR, -50)]
     assert deliver((9, FEB, 4), (1, MAR, 99))[1:3] == [(FEB, JAN, 300), (MAR, FEB, 100)]
+
+
+def test_a_quote_reads_only_its_own_and_the_neighbouring_months(spark, tmp_path, monkeypatch):
+    stored, months_read, read = ReturnsTable(spark, str(tmp_path)), set(), MergedTable._read
+    history = [("1", f"2024-{month:02d}-15", 1) for month in (1, 2, 6, 10, 11)]
+    history += [("2", f"2024-{month:02d}-15", 1) for month in range(1, 13)]
+    stored.merge("history", quotes_table(spark, *((*q, 1, 0, "CVM", 1) for q in history)))
+
+    def watched_read(table, folders):
+        folders = list(folders)
+        months_read.update(int(folder.rpartition("=")[2]) for folder in folders)
+        return read(table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(MergedTable, "_read", watched_read)
+        stored.merge("late", quotes_table(spark, ("1", "2024-06-15", 2, 1, 0, "CVM", 2)))
+    assert months_read - {0} == {202402, 202406, 202410}
+    moved = values(stored.read().where("retorno_pct <> 0"), "data_cotacao", "retorno_pct")
+    assert moved == [("2024-06-15", 100), ("2024-10-15", -50)]

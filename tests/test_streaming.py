@@ -91,6 +91,21 @@ def test_a_late_line_never_displaces_the_snapshot(spark, tmp_path, daily, crash)
     assert values(job.read(), "cnpj", "valor_cota", "lines_seen") == [("1", 1, 3), ("9", 6, 2)]
 
 
+def test_a_snapshot_batch_writes_only_its_funds_until_the_table_is_compacted(spark, tmp_path, daily):
+    job = jobs.SnapshotStream(spark, str(tmp_path / "job"), compact_every=3)
+
+    def stored_after(*quotes):
+        daily.add_quotes(*quotes)
+        job.start(daily.stream()).awaitTermination()
+        return values(job.table.read(), "batch", "cnpj")
+
+    assert stored_after((1, "1", JAN, "1"), (2, "2", JAN, "2")) == [(0, "1"), (0, "2")]
+    assert stored_after((3, "1", FEB, "3")) == [(0, "1"), (0, "2"), (1, "1")]
+    assert stored_after((4, "3", FEB, "4")) == [(2, "1"), (2, "2"), (2, "3")]
+    assert values(job.read(), "cnpj", "valor_cota") == [("1", 3), ("2", 2), ("3", 4)]
+    assert job.table.deliveries() == ["2"]
+
+
 def test_returns_are_revised_across_a_restart(spark, tmp_path, daily, funds, crash):
     job = jobs.ReturnsStream(spark, str(tmp_path / "job"))
     daily.add_quotes((1, "1", JAN, "1"), (2, "1", MAR, "4"), (3, "9", MAR, "4"))
