@@ -27,7 +27,10 @@ _BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
 _MAX_REMEMBERED_BYTES = 64 << 20
 # What Python needs to remember a fragment, besides the bytes of its text and ids.
 _BYTES_PER_ENTRY = 120
-_FRAGMENTS_PER_CALL = 4096
+
+# A byte-level vocabulary spells the bytes that have no visible character with those from 256 on.
+_VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_STAND_INS = {byte: n for n, byte in enumerate(sorted(set(range(256)) - _VISIBLE_BYTES), 256)}
 
 
 def cut_into_pieces(
@@ -71,6 +74,7 @@ class FragmentEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -87,14 +91,18 @@ class FragmentEncoder:
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
         new = [fragment for fragment in fragments if fragment not in self._known]
-        for first in range(0, len(new), _FRAGMENTS_PER_CALL):
-            asked = new[first : first + _FRAGMENTS_PER_CALL]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            ids = [struct.pack(f"<{len(answer)}I", *answer.ids) for answer in answers]
-            self._known.update(zip(asked, ids))
-            self._known_bytes += sum(map(len, asked + ids)) + _BYTES_PER_ENTRY * len(asked)
+        ids = [struct.pack(f"<{len(own)}I", *own) for own in map(self._tokenize, new)]
+        self._known.update(zip(new, ids))
+        self._known_bytes += sum(map(len, new + ids)) + _BYTES_PER_ENTRY * len(new)
         return pa.array(list(map(self._known.get, fragments)), pa.large_binary())
 
+    def _tokenize(self, fragment: str) -> list[int]:
+        if not fragment.removeprefix(" ").isalpha():
+            return self._tokenizer.encode(fragment, add_special_tokens=False).ids
+        # A single word needs no splitting, which is half of the tokenizer's work.
+        spelled = fragment.encode().decode("latin-1").translate(_STAND_INS)
+        return [token.id for token in self._model.tokenize(spelled)]
+
 
 def _require_plain_byte_level(definition: dict) -> None:
     splitter = definition["pre_tokenizer"] or {}
