@@ -80,7 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-date", required=True, type=date.fromisoformat, help="YYYY-MM-DD")
     run.add_argument("--months", type=int, default=RunSettings.months, help="months of history")
     run.add_argument("--skipped-months", type=int, default=0, help="recent months to leave out")
-    run.add_argument("--no-exchange", dest="with_exchange", action="store_false", help="no workbook")
+    run.add_argument("--no-exchange", dest="with_exchange", action="store_false", help="skip B3")
     run.add_argument("--workbooks", nargs="*", help="load only these, by path within the landing")
     run.add_argument("--second-encoding", help="for members that are not UTF-8, such as latin-1")
     run.add_argument("--decimal-commas", action="store_true", help="accept 1.234,56 in all filings")

@@ -20,7 +20,7 @@ def type_weights(holdings: DataFrame) -> DataFrame:
 
 
 def profile_vectors(weights: DataFrame) -> DataFrame:
-    """One row per fund, with the sparse vector ``features`` that has a coordinate for every type."""
+    """One row per fund, with the sparse vector ``features``: a coordinate for every type."""
     types = number_rows(weights.select("tipo_ativo").distinct(), [], ["tipo_ativo"], "type_no")
     entry = F.struct(
         (F.col("type_no") - 1).alias("indices"), F.round("weight", STABLE_PLACES).alias("values")

@@ -127,7 +127,7 @@ def fund_index(star: StarSchema) -> DataFrame:
 
 
 def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Whether each fund of either list was ``added``, ``removed``, ``changed`` or is ``unchanged``."""
+    """Each fund of either list, as ``added``, ``removed``, ``changed`` or ``unchanged``."""
     before, after = (
         funds.select("cnpj", F.struct(*FUND_ATTRIBUTES).alias(name))
         for funds, name in ((earlier, "before"), (later, "after"))

@@ -22,7 +22,7 @@ class StarSchema:
     holders: DataFrame
 
     def stored(self, *tables: str) -> "StarSchema":
-        """The named tables, or all, computed once for a job that feeds several outputs from them."""
+        """The named tables, or all, computed once for a job that feeds several outputs."""
         chosen = {name: getattr(self, name) for name in tables or vars(self)}
         return replace(self, **for_each_table(chosen, lambda name, rows: materialize(rows, name)))
 

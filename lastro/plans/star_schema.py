@@ -55,7 +55,8 @@ def build_star_schema(source: LineSource, registry: DataFrame, run: RunSettings)
     lines = source([*tables, schemas.EXCHANGE_ROWS] if run.with_exchange else tables, run.window)
 
     exchange = conform.exchange_quotes(lines[schemas.EXCHANGE_ROWS]) if run.with_exchange else None
-    daily, number = lines[schemas.DAILY_LINES], locale_number if run.decimal_commas else plain_number
+    daily = lines[schemas.DAILY_LINES]
+    number = locale_number if run.decimal_commas else plain_number
     filings = conform.daily_filings(daily, *conform.extras_of(daily), number=number)
     quotes = facts.daily_fact(filings, exchange, funds)
     if monthly_source.primary_files(lines).isEmpty():

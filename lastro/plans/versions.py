@@ -3,7 +3,7 @@
 Late and refiled lines change figures that were already reported. Versions make that visible.
 """
 
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ def store_version(
 
     They go to ``<folder>/<run date>``, one partition each. Other versions are not touched.
     """
-    has_landed = F.col("landed_at") < datetime.combine(run_date + timedelta(1), time(), timezone.utc)
+    has_landed = F.col("landed_at") <= datetime.combine(run_date, time.max, timezone.utc)
     in_window = MonthWindow.ending(run_date, months).has_file()
     quotes = facts.attributed_daily_fact(
         conform.daily_filings(daily_lines.where(has_landed & in_window)),

@@ -104,7 +104,9 @@ GROUP BY cnpj, data_cotacao HAVING first_nav <> last_nav
 """
 
 
-def quarantine_daily_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_daily_lines(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the daily lines that do not reach the fact to a quarantine table, and return them.
 
     Without the path ``output``, the table lasts only as long as the application.

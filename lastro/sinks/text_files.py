@@ -114,7 +114,7 @@ def _write_range(
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, pa.Buffer]]:
-    """For each file in a batch: its name, its first and last section, and its lines in one piece."""
+    """For each file in a batch: its name, its first and last section, and its joined lines."""
     if batch["text"].null_count:
         raise ValueError("A line has no text.")
     names, sections = pc.run_end_encode(batch["name"]), batch["section"].to_numpy()
@@ -126,7 +126,8 @@ def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, pa.Buffer]]:
     _, offsets, content = lines.buffers()
     starts = np.frombuffer(offsets, np.int32, len(lines) + 1)
     for name, (first, end) in zip(names.values.to_pylist(), pairwise([0, *ends])):
-        yield name, int(sections[first]), int(sections[end - 1]), content[starts[first] : starts[end]]
+        own = content[starts[first] : starts[end]]
+        yield name, int(sections[first]), int(sections[end - 1]), own
 
 
 def _join_parts(

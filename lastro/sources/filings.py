@@ -71,7 +71,7 @@ class Filings:
             f"place_{number}": (F.array_position(header, title) - 1).cast("int")
             for number, title in enumerate(titles)
         }
-        found = [F.get(fields, at).alias(name) for at, name in zip(places, [*names, *extra_headers])]
+        found = [F.get(fields, at).alias(n) for at, n in zip(places, [*names, *extra_headers])]
         columns = found[: len(names)]
         if extra_headers:
             columns.append(F.struct(*found[len(names) :]).alias(schemas.EXTRAS))

@@ -210,7 +210,8 @@ def _checked_blocks(table: str, stream: BinaryIO, encoding: str) -> Iterator[dic
     for block in _blocks(table, _csv_records(stream, encoding)):
         if not block["header"]:
             raise ValueError(f"{stream.name} has no header")
-        if b";" * len(block["header"]) in block["records"].encode().translate(None, _NOT_SEPARATORS):
+        separators = block["records"].encode().translate(None, _NOT_SEPARATORS)
+        if b";" * len(block["header"]) in separators:
             raise ValueError(f"{stream.name} has a line with more fields than its header")
         yield block
 
@@ -226,7 +227,7 @@ def _blocks(table: str, runs: Iterator[str]) -> Iterator[dict]:
 
 
 def _csv_records(stream: BinaryIO, encoding: str) -> Iterator[str]:
-    """The non-blank records of a CSV text, in runs, each record escaped and ended by a line feed."""
+    """The non-blank records of a CSV text, in runs, each escaped and ended by a line feed."""
     unfinished, is_in_quotes = "", False
     for lines in _whole_lines(io.TextIOWrapper(stream, encoding, newline="")):
         escaped, is_in_quotes = _unquoted(lines.replace("%", "%25"), is_in_quotes)

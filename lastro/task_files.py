@@ -1,4 +1,4 @@
-"""File access from inside tasks, for the few files that Spark's readers and writers cannot handle."""
+"""File access from inside tasks, for the few files that Spark itself cannot read or write."""
 
 import os
 import sys

@@ -261,7 +261,8 @@ def test_a_registry_change_touches_only_the_funds_concerned(spark, tmp_path, mon
     used, clean = tmp_path / "used", tmp_path / "clean"
     export(spark, used, "5", IDLE, LARGE)
     (used / "funds/7.json").write_text("not the job's own")
-    withdrawn, unchanged = (used / "funds/5.json").read_bytes(), (used / f"funds/{IDLE}.json").stat()
+    withdrawn = (used / "funds/5.json").read_bytes()
+    unchanged = (used / f"funds/{IDLE}.json").stat()
     star = dashboard_facts(spark, {FUND: NAME, LARGE: None, IDLE: NAME})
     with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
         patch.setattr(publish, "write_index", crash)

@@ -91,7 +91,7 @@ def test_a_late_line_never_displaces_the_snapshot(spark, tmp_path, daily, crash)
     assert values(job.read(), "cnpj", "valor_cota", "lines_seen") == [("1", 1, 3), ("9", 6, 2)]
 
 
-def test_a_snapshot_batch_writes_only_its_funds_until_the_table_is_compacted(spark, tmp_path, daily):
+def test_a_snapshot_batch_writes_only_its_funds_until_compaction(spark, tmp_path, daily):
     job = jobs.SnapshotStream(spark, str(tmp_path / "job"), compact_every=3)
 
     def stored_after(*quotes):
