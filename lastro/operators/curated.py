@@ -17,8 +17,8 @@ _SMALLEST_BASE = 0.005
 
 def enriched_quotes(quotes: DataFrame, funds: DataFrame | None) -> DataFrame:
     """Every daily quote with its fund's attributes, which are null for unregistered funds."""
-    narrow = quotes.select(*FUND_DAY, "valor_cota", "patrimonio_liquido", "fonte")
-    return with_fund_attributes(narrow, funds, *FUND_ATTRIBUTES)
+    enriched = with_fund_attributes(quotes, funds, *FUND_ATTRIBUTES)
+    return enriched.select(*FUND_DAY, "valor_cota", "patrimonio_liquido", "fonte", *FUND_ATTRIBUTES)
 
 
 def by_segment(quotes: DataFrame, funds: DataFrame | None, attribute: str) -> DataFrame:
