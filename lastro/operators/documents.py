@@ -108,14 +108,21 @@ def fund_overviews(star: StarSchema) -> DataFrame:
 
 def index_entries(star: StarSchema) -> DataFrame:
     """Every fund with the path of its document and its record counts."""
-    daily = star.quotes.groupBy("cnpj").agg(F.count("*").alias("daily_records"))
-    holders = star.holders.groupBy("cnpj").agg(F.count("*").alias("cotistas_records"))
-    invested = star.holdings.select("cnpj").distinct().withColumn("has_carteira", F.lit(True))
+    facts = enumerate((star.quotes, star.holders, star.holdings))
+    tagged = (rows.select("cnpj", F.lit(number).alias("fact")) for number, rows in facts)
+    quotes, holders, positions = (F.count_if(F.col("fact") == number) for number in range(3))
+    counts = (
+        reduce(DataFrame.union, tagged)
+        .groupBy("cnpj")
+        .agg(
+            quotes.alias("daily_records"),
+            holders.alias("cotistas_records"),
+            (positions > 0).alias("has_carteira"),
+        )
+    )
     return (
         star.funds.withColumn("dataset_path", F.format_string(f"{FUNDS_FOLDER}/%s.json", "cnpj"))
-        .join(daily, "cnpj", "left")
-        .join(holders, "cnpj", "left")
-        .join(invested, "cnpj", "left")
+        .join(counts, "cnpj", "left")
         .fillna({"daily_records": 0, "cotistas_records": 0, "has_carteira": False})
     )
 

@@ -3,12 +3,19 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastro.functions.dates import month_of
 from lastro.functions.numbers import total
 
+# What control totals look at: its type, and the columns that can stand for it, the preferred first.
+_ROLES = {
+    "fund": ("string", ["cnpj"]),
+    "day": ("date", ["data_cotacao", "data_referencia"]),
+    "amount": ("double", ["valor_mercado", "patrimonio_liquido"]),
+}
+
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, even an empty one: its rows, funds, date range and summed amount.
@@ -16,7 +23,21 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     A figure is null where the table has no column for it. ``zero_led_ids`` counts the rows whose
     fund id starts with 0, which a reader that took ids for numbers would have damaged.
     """
-    return reduce(DataFrame.union, (_totals(name, rows) for name, rows in tables.items()))
+    stacked = reduce(DataFrame.union, (_measured(name, rows) for name, rows in tables.items()))
+    has_fund = F.col("has_fund")
+    figures = {
+        "row_count": F.count_if("is_row"),
+        "funds": F.when(has_fund & F.col("has_day"), F.count_distinct("fund")),
+        "zero_led_ids": F.when(has_fund, F.count_if(F.col("fund").startswith("0"))),
+        "first_date": F.min("day"),
+        "last_date": F.max("day"),
+        "amount": F.when(F.col("has_amount"), total("amount")),
+    }
+    return (
+        stacked.groupBy("table_name", *(f"has_{role}" for role in _ROLES))
+        .agg(*(figure.alias(label) for label, figure in figures.items()))
+        .select("table_name", *figures)
+    )
 
 
 def layer_totals(layers: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
@@ -53,23 +74,13 @@ def monthly_fact_totals(facts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, (totals(name, rows) for name, rows in facts.items()))
 
 
-def _totals(name: str, rows: DataFrame) -> DataFrame:
-    def first_present(*names: str) -> str | None:
-        return next((name for name in names if name in rows.columns), None)
-
-    def missing(kind: str) -> Column:
-        return F.lit(None).cast(kind)
-
-    fund = first_present("cnpj")
-    day = first_present("data_cotacao", "data_referencia")
-    amount = first_present("valor_mercado", "patrimonio_liquido")
-    figures = {
-        "table_name": F.lit(name),
-        "row_count": F.count("*"),
-        "funds": F.count_distinct(fund) if fund and day else missing("bigint"),
-        "zero_led_ids": F.count_if(F.col(fund).startswith("0")) if fund else missing("bigint"),
-        "first_date": F.min(F.col(day).cast("date")) if day else missing("date"),
-        "last_date": F.max(F.col(day).cast("date")) if day else missing("date"),
-        "amount": total(F.col(amount).cast("double")) if amount else missing("double"),
-    }
-    return rows.agg(*(figure.alias(label) for label, figure in figures.items()))
+def _measured(name: str, rows: DataFrame) -> DataFrame:
+    """A table's rows in the form that all share, and a blank one in case there are none."""
+    described, values, blanks = [F.lit(name).alias("table_name")], [], []
+    for role, (kind, candidates) in _ROLES.items():
+        column = next((column for column in candidates if column in rows.columns), None)
+        described.append(F.lit(column is not None).alias(f"has_{role}"))
+        blanks.append(F.lit(None).cast(kind))
+        values.append((F.col(column).cast(kind) if column else blanks[-1]).alias(role))
+    blank = rows.sparkSession.range(1, numPartitions=1).select(*described, F.lit(False), *blanks)
+    return rows.select(*described, F.lit(True).alias("is_row"), *values).union(blank)

@@ -15,7 +15,7 @@ from lastro.operators.monthly_source import PRIMARY_TABLES
 from lastro.operators.star import StarSchema
 from lastro.plans import ingest, publish
 from lastro.plans.star_schema import RunSettings, build_star_schema
-from lastro.schemas import CURATED, DAILY_LINES, STAGING
+from lastro.schemas import CURATED, DAILY_LINES, SEGMENT_DIMENSIONS, STAGING
 from lastro.session import run_together
 from lastro.sinks.datasets import write_report
 from lastro.sinks.warehouse import Warehouse
@@ -60,13 +60,16 @@ def full_refresh(
     documents_folder = f"{folder}/api"
     generated_at = datetime.combine(run.run_date, SCHEDULED_TIME)
     star = ingest_window(files, registry, run, folder)
-    _, curated_tables, _ = run_together(
+    staging = star.tables()
+    written, curated_tables, _ = run_together(
         files.sparkSession,
-        lambda: publish.write_layer(star.tables(), folder, STAGING),
+        lambda: publish.write_layer(staging, folder, STAGING),
         lambda: write_curated(star.quotes, star.funds, folder),
         lambda: publish.export_documents(star.for_dashboard(), documents_folder, generated_at),
     )
-    layers = {STAGING: star.tables(), CURATED: curated_tables}
+    # Reading a sorted list back is cheaper than sorting it again.
+    staging |= {name: written[name] for name in SEGMENT_DIMENSIONS}
+    layers = {STAGING: staging, CURATED: curated_tables}
     if publish_tables:
         warehouse.load_all(files.sparkSession, layers)
 

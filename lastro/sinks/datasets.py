@@ -43,6 +43,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 def write_report(findings: DataFrame, path: str, subject: str) -> DataFrame:
     """Overwrite a table of findings, and log a warning that points to it unless it is empty."""
     stored = write_parquet(findings, path)
-    if count := stored.count():
+    # Counting reads only the files' footers, so one task does it without a shuffle.
+    if count := stored.coalesce(1).count():
         log.warning("%s: %d, listed in %s", subject, count, path)
     return stored
