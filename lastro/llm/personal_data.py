@@ -3,6 +3,9 @@
 Everything here is a column expression. A *mention* is a match in a text. Its *identity* is what all
 mentions of one entity have in common, such as a telephone number's digits. A *surrogate* replaces
 an identity, and is written back in the format of each mention.
+
+Each word of a person's name is a mention of its own. A text introduces a surname by a given name or
+a title, and from that it is known wherever else it stands in the same text.
 """
 
 import hmac
@@ -25,13 +28,17 @@ GIVEN_NAMES = {
 }
 _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _TITLES = "Mr Mrs Ms Miss Dr Prof Sr Sra Herr Frau Mme".split()
+# Lower-case words that may stand before a surname.
+_PARTICLES = "da das de del della der di do dos du la le van von".split()
 # Endings by which a surname shows its bearer's gender.
 _GENDERED_ENDINGS = "ова ева ина ская ов ев ин ский ος ης ας ου ska ski ová".split()
 
 # Characters that match a pattern are replaced from the alphabet beside it; the first match counts.
 # Keeping vowels and consonants apart keeps names pronounceable.
+_DIGITS = ((r"[0-9]", "0123456789"),)
+_HEX_DIGITS = (*_DIGITS, (r"[a-f]", "abcdef"))
 _ALPHABETS = (
-    (r"[0-9]", "0123456789"),
+    *_DIGITS,
     (r"[аеёиоуыэюя]", "аеиоу"),
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфхш"),
     (r"[αεηιουωάέήίόύώ]", "αεηιο"),
@@ -44,54 +51,80 @@ _ATTEMPTS_IN_SHAPE = 6
 
 _WORD_CHARACTERS = r"\p{LC}0-9"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_GIVEN = f"(?:{'|'.join(_ALL_GIVEN_NAMES)})"
-_SURNAME = r"(?:\p{Lu}['’]|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-_PATTERNS = {
+_HEXTET = r"[0-9a-f]{1,4}+"
+# The kinds that are known by their form.
+_FORMS = {
     "email": rf"[{_WORD_CHARACTERS}][{_WORD_CHARACTERS}._%+-]{{0,63}}+"
     rf"@(?:[{_WORD_CHARACTERS}-]{{1,63}}+\.){{1,8}}\p{{LC}}{{2,24}}+",
+    "iban": r"[A-Z]{2}\d{2}(?:[A-Z\d]{4}\d{7}[A-Z\d]{0,19}+"
+    r"| [A-Z\d]{4} \d{4}(?= \d)(?: (?![A-Z]{4})[A-Z\d]{4}){0,5}(?: [A-Z\d]{0,2}\d)?)",
     "card": r"\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": r"(?i:(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}"
+    rf"(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}))(?!\.\d)",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,3}\) ?\d{3,5}|\d{3}[ .-]\d{3})[ .-]\d{4}"
     r"|\+\d(?:[ .()-]{0,2}\d){7,14}",
-    "person": rf"{_GIVEN}(?: {_GIVEN}){{0,2}}(?: {_SURNAME})?(?! {_SURNAME})"
-    rf"|{_GIVEN}(?: {_SURNAME})?"
-    rf"|(?:{'|'.join(_TITLES)})\.? (?!{_GIVEN}(?!\p{{LC}})){_SURNAME}",
 }
+_BEFORE, _AFTER = rf"(?<![{_WORD_CHARACTERS}])", rf"(?![{_WORD_CHARACTERS}])"
+_GIVEN = f"(?:{'|'.join(_ALL_GIVEN_NAMES)})"
+_TITLE = f"(?:{'|'.join(_TITLES)})"
+_NAME_WORD = rf"(?!{_TITLE}{_AFTER})(?:\p{{Lu}}['’]|Ma?c)?\p{{Lu}}\p{{Ll}}{{1,30}}+"
+_INITIALS_AND_PARTICLES = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(_PARTICLES)}) ){{0,2}}"
+_INTRODUCTION = (
+    rf"(?:{_GIVEN}|{_TITLE}\.?)(?: {_INITIALS_AND_PARTICLES}{_NAME_WORD}(?:-{_NAME_WORD})?){{1,4}}"
+)
 
 
-def _standing_alone(*kinds: str) -> str:
-    alternatives = "|".join(_PATTERNS[kind] for kind in kinds)
-    return rf"(?<![{_WORD_CHARACTERS}])(?:{alternatives})(?![{_WORD_CHARACTERS}])"
+def _standing_alone(*patterns: str) -> str:
+    return f"{_BEFORE}(?:{'|'.join(patterns)}){_AFTER}"
 
 
-MENTION = _standing_alone(*_PATTERNS)
+def _capitalised(*patterns: str) -> str:
+    """:func:`_standing_alone` for patterns that start with a capital, which is tested first."""
+    return r"(?=\p{Lu})" + _standing_alone(*patterns)
 
 
 def has_mention(text: Column) -> Column:
-    """Whether ``MENTION`` occurs in a text, with cheap tests first; false if the text is null."""
+    """Whether a text has any personal data, with cheap tests first; false if the text is null."""
+    numeric = (pattern for kind, pattern in _FORMS.items() if kind != "email")
     found = (
-        (text.contains("@") & text.rlike(_standing_alone("email")))
-        | (text.rlike(r"\d") & text.rlike(_standing_alone("card", "ssn", "ip", "phone")))
-        | text.rlike(r"(?=\p{Lu})" + _standing_alone("person"))
+        (text.contains("@") & text.rlike(_standing_alone(_FORMS["email"])))
+        | (text.rlike(r"[\d:]") & text.rlike(_standing_alone(*numeric)))
+        | text.rlike(_capitalised(_GIVEN, _INTRODUCTION))
     )
     return F.coalesce(found, F.lit(False))
 
 
+def introduced_names(text: Column) -> Column:
+    """The distinct name words, other than known given names, that follow a given name or title."""
+    introductions = F.regexp_extract_all(text, F.lit(_capitalised(_INTRODUCTION)), 0)
+    words = F.lit(_standing_alone(_NAME_WORD))
+    found = F.regexp_extract_all(F.array_join(introductions, " "), words, 0)
+    return F.array_except(found, F.split(F.lit(" ".join(_ALL_GIVEN_NAMES)), " "))
+
+
+def mention_pattern(names: Column) -> Column:
+    """What matches the mentions in a text that introduces ``names``, in capitals too."""
+    own = F.concat(names, F.transform(names, lambda name: F.upper(name)))
+    forms = _standing_alone(*_FORMS.values())
+    opening = F.lit(rf"{forms}|(?=\p{{Lu}}){_BEFORE}(?:{_GIVEN}")
+    return F.concat(F.concat_ws("|", opening, own), F.lit(f"){_AFTER}"))
+
+
 def kind_of(mention: Column) -> Column:
-    """Which kind of personal data a match of ``MENTION`` is."""
-    return F.coalesce(
-        *(F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _PATTERNS.items())
-    )
+    """Which kind of personal data a match of :func:`mention_pattern` is."""
+    forms = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in _FORMS.items())
+    return F.coalesce(*forms, F.lit("person"))
 
 
 def identity_of(kind: Column, mention: Column) -> Column:
-    """What a mention has in common with others of its entity. For a person, the surname if any."""
-    last_word = F.substring_index(mention, " ", -1)
+    """What a mention has in common with others of its entity; null for a known given name."""
     national_digits = F.regexp_replace(mention, r"^\+\d{1,3}(?=\D)|\D", "")
     return (
-        F.when(kind == "person", F.when(~last_word.isin(_ALL_GIVEN_NAMES), F.lower(last_word)))
-        .when(kind.isin("email", "ip"), F.lower(mention))
+        F.when(kind == "person", F.when(~mention.isin(_ALL_GIVEN_NAMES), F.lower(mention)))
+        .when(kind.isin("email", "ip", "ipv6"), F.lower(mention))
+        .when(kind == "iban", F.replace(mention, F.lit(" "), F.lit("")))
         .when(kind == "phone", F.right(national_digits, F.lit(10)))
         .otherwise(national_digits)
     )
@@ -100,8 +133,8 @@ def identity_of(kind: Column, mention: Column) -> Column:
 def proposal(kind: Column, identity: Column, seed: Column, attempt: Column) -> Column:
     """A surrogate in the shape of ``identity``, drawn from the secret ``seed``.
 
-    An address keeps its top-level domain, a surname its gendered ending, and a card its network's
-    digit and a valid check digit.
+    An e-mail address keeps its top-level domain, an IPv6 address its first group and a surname its
+    gendered ending. A card keeps its network and an IBAN its letters, both with valid check digits.
     """
     crowding = (attempt / _ATTEMPTS_IN_SHAPE).cast("int")
     ending = (
@@ -118,25 +151,19 @@ def proposal(kind: Column, identity: Column, seed: Column, attempt: Column) -> C
     account = _scrambled(F.substr(identity, F.lit(3)), seed)
     return (
         F.when(kind == "ip", _address(identity, seed, crowding > 0))
+        .when(kind == "ipv6", _long_address(identity, seed, crowding > 0))
+        .when(kind == "iban", _bank_account(identity, seed))
         .when(kind == "card", _with_check_digit(F.concat(F.substring(identity, 1, 1), account)))
         .otherwise(F.concat(_scrambled(stem, seed), ending))
     )
 
 
 def rendered(kind: Column, mention: Column, surrogate: Column, key: bytes) -> Column:
-    """A mention with its surrogate written in, keeping its case, punctuation and any title."""
+    """A mention with its surrogate written in, keeping its case and punctuation."""
     given_names = F.str_to_map(F.lit(",".join(map(":".join, _given_name_swaps(key)))))
-    words = F.split(mention, " ")
-
-    def name_part(word: Column, place: Column) -> Column:
-        surname = F.when(place == F.size(words) - 1, _cased_like(word, surrogate))
-        return F.coalesce(F.try_element_at(given_names, word), surname, word)
-
-    return (
-        F.when(kind == "person", F.array_join(F.transform(words, name_part), " "))
-        .when(kind.isin("email", "ip"), _cased_like(mention, surrogate))
-        .otherwise(_with_last_digits(mention, surrogate))
-    )
+    spelt = F.coalesce(F.try_element_at(given_names, mention), _cased_like(mention, surrogate))
+    numbered = _with_last_digits(mention, F.regexp_replace(surrogate, r"\D", ""))
+    return F.when(kind.isin("person", "email", "ip", "ipv6"), spelt).otherwise(numbered)
 
 
 def _given_name_swaps(key: bytes) -> list[tuple[str, str]]:
@@ -156,9 +183,9 @@ def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
-def _scrambled(text: Column, seed: Column) -> Column:
+def _scrambled(text: Column, seed: Column, alphabets: tuple = _ALPHABETS) -> Column:
     def replace(character: Column, place: Column) -> Column:
-        matching = (F.when(character.rlike(pattern), letters) for pattern, letters in _ALPHABETS)
+        matching = (F.when(character.rlike(pattern), letters) for pattern, letters in alphabets)
         alphabet = F.coalesce(*matching, character)
         return F.substring(alphabet, _draw(seed, place, F.length(alphabet)) + 1, 1)
 
@@ -179,6 +206,23 @@ def _address(address: Column, seed: Column, any_width: Column) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
 
 
+def _long_address(address: Column, seed: Column, any_width: Column) -> Column:
+    """An IPv6 address with digits, letters and colons where ``address`` has them."""
+    rest = F.when(any_width, "::0000:0000:0000:0000").otherwise(F.substr(address, F.lit(5)))
+    return F.concat(F.substring(address, 1, 4), _scrambled(rest, seed, _HEX_DIGITS))
+
+
+def _bank_account(iban: Column, seed: Column) -> Column:
+    """An IBAN of the same country that passes the test modulo 97."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, account = F.substring(iban, 1, 2), _scrambled(F.substr(iban, F.lit(5)), seed, _DIGITS)
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _with_check_digit(digits: Column) -> Column:
     """Append the digit that makes a number pass the Luhn test."""
 

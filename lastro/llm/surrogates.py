@@ -18,11 +18,14 @@ _ENTITY = ["kind", "identity"]
 def replace_personal_data(documents: DataFrame, key: bytes, *, max_attempts: int = 64) -> DataFrame:
     """Every row with surrogates in its ``text``, and their number in ``n_replaced``.
 
-    E-mail and IPv4 addresses, telephone, card and social-security numbers are found by their form,
-    and people by a known given name or a title. A surrogate has the kind, script, format and, for
-    people, the gender of the original. Across the whole table, one entity always gets the same
-    surrogate, no two get the same, and none gets a value that occurs as an original. Given names
-    are instead swapped among themselves. A surname is recognised only after a given name or title.
+    E-mail and IP addresses, IBANs, telephone, card and social-security numbers are found by their
+    form, and people by a known given name or a title. A surrogate has the kind, script, format and,
+    for people, the gender of the original. Across the whole table, one entity always gets the same
+    surrogate, no two get the same, and none gets a value that occurs as an original. Known given
+    names are instead swapped among themselves, and IP addresses are compared as they are written.
+
+    A surname that follows a given name or title once is replaced throughout that text, also where
+    it stands alone or in capitals. Titles, initials and particles such as "van" stay.
 
     Surrogates depend on ``key`` and, where two collide, on the entities in the table. Values that
     are derived from the key appear in query plans, so protect the event logs like the key.
@@ -33,8 +36,9 @@ def replace_personal_data(documents: DataFrame, key: bytes, *, max_attempts: int
     """
     documents = documents.drop("n_replaced")
     has_mention = personal_data.has_mention(F.col("text"))
+    names = personal_data.introduced_names(F.col("text")).alias("names")
     numbered = F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_no")
-    affected = materialize(documents.where(has_mention).select(*numbered), "affected")
+    affected = materialize(documents.where(has_mention).select(*numbered, names), "affected")
     with scratch_space() as store:
         mentions = store(_mentions(affected), "mentions")
         surrogates = _assign(mentions.select(*_ENTITY).dropna(), key, max_attempts, store)
@@ -47,7 +51,7 @@ def replace_personal_data(documents: DataFrame, key: bytes, *, max_attempts: int
             .agg(in_order.alias("replacements")),
             "replacements",
         )
-    gaps = F.split("row.text", personal_data.MENTION)
+    gaps = F.split("row.text", personal_data.mention_pattern(F.col("names")))
     pieces = F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new))
     rewritten = F.col("row").withField("text", F.array_join(pieces, ""))
     return (
@@ -67,7 +71,7 @@ def keyed_hash(key: bytes, message: Column) -> Column:
 
 
 def _mentions(affected: DataFrame) -> DataFrame:
-    found = F.regexp_extract_all("row.text", F.lit(personal_data.MENTION), 0)
+    found = F.regexp_extract_all("row.text", personal_data.mention_pattern(F.col("names")), 0)
     return (
         affected.select("row_no", F.posexplode(found).alias("place", "mention"))
         .withColumn("kind", personal_data.kind_of(F.col("mention")))

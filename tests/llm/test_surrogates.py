@@ -1,4 +1,5 @@
 import hmac
+import ipaddress
 import re
 from itertools import product
 
@@ -25,6 +26,14 @@ TEXTS = {
     10: "Γεώργιος Παπαδόπουλος",
     11: f"{prose(0, 60_000)} 212-555-0147",
     12: "Version 1.2.3.4.5 of 2024-01-31 costs 1234567 at Johnson, see a1234567890123456b.",
+    13: "Silva spoke first. Maria Silva's team thanked SILVA, in a silva near Silvana.",
+    14: "John F. Quimby, Mrs. Oona Quimby-Weber and Prof. Dr. Ludo van Brakel; Brakel left.",
+    15: "DE89 3704 0044 0532 0130 00 BANK",
+    16: "DE89370400440532013000",
+    17: "GB82 WEST 1234 5698 7654 32",
+    18: "2001:db8:85a3::8a2e:370:7334",
+    19: "2001:DB8:85A3::8A2E:370:7334",
+    20: "A Weber grill at 2024:10:30, by dead::beef and Mr. Dr.",
 }
 
 
@@ -79,6 +88,47 @@ def test_people_keep_gender_script_titles_and_family_ties(new):
     assert new[10].split()[0] in GIVEN_NAMES["Greek", "male"] and new[10].endswith("ος")
 
 
+def test_a_surname_is_replaced_throughout_the_text_that_introduces_it(new):
+    her, family = new[7].split()[:2]
+    assert new[13] == (
+        f"{family} spoke first. {her} {family}'s team thanked {family.upper()}, "
+        "in a silva near Silvana."
+    )
+    assert new[20] == TEXTS[20]
+
+
+def test_names_with_initials_particles_hyphens_and_unknown_given_names(new):
+    given, rest = new[14].split(" ", 1)
+    assert given in GIVEN_NAMES["Latin", "male"] and shape(f"John {rest}") == shape(TEXTS[14])
+    assert not re.search("John|Quimby|Oona|Weber|Ludo|Brakel", new[14])
+    ties = r"\w+ F\. (\w+), Mrs\. \w+ \1-(\w+) and Prof\. Dr\. \w+ van (\w+); \3 left\."
+    assert re.fullmatch(ties, new[14])[2] == new[7].split()[-1]
+
+
+def test_a_text_may_introduce_thousands_of_names(spark):
+    surnames = sorted({f"Z{word}" for word in prose("directory", 3000).split()})
+    listed = replaced(spark, {1: "\n".join(f"Ms. {name}: see {name}" for name in surnames)})[1]
+    results = re.findall(r"(?m)^Ms\. (\w+): see \1$", listed)
+    assert len(set(results)) == len(surnames) and not set(results) & set(surnames)
+
+
+def test_a_bank_account_keeps_its_country_and_has_valid_check_digits(new):
+    for doc_id in (16, 17):
+        iban = new[doc_id].replace(" ", "")
+        assert new[doc_id] != TEXTS[doc_id] and shape(new[doc_id]) == shape(TEXTS[doc_id])
+        assert iban[:2] == TEXTS[doc_id][:2]
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+    assert new[15].replace(" ", "") == f"{new[16]}BANK"
+
+
+def test_ipv6_addresses_stay_valid_and_distinct_even_in_a_crowded_shape(spark, new):
+    assert ipaddress.IPv6Address(new[18]) != ipaddress.IPv6Address(TEXTS[18])
+    assert shape(new[18]) == shape(TEXTS[18]) and new[19] == new[18].upper()
+    texts = {n: f"fe80::{n}" for n in range(10)}
+    results = set(replaced(spark, texts).values())
+    assert len(set(map(ipaddress.IPv6Address, results))) == 10 and not results & {*texts.values()}
+
+
 def test_the_key_decides(spark, new):
     assert replaced(spark, {2: TEXTS[2]})[2] == new[2]
     assert replaced(spark, {2: TEXTS[2]}, b"another")[2] != new[2]
