@@ -1,11 +1,47 @@
 """The licence texts and notices that are recognised by default, by SPDX identifier.
 
-Longer licences are listed by their standard headers. Their full texts can be added from files.
+Long licences are listed by their standard headers, and by the digests of their full texts.
 """
 
 from collections.abc import Iterator
 from itertools import product
 
+# The digests that ``licenses.catalogue_of`` gives for the full texts of long licences. A second one
+# is that of the text without its optional appendix. They change whenever the canonical form does.
+KNOWN_DIGESTS = {
+    "Apache-2.0": (
+        "cf108b0a0f2751a3c5bb432c2aa140d0d22b55a606069cb11c0cc7ffde233edf",
+        "5cd39004e42b7a18e252bf488cb0f8e17582a43f99e8941ce758e96f13fd88d0",
+    ),
+    "Artistic-1.0-Perl": ("53288531496509d4b1e3f5a4eb76e27a0240cda9c3fb79335e8533ffaa86f1d9",),
+    "CC0-1.0": ("17b6e33dd5ad115791e02f150c36ba5c3a290c6729c1931650fa480dae0537b2",),
+    "GFDL-1.2-only": ("e292cfc96eef3878e976eecdb791f1ed4bb3de44c509f397e22f7b824ed5607d",),
+    "GFDL-1.3-only": ("506b1b2e7124ce92b1dc072937687eeba5989fb9f0b0b24e7cda08a94e78a5e8",),
+    "GPL-1.0-only": (
+        "7e8d8f55284be3f2855a329c8c1805e69d13afe282cfd2cbd1a9eed4c42a5351",
+        "b867f37d680019e1cad25454cdc2360f68691bf8025dd004ad18cf6c77e017a0",
+    ),
+    "GPL-2.0-only": (
+        "fca0d38c89ccef84f9417efc8e9413aecfcde415db2772ded1923e11eecdcc15",
+        "39a49d0b3026792ab94dfc40647f630f343daf3270b18193a9d7c1a883015959",
+    ),
+    "GPL-3.0-only": (
+        "c74fad93e7c81275f9cbf5946c2a1886f56029812958e58a4ba6dde5be8dc599",
+        "6f8c2e21245a2e2bf47a4ca7d6f097f82ef237944e344786071a6214fc415a73",
+    ),
+    "LGPL-2.0-only": (
+        "df6e016914067049ad4a41fb606eedee9e34fd1945eaeb5610737becb54f532e",
+        "2537422c5f2f39b2a3c0ae5d4b1c29f2f0b958026f2d3e162d6c17f4b4c13d2c",
+    ),
+    "LGPL-2.1-only": (
+        "84dad706d88e1746a609abed20836db6dea7b4163ee78ddb0897307798a3280d",
+        "2dfb50ce2ac7db01281c3c457f65533639adbbdaa6df9da58a88d7c800b4a756",
+    ),
+    "LGPL-3.0-only": ("b1d0c43480ab9443ff2f06a1d4a57f1f9f33236c9639a15578c9a7c2d0347aa8",),
+    "MPL-1.1": ("2c2281463ab0f698f6f6c9d6b710eff087ad46cccb4f8aa5d97f28548dfb2587",),
+    "MPL-2.0": ("bccdc1eee8209df5db42f18553d73dc693d64442e91ab10e384a371bd177bb60",),
+}
+
 # The conditions and the disclaimer of the BSD licences.
 _BSD_OPENING = """Redistribution and use in source and binary forms, with or without modification,
 are permitted provided that the following conditions are met:"""

@@ -5,12 +5,13 @@ and the choice between equivalent spellings make no difference, while any other
 """
 
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastro.llm.joins import broadcast_if_few
-from lastro.llm.license_texts import known_texts
+from lastro.llm.license_texts import KNOWN_DIGESTS, known_texts
 
 # Equivalent spellings, most of them word endings. They are replaced in known and in scanned texts
 # alike, so it does no harm that they also change other words.
@@ -36,27 +37,33 @@ _SPELLINGS = {
 # text that merely starts with the word has no sign, year or placeholder after it.
 _MARGIN = r"[^\p{L}\p{N}\n©(]*+"
 _COPYRIGHT_LINE = (
-    rf"(?md)^{_MARGIN}(?:copyright[ \t:]*+(?:\(c\)|[©\[<]|\d{{4}})|©|\(c\)[ \t]*+\d{{4}}).*+"
+    rf"(?md)^{_MARGIN}(?:copyright[ \t:]*+(?:\(c\)|[©\[<{{]|\d{{4}})|©|\(c\)[ \t]*+\d{{4}}).*+"
     rf"(?:\n{_MARGIN}all rights reserved{_MARGIN}$)?"
 )
 
 
+def catalogue_of(texts: DataFrame) -> DataFrame:
+    """A catalogue (license, digest) from rows (license, text), without the texts of no words."""
+    digests = texts.select("license", _digest(_canonical_lines()).alias("digest"))
+    return digests.where(F.col("digest") != _digest(F.lit("")))
+
+
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The built-in licence texts, headers and one-line notices, as rows (license, text)."""
-    entries = json.dumps([{"license": name, "text": text} for name, text in known_texts()])
-    parsed = F.from_json(F.lit(entries), "array<struct<license: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    """The catalogue of the built-in licences, their headers and their one-line notices."""
+    digests = [(name, digest) for name, own in KNOWN_DIGESTS.items() for digest in own]
+    worded = catalogue_of(_by_license(spark, "text", known_texts()))
+    return worded.union(_by_license(spark, "digest", digests))
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows (license, text) from a folder with one file ``<license>.txt`` for each licence."""
+    """The catalogue of a folder with one file ``<license>.txt`` for each licence."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
     files = spark.read.text(folder, wholetext=True)
-    return files.select(name.alias("license"), F.col("value").alias("text"))
+    return catalogue_of(files.select(name.alias("license"), F.col("value").alias("text")))
 
 
 def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """Look up every text in a catalogue of (license, text), by default the built-in one.
+    """Look up every text in a catalogue of (license, digest), by default the built-in one.
 
     Each document gets ``canonical_sha256``, the digest of its entire text; ``text_license``, the
     licence that the entire text is, if any; and ``licenses``, sorted, which adds those that one of
@@ -66,11 +73,7 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     text, both are listed and the first by name is ``text_license``. Repeated rows give one result,
     a null id is an id like any other, other columns are ignored, and no rows give no rows.
     """
-    if catalogue is None:
-        catalogue = default_catalogue(documents.sparkSession)
-    known = catalogue.select("license", _digest(_canonical_lines()).alias("digest")).where(
-        F.col("digest") != _digest(F.lit(""))
-    )
+    known = default_catalogue(documents.sparkSession) if catalogue is None else catalogue
     lines = F.col("lines")
     parts = F.concat(F.array(lines), F.split(lines, "\n\n"), F.split(lines, "\n"))
     is_entire = F.col("place") == 0
@@ -89,6 +92,13 @@ def scan_licenses(documents: DataFrame, catalogue: DataFrame | None = None) -> D
     )
 
 
+def _by_license(spark: SparkSession, column: str, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    """Pairs as rows (license, ``column``), from a literal so that no Python worker is needed."""
+    entries = json.dumps([{"license": name, column: value} for name, value in pairs])
+    parsed = F.from_json(F.lit(entries), f"array<struct<license: string, {column}: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def _canonical_lines() -> Column:
     """``text`` reduced to lower-case letters and digits in standard spelling, still in lines."""
     text = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _COPYRIGHT_LINE, "")

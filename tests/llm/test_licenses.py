@@ -1,11 +1,17 @@
 import hashlib
 import textwrap
+from pathlib import Path
 
-from lastro.llm.license_texts import known_texts
+import pytest
+
+from lastro.llm.license_texts import KNOWN_DIGESTS, known_texts
 from lastro.llm.licenses import read_catalogue, scan_licenses
 from tests.llm.support import by_id, corpus, odd_rows, prose
 from tests.support import final_plan
 
+# Where Debian and its relatives keep the full texts of common licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def wording(identifier: str) -> str:
     return " ".join(next(text for name, text in known_texts() if name == identifier).split())
@@ -27,6 +33,23 @@ def test_layout_case_punctuation_copyright_and_spelling_make_no_difference(spark
     assert [found[n].licenses for n in (3, 4, 5)] == [["BSD-3-Clause"], [], []]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="The system has no licence texts.")
+def test_long_licences_are_known_by_digest_with_and_without_their_appendix(spark):
+    apache = (SYSTEM_LICENSES / "Apache-2.0").read_text()
+    # The copyright holder is made up.
+    variants = [
+        apache.partition("APPENDIX:")[0],
+        apache.replace("[yyyy] [name of copyright owner]", "2021 Example Ltd"),
+        apache.replace("[", "{").replace("]", "}").replace("http:", "https:"),
+        textwrap.indent(apache.replace("License", "Licence"), "// ").replace("\n", "\r\n"),
+        apache.replace("royalty-free", "paid"),
+    ]
+    texts = [*variants, *(path.read_text() for path in SYSTEM_LICENSES.iterdir())]
+    found = by_id(scan_licenses(corpus(spark, *enumerate(texts))))
+    assert [found[n].text_license for n in range(5)] == [*["Apache-2.0"] * 4, None]
+    assert {row.text_license for row in found.values()} >= set(KNOWN_DIGESTS)
+
+
 def test_paragraphs_and_lines_are_looked_up_too(spark):
     header = textwrap.indent(textwrap.fill(wording("MPL-2.0"), 60), "# ")
     texts = [
