@@ -97,7 +97,9 @@ def allocation_timeline(type_shares: DataFrame, period: DateRange = ALL_DATES) -
         .groupBy(*PORTFOLIO, asset_type_label().alias("tipo_ativo"))
         .agg(F.sum("percentual").alias("percentual"))
     )
-    return _fill_gaps(points, "tipo_ativo").select(*PORTFOLIO, "tipo_ativo", "percentual")
+    calendars = points.groupBy("cnpj").agg(F.collect_set("data_referencia").alias("calendar"))
+    lines = lookup(_lines(points, "tipo_ativo"), calendars, ["cnpj"])
+    return _fill_gaps(lines).select(*PORTFOLIO, "tipo_ativo", "percentual")
 
 
 def top_assets_with_other(
@@ -126,7 +128,10 @@ def top_assets_with_other(
         .groupBy(*PORTFOLIO, *series)
         .agg(F.sum("percentual").alias("percentual"))
     )
-    return _fill_gaps(points, *series).select(
+    # A fund has at most ``count + 1`` points a date by now, so one shuffle by fund serves the rest.
+    lines = _lines(points.repartition("cnpj"), *series)
+    dates = F.collect_list("points.data_referencia").over(Window.partitionBy("cnpj"))
+    return _fill_gaps(lines.withColumn("calendar", F.array_compact(F.flatten(dates)))).select(
         "cnpj", "series_no", "data_referencia", "isin", "label", "percentual"
     )
 
@@ -170,16 +175,17 @@ def _in_period_or_all(holdings: DataFrame, period: DateRange) -> DataFrame:
     return lookup(holdings, shown, PORTFOLIO)
 
 
-def _fill_gaps(points: DataFrame, *series: str) -> DataFrame:
-    """Give every series of a fund a 0% point on each of the fund's dates that it lacks."""
-    calendars = points.groupBy("cnpj").agg(F.collect_set("data_referencia").alias("calendar"))
-    lines = points.groupBy("cnpj", *series).agg(
+def _lines(points: DataFrame, *series: str) -> DataFrame:
+    """One row for each series of a fund, with its ``points``."""
+    return points.groupBy("cnpj", *series).agg(
         F.collect_list(F.struct("data_referencia", "percentual")).alias("points")
     )
+
+
+def _fill_gaps(lines: DataFrame) -> DataFrame:
+    """A row for each of a line's ``points``, and one of 0% for each other date of ``calendar``."""
     gaps = F.transform(
         F.array_except("calendar", "points.data_referencia"),
         lambda day: F.struct(day.alias("data_referencia"), F.lit(0.0).alias("percentual")),
     )
-    return lookup(lines, calendars, ["cnpj"]).select(
-        "cnpj", *series, F.inline(F.concat("points", gaps))
-    )
+    return lines.select("*", F.inline(F.concat("points", gaps))).drop("points", "calendar")

@@ -92,3 +92,10 @@ def test_each_source_of_quotes_is_shuffled_by_fund_once(spark, odd_market, confi
     above_union, _, below_union = plan.partition("Union")
     assert (above_union.count("Join"), below_union.count("Join")) == (0, 2)
     assert len(scans(plan, schemas.REGISTRY)) == 1
+
+
+def test_the_gaps_of_the_top_assets_are_filled_in_one_shuffle(spark, odd_market, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(portfolios.top_assets_with_other(spark, odd_market))
+    # The one join finds each position's series. Above it, points are summed and gathered by fund.
+    assert (plan.count("Join"), plan.partition("Join")[0].count("Exchange")) == (1, 2)
