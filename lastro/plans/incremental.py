@@ -105,11 +105,17 @@ class CuratedTable:
         )
 
     def merge(
-        self, delivery: str, quotes: DataFrame, funds: DataFrame, *, registered_only: bool = False
+        self,
+        delivery: str,
+        quotes: DataFrame,
+        funds: DataFrame | None = None,
+        *,
+        registered_only: bool = False,
     ) -> bool:
         """Add valid quotes. Repeats count, so only the delivery id tells a replay apart.
 
-        Unregistered funds' quotes go to the null segment, unless ``registered_only``.
+        Unregistered funds' quotes go to the null segment, unless ``registered_only``. Pass no
+        ``funds`` for quotes that already carry the attribute, which saves a join.
         """
         how = "inner" if registered_only else "left"
         delivered = (

@@ -61,6 +61,13 @@ def test_a_delivery_leaves_other_months_unwritten(spark, tmp_path):
     assert values(stored.read()) == [(JAN, "G", 3, 20, 3, 2), (FEB, None, 2, 20, 1, 0)]
 
 
+def test_quotes_that_carry_their_segment_are_merged_without_the_registry(spark, tmp_path):
+    stored = CuratedTable(spark, str(tmp_path), "gestora")
+    quotes = quotes_table(spark, ("1", JAN, 1, 10), ("2", JAN, 3, 5))
+    stored.merge("history", quotes.selectExpr("*", "'G' AS gestora"))
+    assert values(stored.read()) == [(JAN, "G", 2, 15, 2, 2)]
+
+
 @pytest.mark.parametrize("order", [["old", "new", "old"], ["new", "old", "new"]], ids="-".join)
 def test_a_refiled_portfolio_replaces_the_earlier_one_whole(spark, tmp_path, order):
     archives = {
