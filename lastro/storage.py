@@ -56,18 +56,24 @@ def scratch_space() -> Iterator[Store]:
         yield lambda *arguments, **named: copies.enter_context(materialized(*arguments, **named))
 
 
+@contextmanager
+def materializing_with(store: Store) -> Iterator[None]:
+    """Hand every :func:`materialize` of a block to ``store``, however deep in its calls."""
+    outer = _job_store.set(store)
+    try:
+        yield
+    finally:
+        _job_store.reset(outer)
+
+
 @contextmanager
 def job_scratch() -> Iterator[None]:
     """Free all that a block or a decorated job materializes, however deep in its calls.
 
     It suits jobs that write their results: a plan that reads such a copy is of no use afterwards.
     """
-    with scratch_space() as store:
-        outer = _job_store.set(store)
-        try:
-            yield
-        finally:
-            _job_store.reset(outer)
+    with scratch_space() as store, materializing_with(store):
+        yield
 
 
 def exists(spark: SparkSession, path: str) -> bool:
