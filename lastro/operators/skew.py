@@ -137,9 +137,11 @@ def _number_in_ranges(
         new: F.when(F.col(name) == 1, F.col("_earlier")[new]).otherwise(F.col(new))
         for new in previous
     }
-    numbered = _number_in_window(ranged, piece, order, name, previous)
+    # A piece is never hot, so the window and the join share one key and with it one shuffle.
+    key = F.struct(*piece).alias("_piece")
+    numbered = _number_in_window(ranged.select("*", key), ["_piece"], order, name, previous)
     return (
-        lookup(numbered, pieces.select(*piece, earlier.alias("_earlier")), piece)
+        numbered.join(pieces.select(key, earlier.alias("_earlier")), "_piece")
         .withColumns({name: F.col(name) + F.col("_earlier")[name], **carried})
-        .drop("_range", "_earlier")
+        .drop("_piece", "_range", "_earlier")
     )

@@ -99,6 +99,11 @@ def test_a_mass_of_equal_rows_is_numbered_in_many_tasks(hot_rows, no_broadcast):
     assert largest_task_share(numbered) < 0.2
 
 
+def test_numbering_shuffles_the_stored_ranges_once(hot_rows, no_broadcast):
+    plan = final_plan(skew.number_rows(hot_rows, [], ["payload"], "no"))
+    assert "Exchange" not in plan[: plan.index("Window [row_number()")]
+
+
 def test_a_many_to_many_join_spreads_its_output(spark, no_broadcast):
     left = spark.range(300).select(F.lit("hot").alias("key"), F.col("id").alias("a"))
     right = left.toDF("key", "b").union(table(spark, "key string, b bigint", ("other", 1)))
