@@ -13,7 +13,7 @@ from lastro.plans import publish, refresh
 from lastro.plans.star_schema import RunSettings
 from lastro.session import build_session
 from lastro.sinks.warehouse import Warehouse
-from lastro.sources.landing import read_landed_files
+from lastro.sources.landing import ANY_FOLDER, read_landed_files
 from lastro.sources.tables import read_registry
 from lastro.storage import qualified
 
@@ -48,7 +48,10 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> RunSettings:
     run = RunSettings(**{field.name: getattr(options, field.name) for field in fields(RunSettings)})
     if not run.workbooks or options.landing.rstrip("/").endswith(".parquet"):
         return run
-    paths = [qualified(spark, f"{options.landing}/{path}") for path in run.workbooks]
+    paths = [
+        path if path.startswith(ANY_FOLDER) else qualified(spark, f"{options.landing}/{path}")
+        for path in run.workbooks
+    ]
     return replace(run, workbooks=paths)
 
 
@@ -81,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--months", type=int, default=RunSettings.months, help="months of history")
     run.add_argument("--skipped-months", type=int, default=0, help="recent months to leave out")
     run.add_argument("--no-exchange", dest="with_exchange", action="store_false", help="skip B3")
-    run.add_argument("--workbooks", nargs="*", help="load only these, by path within the landing")
+    run.add_argument("--workbooks", nargs="*", help="load only these: landing paths or */NAME")
     run.add_argument("--second-encoding", help="for members that are not UTF-8, such as latin-1")
     run.add_argument("--decimal-commas", action="store_true", help="accept 1.234,56 in all filings")
     run.add_argument("--keep-undescribed", action="store_true", help="keep unnamed positions")

@@ -32,7 +32,7 @@ class RunSettings:
     skipped_months: int = 0
     with_exchange: bool = True
     workbooks: Sequence[str] | None = None
-    """The paths of the only workbooks to load; by default, all that have landed."""
+    """The only workbooks to load, by path or as ``*/<name>``; by default, all that have landed."""
     second_encoding: str | None = None
     """How to read daily and primary monthly members that are not valid UTF-8, if at all."""
     decimal_commas: bool = False

@@ -1,7 +1,6 @@
 """Queries that run a whole job and return what it published, read back."""
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ from lastro.queries import fund_pages, portfolios
 from lastro.queries.staging import FUNDS_SQL, HOLDINGS_FACT_SQL, MONTHLY_RUN
 from lastro.sinks.datasets import write_csv
 from lastro.sinks.warehouse import Warehouse
-from lastro.sources import landing
 from lastro.sources.csv_layers import read_csv
 from lastro.sources.documents import PublishedDocuments
 from lastro.sources.tables import read_table
@@ -25,7 +23,11 @@ from lastro.storage import job_scratch, scratch_path
 
 LONG_HISTORY_RUN = replace(MONTHLY_RUN, months=60, skipped_months=3, with_exchange=False)
 LENIENT_RUN = replace(
-    MONTHLY_RUN, second_encoding="latin-1", decimal_commas=True, keep_undescribed=True
+    MONTHLY_RUN,
+    workbooks=("*/cotas_ate_202312.xlsx", "*/cotas_ate_202406.xlsx", "ausente.xlsx"),
+    second_encoding="latin-1",
+    decimal_commas=True,
+    keep_undescribed=True,
 )
 HOLDINGS_EXPORT_COLUMNS = (
     "data_referencia",
@@ -59,20 +61,10 @@ def full_refresh(spark: SparkSession, sf_dir: str, run: RunSettings = MONTHLY_RU
 
 
 def configured_refresh(
-    spark: SparkSession,
-    sf_dir: str,
-    run: RunSettings = LENIENT_RUN,
-    workbook_names: Sequence[str] = ("cotas_ate_202312.xlsx", "cotas_ate_202406.xlsx"),
-    workbook_paths: Sequence[str] = ("ausente.xlsx",),
+    spark: SparkSession, sf_dir: str, run: RunSettings = LENIENT_RUN
 ) -> DataFrame:
-    """Do the monthly run under lenient reading rules, and return its facts' totals by month.
-
-    It loads every sender's workbooks of the given names, and those at the given paths.
-    """
-    files, registry = _run_inputs(spark, sf_dir)
-    named = files.where(landing.file_name().isin(*workbook_names)).select("file_path").collect()
-    chosen = replace(run, workbooks=[*(row.file_path for row in named), *workbook_paths])
-    outputs = refresh.export_local(files, registry, chosen, scratch_path(spark, "run"))
+    """Do the monthly run with chosen workbooks and lenient rules; return its totals by month."""
+    outputs = refresh.export_local(*_run_inputs(spark, sf_dir), run, scratch_path(spark, "run"))
     paths = outputs.layers[schemas.STAGING]
     facts = schemas.DAILY_FACT, schemas.HOLDINGS_FACT, schemas.HOLDERS_FACT
     return monthly_fact_totals({t: read_csv(spark, paths[t], outputs.schemas[t]) for t in facts})

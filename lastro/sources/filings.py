@@ -29,6 +29,9 @@ DATASET_OF_TABLE = {
     schemas.EXCHANGE_ROWS: landing.EXCHANGE,
 }
 
+# The tables whose files have wide columns that no job reads or passes on.
+_WIDE_TABLES = (schemas.PORTFOLIO_LINES, schemas.NET_ASSET_LINES, schemas.PROFILE_LINES)
+
 # Up to this many damaged parts are filtered out by name, and more by a join.
 MAX_LISTED_DISCARDS = 1000
 
@@ -51,7 +54,10 @@ class Filings:
         return cls(_without_discarded(materialize(rows, "unpacked", partition_by="kind")))
 
     def extra_headers(self, table: str) -> list[str]:
-        """The sorted headers that any readable file of a table has besides the known ones."""
+        """The sorted headers that any readable file of a table has besides the known ones.
+
+        Portfolio archives and holder profiles lose such columns when they are unpacked.
+        """
         layouts = self.rows.where(F.col("kind") == table).select("header").distinct()
         found = layouts.select(F.explode("header")).distinct().collect()
         return sorted({row[0] for row in found} - set(map(str.upper, schemas.LINE_FIELDS[table])))
@@ -161,7 +167,9 @@ def _unpacked(
 ) -> DataFrame:
     named = files.select("file_path", landing.dataset().alias("dataset"), "file_bytes")
     wanted = landing.spread(named.where(F.col("dataset").isin(*datasets)))
-    read = partial(unpack_files, with_lines=with_lines, second_encoding=second_encoding)
+    read = partial(
+        unpack_files, with_lines=with_lines, second_encoding=second_encoding, narrowed=_WIDE_TABLES
+    )
     return wanted.mapInArrow(read, from_arrow_schema(UNPACKED_SCHEMA))
 
 

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,8 @@ MONTHLY_FILE_NAMES = {
     PROFILE: ("perfil_mensal_fi_%s.csv",),
 }
 WORKBOOK_EXTENSION = ".xlsx"
+# In a list of paths, this before a name stands for every sender's file of that name.
+ANY_FOLDER = "*/"
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
@@ -87,13 +91,13 @@ def manifest(
 
 
 def is_among(paths: Sequence[str]) -> Column:
-    """Whether ``file_path`` is one of ``paths``, also where a folder listing has escaped it."""
-    return F.col("file_path").isin(*paths) | _unescaped_path().isin(*paths)
+    """Whether ``paths`` lists ``file_path``, in full or as ``*/<name>``."""
+    return reduce(or_, (spelling.isin(*paths) for spelling in _listed_as()))
 
 
 def absent_files(files: DataFrame, paths: Sequence[str]) -> DataFrame:
     """The ``folder`` and ``file_name`` of each of ``paths`` that has not landed."""
-    landed = files.select(F.explode(F.array("file_path", _unescaped_path())).alias("file_path"))
+    landed = files.select(F.explode(F.array(*_listed_as())).alias("file_path"))
     wanted = F.explode(F.lit(sorted(set(paths))).cast("array<string>")).alias("file_path")
     return (
         files.sparkSession.range(1, numPartitions=1)
@@ -112,5 +116,8 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
 
 
-def _unescaped_path() -> Column:
-    return F.try_url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+def _listed_as() -> list[Column]:
+    """How a list may name ``file_path``, which a folder listing gives with escapes."""
+    unescaped = F.try_url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    paths = [F.col("file_path"), unescaped]
+    return paths + [F.concat(F.lit(ANY_FOLDER), F.substring_index(path, "/", -1)) for path in paths]

@@ -11,17 +11,20 @@ import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import count, islice
+from itertools import compress, count, islice
 from typing import BinaryIO, TextIO
 from urllib.parse import unquote
 from zipfile import ZipFile, ZipInfo
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
 from lastro.schemas import (
     DAILY_LINES,
     EXCHANGE_ROWS,
+    HOLDER_BUCKET_PREFIX,
+    LINE_FIELDS,
     MONTHLY_HOLDER_LINES,
     MONTHLY_HOLDING_LINES,
     NET_ASSET_LINES,
@@ -75,11 +78,17 @@ Part = Callable[[bytes, str], Iterator[dict]]
 
 
 def unpack_files(
-    batches: Iterable[pa.RecordBatch], with_lines: bool, second_encoding: str | None
+    batches: Iterable[pa.RecordBatch],
+    with_lines: bool,
+    second_encoding: str | None,
+    narrowed: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: from (file_path, dataset, file_bytes) to blocks and outcomes."""
+    """For ``mapInArrow``: from (file_path, dataset, file_bytes) to blocks and outcomes.
+
+    Blocks of the ``narrowed`` tables lose the fields that are not read. Outcomes keep all headers.
+    """
     rows = (
-        {"file_path": path.as_py(), **row}
+        {"file_path": path.as_py(), **(_narrowed(row) if row["kind"] in narrowed else row)}
         for batch in batches
         for path, dataset, content in zip(*batch.columns)
         for row in _file_rows(dataset.as_py(), content.as_py(), second_encoding)
@@ -151,6 +160,21 @@ def _part_rows(
     yield outcome
 
 
+def _narrowed(block: dict) -> dict:
+    """A block with only the fields that are read, and the first, with which a record starts."""
+    titles, buckets = set(map(str.upper, LINE_FIELDS[block["kind"]])), HOLDER_BUCKET_PREFIX.upper()
+    is_read = [title in titles or title.startswith(buckets) for title in block["header"]]
+    stays = np.array([True, *is_read[1:], False])
+    # Each field is taken together with the separator before it.
+    content = np.frombuffer(f"\n{block['records']}".encode(), np.uint8)
+    starts = np.flatnonzero((content == ord(";")) | (content == ord("\n")))
+    fields = np.arange(len(starts))
+    columns = fields - np.maximum.accumulate(fields * (content[starts] == ord("\n")))
+    kept = np.repeat(stays.take(columns, mode="clip"), np.diff(starts, append=len(content)))
+    header = list(compress(block["header"], stays))
+    return {**block, "header": header, "records": content[kept][1:].tobytes().decode()}
+
+
 def _daily_archive(content: bytes, encoding: str) -> Iterator[dict]:
     archive = ZipFile(io.BytesIO(content))
     texts = [member for member in files_in(archive) if member.filename.endswith(".csv")]

@@ -77,6 +77,30 @@ def test_a_second_encoding_and_further_columns_can_be_asked_for(spark):
     ]
 
 
+def test_fields_that_nothing_reads_are_not_stored(spark):
+    header = "TP_FUNDO;DELIB_ASSEMB;CNPJ_FUNDO;OBS;NR_COTST_PF;NR_COTST_NOVO"
+    records = ['FI;"unread;\nação";1é;unread;2;3', ";unread", "FI;;4;;;5;unread", "FI;unread;6"]
+    files = {"perfil_mensal_fi_202301.csv": "\n".join([header, *records]).encode("latin-1")}
+    read = filings.Filings.unpack(landed_files(spark, files), landing.PROFILE)
+    assert read.rows.where("contains(records, 'unread')").isEmpty()
+    lines = read.lines(schemas.PROFILE_LINES).collect()
+    assert [(line.cnpj_fundo, line.holder_buckets[-2:]) for line in lines] == [
+        ("1é", ["2", "3"]),
+        (None, [None, None]),
+        ("4", ["", "5"]),
+        ("6", [None, None]),
+    ]
+    assert read.outcomes().first().header == header.split(";")
+
+
+def test_a_list_can_name_a_file_of_every_sender(spark):
+    paths = ["q.xlsx", "a/q.xlsx", "a/r.xlsx", "b/c/q.xlsx", "b/r.xlsx", "b/xq.xlsx"]
+    files = landed_files(spark, dict.fromkeys(paths, b""))
+    listed = ["*/q.xlsx", "a/r.xlsx", "*/absent.xlsx", "r.xlsx"]
+    assert values(files.where(landing.is_among(listed)), "file_path") == sorted(paths[:4])
+    assert values(landing.absent_files(files, listed)) == [("", "r.xlsx"), ("*", "absent.xlsx")]
+
+
 def test_staging_keeps_every_source_column(spark, tmp_path):
     daily = f"CNPJ_FUNDO;VL_PATRIM_LIQ;FONTE;a.b;;DT_COMPTC\n01;912345678.90; x ;N/A;y;{DAY}\n;1e-5"
     files = {
