@@ -1,9 +1,10 @@
 """Shards of even size that keep linked documents together, by balanced label propagation.
 
 Linked documents start evenly spread, and then move to the shard where most of their neighbours are,
-as far as its quota of free room allows (Ugander and Backstrom, 2013). Documents without links are
-poured in last and level the shards. Only ids and sizes are shuffled, and nothing is collected but
-one total per shard.
+as far as its quota of free room allows (Ugander and Backstrom, 2013). Two documents that want each
+other's shard change places, which takes only as much room as their sizes differ by. Documents
+without links are poured in last and level the shards. Only ids and sizes are shuffled, and nothing
+is collected but one total per shard.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.llm.joins import attach
-from lastro.operators.skew import with_group_values
-from lastro.storage import Store, materialize, scratch_space
+from lastro.operators.skew import number_rows, with_group_values
+from lastro.storage import Store, materialize, materializing_with, scratch_space
 
 # Running totals are taken within 2 to this power ranges of a hash, and then across the ranges.
 _RANGE_BITS = 12
 _LINKED, _LARGE, _SMALL = range(3)
+# Documents that change places differ in size by less than the square root of two.
+_CLASSES_PER_DOUBLING = 2
+_MOVE = "size", "doc_id", "shard", "target"
 
 
 def links_within(documents: DataFrame, group: str) -> DataFrame:
@@ -91,45 +95,89 @@ def _pour(queue: DataFrame, size: float, loads: np.ndarray) -> DataFrame:
 def _propagate(
     placed: DataFrame, edges: DataFrame, capacities: np.ndarray, max_steps: int, store: Store
 ) -> tuple[DataFrame, np.ndarray]:
-    """Move documents (doc_id, size, shard) until none gains; also return the shards' sizes."""
+    """Move documents (doc_id, size, shard) until none can gain; also return the shards' sizes."""
     placed = store(placed, "placed")
-    loads = _totals(placed, "shard", len(capacities))
-    for _ in range(max_steps):
-        quota = _literal(capacities - loads)[F.col("target")]
-        wishes = store(_wishes(placed, edges, quota), "wishes")
-        if wishes.isEmpty():
-            break
-        in_line = _with_total_before(_unopposed(wishes, edges), ["target"], F.col("size"), "before")
-        moves = in_line.where(F.col("before") + F.col("size") <= quota).select("doc_id", "target")
-        moved = placed.join(moves, "doc_id", "left")
-        placed = store(
-            moved.select("doc_id", "size", F.coalesce("target", "shard").alias("shard")), "placed"
-        )
-        loads = _totals(placed, "shard", len(capacities))
-    return placed, loads
-
-
-def _wishes(placed: DataFrame, edges: DataFrame, quota: Column) -> DataFrame:
-    """The documents that have more neighbours in a ``target`` with room than in their own shard."""
+    room = capacities - _totals(placed, "shard", len(capacities))
+    for step in range(max_steps):
+        with scratch_space() as draft, materializing_with(draft):
+            wishes = draft(_wishes(placed, edges, room, step), "wishes")
+            if wishes.isEmpty():
+                break
+            movers = draft(_unopposed(wishes, edges).select(*_MOVE), "movers")
+            exchanged = draft(_exchanges(movers, room), "exchanges")
+            room = room - _growth(exchanged, len(room))
+            single = draft(_admitted(movers.join(exchanged, "doc_id", "left_anti"), room), "moves")
+            room = room - _growth(single, len(room))
+            moves = exchanged.unionByName(single).select("doc_id", "target")
+            if moves.isEmpty():
+                break
+            shard = F.coalesce("target", "shard").alias("shard")
+            moved = placed.join(moves, "doc_id", "left").select("doc_id", "size", shard)
+            placed = store(moved, "placed")
+    return placed, capacities - room
+
+
+def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) -> DataFrame:
+    """The documents that have more neighbours in a ``target`` than in their own shard.
+
+    A target with room comes before a full one, which can be entered only by an exchange.
+    """
     neighbours = placed.select(F.col("doc_id").alias("neighbour"), F.col("shard").alias("target"))
     votes = attach(edges, neighbours, "neighbour").groupBy("doc_id", "target").count()
     at_home = F.col("target") == F.col("shard")
-    option = F.when(~at_home & (F.col("size") <= quota), F.struct("count", "target"))
-    gain = (F.col("best.count") - F.col("at_home")) / F.col("degree")
-    urgency = F.struct(gain.alias("gain"), F.xxhash64("doc_id").alias("lot"))
+    fits = F.col("size") <= _literal(room)[F.col("target")]
+    option = F.when(~at_home, F.struct("count", "target"))
+    is_open = F.coalesce(F.col("best_open.count") > F.col("at_home"), F.lit(False))
+    best = F.when(is_open, F.col("best_open")).otherwise(F.col("best"))
+    gain = (best["count"] - F.col("at_home")) / F.col("degree")
+    lot = F.xxhash64("doc_id", F.lit(step))
+    urgency = F.struct(is_open.alias("is_open"), gain.alias("gain"), lot.alias("lot"))
     return (
         votes.join(placed, "doc_id")
-        .groupBy("doc_id", "size")
+        .groupBy("doc_id", "size", "shard")
         .agg(
             F.max(option).alias("best"),
+            F.max(F.when(fits, option)).alias("best_open"),
             F.sum(F.when(at_home, F.col("count")).otherwise(0)).alias("at_home"),
             F.sum("count").alias("degree"),
         )
         .where(gain > 0)
-        .select("doc_id", "size", "best.target", urgency.alias("urgency"))
+        .select("doc_id", "size", "shard", best["target"].alias("target"), urgency.alias("urgency"))
     )
 
 
+def _exchanges(movers: DataFrame, room: np.ndarray) -> DataFrame:
+    """The moves that are made in pairs, by documents of one size class in order of size."""
+    classed = movers.withColumn("class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING))
+    route = ["shard", "target", "class"]
+    ranked = number_rows(classed, route, ["size", "doc_id"], "rank", is_stored=True)
+    move = F.struct(*_MOVE)
+    surplus = (F.col("larger.size") - F.col("smaller.size")).alias("size")
+    pairs = (
+        ranked.groupBy(F.least("shard", "target"), F.greatest("shard", "target"), "class", "rank")
+        .agg(F.max(move).alias("larger"), F.min(move).alias("smaller"))
+        .where(F.col("larger") != F.col("smaller"))
+        .select("larger.doc_id", "larger.target", surplus, "larger", "smaller")
+    )
+    return _admitted(pairs, room).select(F.inline(F.array("larger", "smaller")))
+
+
+def _admitted(claims: DataFrame, room: np.ndarray) -> DataFrame:
+    """The claims (doc_id, size, target) that fit their target's room, or that need none."""
+    fits = F.col("before") + F.col("size") <= _literal(room)[F.col("target")]
+    is_free = F.col("size") == 0
+    possible = claims.withColumn("before", F.lit(0)).where(fits | is_free)
+    in_line = _with_total_before(possible, ["target"], F.col("size"), "before")
+    return in_line.where(fits | is_free).select(*claims.columns)
+
+
+def _growth(moves: DataFrame, shards: int) -> np.ndarray:
+    """By how much the moves change each shard's size."""
+    leaving = F.struct(F.col("shard").alias("target"), (-F.col("size")).alias("size"))
+    changes = moves.select(F.inline(F.array(F.struct("target", "size"), leaving)))
+    return _totals(changes, "target", shards)
+
+
 def _unopposed(wishes: DataFrame, edges: DataFrame) -> DataFrame:
     """Of two neighbours only the more urgent one moves, or they would swap shards for ever."""
     rivals = wishes.select(F.col("doc_id").alias("neighbour"), F.col("urgency").alias("rival"))

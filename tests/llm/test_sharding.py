@@ -54,6 +54,21 @@ def test_a_group_larger_than_a_shard_is_divided_and_small_ones_are_not(spark):
     assert_same_rows(assign_shards(shuffled, links_within(shuffled, "family"), 8, slack=0), sharded)
 
 
+def test_full_shards_gather_pairs_by_exchanging_documents(spark):
+    nodes = table(spark, NODES, *((n, 10, n // 2) for n in range(2000)))
+    placed = by_id(assign_shards(nodes, links_within(nodes, "family"), 4, slack=0, max_steps=2))
+    assert set(loads(placed.values()).values()) == {5000}
+    assert sum(placed[n].shard != placed[n + 1].shard for n in range(0, 2000, 2)) < 50
+
+
+def test_exchanges_of_unequal_documents_keep_to_the_quotas(spark):
+    sizes = [int(random.Random(n // 2).lognormvariate(5, 1)) for n in range(4000)]
+    nodes = table(spark, NODES, *((n, size, n // 2) for n, size in enumerate(sizes)))
+    placed = by_id(assign_shards(nodes, links_within(nodes, "family"), 4, slack=0.02, max_steps=2))
+    assert max(loads(placed.values()).values()) <= sum(sizes) / 4 * 1.02
+    assert sum(placed[n].shard != placed[n + 1].shard for n in range(0, 4000, 2)) < 300
+
+
 def test_odd_rows_and_no_rows(spark):
     documents = corpus(spark, *odd_rows(), (1, "")).withColumn("size", F.length("text"))
     links = links_within(documents, "text")
