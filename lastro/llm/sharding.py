@@ -101,22 +101,36 @@ def _propagate(
     for step in range(max_steps):
         with scratch_space() as draft, materializing_with(draft):
             wishes = draft(_wishes(placed, edges, room, step), "wishes")
-            if wishes.isEmpty():
+            if wishes.where("urgency.is_open").isEmpty() and not _can_exchange(wishes):
                 break
             movers = draft(_unopposed(wishes, edges).select(*_MOVE), "movers")
-            exchanged = draft(_exchanges(movers, room), "exchanges")
-            room = room - _growth(exchanged, len(room))
-            single = draft(_admitted(movers.join(exchanged, "doc_id", "left_anti"), room), "moves")
-            room = room - _growth(single, len(room))
-            moves = exchanged.unionByName(single).select("doc_id", "target")
+            moves, room = _granted(movers, room, draft)
             if moves.isEmpty():
                 break
             shard = F.coalesce("target", "shard").alias("shard")
-            moved = placed.join(moves, "doc_id", "left").select("doc_id", "size", shard)
-            placed = store(moved, "placed")
+            moved = placed.join(moves.select("doc_id", "target"), "doc_id", "left")
+            placed = store(moved.select("doc_id", "size", shard), "placed")
     return placed, capacities - room
 
 
+def _granted(movers: DataFrame, room: np.ndarray, store: Store) -> tuple[DataFrame, np.ndarray]:
+    """The moves that the quotas allow, and the room that they leave.
+
+    Documents are exchanged only between shards that cannot take all who want to come.
+    """
+    shards = len(room)
+    crowded = np.flatnonzero(_totals(movers, "target", shards) > np.maximum(room, 0)).tolist()
+    if not crowded:
+        return movers, room - _growth(movers, shards)
+    between = movers.where(F.col("shard").isin(crowded) & F.col("target").isin(crowded))
+    exchanges = movers.limit(0)
+    if len(crowded) > 1 and _can_exchange(between):
+        exchanges = store(_exchanges(between, room), "exchanges")
+        room = room - _growth(exchanges, shards)
+    single = store(_admitted(movers.join(exchanges, "doc_id", "left_anti"), room), "moves")
+    return single.unionByName(exchanges), room - _growth(single, shards)
+
+
 def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) -> DataFrame:
     """The documents that have more neighbours in a ``target`` than in their own shard.
 
@@ -146,9 +160,21 @@ def _wishes(placed: DataFrame, edges: DataFrame, room: np.ndarray, step: int) ->
     )
 
 
+def _size_class() -> Column:
+    return F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING)
+
+
+def _can_exchange(movers: DataFrame) -> bool:
+    """Whether any two documents of one size class want each other's shard."""
+    ends = F.least("shard", "target"), F.greatest("shard", "target")
+    routes = movers.groupBy(*ends, _size_class())
+    two_way = (F.min("target") != F.max("target")).alias("two_way")
+    return routes.agg(two_way).where("two_way").count() > 0
+
+
 def _exchanges(movers: DataFrame, room: np.ndarray) -> DataFrame:
     """The moves that are made in pairs, by documents of one size class in order of size."""
-    classed = movers.withColumn("class", F.floor(F.log2(F.col("size") + 1) * _CLASSES_PER_DOUBLING))
+    classed = movers.withColumn("class", _size_class())
     route = ["shard", "target", "class"]
     ranked = number_rows(classed, route, ["size", "doc_id"], "rank", is_stored=True)
     move = F.struct(*_MOVE)
