@@ -213,19 +213,23 @@ def reconcile_net_assets(
         F.sum("valor_mercado").alias("portfolio_total")
     )
     recent_days = F.array(*(F.date_sub("data_referencia", age) for age in range(lookback_days + 1)))
+    # The calendar bounds these days, and Spark drops all others before it shuffles the quotes.
+    days = net_assets.select(F.explode(recent_days).alias("data_cotacao")).distinct()
+    wanted = current_quotes.join(F.broadcast(days), "data_cotacao", "left_semi")
+    # Spark's size estimate ignores the listing of days, and would put them all in every task.
     recent_quotes = (
         net_assets.select(*PORTFOLIO)
         .distinct()
         .withColumn("data_cotacao", F.explode(recent_days))
-        .join(current_quotes, list(FUND_DAY))
+        .join(wanted.hint("merge"), list(FUND_DAY))
         .groupBy(*PORTFOLIO)
         .agg(
             F.max("data_cotacao").alias("quote_date"),
             F.max_by("patrimonio_liquido", "data_cotacao").alias("daily_net_assets"),
         )
     )
-    with_totals = net_assets.join(totals, archive_portfolio, "left")
-    return lookup(with_totals, recent_quotes, PORTFOLIO, "left").withColumns(
+    with_totals = net_assets.join(totals.hint("merge"), archive_portfolio, "left")
+    return lookup(with_totals, recent_quotes.hint("merge"), PORTFOLIO, "left").withColumns(
         {
             "portfolio_agrees": _agrees("portfolio_total", "patrimonio_liquido", tolerance),
             "daily_agrees": _agrees("daily_net_assets", "patrimonio_liquido", tolerance),

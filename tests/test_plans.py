@@ -9,7 +9,7 @@ from lastro import schemas
 from lastro.functions.dates import MonthWindow
 from lastro.plans.history import History
 from lastro.plans.star_schema import line_tables
-from lastro.queries import exposure, landed_files, performance, portfolios, segments
+from lastro.queries import audits, exposure, landed_files, performance, portfolios, segments
 from lastro.sources.tables import read_table
 from tests.support import final_plan, values
 
@@ -99,3 +99,9 @@ def test_the_gaps_of_the_top_assets_are_filled_in_one_shuffle(spark, odd_market,
     plan = final_plan(portfolios.top_assets_with_other(spark, odd_market))
     # The one join finds each position's series. Above it, points are summed and gathered by fund.
     assert (plan.count("Join"), plan.partition("Join")[0].count("Exchange")) == (1, 2)
+
+
+def test_reconciling_net_assets_broadcasts_nothing_that_grows_with_the_funds(spark, odd_market):
+    plan = final_plan(audits.reconcile_net_assets(spark, odd_market))
+    (keys,) = re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)
+    assert re.fullmatch(r"data_cotacao#\d+", keys)
