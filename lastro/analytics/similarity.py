@@ -2,14 +2,15 @@
 
 1. Funds with identical assets are folded into one *set*.
 2. Assets that only one set holds are put aside, and with them the sets that have too few others.
-3. The remaining sets meet on MinHash bands, which is the only step that can miss a pair.
+3. The remaining sets meet on MinHash bands, which is the only step that can miss a pair. Most
+   bands meet no other, and are dropped before anything is joined to them.
 4. Small bitmaps tell apart most sets that meet by chance, and the rest are counted exactly.
 """
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.operators.skew import join_in_blocks, lookup, with_group_values
@@ -38,9 +39,10 @@ def similar_portfolios(
     assets = materialize(positions.select(*PORTFOLIO, "isin").dropna().distinct(), "assets")
     portfolios = materialize(_portfolio_sets(assets, min_assets), "sets")
     sets = portfolios.where(F.col("cnpj") == F.col("set"))
-    items = _shareable(lookup(assets, sets, PORTFOLIO).select(*_SET, "size", "isin"))
+    items = materialize(lookup(assets, sets, PORTFOLIO).select(*_SET, "size", "isin"), "items")
 
-    candidates = _candidates(_meeting_points(items, ratio), sets, ratio)
+    points = _meeting_points(_shareable(items), ratio)
+    candidates = materialize(_candidates(points, sets, ratio), "candidates")
     similar = _count_shared(candidates, items).where(_reach(F.col("shared"), ratio))
     identical = sets.where(F.col("copies") > 1).select(_DAY, "set", "size", "set", "size", "size")
     return _fund_pairs(similar.union(identical), portfolios)
@@ -69,25 +71,30 @@ def _portfolio_sets(assets: DataFrame, min_assets: int) -> DataFrame:
 def _shareable(items: DataFrame) -> DataFrame:
     """The assets that are in several sets."""
     counted = with_group_values(items, [_DAY, "isin"], holders=F.count("*"))
-    shareable = counted.where(F.col("holders") > 1).drop("holders")
-    # With a set's assets side by side, its bands are reduced before they are shuffled.
-    return materialize(shareable.hint("rebalance", *_SET), "items")
+    return counted.where(F.col("holders") > 1).drop("holders")
 
 
 def _meeting_points(items: DataFrame, ratio: Fraction) -> DataFrame:
-    """Each set at a ``point`` for every band, with the number of assets that it has ``left``."""
+    """Each set at every ``point`` where it meets another, with how many assets it has ``left``."""
     # Bands are as wide as leaves each a chance of about one in six at the threshold.
     width = min(max(round(math.log(1 / 6, ratio)), 1), 8)
     count = math.ceil(math.log(BAND_MISS_RATE, 1 - ratio**width))
-    minima = (F.min(F.xxhash64("asset", "band", F.lit(row))) for row in range(width))
+    bands = {f"band_{band}": F.lit(band) for band in range(1, count + 1)}
+    minima = (F.min(F.xxhash64("asset", band, "row")).alias(name) for name, band in bands.items())
+    # A set's assets are smaller than its minima, so those are taken only after the shuffle.
     points = (
-        items.withColumn("asset", F.xxhash64("isin"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(count))))
-        .groupBy(*_SET, "size", "band")
-        .agg(F.count("*").alias("left"), F.xxhash64(*minima).alias("point"))
+        items.select(*_SET, "size", F.xxhash64("isin").alias("asset"))
+        .repartition(*_SET)
+        .withColumn("row", F.explode(F.lit(list(range(width)))))
+        .groupBy(*_SET, "size", "row")
+        .agg(F.count("*").alias("left"), *minima)
+        .groupBy(*_SET, "size", "left")
+        .agg(F.array(*map(F.bit_xor, bands)).alias("points"))
         .where(F.col("left") * ratio.denominator >= F.col("size") * ratio.numerator)
+        .select(*_SET, "size", "left", F.explode("points").alias("point"))
+        .withColumn("met", F.count("*").over(Window.partitionBy("point", _DAY)))
     )
-    return materialize(points.drop("band"), "points")
+    return materialize(points.where(F.col("met") > 1).drop("met"), "points")
 
 
 def _candidates(points: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -111,7 +118,9 @@ def _candidates(points: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFram
 
 
 def _count_shared(candidates: DataFrame, items: DataFrame) -> DataFrame:
-    of_a, of_b = (_side(items.select(*_SET, "isin"), side) for side in "ab")
+    paired = candidates.select(_DAY, F.explode(F.array("set_a", "set_b")).alias("set")).distinct()
+    compared = materialize(lookup(items.drop("size"), paired, _SET, "left_semi"), "compared")
+    of_a, of_b = (_side(compared, side).hint("merge") for side in "ab")
     offered = lookup(candidates, of_a, [_DAY, "set_a"])
     shared = lookup(offered, of_b, [_DAY, "set_b", "isin"])
     return shared.groupBy(*candidates.columns).agg(F.count("*").alias("shared"))

@@ -11,6 +11,7 @@ from lastro.analytics import exposure, ownership, performance, risk, similarity
 from lastro.queries import exposure as exposure_queries
 from lastro.queries import fund_pages, staging
 from lastro.queries import performance as performance_queries
+from lastro.storage import materializing_with, scratch_space
 from tests.support import (
     assert_same_rows,
     duckdb_over,
@@ -93,6 +94,24 @@ def test_similar_portfolios_equal_comparing_all_pairs(look_alikes, threshold):
     assert_same_rows(found.drop("data_referencia"), (p for p in pairs if p[3] >= threshold))
 
 
+def test_unlike_portfolios_store_no_table_larger_than_their_positions(spark):
+    draw = random.Random(7)
+    sets = {str(fund): draw.sample(range(400), 12) for fund in range(200)}
+    sets["twin"] = [*sets["0"], 400]
+    positions = [(f, JAN, "T", "E", str(code), 1) for f, codes in sets.items() for code in codes]
+    stored = []
+    with scratch_space() as store:
+
+        def noting(*arguments):
+            stored.append(store(*arguments))
+            return stored[-1]
+
+        with materializing_with(noting):
+            found = similarity.similar_portfolios(holdings_table(spark, *positions))
+        assert values(found) == [(JAN, "0", "twin", 12, 12 / 13)]
+        assert max(rows.count() for rows in stored) <= len(positions)
+
+
 def test_an_asset_that_comes_back_after_a_pause_counts_as_opened(spark):
     held = [(JAN, "A", 1), (JAN, "B", 1), (FEB, "B", 1), (FEB, "C", 3), (MAR, "A", 1)]
     holdings = holdings_table(spark, *(("1", day, "T", "E", code, v) for day, code, v in held))
