@@ -95,7 +95,7 @@ def fund_overviews(star: StarSchema) -> DataFrame:
     latest = _latest_holdings(
         F.max("data_referencia"), F.max("total"), F.sort_array(F.collect_list(ranked))["position"]
     )
-    holdings = portfolio.top_holdings(star.holdings).groupBy("cnpj").agg(latest)
+    holdings = portfolio.top_holdings(star.holdings, is_stored=True).groupBy("cnpj").agg(latest)
     no_holdings = _latest_holdings(F.lit(None), F.lit(0.0), F.array())
     return (
         star.funds.select("cnpj", F.struct(*FUND_COLUMNS).alias("metadata"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lastro.functions.dates import ALL_DATES, DateRange
 from lastro.functions.numbers import percent_of, rounded
 from lastro.functions.text import asset_key, asset_label, asset_type_label
-from lastro.operators.skew import lookup, number_rows, top_rows, with_group_values
+from lastro.operators.skew import lookup, number_rows, top_rows
 from lastro.schemas import ASSET, PORTFOLIO
 from lastro.storage import materialize
 
@@ -34,22 +34,25 @@ def allocation_by_type(holdings: DataFrame) -> DataFrame:
 
 def share_by_type(holdings: DataFrame) -> DataFrame:
     """Each asset type's value and its percentage of the portfolio, both from rounded values."""
-    totalled = with_group_values(
-        allocation_by_type(holdings), PORTFOLIO, total=F.sum("valor_mercado")
-    )
+    totalled = _with_totals(allocation_by_type(holdings))
     return totalled.withColumn("percentual", _share(2)).drop("total")
 
 
 def share_by_asset(holdings: DataFrame) -> DataFrame:
     """Each position's percentage of its portfolio, from unrounded values and without regrouping."""
-    return _position_shares(with_group_values(holdings, PORTFOLIO, total=F.sum("valor_mercado")))
+    return _position_shares(_with_totals(holdings))
 
 
-def latest_portfolios(holdings: DataFrame, preferred: date | None = None) -> DataFrame:
+def latest_portfolios(
+    holdings: DataFrame, preferred: date | None = None, *, is_stored: bool = False
+) -> DataFrame:
     """The positions of one portfolio per fund, each with that portfolio's unrounded ``total``.
 
     It is the portfolio dated ``preferred`` if the fund has one, and otherwise its latest. Undated
     positions belong to no portfolio.
+
+    If ``is_stored`` says that the holdings are cheap to read twice, the choice is stored first.
+    Spark then knows its true size, and shuffles no position while it is small enough to broadcast.
     """
     day = F.col("data_referencia")
     choice = F.struct(day.eqNullSafe(F.lit(preferred)), day, "total")
@@ -60,7 +63,7 @@ def latest_portfolios(holdings: DataFrame, preferred: date | None = None) -> Dat
         .where(F.col("choice").isNotNull())
         .select("cnpj", "choice.data_referencia", "choice.total")
     )
-    return lookup(holdings, chosen, PORTFOLIO)
+    return lookup(holdings, materialize(chosen, "chosen") if is_stored else chosen, PORTFOLIO)
 
 
 def latest_holdings(holdings: DataFrame) -> DataFrame:
@@ -68,10 +71,11 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return _with_published_total(latest_portfolios(holdings), "cnpj")
 
 
-def top_holdings(holdings: DataFrame, count: int = 10) -> DataFrame:
+def top_holdings(holdings: DataFrame, count: int = 10, *, is_stored: bool = False) -> DataFrame:
     """The largest positions of each fund's latest portfolio. Shares and total precede the cut."""
     order = [-rounded("valor_mercado", 2), *_POSITION_TIEBREAK, -F.col("valor_mercado")]
-    largest = top_rows(latest_portfolios(holdings), ["cnpj"], order, count, "rank_no")
+    latest = latest_portfolios(holdings, is_stored=is_stored)
+    largest = top_rows(latest, ["cnpj"], order, count, "rank_no")
     return _with_published_total(largest, "cnpj", "rank_no")
 
 
@@ -140,6 +144,11 @@ def _totals(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*PORTFOLIO).agg(F.sum("valor_mercado").alias("total"))
 
 
+def _with_totals(holdings: DataFrame) -> DataFrame:
+    # A portfolio has one total, so hashing the totals spares sorting all of its rows.
+    return lookup(holdings, _totals(holdings).hint("shuffle_hash"), PORTFOLIO, "left")
+
+
 def _share(places: int) -> Column:
     return rounded(F.coalesce(percent_of("valor_mercado", "total"), F.lit(0.0)), places)
 

@@ -24,7 +24,7 @@ from lastro.schemas import (
     SNAPSHOT_FIELDS,
     TOP_FIELDS,
 )
-from lastro.sources.json_pieces import PIECE_BYTES, read_pieces
+from lastro.sources.json_pieces import ANY_SIZE, PIECE_BYTES, read_pieces
 
 log = logging.getLogger(__name__)
 
@@ -137,20 +137,47 @@ class PublishedDocuments:
 
     def records(self) -> DataFrame:
         """One row per element of the four series of every listed, readable document."""
-        listed = self.overviews().where("readable").select("dataset_path", "metadata.cnpj")
+        unusual = storage.materialize(self._unusual(), "unusual-documents")
+        owners = F.coalesce("owners", F.array("metadata.cnpj"))
         elements = F.inline(F.concat(*_series_records(_SERIES_COLUMNS)))
-        records = lookup(self.pieces, listed, ["dataset_path"]).select("cnpj", elements)
+        records = (
+            lookup(self.pieces, unusual, ["dataset_path"], "left")
+            .select(F.explode(owners).alias("cnpj"), "series")
+            .select("cnpj", elements)
+        )
         return records.withColumnRenamed("section", "series").drop("rank_no")
 
+    def _unusual(self) -> DataFrame:
+        """The documents that are not one readable piece, listed once, which speaks for itself.
+
+        ``owners`` has the fund's id once for each listing, and is empty for an unreadable document.
+        Such documents are few, so joining only them spares a shuffle of all series.
+        """
+        documents = self.pieces.groupBy("dataset_path").agg(
+            F.max("metadata.cnpj").alias("cnpj"),
+            F.count("*").alias("pieces"),
+            _is_readable().alias("readable"),
+        )
+        uses = F.when(F.col("readable"), F.col("count")).otherwise(0).cast("int")
+        return (
+            documents.join(self.index.groupBy("dataset_path").count(), "dataset_path")
+            .where((F.col("pieces") > 1) | (uses != 1))
+            .select("dataset_path", F.array_repeat("cnpj", uses).alias("owners"))
+        )
+
 
 def _one_path(spark: SparkSession, path: str) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.lit(path).alias("path"))
 
 
 def _document_pieces(paths: DataFrame, folder: str, piece_bytes: int) -> DataFrame:
-    # One task only cuts a document. Dealing the pieces out lets many tasks parse a large one.
-    pieces = read_pieces(paths, folder, "series", piece_bytes).hint("rebalance")
-    return _parsed(pieces, DOCUMENT_SCHEMA)
+    # A small document is parsed where it is read. One task only cuts a large one, and dealing its
+    # pieces out lets many tasks parse it.
+    small, large = (
+        read_pieces(paths, folder, "series", piece_bytes, sizes)
+        for sizes in (ANY_SIZE[:piece_bytes], ANY_SIZE[piece_bytes:])
+    )
+    return _parsed(small.union(large.hint("rebalance")), DOCUMENT_SCHEMA)
 
 
 def _parsed(pieces: DataFrame, schema: Mapping[str, str]) -> DataFrame:

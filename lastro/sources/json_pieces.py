@@ -23,22 +23,27 @@ from lastro.task_files import locate_shared
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_BYTES = 1 << 20
+ANY_SIZE = range(sys.maxsize)
 
 _PIECE_SCHEMA = pa.schema({"dataset_path": pa.string(), "json": pa.binary()})
 
 
-def read_pieces(paths: DataFrame, folder: str, long_key: str, piece_bytes: int) -> DataFrame:
+def read_pieces(
+    paths: DataFrame, folder: str, long_key: str, piece_bytes: int, sizes: range = ANY_SIZE
+) -> DataFrame:
     """Rows (dataset_path, json) for the files that the single column of ``paths`` names.
 
     Only lists under the top-level key ``long_key`` are cut. A file that is missing, empty or
-    outside the existing ``folder`` has no pieces.
+    outside the existing ``folder`` has no pieces, nor has one whose bytes are not among ``sizes``.
     """
     location = qualified(paths.sparkSession, folder)
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         filesystem, root = locate_shared(location)
-        for path in (path for batch in batches for path in batch[0].drop_null().to_pylist()):
-            if ".." not in path.split("/") and filesystem.get_file_info(f"{root}/{path}").is_file:
+        named = (path for batch in batches for path in batch[0].drop_null().to_pylist())
+        for path in (path for path in named if ".." not in path.split("/")):
+            file = filesystem.get_file_info(f"{root}/{path}")
+            if file.is_file and file.size in sizes:
                 with filesystem.open_input_stream(f"{root}/{path}") as stream:
                     for piece in split_json(stream, long_key, piece_bytes):
                         yield {"dataset_path": path, "json": piece}

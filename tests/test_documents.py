@@ -16,6 +16,7 @@ from lastro.sources.documents import PublishedDocuments, read_fund_document, rea
 from lastro.sources.json_pieces import split_json
 from tests.support import (
     assert_same_rows,
+    final_plan,
     funds_table,
     holders_table,
     holdings_table,
@@ -194,6 +195,22 @@ def test_missing_and_damaged_documents_are_reported(spark, site, tmp_path, piece
     assert published.records().isEmpty()
 
 
+def test_ordinary_documents_are_flattened_without_a_shuffle(spark, tmp_path, configure):
+    export(spark, tmp_path, FUND, *map(str, range(1000, 2500)))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    records = PublishedDocuments.read(spark, str(tmp_path)).stored().records()
+    assert "Exchange hashpartitioning" not in final_plan(records)
+    assert values(records, "cnpj") == [FUND] * 7
+
+
+@ANY_PIECE_SIZE
+def test_a_document_that_is_listed_twice_counts_twice(spark, site, tmp_path, piece_bytes):
+    (tmp_path / "a.json").write_bytes((site / f"funds/{FUND}.json").read_bytes())
+    (tmp_path / "index.json").write_text(json.dumps({"funds": [{"dataset_path": "a.json"}] * 2}))
+    records = PublishedDocuments.read(spark, str(tmp_path), piece_bytes).records()
+    assert values(records, "cnpj") == [FUND] * 14
+
+
 def test_a_missing_or_malformed_index_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_index(spark, str(tmp_path))
