@@ -9,11 +9,13 @@ from lastro.functions.dates import MonthWindow
 from lastro.functions.numbers import locale_number
 from lastro.operators import conform, curated, dimensions, facts, monthly_source
 from lastro.plans import ingest
+from lastro.plans.history import History
 from lastro.plans.star_schema import RunSettings, build_star_schema, line_tables
 from lastro.queries import staging
 from lastro.sources.tables import read_table
 from tests import odd_tables
 from tests.support import (
+    assert_same_rows,
     funds_table,
     holders_table,
     holdings_table,
@@ -205,3 +207,16 @@ def test_the_star_schema_can_be_queried_in_sql(spark, odd_market):
     star.register_views()
     strangers = spark.sql("SELECT fonte FROM fato_cota_diaria ANTI JOIN dim_fundo USING (cnpj)")
     assert set(values(strangers, "fonte")) == {schemas.EXCHANGE}
+
+
+def test_several_watchlists_share_one_copy_of_the_facts_and_keep_their_own_rows(spark, odd_market):
+    history = History(spark, odd_market)
+    watchlists = history.funds, history.funds.orderBy("cnpj").limit(2)
+    everything, some = history.stored_dashboard_facts(*watchlists)
+    for funds, star in zip(watchlists, (everything, some)):
+        alone = History(spark, odd_market)
+        alone.funds = funds
+        for name, expected in vars(alone.dashboard_facts).items():
+            assert_same_rows(getattr(star, name), expected)
+    assert set(everything.quotes.inputFiles()) & set(some.quotes.inputFiles())
+    assert set(everything.holdings.inputFiles()) & set(some.holdings.inputFiles())
