@@ -108,12 +108,13 @@ def absent_files(files: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 
 def spread(files: DataFrame) -> DataFrame:
-    """Use all cores for unpacking even if the packed files fit in a few partitions.
+    """Deal the packed files out, so that all cores unpack them.
 
-    A large landing area already has enough partitions, and is not shuffled.
+    Many partitions are no sign that they are spread already: all rows of a Parquet row group fall
+    into one of them, however large it is.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_path")
+    return files.repartition(max(cores, files.rdd.getNumPartitions()), "file_path")
 
 
 def _listed_as() -> list[Column]:

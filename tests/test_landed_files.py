@@ -9,6 +9,7 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lastro import schemas
 from lastro.functions.dates import MonthWindow
@@ -290,3 +291,12 @@ def test_a_folder_of_files_reads_like_the_table(spark, tmp_path):
     needed = landing.manifest(files, MonthWindow.ending(date(2023, 2, 1), 2))
     assert values(needed, "size_bytes") == [None] * 9 + [len(GOOD)]
     assert landing.manifest(files, MonthWindow.ending(date(2023, 2, 1), 0)).isEmpty()
+
+
+def test_files_in_one_row_group_are_unpacked_by_many_tasks(spark, tmp_path, configure):
+    paths = spark.range(400, numPartitions=1).selectExpr("md5(string(id)) AS file_path")
+    paths.write.parquet(str(tmp_path / "files"))
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    files = landing.spread(spark.read.parquet(str(tmp_path / "files")))
+    per_task = values(files.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 400 and max(per_task) < 100
