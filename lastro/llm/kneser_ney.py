@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.batches import over_texts
+from lastro.llm.batches import limit_batches, over_texts
 from lastro.llm.words import character_classes, hash_each, split_words
 from lastro.storage import materialized
 
@@ -69,6 +69,7 @@ def fit_bigram_models(examples: DataFrame) -> BigramModels:
 
     Spark does the counting. The models have at most two entries for each word of the examples.
     """
+    limit_batches(examples.sparkSession)
     classes = character_classes(r"[\p{L}\p{M}\p{N}]")
     with materialized(_pair_counts(examples, classes), "pair-counts") as pair_counts:
         words = _totals(pair_counts, "word").toArrow().sort_by("word")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lastro.llm.batches import over_texts, slices, valid_text
+from lastro.llm.batches import limit_batches, over_texts, slices, valid_text
 from lastro.llm.words import Words, character_classes, split_words
 
 UNDETERMINED = "und"
@@ -33,6 +33,8 @@ _SMOOTHING = 0.1
 # N-grams are hashed into a table that has at most this many cells a language, and in all.
 _MAX_BUCKETS = 1 << 18
 _MAX_CELLS = 1 << 23
+# Labelling a slice takes a step for each word of its longest text, so few large slices are faster.
+_LABEL_SLICE_BYTES = 3 << 20
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _LABELS = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -53,6 +55,7 @@ class LanguageModel(NamedTuple):
     @classmethod
     def fit(cls, documents: DataFrame) -> "LanguageModel":
         """Count the n-grams and scripts of all rows (lang, text) whose ``lang`` is not null."""
+        limit_batches(documents.sparkSession)
         examples = documents.where(F.col("lang").isNotNull()).select("lang", valid_text())
         frequencies = examples.groupBy("lang").count().collect()
         languages = [lang for lang, _ in sorted(frequencies, key=lambda row: (-row[1], row[0]))]
@@ -80,7 +83,10 @@ class LanguageModel(NamedTuple):
         text if nothing was learned. Repeated rows and rows without an id each get a result, other
         columns are ignored, and no rows give no rows.
         """
-        labels = over_texts(lambda texts: _labels(self, texts, switch_penalty), _LABELS)
+        limit_batches(documents.sparkSession)
+        labels = over_texts(
+            lambda texts: _labels(self, texts, switch_penalty), _LABELS, _LABEL_SLICE_BYTES
+        )
         # Vowel signs belong to words, but on their own they are no letters.
         lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
         labelled = documents.select("doc_id", lettered).select("doc_id", labels.alias("labels"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastro.llm import bag_minhash
+from lastro.llm.batches import limit_batches
 from lastro.llm.components import component_roots
 from lastro.llm.joins import attach, with_ids, without_ids
 from lastro.operators.skew import lookup
@@ -43,6 +44,7 @@ def near_duplicate_classes(
     and the same one. A row without an id has no class and is no duplicate. Other columns are
     ignored, and no rows give no rows.
     """
+    limit_batches(documents.sparkSession)
     threshold -= _ROUNDING
     sketch = bag_minhash.sketch(shingle_words, bands, band_size)
     sketched = documents.select("doc_id", sketch.alias("sketch")).select("doc_id", "sketch.*")

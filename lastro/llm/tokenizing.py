@@ -9,11 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lastro.llm.batches import slices, valid_text
+from lastro.llm.batches import limit_batches, release_memory, slices, valid_text
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID = np.dtype("<u4")
@@ -24,9 +25,9 @@ _BYTE_KINDS[list(b" \n")] = _SPACE
 _BYTE_KINDS[0x21:0x7F] = _OTHER_GRAPHIC
 _BYTE_KINDS[list(string.ascii_letters.encode())] = _LETTER
 
-_MAX_REMEMBERED_BYTES = 64 << 20
-# What Python needs to remember a fragment, besides the bytes of its text and ids.
-_BYTES_PER_ENTRY = 120
+# Fragments are remembered in Arrow columns, which take a quarter of the room of Python objects.
+_REMEMBERED = pa.schema({"fragment": pa.large_string(), "ids": pa.large_binary()})
+_MAX_REMEMBERED_BYTES = 16 << 20
 
 # A byte-level vocabulary spells the bytes that have no visible character with those from 256 on.
 _VISIBLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -47,6 +48,7 @@ def cut_into_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _require_plain_byte_level(json.loads(definition))
+    limit_batches(documents.sparkSession)
     shipped = documents.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +58,8 @@ def cut_into_pieces(
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, capacity)
+        del encoder
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("bigint"), valid_text()).mapInArrow(cut, _PIECES)
 
@@ -75,26 +79,35 @@ class FragmentEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._known = _REMEMBERED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         content, text_bounds = _content(texts.cast(pa.large_binary()), np.uint8)
         cuts = _fragment_bounds(content, text_bounds)
         fragments = _from_bounds(pa.large_string(), content, cuts).dictionary_encode()
-        encoded = self._ids_of(fragments.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._ids_of(fragments.dictionary)
         ids, bounds = _content(encoded.take(fragments.indices), _ID)
         return ids, bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _ids_of(self, fragments: np.ndarray) -> pa.LargeBinaryArray:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [fragment for fragment in fragments if fragment not in self._known]
-        ids = [struct.pack(f"<{len(own)}I", *own) for own in map(self._tokenize, new)]
-        self._known.update(zip(new, ids))
-        self._known_bytes += sum(map(len, new + ids)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array(list(map(self._known.get, fragments)), pa.large_binary())
+    def _ids_of(self, fragments: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each of some distinct fragments."""
+        if self._known.get_total_buffer_size() > _MAX_REMEMBERED_BYTES:
+            self._known = _REMEMBERED.empty_table()
+        places = pc.index_in(self._known["fragment"], fragments)
+        known = places.drop_null().to_numpy()
+        known_ids = self._known["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(fragments)), known)
+        ids = pa.concat_arrays([*known_ids.chunks, self._learn(fragments.take(new))])
+        return ids.take(np.argsort(np.concatenate([known, new])))
+
+    def _learn(self, fragments: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        tokens = map(self._tokenize, fragments.to_numpy(zero_copy_only=False))
+        ids = pa.array([struct.pack(f"<{len(own)}I", *own) for own in tokens], pa.large_binary())
+        if len(fragments):
+            learned = pa.table([fragments, ids], schema=_REMEMBERED)
+            self._known = pa.concat_tables([self._known, learned])
+        return ids
 
     def _tokenize(self, fragment: str) -> list[int]:
         if not fragment.removeprefix(" ").isalpha():

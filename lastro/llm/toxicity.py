@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lastro.llm.batches import over_texts, valid_text
+from lastro.llm.batches import limit_batches, over_texts, valid_text
 from lastro.llm.kneser_ney import BigramModels, fit_bigram_models
 from lastro.storage import materialized
 
@@ -60,6 +60,7 @@ class ToxicityModel:
         score. A score equal to ``threshold`` is toxic. Repeated rows and rows without an id each
         get a result, other columns are ignored, and no rows give no rows.
         """
+        limit_batches(documents.sparkSession)
         score = self._probability(F.col("likelihoods"))
         likelihoods = _likelihoods(self.language_models).alias("likelihoods")
         return documents.select("doc_id", likelihoods).select(
@@ -72,6 +73,7 @@ class ToxicityModel:
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that :meth:`score` does not predict to be toxic, with all their columns."""
+        limit_batches(documents.sparkSession)
         likelihoods = _likelihoods(self.language_models).alias("likelihoods")
         return (
             documents.select(F.struct("*").alias("row"), likelihoods)
