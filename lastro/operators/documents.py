apply_registry_change: summarize each fact once for all document sections

Symptom: Every publish scanned the quotes four times and the holdings six times, even when a registry edit rewrote only some of the funds.
Evidence: Record counts, latest values, group sizes and portfolio totals each had a pass of their own; at ten times sf0.1 the 20 scans of all quotes or holdings were 37.9 of 43.7 million rows read.
Fix: One stored summary per publish (a row per fund, a total per portfolio) feeds the index, the overviews and the series, and a registry edit picks out its funds' holdings once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2003 -> 1698 s, shuffle 6.75 -> 6.62 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 4.34 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 440 -> 440 MB; at 6 GB of input CPU 9446 -> 6915 s, shuffle 47.76 -> 41.72 GB, spill 0.12 -> 0.12 GB, read 41.94 -> 34.51 GB, longest task 63 -> 48 s, peak JVM execution memory of a task 789 -> 889 MB; with hot keys, at 1 GB of input CPU 2017 -> 1632 s, shuffle 6.97 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 4.44 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -1,6 +1,6 @@
 """What the dashboard is served: the sections of each fund's document, and the index of funds."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial, reduce
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastro.functions.numbers import finite
 from lastro.operators import portfolio, series
+from lastro.operators.dimensions import only_registered
 from lastro.operators.skew import number_rows
 from lastro.operators.star import StarSchema
 from lastro.schemas import (
@@ -20,39 +21,82 @@ from lastro.schemas import (
     TOP_FIELDS,
 )
 from lastro.session import run_together
+from lastro.storage import materialize
 
 
-def daily_records(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class FactSummary:
+    """What the index, the overviews and the series share, so that none reads a fact for it again.
+
+    ``entries`` are the index entries with each fund's ``latest_snapshot`` and ``latest_cotistas``,
+    and ``totals`` has each portfolio's total.
+    """
+
+    entries: DataFrame
+    totals: DataFrame
+
+    def of_funds(self, funds: DataFrame) -> "FactSummary":
+        """The part that belongs to the funds of a table that lists each ``cnpj`` once."""
+        return FactSummary(*(only_registered(rows, funds) for rows in vars(self).values()))
+
+
+def summarize(star: StarSchema) -> FactSummary:
+    """Store the summary of all funds, from one pass over each fact."""
+    snapshots = series.latest_snapshot(star.quotes, daily_records=F.count("*")).select(
+        "cnpj", "daily_records", _record("data_cotacao", SNAPSHOT_FIELDS).alias("latest_snapshot")
+    )
+    holders = series.latest_holders(star.holders, cotistas_records=F.count("*")).select(
+        "cnpj",
+        "cotistas_records",
+        _record("data_referencia", SERIES_FIELDS["cotistas"]).alias("latest_cotistas"),
+    )
+    totals = portfolio.stored_totals(star.holdings)
+    invested = totals.select("cnpj").distinct().withColumn("has_carteira", F.lit(True))
+    entries = index_entries(star, snapshots, holders, invested)
+    return FactSummary(materialize(entries, "index"), totals)
+
+
+def daily_records(
+    quotes: DataFrame, *, is_stored: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """The daily series as ``cnpj``, ``seq`` and the ``record`` that documents list."""
     record = _record("data_cotacao", SERIES_FIELDS["daily"])
-    return series.daily_returns(quotes, is_stored=is_stored).select("cnpj", "seq", record)
+    numbered = series.daily_returns(quotes, is_stored=is_stored, sizes=sizes)
+    return numbered.select("cnpj", "seq", record)
 
 
-def holder_records(holders: DataFrame, *, is_stored: bool = False) -> DataFrame:
+def holder_records(
+    holders: DataFrame, *, is_stored: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """The holder series as ``cnpj``, ``seq`` and the ``record`` that documents list."""
     record = _record("data_referencia", SERIES_FIELDS["cotistas"])
-    return series.holders_series(holders, is_stored=is_stored).select("cnpj", "seq", record)
+    numbered = series.holders_series(holders, is_stored=is_stored, sizes=sizes)
+    return numbered.select("cnpj", "seq", record)
 
 
-def series_records(star: StarSchema) -> dict[str, DataFrame]:
+def series_records(star: StarSchema, summary: FactSummary | None = None) -> dict[str, DataFrame]:
     """The four series of stored facts, a row per element. A portfolio's records share a ``seq``."""
 
     def by_date(shares: DataFrame, name: str) -> DataFrame:
         seq = F.unix_date("data_referencia").cast("bigint").alias("seq")
         return shares.select("cnpj", seq, _record("data_referencia", SERIES_FIELDS[name]))
 
+    def sizes(count: str) -> DataFrame | None:
+        return summary.entries.select("cnpj", F.col(count).alias("count")) if summary else None
+
     # Numbering a series runs jobs of its own.
     daily, holders = run_together(
         star.funds.sparkSession,
-        lambda: daily_records(star.quotes, is_stored=True),
-        lambda: holder_records(star.holders, is_stored=True),
+        lambda: daily_records(star.quotes, is_stored=True, sizes=sizes("daily_records")),
+        lambda: holder_records(star.holders, is_stored=True, sizes=sizes("cotistas_records")),
     )
+    totals = summary.totals if summary else None
     return {
         "daily": daily,
         "cotistas": holders,
         "carteira_por_tipo": by_date(portfolio.share_by_type(star.holdings), "carteira_por_tipo"),
         "carteira_por_ativo": by_date(
-            portfolio.share_by_asset(star.holdings), "carteira_por_ativo"
+            portfolio.share_by_asset(star.holdings, totals), "carteira_por_ativo"
         ),
     }
 
@@ -83,48 +127,34 @@ def nested_series_by_year(**records: DataFrame) -> DataFrame:
     return stacked.groupBy("cnpj", "year").agg(*lists)
 
 
-def fund_overviews(star: StarSchema) -> DataFrame:
+def fund_overviews(star: StarSchema, summary: FactSummary | None = None) -> DataFrame:
     """Every section of a fund's document but its series, in one small row per fund."""
-    snapshots = series.latest_snapshot(star.quotes).select(
-        "cnpj", _record("data_cotacao", SNAPSHOT_FIELDS).alias("latest_snapshot")
-    )
-    holders = series.latest_holders(star.holders).select(
-        "cnpj", _record("data_referencia", SERIES_FIELDS["cotistas"]).alias("latest_cotistas")
-    )
+    summary = summary or summarize(star)
     ranked = F.struct("rank_no", F.struct(*_values(TOP_FIELDS)).alias("position"))
     latest = _latest_holdings(
         F.max("data_referencia"), F.max("total"), F.sort_array(F.collect_list(ranked))["position"]
     )
-    holdings = portfolio.top_holdings(star.holdings, is_stored=True).groupBy("cnpj").agg(latest)
+    top = portfolio.top_holdings(star.holdings, is_stored=True, totals=summary.totals)
     no_holdings = _latest_holdings(F.lit(None), F.lit(0.0), F.array())
+    metadata = F.struct(*FUND_COLUMNS).alias("metadata")
     return (
-        star.funds.select("cnpj", F.struct(*FUND_COLUMNS).alias("metadata"))
-        .join(snapshots, "cnpj", "left")
-        .join(holders, "cnpj", "left")
-        .join(holdings, "cnpj", "left")
+        summary.entries.select("cnpj", metadata, "latest_snapshot", "latest_cotistas")
+        .join(top.groupBy("cnpj").agg(latest), "cnpj", "left")
         .withColumn("latest_holdings", F.coalesce("latest_holdings", no_holdings))
     )
 
 
-def index_entries(star: StarSchema) -> DataFrame:
-    """Every fund with the path of its document and its record counts."""
-    facts = enumerate((star.quotes, star.holders, star.holdings))
-    tagged = (rows.select("cnpj", F.lit(number).alias("fact")) for number, rows in facts)
-    quotes, holders, positions = (F.count_if(F.col("fact") == number) for number in range(3))
-    counts = (
-        reduce(DataFrame.union, tagged)
-        .groupBy("cnpj")
-        .agg(
-            quotes.alias("daily_records"),
-            holders.alias("cotistas_records"),
-            (positions > 0).alias("has_carteira"),
-        )
-    )
-    return (
-        star.funds.withColumn("dataset_path", F.format_string(f"{FUNDS_FOLDER}/%s.json", "cnpj"))
-        .join(counts, "cnpj", "left")
-        .fillna({"daily_records": 0, "cotistas_records": 0, "has_carteira": False})
-    )
+def index_entries(star: StarSchema, *figures: DataFrame) -> DataFrame:
+    """Every fund with the path of its document and its record counts.
+
+    The facts are counted unless the counts come in ``figures``: tables of at most one row per fund,
+    whose other columns are added too.
+    """
+    path = F.format_string(f"{FUNDS_FOLDER}/%s.json", "cnpj")
+    entries = star.funds.withColumn("dataset_path", path)
+    for per_fund in figures or [_record_counts(star)]:
+        entries = entries.join(per_fund, "cnpj", "left")
+    return entries.fillna({"daily_records": 0, "cotistas_records": 0, "has_carteira": False})
 
 
 def fund_index(star: StarSchema) -> DataFrame:
@@ -153,6 +183,21 @@ def timestamp_text(moment: datetime) -> str:
     return f"{moment.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
 
+def _record_counts(star: StarSchema) -> DataFrame:
+    facts = enumerate((star.quotes, star.holders, star.holdings))
+    tagged = (rows.select("cnpj", F.lit(number).alias("fact")) for number, rows in facts)
+    quotes, holders, positions = (F.count_if(F.col("fact") == number) for number in range(3))
+    return (
+        reduce(DataFrame.union, tagged)
+        .groupBy("cnpj")
+        .agg(
+            quotes.alias("daily_records"),
+            holders.alias("cotistas_records"),
+            (positions > 0).alias("has_carteira"),
+        )
+    )
+
+
 def _record(day: str, fields: dict[str, str]) -> Column:
     return F.struct(F.col(day).cast("string").alias("data"), *_values(fields)).alias("record")
 

@@ -3,6 +3,9 @@
 One portfolio can hold a large share of all positions, so totals are aggregated and joined back
 instead of being taken over a window. Only a fund's dates, which the calendar bounds, are ever
 gathered in one place.
+
+A job that takes several views passes each the same :func:`stored_totals` as ``totals``. Without
+them, a view adds the portfolios up itself.
 """
 
 from datetime import date
@@ -22,6 +25,11 @@ OTHER_ASSETS = "Outros"
 _POSITION_TIEBREAK = ("isin", "emissor", "tipo_ativo")
 
 
+def stored_totals(holdings: DataFrame) -> DataFrame:
+    """Each portfolio's unrounded ``total``, computed once for several views."""
+    return materialize(_totals(holdings), "totals")
+
+
 def allocation_by_type(holdings: DataFrame) -> DataFrame:
     """The market value of each asset type in each portfolio, rounded to cents."""
     return (
@@ -38,13 +46,17 @@ def share_by_type(holdings: DataFrame) -> DataFrame:
     return totalled.withColumn("percentual", _share(2)).drop("total")
 
 
-def share_by_asset(holdings: DataFrame) -> DataFrame:
+def share_by_asset(holdings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Each position's percentage of its portfolio, from unrounded values and without regrouping."""
-    return _position_shares(_with_totals(holdings))
+    return _position_shares(_with_totals(holdings, totals))
 
 
 def latest_portfolios(
-    holdings: DataFrame, preferred: date | None = None, *, is_stored: bool = False
+    holdings: DataFrame,
+    preferred: date | None = None,
+    *,
+    is_stored: bool = False,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The positions of one portfolio per fund, each with that portfolio's unrounded ``total``.
 
@@ -56,9 +68,9 @@ def latest_portfolios(
     """
     day = F.col("data_referencia")
     choice = F.struct(day.eqNullSafe(F.lit(preferred)), day, "total")
+    totals = _totals(holdings) if totals is None else totals
     chosen = (
-        _totals(holdings)
-        .groupBy("cnpj")
+        totals.groupBy("cnpj")
         .agg(F.max(F.when(day.isNotNull(), choice)).alias("choice"))
         .where(F.col("choice").isNotNull())
         .select("cnpj", "choice.data_referencia", "choice.total")
@@ -71,10 +83,16 @@ def latest_holdings(holdings: DataFrame) -> DataFrame:
     return _with_published_total(latest_portfolios(holdings), "cnpj")
 
 
-def top_holdings(holdings: DataFrame, count: int = 10, *, is_stored: bool = False) -> DataFrame:
+def top_holdings(
+    holdings: DataFrame,
+    count: int = 10,
+    *,
+    is_stored: bool = False,
+    totals: DataFrame | None = None,
+) -> DataFrame:
     """The largest positions of each fund's latest portfolio. Shares and total precede the cut."""
     order = [-rounded("valor_mercado", 2), *_POSITION_TIEBREAK, -F.col("valor_mercado")]
-    latest = latest_portfolios(holdings, is_stored=is_stored)
+    latest = latest_portfolios(holdings, is_stored=is_stored, totals=totals)
     largest = top_rows(latest, ["cnpj"], order, count, "rank_no")
     return _with_published_total(largest, "cnpj", "rank_no")
 
@@ -144,9 +162,10 @@ def _totals(holdings: DataFrame) -> DataFrame:
     return holdings.groupBy(*PORTFOLIO).agg(F.sum("valor_mercado").alias("total"))
 
 
-def _with_totals(holdings: DataFrame) -> DataFrame:
+def _with_totals(holdings: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    totals = _totals(holdings) if totals is None else totals
     # A portfolio has one total, so hashing the totals spares sorting all of its rows.
-    return lookup(holdings, _totals(holdings).hint("shuffle_hash"), PORTFOLIO, "left")
+    return lookup(holdings, totals.hint("shuffle_hash"), PORTFOLIO, "left")
 
 
 def _share(places: int) -> Column:

@@ -15,7 +15,9 @@ DAILY_ORDER = ("data_cotacao", "fonte", "valor_cota", "patrimonio_liquido", "num
 HOLDERS_ORDER = ("data_referencia", "numero_cotistas", "patrimonio_liquido")
 
 
-def daily_returns(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
+def daily_returns(
+    quotes: DataFrame, *, is_stored: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each fund's quotes in order, with the percentage return on the previous row.
 
     The return ignores calendar gaps, uses unrounded NAVs and is 0 in a fund's first row.
@@ -27,6 +29,7 @@ def daily_returns(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
         "seq",
         previous={"previous_nav": "valor_cota"},
         is_stored=is_stored,
+        sizes=sizes,
     )
     change = F.coalesce(relative_change("valor_cota", "previous_nav") * 100, F.lit(0.0))
     return numbered.select(
@@ -40,10 +43,12 @@ def daily_returns(quotes: DataFrame, *, is_stored: bool = False) -> DataFrame:
     )
 
 
-def holders_series(holders: DataFrame, *, is_stored: bool = False) -> DataFrame:
+def holders_series(
+    holders: DataFrame, *, is_stored: bool = False, sizes: DataFrame | None = None
+) -> DataFrame:
     """Each fund's monthly holder rows in order, with 0 for missing values."""
     rows = holders.select("cnpj", *HOLDERS_ORDER)
-    numbered = number_rows(rows, ["cnpj"], HOLDERS_ORDER, "seq", is_stored=is_stored)
+    numbered = number_rows(rows, ["cnpj"], HOLDERS_ORDER, "seq", is_stored=is_stored, sizes=sizes)
     return numbered.select(
         "cnpj",
         "seq",
@@ -53,20 +58,27 @@ def holders_series(holders: DataFrame, *, is_stored: bool = False) -> DataFrame:
     )
 
 
-def latest_snapshot(quotes: DataFrame) -> DataFrame:
-    """The last row of each fund's daily series. Unlike in the series, nulls stay null."""
-    return _last_rows(quotes, DAILY_ORDER).select(
+def latest_snapshot(quotes: DataFrame, **aggregates: Column) -> DataFrame:
+    """The last row of each fund's daily series. Unlike in the series, nulls stay null.
+
+    ``aggregates`` over all of the fund's rows are taken in the same pass.
+    """
+    return _last_rows(quotes, DAILY_ORDER, aggregates).select(
         "cnpj",
         "data_cotacao",
         rounded("valor_cota", 6).alias("valor_cota"),
         rounded("patrimonio_liquido", 2).alias("patrimonio_liquido"),
         "numero_cotistas",
+        *aggregates,
     )
 
 
-def latest_holders(holders: DataFrame) -> DataFrame:
-    """The last row of each fund's holder series. Unlike in the series, nulls stay null."""
-    latest = _last_rows(holders, HOLDERS_ORDER)
+def latest_holders(holders: DataFrame, **aggregates: Column) -> DataFrame:
+    """The last row of each fund's holder series. Unlike in the series, nulls stay null.
+
+    ``aggregates`` over all of the fund's rows are taken in the same pass.
+    """
+    latest = _last_rows(holders, HOLDERS_ORDER, aggregates)
     return latest.withColumn("patrimonio_liquido", rounded("patrimonio_liquido", 2))
 
 
@@ -104,8 +116,12 @@ def date_coverage(funds: DataFrame, dates: Mapping[str, DataFrame]) -> DataFrame
     )
 
 
-def _last_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.groupBy("cnpj").agg(F.max(F.struct(*order)).alias("last")).select("cnpj", "last.*")
+def _last_rows(
+    rows: DataFrame, order: Sequence[str], aggregates: Mapping[str, Column]
+) -> DataFrame:
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    last = F.max(F.struct(*order)).alias("last")
+    return rows.groupBy("cnpj").agg(last, *named).select("cnpj", "last.*", *aggregates)
 
 
 def _or_zero(name: str) -> Column:

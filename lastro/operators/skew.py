@@ -71,6 +71,7 @@ def number_rows(
     previous: Mapping[str, str] | None = None,
     max_group_rows: int = MAX_GROUP_ROWS,
     is_stored: bool = False,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 in ascending ``order``, nulls first, as bigint ``name``.
 
@@ -79,13 +80,15 @@ def number_rows(
 
     Group sizes are counted first. Groups of up to ``max_group_rows`` take an ordinary window, and
     larger ones are numbered by many tasks at once. As the rows are read twice, they are copied to
-    scratch space unless ``is_stored`` says that they are cheap to read.
+    scratch space unless ``is_stored`` says that they are cheap to read. A caller that has counted
+    the groups already passes their ``sizes``, as ``keys`` and ``count``, and saves the first read.
     """
     previous = previous or {}
     if not keys:
         return _number_in_ranges(rows, keys, order, name, previous)
     rows = rows if is_stored else materialize(rows, "to-number")
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows).select(*keys)
+    sizes = rows.groupBy(*keys).count() if sizes is None else sizes
+    large = sizes.where(F.col("count") > max_group_rows).select(*keys)
     if large.isEmpty():
         return _number_in_window(rows, keys, order, name, previous)
     ordinary, hot = (lookup(rows, large, keys, how) for how in ("left_anti", "left_semi"))

@@ -48,7 +48,7 @@ def export_documents(star: StarSchema, folder: str, generated_at: datetime) -> N
     Pass ``star.stored().for_dashboard()``: each fact is read several times, and must have rows of
     registered funds only.
     """
-    _publish(star, star, folder, generated_at)
+    _publish(star, None, folder, generated_at)
 
 
 def apply_registry(star: StarSchema, folder: str, generated_at: datetime) -> DataFrame:
@@ -60,7 +60,7 @@ def apply_registry(star: StarSchema, folder: str, generated_at: datetime) -> Dat
     earlier = read_index(star.funds.sparkSession, folder)
     changes = materialize(documents.registry_changes(earlier, star.funds), "registry-changes")
     affected = changes.where(F.col("change_kind").isin("added", "changed"))
-    _publish(star.of_funds(affected), star, folder, generated_at)
+    _publish(star, affected, folder, generated_at)
     return changes
 
 
@@ -72,14 +72,23 @@ def read_published_series(spark: SparkSession, folder: str, report_path: str) ->
 
 
 @job_scratch()
-def _publish(written: StarSchema, listed: StarSchema, folder: str, generated_at: datetime) -> None:
-    """The index is replaced last. Until then it tells a restarted job what is left to do."""
-    spark = listed.funds.sparkSession
-    series, overviews, index = run_together(
+def _publish(
+    star: StarSchema, affected: DataFrame | None, folder: str, generated_at: datetime
+) -> None:
+    """Write the documents of the ``affected`` funds, or of all if None, and the index of all.
+
+    The index is replaced last. Until then it tells a restarted job what is left to do.
+    """
+    spark = star.funds.sparkSession
+    summary = documents.summarize(star)
+    index = summary.entries
+    if affected is not None:
+        # Three sections read the holdings, so they are picked out once. The rest is read once.
+        star, summary = star.of_funds(affected).stored("holdings"), summary.of_funds(affected)
+    series, overviews = run_together(
         spark,
-        lambda: documents.series_records(written),
-        lambda: materialize(documents.fund_overviews(written), "overviews"),
-        lambda: materialize(documents.index_entries(listed), "index"),
+        lambda: documents.series_records(star, summary),
+        lambda: materialize(documents.fund_overviews(star, summary), "overviews"),
     )
     write_fund_documents(overviews, series, folder)
     if exists(spark, f"{folder}/{INDEX_FILE}"):

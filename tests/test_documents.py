@@ -2,12 +2,14 @@
 
 import io
 import json
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PythonException, SparkRuntimeException
 
+from lastro.operators import documents, skew
 from lastro.operators.star import StarSchema
 from lastro.plans import publish
 from lastro.sinks import text_files
@@ -68,6 +70,18 @@ def load(path):
     return json.loads(path.read_text("utf-8"), parse_constant=pytest.fail)
 
 
+def metered(rows):
+    """The same rows, and a function that tells how many times they have been read through."""
+    size, seen = rows.count(), rows.sparkSession.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(tally, rows.schema), lambda: seen.value / size
+
+
 @pytest.fixture(scope="module")
 def site(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("site") / "é 100%+"
@@ -291,3 +305,40 @@ def test_a_registry_change_touches_only_the_funds_concerned(spark, tmp_path, mon
     assert contents(used) == contents(clean) | {"funds/7.json": b"not the job's own"}
     assert (used / f"funds/{IDLE}.json").stat().st_mtime_ns == unchanged.st_mtime_ns
     assert list(contents(tmp_path / "used.work").values()) == [withdrawn]
+
+
+@pytest.mark.parametrize(
+    "job, passes", [(publish.export_documents, (2, 2, 4)), (publish.apply_registry, (2, 2, 2))]
+)
+def test_sections_share_their_passes_over_the_facts(spark, tmp_path, job, passes):
+    (tmp_path / "index.json").write_text('{"funds": []}')
+    star = dashboard_facts(spark, {FUND: NAME, IDLE: NAME}).stored()
+    facts = {name: metered(getattr(star, name)) for name in ("quotes", "holders", "holdings")}
+    job(replace(star, **{name: rows for name, (rows, _) in facts.items()}), str(tmp_path), RUN_TIME)
+    assert tuple(reads() for _, reads in facts.values()) == passes
+
+
+def test_the_summary_agrees_with_the_facts_on_null_repeated_and_undated_rows(spark):
+    position = FUND, "2024-07-01", None, None, None, 5
+    star = StarSchema(
+        funds_table(spark, FUND, FUND, IDLE, LARGE),
+        quotes_table(spark, *[(FUND, "2024-06-01", 1, 2)] * 2, (IDLE,), (None, "2024-06-01", 1, 1)),
+        holdings_table(spark, position, position, (IDLE,), (None, "2024-07-01", "A", "E", "X", 1)),
+        holders_table(spark, *[(FUND, None, 3, None)] * 2, (None, "2024-07-01", 1, 1)),
+    )
+    summary, counted = documents.summarize(star), documents.index_entries(star)
+    assert values(summary.entries, *counted.columns) == values(counted)
+    counts = values(summary.entries, "cnpj", "daily_records", "cotistas_records", "has_carteira")
+    assert counts == [(LARGE, 0, 0, False), (FUND, 2, 2, True), (IDLE, 1, 0, True)]
+    shared = documents.series_records(star, summary)
+    for name, records in documents.series_records(star).items():
+        assert sorted(map(str, shared[name].collect())) == sorted(map(str, records.collect()))
+
+
+def test_a_fund_that_the_summary_counts_as_large_is_numbered_in_ranges(spark):
+    star = dashboard_facts(spark, {FUND: NAME})
+    star = replace(star, quotes=star.quotes.crossJoin(spark.range(skew.MAX_GROUP_ROWS)))
+    daily = documents.series_records(star, documents.summarize(star))["daily"]
+    numbers = daily.selectExpr("count(DISTINCT seq)", "max(seq)")
+    assert "_piece" in final_plan(numbers)
+    assert values(numbers) == [(2 * skew.MAX_GROUP_ROWS,) * 2]
