@@ -7,8 +7,9 @@ A file's size, key order and indentation do not matter. It is read as one or mor
 import logging
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastro import storage
@@ -110,10 +111,11 @@ class PublishedDocuments:
         """The same documents parsed once, for more than one use."""
         return PublishedDocuments(self.index, storage.materialize(self.pieces, "documents"))
 
-    def overviews(self) -> DataFrame:
+    def overviews(self, **aggregates: Column) -> DataFrame:
         """Each index entry with whether its document is ``readable``, and what that holds.
 
         That is its sections without the series, whose sizes are in the struct ``lengths``.
+        ``aggregates`` over the document's pieces are taken in the same pass.
         """
         sections = [name for name in DOCUMENT_SCHEMA if name != "series"]
         lengths = {name: F.array_size(f"series.{name}") for name in SERIES_FIELDS}
@@ -124,6 +126,7 @@ class PublishedDocuments:
                 *(F.get(F.collect_list(name), 0).alias(name) for name in sections),
                 F.struct(*(total(name).alias(name) for name in lengths)).alias("lengths"),
                 _is_readable().alias("readable"),
+                *(aggregate.alias(name) for name, aggregate in aggregates.items()),
             )
         )
         return self.index.join(documents, "dataset_path", "left")
@@ -132,38 +135,39 @@ class PublishedDocuments:
         """The index entries whose document is ``missing`` (or empty) or ``unreadable``."""
         readable = F.col("readable")
         reason = F.when(readable.isNull(), "missing").when(~readable, "unreadable")
-        entries = self.overviews().select("cnpj", "dataset_path", reason.alias("reason"))
+        entries = self._unusual.select("cnpj", "dataset_path", reason.alias("reason"))
         return entries.where(F.col("reason").isNotNull())
 
     def records(self) -> DataFrame:
         """One row per element of the four series of every listed, readable document."""
-        unusual = storage.materialize(self._unusual(), "unusual-documents")
-        owners = F.coalesce("owners", F.array("metadata.cnpj"))
+        unusual = self._unusual.where(F.col("readable").isNotNull()).drop("cnpj")
         elements = F.inline(F.concat(*_series_records(_SERIES_COLUMNS)))
         records = (
             lookup(self.pieces, unusual, ["dataset_path"], "left")
-            .select(F.explode(owners).alias("cnpj"), "series")
+            .where(F.coalesce("readable", F.lit(True)))
+            .select(F.coalesce("owner", "metadata.cnpj").alias("cnpj"), "series")
             .select("cnpj", elements)
         )
         return records.withColumnRenamed("section", "series").drop("rank_no")
 
+    @cached_property
     def _unusual(self) -> DataFrame:
-        """The documents that are not one readable piece, listed once, which speaks for itself.
+        """The index entries whose document is not one readable piece that is listed once.
 
-        ``owners`` has the fund's id once for each listing, and is empty for an unreadable document.
-        Such documents are few, so joining only them spares a shuffle of all series.
+        ``owner`` is the fund's id in the document, which only one of its pieces states. Such
+        entries are few, so joining only them spares a shuffle of all series. They are stored, and
+        serve both the problems and the records.
         """
-        documents = self.pieces.groupBy("dataset_path").agg(
-            F.max("metadata.cnpj").alias("cnpj"),
-            F.count("*").alias("pieces"),
-            _is_readable().alias("readable"),
-        )
-        uses = F.when(F.col("readable"), F.col("count")).otherwise(0).cast("int")
-        return (
-            documents.join(self.index.groupBy("dataset_path").count(), "dataset_path")
-            .where((F.col("pieces") > 1) | (uses != 1))
-            .select("dataset_path", F.array_repeat("cnpj", uses).alias("owners"))
+        entries = self.overviews(owner=F.max("metadata.cnpj"), pieces=F.count("*"))
+        # The entries were just joined by path, so counting them takes no further shuffle.
+        listings = F.count("*").over(Window.partitionBy("dataset_path"))
+        is_ordinary = F.col("readable") & (F.col("pieces") == 1) & (F.col("listings") == 1)
+        unusual = (
+            entries.withColumn("listings", listings)
+            .where(~F.coalesce(is_ordinary, F.lit(False)))
+            .select("cnpj", "dataset_path", "readable", "owner")
         )
+        return storage.materialize(unusual, "unusual-documents")
 
 
 def _one_path(spark: SparkSession, path: str) -> DataFrame:

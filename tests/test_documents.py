@@ -225,6 +225,32 @@ def test_a_document_that_is_listed_twice_counts_twice(spark, site, tmp_path, pie
     assert values(records, "cnpj") == [FUND] * 14
 
 
+def test_problems_and_records_share_one_pass_over_the_index(spark, site):
+    stored = PublishedDocuments.read(spark, str(site)).stored()
+    (index, index_reads), (pieces, piece_reads) = metered(stored.index), metered(stored.pieces)
+    published = PublishedDocuments(index, pieces)
+    assert (published.problems().count(), published.records().count()) == (0, 907)
+    assert (index_reads(), piece_reads()) == (1, 2)
+
+
+@ANY_PIECE_SIZE
+def test_null_and_repeated_index_entries_each_count(spark, site, tmp_path, piece_bytes):
+    # A made-up index that was edited badly, and a made-up document that is cut off.
+    document = (site / f"funds/{FUND}.json").read_bytes()
+    (tmp_path / "whole.json").write_bytes(document)
+    (tmp_path / "cut.json").write_bytes(document[:-5])
+    (tmp_path / "empty.json").touch()
+    paths = [None, "cut.json", "empty.json", "whole.json"]
+    ids = [None, "1", "1"]
+    entries = [{"cnpj": fund_id, "dataset_path": path} for path in paths for fund_id in ids]
+    (tmp_path / "index.json").write_text(json.dumps({"funds": entries}))
+    published = PublishedDocuments.read(spark, str(tmp_path), piece_bytes).stored()
+    reasons = zip(paths, ["missing", "unreadable", "missing"])
+    expected = [(path, fund_id, reason) for path, reason in reasons for fund_id in ids]
+    assert values(published.problems(), "dataset_path", "cnpj", "reason") == expected
+    assert values(published.records(), "cnpj") == [FUND] * 21
+
+
 def test_a_missing_or_malformed_index_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_index(spark, str(tmp_path))
